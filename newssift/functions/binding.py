@@ -1,10 +1,32 @@
-"""Ways to compute a costly expression once, however often its result is used."""
+"""Ways to build or compute a costly expression once, however often it is used."""
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the columns that a function builds for each set of arguments.
+
+    A large expression takes thousands of calls into the JVM, which jobs would otherwise repeat for every batch or run.
+    """
+
+    @functools.lru_cache(maxsize=32)
+    def build_for(context: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    @functools.wraps(build)
+    def remembered(*arguments: Hashable) -> Built:
+        return build_for(SparkSession.active().sparkContext, *arguments)
+
+    return remembered
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Give ``use(value)``, with ``value`` computed once."""

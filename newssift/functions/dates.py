@@ -8,6 +8,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newssift.functions.binding import built_once
+
 # Feeds are fetched in runs that start at 00, 06, 12 and 18 o'clock UTC.
 RUN_INTERVAL = timedelta(hours=6)
 RUN_SECONDS = int(RUN_INTERVAL.total_seconds())
@@ -33,21 +35,24 @@ _ISO_TIME = rf"(?:[01]\d|2[0-3])(?::[0-5]\d(?::{_ISO_SECOND})?|[0-5]\d(?:{_ISO_S
 _ISO_DATE_TIME = rf"\A{_ISO_DATE}(?:[T ]{_ISO_TIME}(?:Z|[+-]{_ISO_TIME})?)?\z"
 
 
-def is_iso_date(text: Column) -> Column:
+@built_once
+def is_iso_date(column: str) -> Column:
     """Whether the whole text is an ISO 8601 date or date-time that exists, in extended, compact or week form."""
+    text = F.col(column)
     # 28 December always lies in the last week of its year.
     last_week = F.weekofyear(F.make_date(F.substring(text, 1, 4).try_cast("int"), F.lit(12), F.lit(28)))
     return F.coalesce(text.rlike(_ISO_DATE_TIME) & (~text.contains("W53") | (last_week == 53)), F.lit(False))
 
 
-def read_instant(text: Column) -> Column:
+@built_once
+def read_instant(column: str) -> Column:
     """The instant that a year-month-day text names, or null. No offset means UTC, and no time means midnight.
 
     This is more lenient than :func:`is_iso_date` about padding and one-digit parts, and reads no compact or week dates.
     """
 
     def has_shape(pattern: str) -> Column:
-        return text.rlike(rf"\A\s*{pattern}\s*\z")
+        return F.col(column).rlike(rf"\A\s*{pattern}\s*\z")
 
     completion = (
         F.when(has_shape(rf"{_LOOSE_SECOND}(?:Z|[+-]\d\d:\d\d)"), "")
@@ -55,7 +60,7 @@ def read_instant(text: Column) -> Column:
         .when(has_shape(_LOOSE_MINUTE), ":00Z")
         .when(has_shape(_LOOSE_DATE), "T00:00:00Z")
     )
-    return F.concat(F.btrim(text, F.lit(" \t\n\r\f\v")), completion).try_cast("timestamp")
+    return F.concat(F.btrim(column, F.lit(" \t\n\r\f\v")), completion).try_cast("timestamp")
 
 
 def period_number(instant: Column | str, length: timedelta) -> Column:

@@ -4,7 +4,6 @@ Spark's XML functions give up on a whole feed at the first bare ampersand, so th
 in them is possessive, which keeps matching linear and off the call stack however long the text is.
 """
 
-import json
 from collections import defaultdict
 from html.entities import html5
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newssift.functions.binding import bind
 from newssift.functions.charsets import C1_CONTROLS, C1_IN_WINDOWS_1252
+from newssift.functions.text import text_map
 
 # What stands between a tag's name and its ">". Quotes only count around an attribute value.
 ATTRIBUTES = r"""(?:[^>=]+|=\s*+"[^"]*"?|=\s*+'[^']*'?|=)*+"""
@@ -38,7 +38,7 @@ def html_to_text(html: Column) -> Column:
         return (
             F.when(~piece.startswith("&"), piece)
             .when(piece.startswith("&#"), _as_browsers_show(_numbered_character(piece)))
-            .otherwise(F.coalesce(_named_html_character(piece), piece))
+            .otherwise(_named_html_character(piece))
         )
 
     def decode_all(text: Column) -> Column:
@@ -50,13 +50,12 @@ def html_to_text(html: Column) -> Column:
 
 def xml_to_text(content: Column) -> Column:
     """The text of an XML element's content: that of its children too, CDATA verbatim, entities decoded once."""
-    named = F.from_json(F.lit(json.dumps(_XML_ENTITIES)), "map<string, string>")
 
     def decode(piece: Column) -> Column:
         opening, closing = len("<![CDATA["), len("]]>")
         return (
             F.when(piece.startswith("&#"), F.coalesce(_numbered_character(piece), piece))
-            .when(piece.startswith("&"), F.coalesce(F.try_element_at(named, piece), piece))
+            .when(piece.startswith("&"), F.coalesce(F.try_element_at(text_map(_XML_ENTITIES), piece), piece))
             .when(~piece.startswith("<") | (piece == "<"), piece)
             .when(piece.startswith("<!["), F.substr(piece, F.lit(opening + 1), F.length(piece) - opening - closing))
         )
@@ -108,11 +107,12 @@ def _as_browsers_show(character: Column) -> Column:
 
 
 def _named_html_character(entity: Column) -> Column:
-    # Spark searches a map entry by entry, so the 2,000 names are filed under their first two letters.
-    filed = defaultdict(lambda: defaultdict(dict))
-    for name, character in html5.items():
+    """What a named entity stands for, or the entity itself if HTML doesn't know it."""
+    # Spark searches a map entry by entry, so the 2,000 entities are listed by first letter, as in "&le;≤ &lt;< ".
+    listings = defaultdict(str)
+    for name, characters in html5.items():
         if name.endswith(";"):
-            filed[name[0]][name[1]][f"&{name}"] = character
-    table = F.from_json(F.lit(json.dumps(filed)), "map<string, map<string, map<string, string>>>")
-    drawer = F.try_element_at(F.try_element_at(table, F.substring(entity, 2, 1)), F.substring(entity, 3, 1))
-    return F.try_element_at(drawer, entity)
+            listings[name[0]] += f"&{name}{characters} "
+    listing = F.try_element_at(text_map(listings), F.substring(entity, 2, 1))
+    following = F.split_part(listing, entity, F.lit(2))
+    return bind(F.substring_index(following, " ", 1), lambda found: F.when(found != "", found).otherwise(entity))

@@ -1,5 +1,8 @@
 """Plain-text expressions. Lengths count code points."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +50,11 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_distinct(words(text))
 
 
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map, handed to Spark as one literal however many entries it has."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string, string>")
+
+
 def digest(*texts: Column | str) -> Column:
     """A 16-byte key that stands for the given texts in shuffles and state. Null differs from empty."""
     framed = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]

@@ -3,19 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newssift.functions.binding import bind
+from newssift.functions.binding import bind, built_once
 from newssift.functions.strict_json import parse_json
 
 _VERDICT_WORD = "fake"
 _ECHO_MEMBER = "text"
 
-# Nested values come out of the parser as JSON text, in which control characters and surrogates are still escaped.
+# Nested values come out of the parser as JSON text, in which control characters and emoji are escaped.
 # Such an escape may end in "f" or "fa", so beforehand each becomes "\n", which can't start the verdict word.
-_LASTING_ESCAPE = r"\\(?:[\\f]|u(?:00[01]|[dD][89a-fA-F]\p{XDigit})\p{XDigit})"
+_LASTING_ESCAPE = r"\\(?:[\\f]|u(?:00[01]|[dD][89a-fA-F]\p{XDigit})\p{XDigit})|[\x{10000}-\x{10FFFF}](?<!\\.)"
 
 
-def read_verdict(reply: Column) -> Column:
-    """Whether a reply says "fake" anywhere, in any case; null if it isn't valid JSON.
+@built_once
+def read_verdict(reply: str) -> Column:
+    """Whether the reply in a column says "fake" anywhere, in any case; null if it isn't valid JSON.
 
     Models answer in many shapes, so this is a plain substring test, and "not fake" counts as fake. Of an object, the
     member names and the member that echoes the request are left out.
@@ -28,4 +29,4 @@ def read_verdict(reply: Column) -> Column:
     members = F.map_entries(parse_json(text, "map<string, string>")["value"])
     in_object = F.exists(members, lambda member: (member["key"] != _ECHO_MEMBER) & says_fake(member["value"]))
     in_other = bind(parse_json(text, "string"), lambda parsed: F.when(parsed.isNotNull(), says_fake(parsed["value"])))
-    return F.when(reply.rlike(r"\A\s*\{"), in_object).otherwise(in_other)
+    return F.when(F.col(reply).rlike(r"\A\s*\{"), in_object).otherwise(in_other)

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newssift.functions.binding import bind
+from newssift.functions.text import text_map
 
 ENGLISH_MONTHS = "january february march april may june july august september october november december".split()
 FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
@@ -81,7 +82,6 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
 
 
 def _offset(zone: Column) -> Column:
-    named = F.str_to_map(F.lit(",".join(map("=".join, ZONE_OFFSETS.items()))), F.lit(","), F.lit("="))
     numeric = F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2))
     is_numeric = F.substring(zone, 1, 1).isin("+", "-") & (zone != "-0000")
-    return F.coalesce(F.when(is_numeric, numeric), F.try_element_at(named, zone), F.lit(""))
+    return F.coalesce(F.when(is_numeric, numeric), F.try_element_at(text_map(ZONE_OFFSETS), zone), F.lit(""))

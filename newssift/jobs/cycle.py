@@ -47,5 +47,7 @@ class Cycle:
         end = start + RUN_INTERVAL
         fetched = payloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
         published = ingest_feeds(feeds, fetched, self.topic, load_id=f"slot-{start:%Y%m%dT%H}")
-        start_enrichment(self.topic, self.table, self.lake, self.classifier, StreamRun(self.checkpoint)).awaitTermination()
+        self.table.create()
+        stream = start_enrichment(self.topic, self.table, self.lake, self.classifier, StreamRun(self.checkpoint))
+        stream.awaitTermination()
         return CycleResult(published, report_quality(feeds.sparkSession, self.table, end, self.report_path))

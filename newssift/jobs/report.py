@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssift import sizing
 from newssift.errors import describe_error
 from newssift.functions.dates import utc_text
 from newssift.operators.audit import DEFECT_MESSAGES, FAILED, audit, verdict_distribution
@@ -39,7 +38,7 @@ def report_quality(spark: SparkSession, table: ServingTable, as_of: datetime, pa
     A table that can't be read is reported as ``FAILED``, with the reason and without metrics.
     """
     try:
-        audited = audit(sizing.spread(table.read()), as_of).withColumn("is_fake_distribution", verdict_distribution())
+        audited = audit(table.read(), as_of).withColumn("is_fake_distribution", verdict_distribution())
         data_quality = describe_quality(audited, [*COUNTS, "is_fake_distribution"])
     except (PySparkException, Py4JJavaError) as error:
         log.exception("the audit failed")

@@ -47,7 +47,7 @@ def has_short_title() -> Column:
 
 def has_invalid_date() -> Column:
     """Whether ``event_date`` is anything but a valid ISO 8601 date or date-time."""
-    return ~is_iso_date(F.col("event_date"))
+    return ~is_iso_date("event_date")
 
 
 def with_quality_flags(articles: DataFrame, as_of: datetime) -> DataFrame:

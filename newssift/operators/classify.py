@@ -49,8 +49,7 @@ def classify_texts(rows: DataFrame, classifier: Classifier, text: Column) -> Dat
         tasks = min(classifier.max_concurrent_calls, sizing.core_count(rows))
         rows, calls_per_task = rows.repartition(tasks), classifier.max_concurrent_calls // tasks
     answer = _per_text(text, classifier.answer, _ANSWER, _ARROW_ANSWER, calls_per_task)
-    response = F.col("_response")
-    verdicts = {"is_fake": F.coalesce(read_verdict(response), F.lit(False)), "model_failed": response.isNull()}
+    verdicts = {"is_fake": F.coalesce(read_verdict("_response"), F.lit(False)), "model_failed": F.isnull("_response")}
     return rows.withColumn("_response", answer["response"]).withColumns(verdicts).drop("_response")
 
 
@@ -95,9 +94,11 @@ def answer_texts(texts: DataFrame, classifier: Classifier) -> DataFrame:
 
 def classify_each_text_once(articles: DataFrame, classifier: Classifier) -> DataFrame:
     """Like :func:`classify`, with one call per distinct text of the whole input, for services slower than a shuffle."""
+    # Read once, or an input that is still growing would have rows that nobody was asked about.
+    articles = materialize(articles.drop("is_fake", "model_failed"), "articles")
     unknown = distinct_texts(articles).withColumn("is_fake", F.lit(None).cast("boolean"))
     verdicts = answer_texts(unknown, classifier).drop("asked")
-    return lookup(with_text_key(articles.drop("is_fake", "model_failed")), verdicts, ["text_key"]).drop("text_key")
+    return lookup(with_text_key(articles), verdicts, ["text_key"]).drop("text_key")
 
 
 def enrich(messages: DataFrame, classifier: Classifier) -> DataFrame:

@@ -11,13 +11,13 @@ from newssift.functions.written_dates import first_written_date
 def with_folder(articles: DataFrame) -> DataFrame:
     """Set ``event_time`` and the lake folder of its UTC date. An unreadable ``event_date`` gives four nulls."""
     date = utc_date("event_time")
-    timed = pin(articles, event_time=read_instant(F.col("event_date")))
+    timed = pin(articles, event_time=read_instant("event_date"))
     return timed.withColumns({"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)})
 
 
 def with_publish_time(articles: DataFrame) -> DataFrame:
     """Add ``published_at`` and its UTC date ``publish_day``, both null for an unreadable ``publish_date``."""
-    timed = pin(articles, published_at=read_instant(F.col("publish_date")))
+    timed = pin(articles, published_at=read_instant("publish_date"))
     return timed.withColumn("publish_day", utc_date("published_at"))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newssift.functions.binding import bind, pin
+from newssift.functions.binding import bind, built_once, pin
 from newssift.functions.charsets import declared_charset, decode_body
 from newssift.functions.dates import iso_text
 from newssift.functions.markup import xml_to_text
@@ -21,8 +21,8 @@ def decode_payloads(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     Payloads of unlisted feeds are left out. The HTTP status doesn't matter, since good bodies come with bad ones too.
     """
     tagged = lookup(payloads, feeds.select("feed_id", "source", "kind", "item_limit"), ["feed_id"])
-    with_charset = tagged.withColumn("charset", declared_charset(F.col("body")))
-    return with_charset.withColumn("text", decode_body(F.col("body"), F.col("charset"))).drop("body")
+    charset, text = _charset_and_text()
+    return tagged.withColumn("charset", charset).withColumn("text", text).drop("body")
 
 
 def first_items(decoded: DataFrame, formats: Sequence[FeedFormat] = FORMATS, keep_barren: bool = False) -> DataFrame:
@@ -31,17 +31,11 @@ def first_items(decoded: DataFrame, formats: Sequence[FeedFormat] = FORMATS, kee
     All formats share one pass over the bodies. A payload with a broken item among these gives none. With
     ``keep_barren``, a payload without items keeps one row, with a null position.
     """
-
-    def items(feed_format: FeedFormat) -> Column:
-        # Guarded again, because Spark runs a Python function on all rows whichever branch it stands in.
-        entries = feed_format.entries(F.when(F.col("kind") == feed_format.kind, F.col("text")))
-        return F.transform(F.slice(entries, 1, F.greatest("item_limit", F.lit(0))), feed_format.item)
-
-    sound = bind(_by_kind(formats, items), lambda kept: F.when(F.forall(kept, F.isnotnull), kept))
+    items = _kept_items(tuple(formats))
     if keep_barren:
-        return decoded.select("*", F.posexplode_outer(sound).alias("item_pos", "item")).drop("text")
+        return decoded.select("*", F.posexplode_outer(items).alias("item_pos", "item")).drop("text")
     known = decoded.where(F.col("kind").isin([feed_format.kind for feed_format in formats]))
-    return known.select("*", F.posexplode(sound).alias("item_pos", "item")).drop("text")
+    return known.select("*", F.posexplode(items).alias("item_pos", "item")).drop("text")
 
 
 def extract_articles(
@@ -51,15 +45,7 @@ def extract_articles(
 
     Feeds name no event date, so both dates hold the publish date.
     """
-    item = F.col("item")
-    fields = {
-        "title": _by_kind(formats, lambda feed_format: feed_format.title(item)),
-        "summary": _by_kind(formats, lambda feed_format: feed_format.summary(item)),
-        "event_date": _by_kind(formats, lambda feed_format: feed_format.date(item)),
-    }
-    articles = first_items(decoded, formats, keep_barren).withColumns(
-        {name: F.when(item.isNotNull(), field) for name, field in fields.items()}
-    )
+    articles = first_items(decoded, formats, keep_barren).withColumns(_article_fields(tuple(formats)))
     return articles.withColumn("publish_date", F.col("event_date")).drop("item")
 
 
@@ -80,5 +66,31 @@ def feed_dates(decoded: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _charset_and_text() -> tuple[Column, Column]:
+    return declared_charset(F.col("body")), decode_body(F.col("body"), F.col("charset"))
+
+
+@built_once
+def _kept_items(formats: tuple[FeedFormat, ...]) -> Column:
+    def items(feed_format: FeedFormat) -> Column:
+        # Guarded again, because Spark runs a Python function on all rows whichever branch it stands in.
+        entries = feed_format.entries(F.when(F.col("kind") == feed_format.kind, F.col("text")))
+        return F.transform(F.slice(entries, 1, F.greatest("item_limit", F.lit(0))), feed_format.item)
+
+    return bind(_by_kind(formats, items), lambda kept: F.when(F.forall(kept, F.isnotnull), kept))
+
+
+@built_once
+def _article_fields(formats: tuple[FeedFormat, ...]) -> dict[str, Column]:
+    item = F.col("item")
+    fields = {
+        "title": _by_kind(formats, lambda feed_format: feed_format.title(item)),
+        "summary": _by_kind(formats, lambda feed_format: feed_format.summary(item)),
+        "event_date": _by_kind(formats, lambda feed_format: feed_format.date(item)),
+    }
+    return {name: F.when(item.isNotNull(), field) for name, field in fields.items()}
+
+
 def _by_kind(formats: Sequence[FeedFormat], expression: Callable[[FeedFormat], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == each.kind, expression(each)) for each in formats))

@@ -1,9 +1,9 @@
 """Articles as topic messages, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newssift.functions.binding import pin
+from newssift.functions.binding import built_once, pin
 from newssift.functions.charsets import decode_utf8
 from newssift.functions.strict_json import parse_json
 from newssift.schemas import ARTICLE, ARTICLE_FIELDS
@@ -21,5 +21,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Unknown members are ignored, and a member that is no string gives its JSON text. A value that is no JSON object is
     malformed and gives five nulls; it stays, so that the audit can count it.
     """
-    parsed = pin(messages, _article=parse_json(decode_utf8(F.col("value")), f"struct<{ARTICLE}>")["value"])
+    parsed = pin(messages, _article=_parsed_article())
     return parsed.select(*messages.columns, "_article.*", F.col("_article").isNull().alias("malformed"))
+
+
+@built_once
+def _parsed_article() -> Column:
+    return parse_json(decode_utf8(F.col("value")), f"struct<{ARTICLE}>")["value"]

@@ -26,7 +26,7 @@ def with_call_error(calls: DataFrame) -> DataFrame:
 def logged_verdicts(calls: DataFrame) -> DataFrame:
     """The verdict of every call with status 200, null where its body is no JSON."""
     replies = calls.where(F.col("http_status") == HTTP_OK)
-    return replies.select(*_CALL, read_verdict(F.col("body")).alias("is_fake")).distinct()
+    return replies.select(*_CALL, read_verdict("body").alias("is_fake")).distinct()
 
 
 def request_outcomes(calls: DataFrame, retry: RetryRule = RetryRule()) -> DataFrame:
@@ -41,7 +41,7 @@ def request_outcomes(calls: DataFrame, retry: RetryRule = RetryRule()) -> DataFr
         F.coalesce("success.attempt", F.lit(retry.attempts)).alias("attempts"),
         F.col("success.body").alias("response"),
         F.when(F.isnull("success"), F.coalesce("last_error", F.lit(NO_REPLY))).alias("error"),
-        F.coalesce(read_verdict(F.col("success.body")), F.lit(False)).alias("is_fake"),
+        F.coalesce(read_verdict("success.body"), F.lit(False)).alias("is_fake"),
     )
 
 

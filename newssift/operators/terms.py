@@ -60,7 +60,7 @@ def frequent_terms(articles: DataFrame) -> DataFrame:
 def labelled_examples(articles: DataFrame) -> DataFrame:
     """Each scored ``text`` once: its ``label``, fake if any copy is, and its earliest readable ``event_time``."""
     return articles.where(F.isnotnull("is_fake")).groupBy(model_input().alias("text")).agg(
-        F.bool_or("is_fake").alias("label"), F.min(read_instant(F.col("event_date"))).alias("event_time")
+        F.bool_or("is_fake").alias("label"), F.min(read_instant("event_date")).alias("event_time")
     )
 
 

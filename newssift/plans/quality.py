@@ -89,7 +89,7 @@ def quality_flags(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def validate_iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event date, whether it is valid, and its number of rows."""
     dates = Snapshot(spark, data_dir).table("news_articles").groupBy("event_date").agg(F.count("*").alias("records"))
-    return dates.select("event_date", is_iso_date(F.col("event_date")).alias("is_valid"), "records")
+    return dates.select("event_date", is_iso_date("event_date").alias("is_valid"), "records")
 
 
 def quality_by_source(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from newssift.sources.paths import SharedPath
 
@@ -55,10 +56,16 @@ class DataFolder:
     def _finish_pending(self) -> None:
         for note in self._changes.glob("pending/*.json"):
             change = json.loads(note.read_text())
-            _move_files(change["add"], self._changes / "staged" / change["attempt"], self.root)
+            _move_files(self._fewest_moves(change["add"]), self._changes / "staged" / change["attempt"], self.root)
             _move_files(change["retire"], self.root, self._changes / "retired" / change["attempt"])
             _move_files([note.name], self._changes / "pending", self._changes / "done")
 
+    def _fewest_moves(self, files: list[str]) -> list[str]:
+        """The files, with those under a top folder that doesn't exist here yet replaced by that whole folder."""
+        top_folders = {name.partition("/")[0] for name in files if "/" in name}
+        new = {folder for folder in top_folders if not (self.root / folder).exists()}
+        return sorted([*new, *(name for name in files if name.partition("/")[0] not in new)])
+
 
 class ParquetTable:
     """A table that needs no server: a folder of Parquet files with a declared schema."""
@@ -66,7 +73,7 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self._folder = DataFolder(spark, path)
 
     def read(self) -> DataFrame:
@@ -79,6 +86,10 @@ class ParquetTable:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.schema(self.schema).options(**options).parquet(self.path)
 
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        self._folder.prepare()
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, creating the table if it is absent. Repeating a ``load_id`` adds nothing and gives False."""
         return self._folder.commit(self._writer(rows), load_id)
@@ -93,7 +104,7 @@ class ParquetTable:
         self._folder.commit(self._writer(rows), retire=checked_out.inputFiles())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(no_rows(self.spark, self.schema).schema).write.format("parquet")
+        return rows.to(self.schema).write.format("parquet")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

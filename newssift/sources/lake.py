@@ -57,6 +57,10 @@ class Lake:
         paths = [path for path in map(str, self._folder.root.glob("year=*/month=*/day=*")) if folders(*_parts(path))]
         return reader.option("basePath", self.path).json(paths) if paths else no_rows(self.spark, LAKE_ROW)
 
+    def create(self) -> None:
+        """Create the lake, empty, unless it exists."""
+        self._folder.prepare()
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows to their folders, beside the existing files. Repeating a ``load_id`` adds nothing and gives False."""
         return self._folder.commit(self._writer(rows), load_id)

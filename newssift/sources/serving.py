@@ -22,6 +22,9 @@ class ServingTable(Protocol):
     def read(self) -> DataFrame:
         """All rows, in the six serving columns."""
 
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add the six serving columns of the rows, creating the table if absent. A ``load_id`` counts only once."""
 
@@ -74,9 +77,14 @@ class JdbcTable:
         rows = self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self.properties)
         return rows.select(*SERVING_FIELDS)
 
+    def create(self) -> None:
+        """Create the table and its list of loads, unless they exist."""
+        self._write(no_rows(self.spark, SERVING_ROW), self.name, "ignore")
+        self._write(no_rows(self.spark, "load_id string"), self._loads, "ignore")
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, creating the table if it is absent. Repeating a ``load_id`` adds nothing and gives False."""
-        self._create()
+        self.create()
         load_id = load_id or uuid.uuid4().hex
         if not self._read(self._loads).where(F.col("load_id") == load_id).isEmpty():
             return False
@@ -89,7 +97,7 @@ class JdbcTable:
 
     def checkout(self) -> DataFrame:
         """A copy of the present rows in the workspace, so that the database is read only once."""
-        self._create()
+        self.create()
         return materialize(self.read(), "serving-rows")
 
     def replace(self, checked_out: DataFrame, rows: DataFrame) -> None:
@@ -100,10 +108,6 @@ class JdbcTable:
                 raise RuntimeError(f"{self.name} was written to while it was being rewritten; run the job again")
             connection.createStatement().executeUpdate(move_in)
 
-    def _create(self) -> None:
-        self._write(no_rows(self.spark, SERVING_ROW), self.name, "ignore")
-        self._write(no_rows(self.spark, "load_id string"), self._loads, "ignore")
-
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=self.properties)
 

@@ -65,7 +65,7 @@ class Snapshot:
     def new_lake(self) -> Lake:
         """An empty lake."""
         lake = Lake(self.spark, self.scratch("lake"))
-        lake.checkout()
+        lake.create()
         return lake
 
     def restore_topic(self, batches: int = _REPLAY_BATCHES) -> FolderTopic:

@@ -55,5 +55,5 @@ def start_corroboration(topic: Topic, reported: ParquetTable, run: StreamRun) ->
                 pairs = corroborating_pairs(new, nearby)
                 reported.append(pairs.join(reported.checkout(), pairs.columns, "anti"), batch.load_id)
 
-    reported.checkout()
+    reported.create()
     return run.for_each_batch(messages, report)

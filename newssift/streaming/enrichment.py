@@ -31,12 +31,8 @@ def start_enrichment(
     Repeated, late and malformed messages are all written. Each batch's outcome is logged, and recorded in the
     checkpoint folder for :func:`newssift.streaming.fan_out.read_outcomes`.
     """
-
-    def prepare(messages: DataFrame) -> DataFrame:
-        return enrich(messages, classifier).select("sent_at", *LAKE_FIELDS)
-
-    fan_out = FanOut(prepare, {"table": table, "lake": lake}, run.checkpoint, on_error)
-    return run.for_each_batch(topic.read_stream(), fan_out)
+    enriched = enrich(topic.read_stream(), classifier).select("sent_at", *LAKE_FIELDS)
+    return run.for_each_batch(enriched, FanOut({"table": table, "lake": lake}, run.checkpoint, on_error))
 
 
 def start_scoring(topic: Topic, model_path: str, output: str, run: StreamRun) -> StreamingQuery:

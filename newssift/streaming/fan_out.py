@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
@@ -36,21 +36,20 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class FanOut:
-    """Prepares each batch once and appends it to the sinks in order. After a sink fails, later ones are skipped.
+    """Computes each batch once and appends it to the sinks in order. After a sink fails, later ones are skipped.
 
-    On ``"stop"`` the failure ends the stream, and a restart finishes the batch: the prepared rows wait in ``folder``, so
+    On ``"stop"`` the failure ends the stream, and a restart finishes the batch: its rows wait in ``folder``, so
     all sinks get the same verdicts even then. On ``"continue"`` the batch is given up and the stream goes on.
     """
 
-    prepare: Callable[[DataFrame], DataFrame]
     sinks: Mapping[str, Sink]
     folder: str
     on_error: OnError = "stop"
 
     def __call__(self, batch: Batch) -> None:
-        """Write one batch, whose prepared rows must have ``sent_at``. An empty batch touches no sink."""
+        """Write one batch, whose rows must have ``sent_at``. An empty batch touches no sink."""
         spark = batch.rows.sparkSession
-        with saved_for_retry(self.prepare(batch.rows), f"{self.folder}/prepared/{batch.id}") as rows:
+        with saved_for_retry(batch.rows, f"{self.folder}/prepared/{batch.id}") as rows:
             outcome = {"batch_id": batch.id, **_extent(rows), "rows": dict.fromkeys(self.sinks, 0)}
             try:
                 self._append_to_sinks(rows, batch.load_id, outcome)
