@@ -208,7 +208,7 @@ def screen(setup: Setup) -> None:
 
 @_command(
     lake_options,
-    _option("--model", "new folder for the model", required=True),
+    _option("--model", "new JSON file for the model", required=True),
     _option("--test-from", "hold out texts from this time on, for <model>.test.json", type=datetime.fromisoformat),
 )
 def train(setup: Setup) -> None:
@@ -220,7 +220,7 @@ def train(setup: Setup) -> None:
         training.train_classifier(setup.lake().read(), args.model)
 
 
-@_command(topic_options, stream_options, _output, _option("--model", "folder of a trained model", required=True))
+@_command(topic_options, stream_options, _output, _option("--model", "file of a trained model", required=True))
 def stream_scores(setup: Setup) -> None:
     """Score incoming messages with a trained classifier."""
     enrichment.start_scoring(setup.topic(), setup.args.model, setup.args.output, setup.run()).awaitTermination()

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newssift import sizing
 from newssift.functions.dates import in_utc, utc_text
 from newssift.operators.scoring import FAKE_THRESHOLD, TextScorer, score_quality
 from newssift.operators.terms import labelled_examples
@@ -16,7 +15,7 @@ from newssift.sources.workspace import materialize
 
 def train_classifier(articles: DataFrame, model_path: str) -> None:
     """Train on every scored text and save the model."""
-    TextScorer.train(materialize(labelled_examples(articles).drop("event_time"), "examples")).save(model_path)
+    TextScorer.train(labelled_examples(articles)).save(articles.sparkSession, model_path)
 
 
 def train_and_test(articles: DataFrame, held_out_from: datetime, model_path: str, figures_path: str) -> DataFrame:
@@ -28,9 +27,9 @@ def train_and_test(articles: DataFrame, held_out_from: datetime, model_path: str
     examples = materialize(labelled_examples(articles), "examples")
     is_held_out = F.coalesce(F.col("event_time") >= in_utc(held_out_from), F.lit(False))
     scorer = TextScorer.train(examples.where(~is_held_out))
-    scorer.save(model_path)
+    scorer.save(articles.sparkSession, model_path)
 
-    scored = materialize(scorer.score(sizing.spread(examples.where(is_held_out).drop("event_time"))), "held-out")
+    scored = materialize(scorer.score(examples.where(is_held_out).drop("event_time")), "held-out")
     figures = {"held_out_from": utc_text(held_out_from), **score_quality(scored).first().asDict()}
     SharedPath.of(articles.sparkSession, figures_path).write_text(json.dumps(figures, indent=2) + "\n")
     return scored.withColumn("predicted", F.col("score") >= FAKE_THRESHOLD)

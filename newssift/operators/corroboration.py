@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newssift.functions.dates import at_most_after, period_number
 from newssift.functions.text import is_filled
 from newssift.operators.headlines import CORROBORATION_SPAN, with_headline
+from newssift.operators.skew import lookup
 
 DAILY_SIGHTING = "headline string, source string, day bigint, first_sent timestamp, last_sent timestamp"
 
@@ -23,8 +24,19 @@ def daily_sightings(decoded: DataFrame) -> DataFrame:
     return sightings.agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
 
 
-def corroborating_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``headline, source_a, source_b`` for which a new daily sighting is close to a known one."""
+def unreported_pairs(new: DataFrame, history: DataFrame, reported: DataFrame) -> DataFrame:
+    """The ``headline, source_a, source_b`` that new daily sightings add. The history includes the new ones.
+
+    Of history and reported pairs, only the new sightings' headlines and days take part.
+    """
+    first_day, last_day = new.agg(F.min("day") - 1, F.max("day") + 1).first()
+    headlines = new.select("headline").distinct()
+    nearby = history.where(F.col("day").between(first_day, last_day))
+    pairs = _close_pairs(new, lookup(nearby, headlines, ["headline"], "semi"))
+    return pairs.join(lookup(reported, headlines, ["headline"], "semi"), pairs.columns, "anti")
+
+
+def _close_pairs(new: DataFrame, known: DataFrame) -> DataFrame:
     probes = new.select(
         "headline",
         F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1)).alias("day"),

@@ -2,79 +2,110 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import json
+import math
+import sys
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssift import sizing
 from newssift.functions.text import distinct_words
 from newssift.operators.skew import value_ranks
+from newssift.operators.terms import count_examples_by_term
+from newssift.sources.paths import SharedPath
 
 FAKE_THRESHOLD = 0.5
 
-_VOCABULARY_SIZE = 100_000
-_MIN_EXAMPLES_PER_WORD = 5
+# The model travels with each task, so it keeps only its most telling words.
+MAX_MODEL_WORDS = 50_000
+# The chi-squared value from which a word's tie to the label is significant at the 1% level.
+_SIGNIFICANT = 6.63
+_LOG_ODDS_BUCKET_WIDTH = 0.01
 
 
 @dataclass(frozen=True)
 class TextScorer:
-    """Naive Bayes over the words that a text holds. It takes two passes to train, where a regression takes dozens."""
+    """Bernoulli naive Bayes: a text's log odds of being fake are the bias plus the weights of the words it holds.
 
-    model: PipelineModel
+    Training is one aggregation over the examples, where a regression would pass over them dozens of times.
+    """
+
+    bias: float
+    weights: dict[str, float]
 
     @classmethod
     def train(cls, examples: DataFrame) -> TextScorer:
-        """Learn from ``text`` and a boolean ``label``. With nothing to learn from, every text will score 0."""
-        if examples.select("label").distinct().count() < 2:
-            return cls(PipelineModel([]))
-        # Every task ends with one count per word and label, so few long tasks keep their merge small.
-        tasks = sizing.spread(examples).coalesce(sizing.core_count(examples))
-        worded = tasks.select(distinct_words("text").alias("words"), F.col("label").cast("double"))
-        vocabulary = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_EXAMPLES_PER_WORD
-        ).fit(worded)
-        features = vocabulary.transform(worded)
-        if features.schema["features"].metadata["ml_attr"]["num_attrs"] == 0:
-            return cls(PipelineModel([]))
-        return cls(PipelineModel([vocabulary, NaiveBayes(predictionCol="", rawPredictionCol="").fit(features)]))
+        """Learn from ``text`` and a boolean ``label``. Without both labels no word tells, and all scores are equal."""
+        counts, fakes, reals = count_examples_by_term(examples)
+        in_fakes, in_reals = F.col("fake_examples").cast("double"), F.col("real_examples").cast("double")
+        holders, total = in_fakes + in_reals, fakes + reals
+        chi_squared = F.try_divide(
+            F.pow(in_fakes * reals - in_reals * fakes, 2) * total, holders * (total - holders) * fakes * reals
+        )
+        fake_rate, real_rate = (in_fakes + 1) / (fakes + 2), (in_reals + 1) / (reals + 2)
+        if_absent = F.log((1 - fake_rate) / (1 - real_rate))
+        telling = counts.where(chi_squared >= _SIGNIFICANT).orderBy(chi_squared.desc(), "term").limit(MAX_MODEL_WORDS)
+        words = telling.select("term", F.log(fake_rate / real_rate) - if_absent, if_absent).collect()
+        bias = math.log((fakes + 1) / (reals + 1)) + math.fsum(absent for _, _, absent in words)
+        return cls(bias, {term: weight for term, weight, _ in words})
 
     @classmethod
-    def load(cls, path: str) -> TextScorer:
+    def load(cls, spark: SparkSession, path: str) -> TextScorer:
         """A scorer that was saved."""
-        return cls(PipelineModel.load(path))
+        return cls(**json.loads(SharedPath.of(spark, path).read_text()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save as a new JSON file. An existing model is never overwritten, since a stream may depend on it."""
+        file = SharedPath.of(spark, path)
+        if file.exists():
+            raise FileExistsError(path)
+        file.create_text(self._document())
 
-    def save(self, path: str) -> None:
-        """Save to a new path. An existing model is never overwritten, since a stream may depend on it."""
-        self.model.save(path)
+    @property
+    def version(self) -> str:
+        """The same for scorers that give the same scores."""
+        return hashlib.sha256(self._document().encode()).hexdigest()
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score`` for each ``text``, from 0 to 1, higher meaning fake. Fits a stream."""
-        if not self.model.stages:
-            return rows.withColumn("score", F.lit(0.0))
-        scored = self.model.transform(rows.withColumn("words", distinct_words("text")))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+        """Add ``score`` for each ``text``, from 0 to 1, higher meaning fake. Needs no shuffle and fits a stream."""
+        vocabulary = pa.array(self.weights, pa.string())
+        weights = pa.array(self.weights.values(), pa.float64())
+
+        @F.arrow_udf("double")
+        def total_weight(texts: pa.Array) -> pa.Array:
+            each = weights.take(pc.index_in(texts.flatten(), vocabulary)).fill_null(0.0)
+            return pa.array(np.bincount(pc.list_parent_indices(texts), each, len(texts)), pa.float64())
+
+        return rows.withColumn("score", 1 / (1 + F.exp(-self.bias - total_weight(distinct_words("text")))))
+
+    def _document(self) -> str:
+        return json.dumps(asdict(self), indent=2, sort_keys=True, ensure_ascii=False)
 
 
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row of figures on how well ``score`` tells the boolean ``label``. A figure without a basis is null."""
-    fakes = scored.groupBy("score").agg(F.count_if("label").alias("fakes"))
-    scores = value_ranks(scored, [], "score", bucket_width=0.0001).join(fakes, "score")
+    # Scores crowd near 0 and 1. Their log odds have the same order and spread evenly over buckets.
+    log_odds = F.log(F.col("score") + sys.float_info.min) - F.log(1 - F.col("score") + sys.float_info.min)
+    scored = scored.select("label", "score", log_odds.alias("log_odds"))
+    levels = scored.groupBy("log_odds").agg(F.count_if("label").alias("fakes"), F.max("score").alias("score"))
+    ranked = value_ranks(scored, [], "log_odds", _LOG_ODDS_BUCKET_WIDTH).join(levels, "log_odds")
+
     flagged = F.col("score") >= FAKE_THRESHOLD
-    examples, fake = F.sum("equal"), F.sum("fakes")
+    examples, fakes = F.sum("equal"), F.sum("fakes")
     alarms = F.sum(F.when(flagged, F.col("equal")).otherwise(0))
     hits = F.sum(F.when(flagged, F.col("fakes")).otherwise(0))
     # The rank-sum form of the area under the ROC curve, in which ties count half.
-    outranked = F.sum(F.col("fakes") * (F.col("below") + F.col("equal") / 2)) - fake / 2 * fake
-    return scores.agg(
+    outranked = F.sum(F.col("fakes") * (F.col("below") + F.col("equal") / 2)) - fakes / 2 * fakes
+    return ranked.agg(
         F.coalesce(examples, F.lit(0)).alias("examples"),
-        F.coalesce(fake, F.lit(0)).alias("fake_examples"),
-        F.try_divide(outranked, fake.cast("double") * (examples - fake)).alias("area_under_roc"),
-        F.try_divide(examples - alarms - fake + 2 * hits, examples).alias("accuracy"),
+        F.coalesce(fakes, F.lit(0)).alias("fake_examples"),
+        F.try_divide(outranked, fakes.cast("double") * (examples - fakes)).alias("area_under_roc"),
+        F.try_divide(examples - alarms - fakes + 2 * hits, examples).alias("accuracy"),
         F.try_divide(hits, alarms).alias("precision"),
-        F.try_divide(hits, fake).alias("recall"),
+        F.try_divide(hits, fakes).alias("recall"),
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from newssift import sizing
 
+# Parts are smaller than partitions, because several may hash to the same one.
+_PARTS_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -24,11 +26,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(key_hash).count()
-    fair_share = sizes.select(F.sum("count") / partitions).scalar()
-    # Fewer keys than partitions can exceed a partition's fair share, which bounds this broadcast.
-    hot = sizes.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_parts")).where("_parts > 1")
+    most_hot_keys = _PARTS_PER_PARTITION * sizing.shuffle_partitions(rows)
+    part_size = sizes.select(F.sum("count") / most_hot_keys).scalar()
+    # Only so many keys can each hold more than that share of the rows, which bounds this broadcast.
+    hot = sizes.select("_key_hash", F.ceil(F.col("count") / part_size).alias("_parts")).where("_parts > 1")
 
     def with_parts(side: DataFrame) -> DataFrame:
         marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
@@ -83,6 +85,5 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts))
     size = F.least(F.col(copies) - F.col("_start"), F.lit(_COPIES_PER_CHUNK))
     # A fixed number of partitions, since Spark would judge the chunks by their size before they are expanded.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = chunks.repartition(partitions, *chunks.columns)
+    dealt = chunks.repartition(sizing.shuffle_partitions(rows), *chunks.columns)
     return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(copies, "_start", "_copy")

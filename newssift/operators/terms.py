@@ -12,6 +12,8 @@ from newssift.operators.dating import with_publish_time
 from newssift.operators.skew import top_per_group
 from newssift.sources.workspace import materialize
 
+MIN_TERM_EXAMPLES = 5
+
 _BASELINE_DAYS = 7
 
 # A sketch that tracks this many terms is off by less than 0.0004 of all occurrences.
@@ -42,7 +44,7 @@ def frequent_terms(articles: DataFrame) -> DataFrame:
     Only sketches of fixed size are shuffled, however large the vocabulary. They are merged in two levels, so that no
     task has to merge those of all others.
     """
-    shard = (F.spark_partition_id() % sizing.core_count(articles)).alias("shard")
+    shard = (F.spark_partition_id() % sizing.shuffle_partitions(articles)).alias("shard")
     terms = articles.where(F.isnotnull("is_fake")).select("is_fake", shard, words("title").alias("terms"))
     shards = terms.select("is_fake", "shard", F.explode("terms").alias("term")).groupBy("is_fake", "shard").agg(
         F.expr(f"approx_top_k_accumulate(term, {_TRACKED_TERMS})").alias("sketch"), F.count("*").alias("total_terms")
@@ -64,15 +66,21 @@ def labelled_examples(articles: DataFrame) -> DataFrame:
     )
 
 
-def fake_term_weights(articles: DataFrame, min_examples: int = 5) -> DataFrame:
-    """For each word, the smoothed ``ratio`` of its frequency among fake examples to that among real ones."""
+def count_examples_by_term(examples: DataFrame) -> tuple[DataFrame, int, int]:
+    """The ``fake_examples`` and ``real_examples`` that hold each ``term`` but the rarest, and the totals of both."""
     # Every example also counts under the empty term, which gives the totals from the same pass.
     terms = F.explode(F.array_append(distinct_words("text"), "")).alias("term")
-    counts = labelled_examples(articles).select("label", terms).groupBy("term").agg(
+    counts = examples.select("label", terms).groupBy("term").agg(
         F.count_if("label").alias("fake_examples"), F.count_if(~F.col("label")).alias("real_examples")
     )
-    counts = materialize(counts, "term-counts")
-    fake, real, is_total = F.col("fake_examples"), F.col("real_examples"), F.col("term") == ""
-    totals = counts.where(is_total).select(F.struct(fake, real)).scalar()
-    ratio = ((fake + 1) / (totals["fake_examples"] + 2)) / ((real + 1) / (totals["real_examples"] + 2))
-    return counts.where(~is_total & (fake + real >= min_examples)).withColumn("ratio", ratio)
+    is_total, is_common = F.col("term") == "", F.col("fake_examples") + F.col("real_examples") >= MIN_TERM_EXAMPLES
+    counts = materialize(counts.where(is_total | is_common), "term-counts")
+    [(_, fakes, reals)] = counts.where(is_total).collect() or [("", 0, 0)]
+    return counts.where(~is_total), fakes, reals
+
+
+def fake_term_weights(articles: DataFrame) -> DataFrame:
+    """For each word, the smoothed ``ratio`` of its frequency among fake examples to that among real ones."""
+    counts, fakes, reals = count_examples_by_term(labelled_examples(articles))
+    ratio = ((F.col("fake_examples") + 1) / (fakes + 2)) / ((F.col("real_examples") + 1) / (reals + 2))
+    return counts.withColumn("ratio", ratio)

@@ -65,7 +65,7 @@ def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the articles of all bodies to an empty topic, and give those that it then holds."""
     snapshot = Snapshot(spark, data_dir)
     topic = snapshot.new_topic()
-    ingest.ingest_feeds(snapshot.table("feeds"), snapshot.spread("feed_payloads"), topic)
+    ingest.ingest_feeds(snapshot.table("feeds"), snapshot.payloads(), topic)
     return decode_messages(topic.read()).select(*ARTICLE_FIELDS)
 
 
@@ -76,7 +76,7 @@ def ingest_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched_at = F.col("fetched_at")
     for (day,) in sorted(snapshot.table("feed_payloads").select(utc_date(fetched_at)).distinct().collect()):
         start = datetime.combine(day, time.min, timezone.utc)
-        fetched = snapshot.spread("feed_payloads").where((fetched_at >= start) & (fetched_at < start + timedelta(days=1)))
+        fetched = snapshot.payloads().where((fetched_at >= start) & (fetched_at < start + timedelta(days=1)))
         register.ingest_new_articles(snapshot.table("feeds"), fetched, topic)
     return register.read()
 
@@ -84,7 +84,7 @@ def ingest_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feed failed, and how many articles it gave."""
     snapshot = Snapshot(spark, data_dir)
-    return freshness.feed_health(snapshot.table("feeds"), snapshot.spread("feed_payloads"))
+    return freshness.feed_health(snapshot.table("feeds"), snapshot.payloads())
 
 
 def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
-    return extract.decode_payloads(snapshot.spread("feed_payloads"), snapshot.table("feeds"))
+    return extract.decode_payloads(snapshot.payloads(), snapshot.table("feeds"))
 
 
 def _articles_of(spark: SparkSession, data_dir: str, feed_format: FeedFormat) -> DataFrame:

@@ -16,8 +16,8 @@ HELD_OUT_FROM = datetime(2025, 3, 1, tzinfo=timezone.utc)
 def train_fake_classifier(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """Train a classifier on the lake's history, and give its scores for the latest texts."""
     snapshot = Snapshot(spark, data_dir)
-    folder = snapshot.scratch("classifier")
-    return training.train_and_test(snapshot.table("news_lake"), held_out_from, f"{folder}/model", f"{folder}/test.json")
+    model_path, figures_path = snapshot.scratch("model"), snapshot.scratch("figures")
+    return training.train_and_test(snapshot.table("news_lake"), held_out_from, model_path, figures_path)
 
 
 def stream_learned_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from newssift.jobs import serving
 from newssift.operators.copies import sink_differences
 from newssift.schemas import SERVING_FIELDS
 from newssift.sources.folders import ParquetTable
+from newssift.sources.serving import open_serving_table
 from newssift.sources.snapshot import Snapshot
 
 
@@ -15,11 +16,20 @@ def serving_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).table("news_lake").select(*SERVING_FIELDS)
 
 
-def serving_table_load(spark: SparkSession, data_dir: str, first_year: int = 2025) -> DataFrame:
-    """Rebuild the serving table from the lake and read it back. ``first_year`` is loaded ahead of all others."""
+def serving_table_load(
+    spark: SparkSession,
+    data_dir: str,
+    connection: str | None = None,
+    name: str = "news_articles",
+    first_year: int = 2025,
+) -> DataFrame:
+    """Rebuild the serving table from the lake and read it back. ``first_year`` is loaded ahead of all others.
+
+    ``connection`` is a JDBC URL or a folder, by default a new one in the workspace.
+    """
     snapshot = Snapshot(spark, data_dir)
-    table, rows = snapshot.new_serving_table(), snapshot.table("news_lake")
-    is_first = F.col("year").eqNullSafe(first_year)
+    table = open_serving_table(spark, connection or snapshot.scratch("database"), name)
+    rows, is_first = snapshot.table("news_lake"), F.col("year").eqNullSafe(first_year)
     table.append(rows.where(is_first))
     table.append(rows.where(~is_first))
     return table.read()

@@ -55,7 +55,7 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.scratch("checkpoint"),
         f"{snapshot.scratch('report')}/quality.json",
     )
-    feeds, payloads = snapshot.table("feeds"), snapshot.spread("feed_payloads")
+    feeds, payloads = snapshot.table("feeds"), snapshot.payloads()
     reports = []
     for (number,) in sorted(snapshot.table("feed_payloads").select(run_number("fetched_at")).distinct().collect()):
         start = datetime.fromtimestamp(number * RUN_SECONDS, timezone.utc)

@@ -1,14 +1,19 @@
-"""Classifying the snapshot's messages with its stand-in services, and reading the earlier model's call log."""
+"""Classifying the snapshot's messages, and reading the earlier model's call log."""
 
-from dataclasses import replace
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newssift.operators import classify, model_log
 from newssift.operators.messages import decode_messages
-from newssift.services.standins import offline_translator
+from newssift.services.classifier import Classifier
+from newssift.services.standins import offline_model, offline_translator
+from newssift.services.web import HttpModel, HttpTranslator
 from newssift.sources.snapshot import Snapshot
 
+log = logging.getLogger(__name__)
+
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that each message is judged by."""
@@ -29,28 +34,42 @@ def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("message_id", "is_fake", "model_failed")
 
 
-def classify_with_bounded_calls(spark: SparkSession, data_dir: str, max_concurrent_calls: int | None = None) -> DataFrame:
-    """The same verdicts, got as one would from outside services: each text once, and by default one call per core."""
+def classify_with_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's verdict from the web services, asking about each text once and with few calls at a time.
+
+    The session names the services in ``spark.newssift.translator.url`` and ``spark.newssift.model.url``, and may set
+    ``spark.newssift.maxConcurrentCalls``, one per core by default. A service without an address is replaced by its
+    stand-in, with a warning. The columns ``translator`` and ``model`` say who answered.
+    """
     snapshot = Snapshot(spark, data_dir)
-    limit = max_concurrent_calls or spark.sparkContext.defaultParallelism
-    classifier = replace(snapshot.classifier(), max_concurrent_calls=limit)
-    classified = classify.classify_each_text_once(decode_messages(snapshot.spread("raw_news")), classifier)
-    return classified.select("message_id", "is_fake", "model_failed")
+    translator_url, model_url, max_calls = (
+        spark.conf.get(f"spark.newssift.{name}", None) for name in ("translator.url", "model.url", "maxConcurrentCalls")
+    )
+    if not (translator_url and model_url):
+        log.warning("the translator or the model has no address, so its stand-in answers")
+    classifier = Classifier(
+        HttpTranslator(translator_url) if translator_url else offline_translator(snapshot.table("glossary")),
+        HttpModel(model_url) if model_url else offline_model(snapshot.table("model_terms")),
+        max_concurrent_calls=int(max_calls or spark.sparkContext.defaultParallelism),
+    )
+    articles = decode_messages(snapshot.spread("raw_news")).select("message_id", "title", "summary")
+    answered_by = {"translator": F.lit(classifier.translator.version), "model": F.lit(classifier.model.version)}
+    return classify.classify_each_text_once(articles, classifier).drop("title", "summary").withColumns(answered_by)
 
 
 def decode_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict in each logged reply."""
-    return model_log.logged_verdicts(Snapshot(spark, data_dir).table("model_calls"))
+    return model_log.logged_verdicts(Snapshot(spark, data_dir).spread("model_calls"))
 
 
 def call_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request under the retry rule: its attempts, and its reply or error."""
-    return model_log.request_outcomes(Snapshot(spark, data_dir).table("model_calls"))
+    return model_log.request_outcomes(Snapshot(spark, data_dir).spread("model_calls"))
 
 
 def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods when the model was down, and articles were stored as real by default."""
-    return model_log.outages(Snapshot(spark, data_dir).table("model_calls"))
+    return model_log.outages(Snapshot(spark, data_dir).spread("model_calls"))
 
 
 def approx_model_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ class GlossaryTranslator:
 
     def __init__(self, glossary: Mapping[str, str]):
         self.glossary = dict(glossary)
-        self.version = f"glossary-{_fingerprint(glossary)}"
+        self.version = f"stand-in glossary {_fingerprint(glossary)}"
 
     def translate(self, text: str) -> str:
         """Translate word by word. Like the real service, this refuses very long texts."""
@@ -51,7 +51,7 @@ class TermWeightModel:
 
     def __init__(self, weights: Mapping[str, int]):
         self.weights = dict(weights)
-        self.version = f"term-weights-{_fingerprint(weights)}"
+        self.version = f"stand-in term weights {_fingerprint(weights)}"
 
     def post(self, request: str, timeout_s: float) -> Reply:
         """Answer a JSON request in the way of the real model, with a server error for a long text."""

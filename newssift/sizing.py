@@ -24,9 +24,9 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark, which sizes tasks by bytes, would leave cores idle on these rows."""
-    return estimated_bytes(rows) < core_count(rows) * _SMALL_BYTES_PER_CORE
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(rows: DataFrame, share: float = 1.0) -> int:
@@ -37,4 +37,5 @@ def task_count(rows: DataFrame, share: float = 1.0) -> int:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over the cores ahead of costly per-row work. A large input is never shuffled."""
-    return rows.repartition(task_count(rows)) if is_small(rows) else rows
+    leaves_cores_idle = estimated_bytes(rows) < core_count(rows) * _SMALL_BYTES_PER_CORE
+    return rows.repartition(task_count(rows)) if leaves_cores_idle else rows

@@ -3,16 +3,17 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from newssift.sources.paths import SharedPath
 
-_PARALLEL_MOVES = 8
-_MOVES_PER_THREAD = 16
+_FILE_THREADS = 8
+_FEW_FILES = 16
 
 
 class DataFolder:
@@ -20,8 +21,8 @@ class DataFolder:
 
     Spark's own append doubles rows when it is repeated, and its overwrite loses them when it is interrupted. So a
     change is first written beside the data, under ``_changes``, which readers ignore. A note then commits it, and only
-    after that are files moved in. The next writer finishes any change that has a note. Replaced files are set aside
-    under ``_changes/retired``; nothing is ever deleted.
+    after that are files moved in. The next writer finishes any change that has a note. Replaced files aren't deleted
+    but set aside under ``_changes/retired``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,20 +33,18 @@ class DataFolder:
     def commit(self, writer: DataFrameWriter, load_id: str | None = None, retire: Sequence[str] = ()) -> bool:
         """Add what ``writer`` writes and retire the given files. Gives False if the ``load_id`` is there already."""
         self._finish_pending()
-        attempt = uuid.uuid4().hex
-        note_name = f"{load_id or attempt}.json"
+        note_name = f"{quote(load_id or uuid.uuid4().hex, safe='')}.json"
         if (self._changes / "done" / note_name).exists():
             return False
-        staged = self._changes / "staged" / attempt
-        writer.save(str(staged))
-        written = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(staged))
-        change = {
-            "attempt": attempt,
-            "add": staged.relative_paths(written.inputFiles()),
-            "retire": self.root.relative_paths(list(retire)),
-        }
+        staged = (self._changes / "staged").new_folder("change")
+        try:
+            change = self._stage(writer, staged, self.root.relative_paths(retire))
+        except Exception:
+            staged.remove()
+            raise
         (self._changes / "pending" / note_name).create_text(json.dumps(change))
         self._finish_pending()
+        staged.remove()
         return True
 
     def prepare(self) -> None:
@@ -53,11 +52,18 @@ class DataFolder:
         self.root.make_folder()
         self._finish_pending()
 
+    def _stage(self, writer: DataFrameWriter, staged: SharedPath, retire: list[str]) -> dict:
+        writer.save(str(staged))
+        if not all(_in_parallel(lambda name: (self.root / name).exists(), retire)):
+            raise RuntimeError(f"another job has replaced the same rows of {self.root}; run this one again")
+        written = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(staged))
+        return {"name": staged.name, "add": staged.relative_paths(written.inputFiles()), "retire": retire}
+
     def _finish_pending(self) -> None:
         for note in self._changes.glob("pending/*.json"):
             change = json.loads(note.read_text())
-            _move_files(self._fewest_moves(change["add"]), self._changes / "staged" / change["attempt"], self.root)
-            _move_files(change["retire"], self.root, self._changes / "retired" / change["attempt"])
+            _move_files(self._fewest_moves(change["add"]), self._changes / "staged" / change["name"], self.root)
+            _move_files(change["retire"], self.root, self._changes / "retired" / change["name"])
             _move_files([note.name], self._changes / "pending", self._changes / "done")
 
     def _fewest_moves(self, files: list[str]) -> list[str]:
@@ -113,15 +119,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _move_files(names: list[str], origin: SharedPath, target: SharedPath) -> None:
-    def move(some: list[str]) -> None:
-        for folder in {posixpath.dirname(name) for name in some}:
-            (target / folder).make_folder()
-        for name in some:
-            (origin / name).move_to(target / name)
-
-    if len(names) <= _MOVES_PER_THREAD:
-        move(names)
-        return
-    shares = [names[start : start + _MOVES_PER_THREAD] for start in range(0, len(names), _MOVES_PER_THREAD)]
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move, shares))
+    _in_parallel(lambda folder: (target / folder).make_folder(), {posixpath.dirname(name) for name in names})
+    _in_parallel(lambda name: (origin / name).move_to(target / name), names)
+
+
+def _in_parallel(action: Callable[[str], object], names: Collection[str]) -> list:
+    """Each action is a call to the file system, which may be far away."""
+    if len(names) <= _FEW_FILES:
+        return [action(name) for name in names]
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        return list(pool.map(action, names))

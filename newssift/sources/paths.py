@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,11 @@ class SharedPath:
         """The last part of the path."""
         return self._path.getName()
 
+    @property
+    def parent(self) -> SharedPath:
+        """The folder that holds this path."""
+        return SharedPath(self._system, self._path.getParent())
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
@@ -50,7 +57,7 @@ class SharedPath:
         matches = self._system.globStatus((self / pattern)._path) or []
         return [SharedPath(self._system, match.getPath()) for match in matches]
 
-    def relative_paths(self, uris: list[str]) -> list[str]:
+    def relative_paths(self, uris: Iterable[str]) -> list[str]:
         """The file URIs that Spark reports, as paths relative to this folder."""
         prefix = f"{self._path.toUri().getPath().rstrip('/')}/"
         return [unquote(urlparse(uri).path).removeprefix(prefix) for uri in uris]
@@ -59,6 +66,10 @@ class SharedPath:
         """Create the folder and its parents unless they exist."""
         self._system.mkdirs(self._path)
 
+    def new_folder(self, label: str) -> OwnFolder:
+        """A path inside this folder that nothing else has used or can know."""
+        return OwnFolder(self._system, self._path.suffix(f"/{label}-{uuid.uuid4().hex}"))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -77,12 +88,12 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Write a new small file that appears whole or not at all."""
-        draft = SharedPath(self._system, self._path.getParent()) / f".{uuid.uuid4().hex}"
+        draft = self.parent / f".{uuid.uuid4().hex}"
         draft.write_text(text)
         draft.move_to(self)
 
     def move_to(self, target: SharedPath) -> None:
-        """Move a file into an existing folder. Repeating a move that has already happened does nothing."""
+        """Move into an existing folder. Repeating a move that has already happened does nothing."""
         try:
             moved = self._system.rename(self._path, target._path)
         except Py4JJavaError:
@@ -91,3 +102,12 @@ class SharedPath:
             moved = False
         if not moved and not target.exists():
             raise OSError(f"could not move {self} to {target}")
+
+
+class OwnFolder(SharedPath):
+    """A folder from :meth:`SharedPath.new_folder`. It is the only kind of path that the package ever removes."""
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it. Failing to tidy up is no error."""
+        with suppress(Py4JError, OSError):
+            self._system.delete(self._path, True)

@@ -117,11 +117,10 @@ class JdbcTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Put the rows in a table of their own and yield the statement that copies them to the serving table."""
-        rows = materialize(rows.select(*SERVING_FIELDS), "serving-load")
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.limit(0), staging, "error")
+        self._write(no_rows(self.spark, SERVING_ROW), staging, "error")
         try:
-            self._write(rows, staging, "append")
+            self._write(rows.select(*SERVING_FIELDS), staging, "append")
             # A task that is lost just after it has committed runs again and doubles its rows.
             if self._read(f"(SELECT COUNT(*) AS n FROM {staging}) staged").first()[0] != rows.count():
                 raise RuntimeError(f"a task wrote to {staging} twice; nothing was loaded, run the job again")

@@ -46,6 +46,10 @@ class Snapshot:
         """A table ahead of costly per-row work, dealt over the cores if it is small."""
         return sizing.spread(self.table(name))
 
+    def payloads(self) -> DataFrame:
+        """The landed bodies."""
+        return Landing(self.spark, self.path("feed_payloads")).read()
+
     def scratch(self, label: str) -> str:
         """A new path in the workspace."""
         return scratch_path(self.spark, label)

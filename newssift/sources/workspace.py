@@ -1,14 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
-import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from py4j.protocol import Py4JError
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from newssift.sources.paths import SharedPath
@@ -17,14 +15,14 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in this process's workspace. It is removed when the process ends."""
-    return f"{_workspace(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path in this process's workspace, which is removed when the process ends."""
+    return f"{_workspace(_shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once, write them to the workspace and read them back.
 
-    Unlike a cache, this fixes model answers and generated ids for good, and tells the optimizer the true size.
+    Unlike a cache, this fixes a model's answers for good, cuts the lineage, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
@@ -32,22 +30,22 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextlib.contextmanager
-def saved_for_retry(rows: DataFrame, prefix: str) -> Iterator[DataFrame]:
+@contextmanager
+def saved_for_retry(rows: DataFrame, folder: str, label: str) -> Iterator[DataFrame]:
     """Materialize rows for a block that may fail and be tried again, even by another process.
 
-    If an earlier try left complete rows under ``prefix``, the block gets those and ``rows`` isn't computed. A copy that
-    this call has made is removed once the block succeeds.
+    If an earlier try left complete rows with this label in the folder, the block gets those and ``rows`` isn't
+    computed. A copy that this call has made is removed once the block succeeds.
     """
-    spark = rows.sparkSession
-    folder, _, name = prefix.rpartition("/")
-    earlier = SharedPath.of(spark, folder).glob(f"{name}-*/_SUCCESS")
-    path = str(earlier[0]).removesuffix("/_SUCCESS") if earlier else f"{prefix}-{uuid.uuid4().hex}"
-    if not earlier:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-    yield spark.read.schema(rows.schema).parquet(path)
-    if not earlier:
-        _remover(spark.sparkContext, path)()
+    reader = rows.sparkSession.read.schema(rows.schema)
+    parent = SharedPath.of(rows.sparkSession, folder)
+    if finished := parent.glob(f"{label}-*/_SUCCESS"):
+        yield reader.parquet(str(finished[0].parent))
+        return
+    copy = parent.new_folder(label)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(copy))
+    yield reader.parquet(str(copy))
+    copy.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -60,20 +58,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _workspace(context: SparkContext, shared_folder: str) -> str:
-    """Name a new folder that only this process knows, to be removed when it exits."""
-    folder = f"{shared_folder.rstrip('/')}/newssift-{uuid.uuid4().hex}"
-    atexit.register(_remover(context, folder))
-    return folder
-
-
-def _remover(context: SparkContext, own_folder: str) -> Callable[[], None]:
-    """Only for the folders that this module has named with a fresh random id. Failing to tidy up is no error."""
-    path = context._jvm.org.apache.hadoop.fs.Path(own_folder)
-    system = path.getFileSystem(context._jsc.hadoopConfiguration())
-
-    def remove() -> None:
-        with contextlib.suppress(Py4JError, OSError):
-            system.delete(path, True)
-
-    return remove
+def _workspace(shared_folder: str) -> str:
+    folder = SharedPath.of(SparkSession.active(), shared_folder).new_folder("newssift")
+    atexit.register(folder.remove)
+    return str(folder)

@@ -1,10 +1,9 @@
 """Streams that raise alerts about the headlines of incoming messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newssift.operators.corroboration import DAILY_SIGHTING, corroborating_pairs, daily_sightings
+from newssift.operators.corroboration import DAILY_SIGHTING, daily_sightings, unreported_pairs
 from newssift.operators.headlines import known_fakes, with_headline
 from newssift.operators.messages import decode_messages
 from newssift.operators.skew import lookup
@@ -47,13 +46,9 @@ def start_corroboration(topic: Topic, reported: ParquetTable, run: StreamRun) ->
 
     def report(batch: Batch) -> None:
         sightings = daily_sightings(decode_messages(batch.rows)).sortWithinPartitions("day")
-        with saved_for_retry(sightings, f"{run.checkpoint}/prepared/{batch.id}") as new:
-            first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-            if first_day is not None:
-                history.append(new, batch.load_id)
-                nearby = history.read().where(F.col("day").between(first_day - 1, last_day + 1))
-                pairs = corroborating_pairs(new, nearby)
-                reported.append(pairs.join(reported.checkout(), pairs.columns, "anti"), batch.load_id)
+        with saved_for_retry(sightings, f"{run.checkpoint}/prepared", f"batch-{batch.id}") as new:
+            history.append(new, batch.load_id)
+            reported.append(unreported_pairs(new, history.read(), reported.checkout()), batch.load_id)
 
     reported.create()
     return run.for_each_batch(messages, report)

@@ -41,9 +41,9 @@ def start_scoring(topic: Topic, model_path: str, output: str, run: StreamRun) ->
     A restart must name the same model, so that equal texts keep getting equal scores.
     """
     messages = topic.read_stream()
-    scorer = TextScorer.load(model_path)
-    if run.remember(messages.sparkSession, "model-id", scorer.model.uid) != scorer.model.uid:
-        raise ValueError(f"{run.checkpoint} belongs to another model than {model_path}; use a new checkpoint and output")
+    scorer = TextScorer.load(messages.sparkSession, model_path)
+    if run.remember(messages.sparkSession, "model-version", scorer.version) != scorer.version:
+        raise ValueError(f"{run.checkpoint} belongs to another model than {model_path}")
     scored = scorer.score(with_model_input(decode_messages(messages)))
     verdicts = scored.withColumn("is_fake", F.col("score") >= FAKE_THRESHOLD)
     return run.append_to(verdicts.select("message_id", *SERVING_FIELDS, "text", "score"), output)

@@ -49,7 +49,7 @@ class FanOut:
     def __call__(self, batch: Batch) -> None:
         """Write one batch, whose rows must have ``sent_at``. An empty batch touches no sink."""
         spark = batch.rows.sparkSession
-        with saved_for_retry(batch.rows, f"{self.folder}/prepared/{batch.id}") as rows:
+        with saved_for_retry(batch.rows, f"{self.folder}/prepared", f"batch-{batch.id}") as rows:
             outcome = {"batch_id": batch.id, **_extent(rows), "rows": dict.fromkeys(self.sinks, 0)}
             try:
                 self._append_to_sinks(rows, batch.load_id, outcome)

@@ -30,7 +30,6 @@ STATEMENTS = {
     verdicts.model_input: verdicts_sql.MODEL_INPUTS,
     verdicts.translate_articles: verdicts_sql.TRANSLATE_ARTICLES,
     verdicts.classify_articles: verdicts_sql.CLASSIFY_ARTICLES,
-    verdicts.classify_with_bounded_calls: verdicts_sql.CLASSIFY_ARTICLES,
     verdicts.decode_verdict: verdicts_sql.DECODE_VERDICT,
     verdicts.call_model: verdicts_sql.CALL_MODEL,
     verdicts.model_outages: verdicts_sql.MODEL_OUTAGES,
@@ -95,3 +94,9 @@ def test_plan_matches_its_sql(spark, data_dir, duck, plan):
     result, expected = plan(spark, data_dir), duck.sql(STATEMENTS[plan]).to_arrow_table()
     assert result.columns == expected.column_names
     assert bag(result) == bag(expected)
+
+
+def test_without_addresses_the_stand_ins_answer_for_the_live_services_and_say_so(spark, data_dir, duck):
+    result = verdicts.classify_with_live_services(spark, data_dir)
+    by_stand_ins = result.where("translator LIKE 'stand-in %' AND model LIKE 'stand-in %'").drop("translator", "model")
+    assert bag(by_stand_ins) == bag(duck.sql(verdicts_sql.CLASSIFY_ARTICLES).to_arrow_table())

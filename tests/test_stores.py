@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from newssift import sizing
 from newssift.session import temporary_settings
 from newssift.sources.keyed import KeyedTable
 from newssift.sources.lake import DayRange, Lake, Month
@@ -124,8 +123,16 @@ def test_a_stop_while_files_are_moved_loses_and_doubles_nothing(lake, monkeypatc
     assert bag(lake.checkout()) == expected
 
 
-def test_a_busy_day_of_a_large_load_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sizing, "is_small", lambda rows: False)
+def test_of_two_jobs_that_replace_the_same_rows_the_second_is_refused(lake):
+    first, second = lake.checkout(), lake.checkout()
+    kept = materialize(first.where("is_fake"))
+    lake.replace(first, kept)
+    with pytest.raises(RuntimeError, match="another job"):
+        lake.replace(second, kept)
+    assert bag(lake.checkout()) == bag(kept)
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     texts = {name: F.sha2(F.col("id").cast("string"), 256) for name in lake_rows(spark, []).columns[:5]}
     fixed = {"is_fake": F.lit(True), "year": F.lit(2025), "month": F.lit(1), "day": F.lit(1)}
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
