@@ -21,6 +21,7 @@ from newssift.jobs import lake as lake_jobs
 from newssift.jobs import reprocess as reprocess_jobs
 from newssift.jobs import serving, training
 from newssift.jobs.cycle import Cycle
+from newssift.jobs.fetch import fetch_feeds
 from newssift.jobs.report import report_quality
 from newssift.operators.audit import FAILED
 from newssift.operators.classify import classify_each_text_once
@@ -51,6 +52,16 @@ _output = _option("--output", "folder of the output table", required=True)
 _load_id = _option("--load-id", "names this load, so that running it again adds nothing")
 
 
+@_command(
+    _option("--feeds", "the feed list, as Parquet or JSON lines", required=True),
+    _option("--payloads", "folder of the table of fetched bodies", required=True),
+    _load_id,
+)
+def fetch(setup: Setup) -> None:
+    """Fetch every feed once and land its body."""
+    fetch_feeds(setup.feeds(), setup.args.payloads, setup.args.load_id)
+
+
 @_command(feed_options, topic_options, _load_id)
 def ingest(setup: Setup) -> None:
     """Publish the articles of all landed bodies to the topic."""

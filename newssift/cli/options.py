@@ -40,7 +40,7 @@ def table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default="news_articles", help="name of the serving table")
     parser.add_argument("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
     parser.add_argument(
-        "--split-days", type=date.fromisoformat, nargs="+", default=[], help="publish dates at which to split JDBC reads"
+        "--split-days", type=date.fromisoformat, nargs="+", default=[], help="publish dates that split a JDBC read"
     )
 
 

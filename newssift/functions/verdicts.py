@@ -13,6 +13,14 @@ _ECHO_MEMBER = "text"
 # Such an escape may end in "f" or "fa", so beforehand each becomes "\n", which can't start the verdict word.
 _LASTING_ESCAPE = r"\\(?:[\\f]|u(?:00[01]|[dD][89a-fA-F]\p{XDigit})\p{XDigit})|[\x{10000}-\x{10FFFF}](?<!\\.)"
 
+# A reply without the word, and without an escape that could spell one of its letters, need not be parsed.
+_MAY_SAY_FAKE = r"[Ff][Aa][KkK][Ee]|\\u(?:00[46]|212[Aa])"
+
+
+def is_flagged(reply: str) -> Column:
+    """Whether the reply in a column flags its article. A missing or unreadable one doesn't."""
+    return F.coalesce(F.when(F.col(reply).rlike(_MAY_SAY_FAKE), read_verdict(reply)), F.lit(False))
+
 
 @built_once
 def read_verdict(reply: str) -> Column:

@@ -1,5 +1,6 @@
 """Getting articles onto the topic, and screening what arrives there."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,12 @@ class ArticleRegister:
     """The articles that have been published, so that scraping one again doesn't send it again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"payload_id bigint, item_pos int, {ARTICLE}, article_key binary, run bigint"
+        schema = f"payload_id bigint, item_pos int, {ARTICLE}, article_key binary, run bigint, load_id string"
         self._table = ParquetTable(spark, path, schema)
 
     def read(self) -> DataFrame:
         """Each published article with the ``payload_id`` and ``item_pos`` of its first sighting."""
-        return self._table.checkout().drop("article_key", "run")
+        return self._table.checkout().drop("article_key", "run", "load_id")
 
     def ingest_new_articles(
         self, feeds: DataFrame, payloads: DataFrame, topic: Topic, formats: Sequence[FeedFormat] = FORMATS
@@ -57,23 +58,22 @@ class ArticleRegister:
         next one.
         """
         known = self._table.checkout()
-        last_run = known.agg(F.max("run")).first()[0] or 0
-        made_up = self._publish(last_run, topic) if last_run else 0
+        last_run, last_load = known.agg(F.max("run"), F.max_by("load_id", "run")).first()
+        made_up = self._publish(last_load, topic) if last_load else 0
         sighted = first_sightings(extract_articles(decode_payloads(payloads, feeds), formats))
         new = sighted.withColumn("article_key", digest("source", "title", "summary")).join(known, "article_key", "anti")
-        self._table.append(new.withColumn("run", F.lit(last_run + 1)))
-        return made_up + self._publish(last_run + 1, topic)
+        load_id = uuid.uuid4().hex
+        self._table.append(new.withColumns({"run": F.lit((last_run or 0) + 1), "load_id": F.lit(load_id)}))
+        return made_up + self._publish(load_id, topic)
 
-    def _publish(self, run: int, topic: Topic) -> int:
-        entered = self._table.read().where(F.col("run") == run)
-        # A run without articles leaves its number to the next one, so it must not use up the load id.
-        return 0 if entered.isEmpty() else publish_articles(entered, topic, f"new-articles-{run}")
+    def _publish(self, load_id: str, topic: Topic) -> int:
+        return publish_articles(self._table.read().where(F.col("load_id") == load_id), topic, load_id)
 
 
 def quarantine_messages(
     messages: DataFrame, accepted: ParquetTable, quarantine: ParquetTable, load_id: str | None = None
 ) -> None:
-    """Append each message either to ``accepted``, as an article, or to ``quarantine``, with its bytes and the reason."""
+    """Append each message either to ``accepted``, as an article, or to ``quarantine``, with its bytes and a reason."""
     judged = with_rejection_reason(decode_messages(messages))
     rejected = F.isnotnull("reason")
     judged = materialize(judged.withColumn("value", F.when(rejected, F.col("value"))), "screened")

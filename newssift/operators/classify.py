@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newssift import sizing
 from newssift.functions.text import digest, model_input
-from newssift.functions.verdicts import read_verdict
+from newssift.functions.verdicts import is_flagged
 from newssift.operators.dating import with_folder
 from newssift.operators.messages import decode_messages
 from newssift.operators.skew import lookup
@@ -49,7 +49,7 @@ def classify_texts(rows: DataFrame, classifier: Classifier, text: Column) -> Dat
         tasks = min(classifier.max_concurrent_calls, sizing.core_count(rows))
         rows, calls_per_task = rows.repartition(tasks), classifier.max_concurrent_calls // tasks
     answer = _per_text(text, classifier.answer, _ANSWER, _ARROW_ANSWER, calls_per_task)
-    verdicts = {"is_fake": F.coalesce(read_verdict("_response"), F.lit(False)), "model_failed": F.isnull("_response")}
+    verdicts = {"is_fake": is_flagged("_response"), "model_failed": F.isnull("_response")}
     return rows.withColumn("_response", answer["response"]).withColumns(verdicts).drop("_response")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newssift.functions.binding import pin
-from newssift.functions.dates import at_most_after, period_number
+from newssift.functions.dates import at_most_after, period_number, seconds_between
 from newssift.functions.text import digest, distinct_words
 from newssift.operators.dating import with_publish_time
 from newssift.operators.skew import lookup
@@ -40,6 +40,19 @@ def fact_check_matches(articles: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
+def model_check_on_fact_checks(matches: DataFrame) -> DataFrame:
+    """For each source with checked claims: how many of them the model had flagged, and how soon a check followed."""
+    claims = matches.groupBy("claim_source", "claim_title", "claim_flagged").agg(
+        F.min(seconds_between("claim_time", "check_time")).alias("delay")
+    )
+    return claims.groupBy(F.col("claim_source").alias("source")).agg(
+        F.count("*").alias("checked_claims"),
+        F.count_if("claim_flagged").alias("flagged_claims"),
+        (F.count_if("claim_flagged") / F.count("*")).alias("flagged_share"),
+        (F.avg("delay") / 3600).alias("mean_hours_to_check"),
+    )
+
+
 def _worded_titles(articles: DataFrame, outlets: DataFrame) -> DataFrame:
     titles = with_publish_time(articles).groupBy("source", "title").agg(
         F.min("published_at").alias("time"), F.coalesce(F.bool_or("is_fake"), F.lit(False)).alias("flagged")
@@ -47,7 +60,8 @@ def _worded_titles(articles: DataFrame, outlets: DataFrame) -> DataFrame:
     roles = outlets.select("source", (F.col("category") == "factcheck").alias("is_check"))
     listed = lookup(titles.where(F.isnotnull("time")), roles, ["source"])
     worded = pin(listed, words=F.sort_array(distinct_words("title"))).where(F.size("words") >= MIN_CLAIM_WORDS)
-    return worded.withColumns({"wording": digest(F.array_join("words", " ")), "week": period_number("time", CHECK_DELAY)})
+    wording = digest(F.array_join("words", " "))
+    return worded.withColumns({"wording": wording, "week": period_number("time", CHECK_DELAY)})
 
 
 def _wordings(titles: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newssift.functions.dates import RUN_SECONDS, in_utc, run_number, run_start, seconds_between
+from newssift.functions.text import digest
 from newssift.operators.audit import RECENT
 from newssift.operators.dating import with_publish_time
 from newssift.operators.extract import decode_payloads, extract_articles
@@ -14,6 +15,7 @@ from newssift.services.classifier import HTTP_OK
 from newssift.sources.workspace import materialize
 
 _LAG_BUCKET_SECONDS = 3_600
+_NO_ITEM_LIMIT = 2**31 - 1
 
 
 def feed_health(feeds: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -35,6 +37,25 @@ def feed_health(feeds: DataFrame, payloads: DataFrame) -> DataFrame:
     return feeds.select("feed_id", "source", "kind").join(fetched, "feed_id", "left").fillna(0, list(counts))
 
 
+def item_limit_losses(feeds: DataFrame, payloads: DataFrame) -> DataFrame:
+    """For each feed with articles: how many its bodies offered, and how many never came within its item limit.
+
+    A feed that publishes more between two fetches than its limit loses news unnoticed. ``needed_limit`` is the lowest
+    limit that would have caught every article at least once.
+    """
+    decoded = decode_payloads(payloads, feeds).withColumnRenamed("item_limit", "feed_limit")
+    # A broken post beyond the limit spoils a body only once the limit is lifted, so each body is read both ways.
+    both_ways = decoded.withColumn("item_limit", F.explode(F.array("feed_limit", F.lit(_NO_ITEM_LIMIT))))
+    offered = extract_articles(both_ways).groupBy("feed_id", "source", "feed_limit", digest("title", "summary")).agg(
+        F.min("item_pos").alias("best_position"), F.bool_or(F.col("item_limit") == F.col("feed_limit")).alias("kept")
+    )
+    return offered.groupBy("feed_id", "source", F.col("feed_limit").alias("item_limit")).agg(
+        F.count("*").alias("offered_articles"),
+        F.count_if(~F.col("kept")).alias("lost_articles"),
+        (F.max("best_position") + 1).alias("needed_limit"),
+    )
+
+
 def missed_fetches(feeds: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each feed's stretches of six-hourly runs without a good reply, between the first and last fetch of any feed."""
     run = run_number("fetched_at")

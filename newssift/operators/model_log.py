@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newssift.functions.binding import pin
 from newssift.functions.dates import run_number, run_start, utc_date
 from newssift.functions.strict_json import is_json
-from newssift.functions.verdicts import read_verdict
+from newssift.functions.verdicts import is_flagged, read_verdict
 from newssift.operators.skew import lookup
 from newssift.services.classifier import HTTP_ERROR, HTTP_OK, INVALID_JSON, NO_REPLY, RetryRule
 from newssift.sources.workspace import materialize
@@ -41,7 +41,7 @@ def request_outcomes(calls: DataFrame, retry: RetryRule = RetryRule()) -> DataFr
         F.coalesce("success.attempt", F.lit(retry.attempts)).alias("attempts"),
         F.col("success.body").alias("response"),
         F.when(F.isnull("success"), F.coalesce("last_error", F.lit(NO_REPLY))).alias("error"),
-        F.coalesce(read_verdict("success.body"), F.lit(False)).alias("is_fake"),
+        is_flagged("success.body").alias("is_fake"),
     )
 
 
@@ -54,7 +54,8 @@ def unanswered_articles(calls: DataFrame, retry: RetryRule = RetryRule()) -> Dat
 
 def outages(calls: DataFrame) -> DataFrame:
     """The stretches of six-hourly runs in which more than half of the calls failed."""
-    marked = with_call_error(calls).select(*_CALL, run_number("called_at").alias("run"), F.isnotnull("error").alias("failed"))
+    run, failed = run_number("called_at").alias("run"), F.isnotnull("error").alias("failed")
+    marked = with_call_error(calls).select(*_CALL, run, failed)
     once = materialize(marked.distinct(), "calls")
     down = once.groupBy("run").agg((2 * F.count_if("failed") > F.count("*")).alias("down")).where("down")
     # Adjacent runs keep the same distance to their place in the order. This sorts at most four rows per logged day.

@@ -12,11 +12,11 @@ from newssift.functions.text import distinct_words, fold_title
 
 # English and French headline words, in lower case, that place news in a sector.
 SECTOR_WORDS = {
-    "energy": "oil gas coal fuel power hydrogen refineries pétrole gaz charbon carburant électricité hydrogène raffineries",
+    "energy": "oil gas coal fuel power hydrogen pétrole gaz charbon carburant électricité hydrogène",
     "materials": "steel copper nickel zinc cement timber mines acier cuivre ciment bois",
     "agriculture": "wheat maize sugar coffee milk cattle harvests blé maïs sucre café lait bétail récoltes",
     "finance": "rates bonds shares loans credit debt currencies taux obligations actions prêts crédit dette devises",
-    "technology": "chips software servers data networks phones robots puces logiciels serveurs données réseaux téléphones",
+    "technology": "chips software servers networks phones robots puces logiciels serveurs réseaux téléphones",
     "health": "drugs vaccines clinics pharmacies hospitals médicaments vaccins cliniques hôpitaux",
     "transport": "freight flights trains ships ports lorries containers fret vols navires camions conteneurs",
     "real_estate": "homes rents offices leases warehouses mortgages logements loyers bureaux baux entrepôts",

@@ -22,7 +22,7 @@ _FREQUENT_SHARE = 0.0015
 
 
 def trending_terms(articles: DataFrame, limit: int = 10, min_titles: int = 2) -> DataFrame:
-    """Each day's words with the highest ``lift``: its titles of real news with the word, over those of the week before."""
+    """Each day's words with the highest ``lift``: its real titles with the word, over those of the week before."""
     real = with_publish_time(articles.where(~F.col("is_fake"))).where(F.isnotnull("publish_day"))
     titles = real.select("publish_day", "title").distinct()
     counts = titles.select("publish_day", F.explode(distinct_words("title")).alias("term"))

@@ -74,6 +74,11 @@ def fact_check_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_checks.fact_check_matches(snapshot.table("news_articles"), snapshot.table("outlets"))
 
 
+def model_check_on_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what fact-checkers took up the model had flagged by itself, for each source."""
+    return fact_checks.model_check_on_fact_checks(fact_check_matches(spark, data_dir))
+
+
 def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the titles that changed between messages."""
     return revisions.headline_revisions(decode_messages(Snapshot(spark, data_dir).spread("raw_news")))

@@ -23,7 +23,8 @@ WITH articles AS (
     SELECT published_at::DATE AS publish_day, source, title, bool_or(is_fake) AS fake
     FROM {PUBLISHED_ARTICLES} WHERE is_fake IS NOT NULL AND published_at IS NOT NULL GROUP BY ALL),
 days AS (SELECT publish_day, count(*) AS articles, count(*) FILTER (fake) AS fake_articles FROM articles GROUP BY ALL)
-SELECT *, fake_articles / articles AS fake_share, sum(fake_articles) OVER week / sum(articles) OVER week AS fake_share_7d
+SELECT *, fake_articles / articles AS fake_share,
+       sum(fake_articles) OVER week / sum(articles) OVER week AS fake_share_7d
 FROM days WINDOW week AS (ORDER BY publish_day RANGE INTERVAL 6 DAY PRECEDING)
 """
 
@@ -88,6 +89,14 @@ JOIN (FROM titles WHERE category = 'factcheck') AS answer
 WHERE list_has_all(answer.words, claim.words)
 """
 
+MODEL_CHECK_ON_FACT_CHECKS = f"""
+SELECT claim_source AS source, count(*) AS checked_claims, count(*) FILTER (claim_flagged) AS flagged_claims,
+       avg(claim_flagged::INT) AS flagged_share, avg(delay) / 3600 AS mean_hours_to_check
+FROM (SELECT claim_source, claim_title, claim_flagged, floor(epoch(min(check_time - claim_time))) AS delay
+      FROM ({FACT_CHECK_MATCHES}) GROUP BY ALL)
+GROUP BY claim_source
+"""
+
 HEADLINE_REVISIONS = f"""
 WITH changes AS (
     SELECT *, title IS DISTINCT FROM lag(title) OVER (
@@ -117,7 +126,7 @@ dated AS (
                        || '-' || replace(p.d1 || p.d2, 'er', '') AS DATE) AS written
     FROM found)
 SELECT source, title, summary, publish_date, coalesce(written, published) AS event_day,
-       CASE WHEN written IS NOT NULL THEN 'text' WHEN published IS NOT NULL THEN 'publish_date' ELSE 'none' END AS origin
+       CASE WHEN written NOT NULL THEN 'text' WHEN published NOT NULL THEN 'publish_date' ELSE 'none' END AS origin
 FROM dated
 """
 

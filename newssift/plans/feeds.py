@@ -87,6 +87,12 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.feed_health(snapshot.table("feeds"), snapshot.payloads())
 
 
+def item_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many articles each feed loses to its item limit, and the limit that would lose none."""
+    snapshot = Snapshot(spark, data_dir)
+    return freshness.item_limit_losses(snapshot.table("feeds"), snapshot.payloads())
+
+
 def missed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of runs in which a feed delivered nothing."""
     snapshot = Snapshot(spark, data_dir)

@@ -43,7 +43,8 @@ FROM {classified("news_lake")} GROUP BY year, month, day
 """
 
 REPROCESS_NEW_TEXTS = f"""
-WITH articles AS (SELECT title, summary, true AS old FROM news_lake UNION ALL SELECT title, summary, false FROM {MESSAGES}),
+WITH articles AS (SELECT title, summary, true AS old FROM news_lake
+                  UNION ALL SELECT title, summary, false FROM {MESSAGES}),
 judged AS (SELECT text, old, verdict, model_failed, bool_or(old) OVER (PARTITION BY text) AS seen
            FROM {classified("articles")}),
 runs AS (SELECT 1 AS run, *, true AS is_asked FROM judged WHERE old

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newssift import sizing
 from newssift.functions.charsets import decode_utf8
 from newssift.functions.dates import RUN_SECONDS, run_number
 from newssift.jobs.cycle import Cycle
@@ -70,7 +71,8 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish articles as their bodies land, and give those that the topic then holds."""
     snapshot = Snapshot(spark, data_dir)
     landing, topic = snapshot.restore_landing(), snapshot.new_topic()
-    enrichment.start_ingestion(snapshot.table("feeds"), landing, topic, _new_run(snapshot)).awaitTermination()
+    run = StreamRun(snapshot.scratch("checkpoint"))
+    enrichment.start_ingestion(snapshot.table("feeds"), landing, topic, run).awaitTermination()
     return decode_messages(topic.read()).select(*ARTICLE_FIELDS)
 
 
@@ -118,7 +120,8 @@ def stream_known_fakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each message that repeats a headline flagged in the serving table."""
     snapshot = Snapshot(spark, data_dir)
     topic, raised = snapshot.restore_topic(), alerts.known_fake_alert_table(spark, snapshot.scratch("alerts"))
-    alerts.start_known_fake_alerts(topic, snapshot.spread("news_articles"), raised, _new_run(snapshot)).awaitTermination()
+    stored = snapshot.spread("news_articles")
+    alerts.start_known_fake_alerts(topic, stored, raised, _new_run(snapshot)).awaitTermination()
     return raised.read()
 
 
@@ -137,4 +140,6 @@ def _enriched_sinks(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
 
 
 def _new_run(snapshot: Snapshot) -> StreamRun:
-    return StreamRun(snapshot.scratch("checkpoint"))
+    messages = snapshot.table("raw_news")
+    partitions = min(sizing.task_count(messages), sizing.shuffle_partitions(messages))
+    return StreamRun(snapshot.scratch("checkpoint"), state_partitions=partitions)

@@ -43,7 +43,8 @@ FROM {classified(MESSAGES)} GROUP BY window_start, source
 
 STREAM_SCRAPE_SESSIONS = f"""
 WITH pauses AS (
-    SELECT source, sent_at, sent_at - lag(sent_at) OVER (PARTITION BY source ORDER BY sent_at) AS pause FROM {MESSAGES}),
+    SELECT source, sent_at, sent_at - lag(sent_at) OVER (PARTITION BY source ORDER BY sent_at) AS pause
+    FROM {MESSAGES}),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 120 SECOND) OVER (PARTITION BY source ORDER BY sent_at) AS burst
     FROM pauses)
@@ -59,7 +60,8 @@ SELECT * FROM (SELECT message_id, source, {HEADLINE} AS headline FROM {MESSAGES}
 """
 
 STREAM_CORROBORATION = f"""
-WITH sent AS (SELECT {HEADLINE} AS headline, source, sent_at FROM {MESSAGES} WHERE length(headline) >= 20 AND source <> '')
+WITH sent AS (
+    SELECT {HEADLINE} AS headline, source, sent_at FROM {MESSAGES} WHERE length(headline) >= 20 AND source <> '')
 SELECT DISTINCT headline, a.source AS source_a, b.source AS source_b
 FROM sent AS a JOIN sent AS b USING (headline)
 WHERE a.source < b.source AND b.sent_at BETWEEN a.sent_at - INTERVAL 24 HOUR AND a.sent_at + INTERVAL 24 HOUR

@@ -1,7 +1,9 @@
-"""Clients for a translator and a model that run as web services."""
+"""HTTP clients: for a translator and a model that run as web services, and for feeds."""
 
 import json
 from dataclasses import dataclass
+from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -46,11 +48,33 @@ class HttpTranslator:
         return json.loads(reply.body)["translatedText"]
 
 
+class Download(NamedTuple):
+    """What a feed sent, with None for both if it didn't answer."""
+
+    http_status: int | None
+    body: bytes | None
+
+
+def download(url: str, timeout_s: float = 10.0) -> Download:
+    """Get a feed's body, whatever its status."""
+    try:
+        return Download(*_send(Request(url), timeout_s))
+    except (OSError, HTTPException, ValueError):
+        return Download(None, None)
+
+
 def _post_json(url: str, document: str, timeout_s: float) -> Reply:
-    request = Request(url, document.encode(), {"Content-Type": "application/json"})
+    status, body = _send(Request(url, document.encode(), {"Content-Type": "application/json"}), timeout_s)
+    return Reply(status, body.decode(errors="replace"))
+
+
+def _send(request: Request, timeout_s: float) -> tuple[int, bytes]:
+    # Addresses come from data, and must not be able to name an executor's own files.
+    if request.type not in ("http", "https"):
+        raise ValueError(f"{request.full_url} is no web address")
     try:
         response = urlopen(request, timeout=timeout_s)
     except HTTPError as refusal:
         response = refusal
     with response:
-        return Reply(response.status, response.read().decode(errors="replace"))
+        return response.status, response.read()

@@ -53,7 +53,8 @@ class Lake:
 
     def read(self, folders: FolderChoice | None = None) -> DataFrame:
         """The whole lake, or the chosen folders; the files of other folders aren't even listed."""
-        reader = self.spark.read.schema(LAKE_ROW)
+        # A damaged line must stop the job, or a rewrite would quietly turn it into an empty article.
+        reader = self.spark.read.schema(LAKE_ROW).option("mode", "FAILFAST")
         if folders is None:
             return reader.json(self.path)
         paths = [path for path in map(str, self._folder.root.glob("year=*/month=*/day=*")) if folders(*_parts(path))]
@@ -64,7 +65,7 @@ class Lake:
         self._folder.prepare()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Add rows to their folders, beside the existing files. Repeating a ``load_id`` adds nothing and gives False."""
+        """Add rows to their folders, beside the old files. Repeating a ``load_id`` adds nothing and gives False."""
         return self._commit(rows, load_id)
 
     def checkout(self, folders: FolderChoice | None = None) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterable
-from contextlib import suppress
+from contextlib import closing, suppress
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -17,74 +18,70 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder, for listing, moving and small marker files. Data goes through Spark's readers and writers."""
 
+    location: str
     _system: JavaObject
-    _path: JavaObject
+    _path_class: JavaClass
 
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> SharedPath:
         """Resolve a path or URI with the session's Hadoop settings."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path_class = spark._jvm.org.apache.hadoop.fs.Path
+        path = path_class(location)
         system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return cls(system, system.makeQualified(path))
+        return cls(system.makeQualified(path).toString(), system, path_class)
 
     def __truediv__(self, relative: str) -> SharedPath:
-        return SharedPath(self._system, self._path.suffix(f"/{relative}"))
+        return self._at(posixpath.join(self.location, relative))
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self.location
 
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self._path.getName()
+        return posixpath.basename(self.location)
 
     @property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
-        return SharedPath(self._system, self._path.getParent())
+        return self._at(posixpath.dirname(self.location))
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        return self._system.exists(self._path)
+        return self._system.exists(self._path())
 
     def overlaps(self, other: SharedPath) -> bool:
         """Whether the paths are the same or one lies inside the other."""
-        mine, theirs = f"{self}/", f"{other}/"
+        mine, theirs = str(self / ""), str(other / "")
         return mine.startswith(theirs) or theirs.startswith(mine)
 
     def glob(self, pattern: str) -> list[SharedPath]:
         """The paths below this one that match a pattern."""
-        matches = self._system.globStatus((self / pattern)._path) or []
-        return [SharedPath(self._system, match.getPath()) for match in matches]
+        matches = self._system.globStatus((self / pattern)._path()) or []
+        return [self._at(match.getPath().toString()) for match in matches]
 
     def relative_paths(self, uris: Iterable[str]) -> list[str]:
         """The file URIs that Spark reports, as paths relative to this folder."""
-        prefix = f"{self._path.toUri().getPath().rstrip('/')}/"
+        prefix = posixpath.join(self._path().toUri().getPath(), "")
         return [unquote(urlparse(uri).path).removeprefix(prefix) for uri in uris]
 
     def make_folder(self) -> None:
         """Create the folder and its parents unless they exist."""
-        self._system.mkdirs(self._path)
+        self._system.mkdirs(self._path())
 
     def new_folder(self, label: str) -> OwnFolder:
         """A path inside this folder that nothing else has used or can know."""
-        return OwnFolder(self._system, self._path.suffix(f"/{label}-{uuid.uuid4().hex}"))
+        return OwnFolder(str(self / f"{label}-{uuid.uuid4().hex}"), self._system, self._path_class)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path())) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, in place of an earlier one."""
-        stream = self._system.create(self._path, True)
-        try:
+        with closing(self._system.create(self._path(), True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Write a new small file that appears whole or not at all."""
@@ -95,7 +92,7 @@ class SharedPath:
     def move_to(self, target: SharedPath) -> None:
         """Move into an existing folder. Repeating a move that has already happened does nothing."""
         try:
-            moved = self._system.rename(self._path, target._path)
+            moved = self._system.rename(self._path(), target._path())
         except Py4JJavaError:
             if self.exists():
                 raise
@@ -103,6 +100,12 @@ class SharedPath:
         if not moved and not target.exists():
             raise OSError(f"could not move {self} to {target}")
 
+    def _at(self, location: str) -> SharedPath:
+        return SharedPath(location, self._system, self._path_class)
+
+    def _path(self) -> JavaObject:
+        return self._path_class(self.location)
+
 
 class OwnFolder(SharedPath):
     """A folder from :meth:`SharedPath.new_folder`. It is the only kind of path that the package ever removes."""
@@ -110,4 +113,4 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         """Remove the folder and what was written to it. Failing to tidy up is no error."""
         with suppress(Py4JError, OSError):
-            self._system.delete(self._path, True)
+            self._system.delete(self._path(), True)

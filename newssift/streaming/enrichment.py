@@ -20,7 +20,8 @@ SCORED_ROW = f"message_id bigint, {ARTICLE}, is_fake boolean, text string, score
 
 def start_ingestion(feeds: DataFrame, landing: Landing, topic: Topic, run: StreamRun) -> StreamingQuery:
     """Publish the articles of each body as it lands, and those of no body twice."""
-    return run.for_each_batch(landing.read_stream(), lambda batch: ingest_feeds(feeds, batch.rows, topic, batch.load_id))
+    payloads = landing.read_stream()
+    return run.for_each_batch(payloads, lambda batch: ingest_feeds(feeds, batch.rows, topic, batch.load_id))
 
 
 def start_enrichment(

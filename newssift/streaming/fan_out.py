@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift.errors import describe_error
-from newssift.functions.dates import iso_text
 from newssift.sources.paths import SharedPath
 from newssift.sources.workspace import saved_for_retry
 from newssift.streaming.runner import Batch
@@ -78,9 +77,11 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The last outcome of each batch: ``written``, ``empty`` or ``<sink>_failed``, with the ``rows`` per sink."""
     outcomes = SharedPath.of(spark, folder) / "outcomes"
     outcomes.make_folder()
-    return spark.read.schema(_OUTCOME).option("timeZone", "UTC").json(str(outcomes))
+    return spark.read.schema(_OUTCOME).json(str(outcomes))
 
 
 def _extent(rows: DataFrame) -> dict:
-    first, last = iso_text(F.min("sent_at")).alias("first_sent_at"), iso_text(F.max("sent_at")).alias("last_sent_at")
-    return rows.agg(F.count("*").alias("messages"), first, last).first().asDict()
+    extent = F.struct(
+        F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
+    )
+    return json.loads(rows.agg(F.to_json(extent, {"timeZone": "UTC"})).first()[0])

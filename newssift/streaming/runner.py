@@ -36,12 +36,16 @@ class StreamRun:
     """Where a stream keeps its progress, and how it is triggered.
 
     With an ``interval`` such as ``"30 seconds"`` it runs until stopped. Without, it ends when nothing is left to read.
+    ``state_partitions`` is fixed by the first start, and by default the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def for_each_batch(self, stream: DataFrame, write: Callable[[Batch], object], mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, write: Callable[[Batch], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Start the stream and hand ``write`` each batch. After a failure it gets the same batch again."""
         stream_id = self.remember(stream.sparkSession, "stream-id", uuid.uuid4().hex)
 
@@ -63,6 +67,7 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A stream takes its own copy of the session's settings when it starts.
-        with temporary_settings(spark, _STATE_SETTINGS):
+        with temporary_settings(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

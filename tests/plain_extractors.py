@@ -122,7 +122,8 @@ def wp_articles(text: str, limit: int, source: str, now: str) -> list[tuple]:
 def page_articles(text: str, limit: int, source: str, now: str) -> Iterator[tuple]:
     for node in list(parse_html(text).find("article"))[:limit]:
         heading = node.first_text("h3", "h4")
-        yield "Titre indisponible" if heading is None else heading.strip(), f"Vérification de faits par {source}...", now
+        title = "Titre indisponible" if heading is None else heading.strip()
+        yield title, f"Vérification de faits par {source}...", now
 
 
 @dataclass

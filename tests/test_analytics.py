@@ -25,7 +25,8 @@ def at(second):
 
 @pytest.fixture
 def outlets(spark):
-    listed = [("Daily", "press", "en"), ("Post", "press", "en"), ("Spoof", "satire", "fr"), ("Checks", "factcheck", "en")]
+    categories = {"Daily": "press", "Post": "press", "Spoof": "satire", "Checks": "factcheck"}
+    listed = [(source, category, "en") for source, category in categories.items()]
     return frame(spark, OUTLET, listed)
 
 
@@ -33,7 +34,8 @@ def test_copies_take_the_majority_verdict_and_fake_on_a_tie(spark):
     verdicts = {"tie": [True, False, None], "real": [True, False, False], "": [None], None: [True]}
     table = articles(spark, [article(title, is_fake=verdict) for title, each in verdicts.items() for verdict in each])
     collapsed = copies.collapse_copies(table).select("title", "is_fake", "copies", "conflicting")
-    assert set(rows(collapsed)) == {("tie", True, 3, True), ("real", False, 3, True), ("", None, 1, False), (None, True, 1, False)}
+    expected = {("tie", True, 3, True), ("real", False, 3, True), ("", None, 1, False), (None, True, 1, False)}
+    assert set(rows(collapsed)) == expected
     assert rows(copies.sink_differences(table, table)) == []
 
 
@@ -44,7 +46,8 @@ def test_each_lookup_filter_is_optional_and_never_matches_null(spark):
 
 
 def test_the_trailing_week_counts_calendar_days(spark):
-    days = [("2025-03-01", True), ("2025-03-01", False), ("2025-03-07", False), ("2025-03-08", False), ("2025-03-09", None)]
+    verdicts = [(1, True), (1, False), (7, False), (8, False), (9, None)]
+    days = [(f"2025-03-{day:02}", verdict) for day, verdict in verdicts]
     trend = dashboards.daily_fake_trend(articles(spark, [article(date=day, is_fake=verdict) for day, verdict in days]))
     assert sorted(rows(trend)) == [
         (date(2025, 3, 1), 1, 1, 1.0, 1.0),
@@ -62,14 +65,16 @@ def test_offsets_count_for_activity_and_the_future_does_not(spark, outlets):
 
 def test_one_flag_on_any_copy_keeps_an_article_from_being_verified(spark, outlets):
     table = [article("flagged"), article("flagged", date=None, is_fake=True), article("unscored", is_fake=None)]
-    table += [article("b"), article("a"), article("c"), article("c", date="2025-01-01", is_fake=None), article(source="Spoof")]
+    table += [article("b"), article("a"), article(source="Spoof")]
+    table += [article("c"), article("c", date="2025-01-01", is_fake=None)]
     latest = dashboards.latest_verified_news(articles(spark, table), outlets, april(0), limit=2)
     assert sorted(rows(latest.drop("published_at"))) == [("Daily", 1, "a"), ("Daily", 2, "b")]
 
 
 def test_a_day_of_corroboration_is_24_hours_also_across_a_clock_change(spark):
-    dates = {"b": "2025-03-08T12:00:00", "a": "2025-03-08T12:00:00", "c": "2025-03-09T12:00:00", "d": "2025-03-09T12:00:01"}
-    table = articles(spark, [article("Wheat  prices double overnight", source, date=text) for source, text in dates.items()])
+    dates = {"b": "2025-03-08T12:00", "a": "2025-03-08T12:00", "c": "2025-03-09T12:00", "d": "2025-03-09T12:00:01"}
+    title = "Wheat  prices double overnight"
+    table = articles(spark, [article(title, source, date=text) for source, text in dates.items()])
     found = headlines.corroborated_headlines(table)
     assert rows(found) == [("wheat prices double overnight", "a", utc("2025-03-08T12:00"), 4, 3, 0)]
 
@@ -84,7 +89,8 @@ def test_revisions_match_a_walk_through_each_article(spark, no_broadcasts):
         own = sorted(row for row in sent if row[0] == summary)
         streaks = [list(streak) for _, streak in groupby(own, key=lambda row: row[3])]
         starts = [april(streak[0][1]) for streak in streaks] + [None]
-        expected += [(summary, n + 1, streak[0][3], *starts[n : n + 2], len(streak)) for n, streak in enumerate(streaks)]
+        for n, streak in enumerate(streaks):
+            expected.append((summary, n + 1, streak[0][3], starts[n], starts[n + 1], len(streak)))
     topic = messages(spark, [message(n, second, summary=summary, title=title) for summary, second, n, title in sent])
     assert sorted(rows(headline_revisions(decode_messages(topic)).drop("source", "publish_date"))) == expected
 
@@ -130,7 +136,8 @@ def test_only_long_summaries_link_headlines(spark, no_broadcasts):
 
 def test_trust_matches_the_plain_iteration(spark):
     chance = random.Random(4)
-    carried = [(f"{chance.randrange(25):020}", chance.choice("aaabcde"), chance.choice([True, False, False, None])) for _ in range(50)]
+    judgements = [True, False, False, None]
+    carried = [(f"{chance.randrange(25):020}", chance.choice("aaabcde"), chance.choice(judgements)) for _ in range(50)]
     links = {row[:2] for row in carried}
 
     def prior(headline):
@@ -148,7 +155,8 @@ def test_trust_matches_the_plain_iteration(spark):
 def test_a_term_rises_against_the_seven_days_before(spark):
     titles = [("oil wheat", -8), ("oil", -7), ("Oil wheat", 0), ("wheat, wheat and oil", 0)]
     table = articles(spark, [article(title, date=at(days * DAY)) for title, days in titles] * 2)
-    assert sorted(rows(terms.trending_terms(table).drop("publish_day"))) == [(1, "wheat", 2, 0, 2.0), (2, "oil", 2, 1, 1.0)]
+    trending = terms.trending_terms(table).drop("publish_day")
+    assert sorted(rows(trending)) == [(1, "wheat", 2, 0, 2.0), (2, "oil", 2, 1, 1.0)]
 
 
 def test_a_planted_turn_in_tone_gives_a_signal_on_its_day_and_no_sooner(spark):
@@ -157,11 +165,12 @@ def test_a_planted_turn_in_tone_gives_a_signal_on_its_day_and_no_sooner(spark):
     crash = [(f"Oil slumps by {n}%", 9) for n in range(18)]
 
     def signals(news):
-        verified = frame(spark, "title string, published_at timestamp", [(title, april(day * DAY)) for title, day in news])
+        published = [(title, april(day * DAY)) for title, day in news]
+        verified = frame(spark, "title string, published_at timestamp", published)
         return market_signals(verified, lexicon)
 
     found = signals(calm * 2 + crash)
-    alerts = found.where("direction <> 'flat'").select("signal_day", "sector", "headlines", "tone", "attention", "direction")
+    alerts = found.where("direction <> 'flat'").drop("rising", "falling", "signal")
     assert rows(alerts) == [(date(2025, 4, 10), "energy", 20, -0.9, 10.0, "down")]
     earlier = "signal_day < '2025-04-10'"
     assert bag(found.where(earlier)) == bag(signals(calm).where(earlier))

@@ -133,7 +133,8 @@ def test_web_clients_post_json_and_pass_on_the_status(monkeypatch):
     sent = []
 
     def answer(request, timeout):
-        sent.append((request.get_method(), request.get_header("Content-type"), json.loads(request.data), timeout))
+        document = request.data and json.loads(request.data)
+        sent.append((request.get_method(), request.get_header("Content-type"), document, timeout))
         if "down" in request.full_url:
             raise HTTPError(request.full_url, 503, "down", {}, io.BytesIO(b"later"))
         return addinfourl(io.BytesIO(b'{"translatedText": "wheat"}'), {}, request.full_url, 200)
@@ -147,11 +148,16 @@ def test_web_clients_post_json_and_pass_on_the_status(monkeypatch):
     ]
     with pytest.raises(OSError, match="503"):
         web.HttpTranslator("https://down.example").translate("blé")
+    assert web.download("https://down.example") == (503, b"later")
+    assert web.download("file:///made/up") == (None, None)
 
 
 def call_log(spark, calls):
     """Every call is logged twice."""
-    logged = [(n, attempt, april(hour * 3600), "Daily", f"t{n}", *reply[:1], 5, reply[1]) for n, attempt, hour, reply in calls]
+    logged = [
+        (request, attempt, april(hour * 3600), "Daily", f"t{request}", status, 5, body)
+        for request, attempt, hour, (status, body) in calls
+    ]
     return frame(spark, MODEL_CALL, logged * 2)
 
 

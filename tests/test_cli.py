@@ -17,6 +17,7 @@ SERVICES = "--glossary @/glossary --model-terms @/terms"
 
 # Each command line with a table or lake that it writes, and the number of rows there afterwards.
 STEPS = [
+    ("fetch --feeds @/feeds.jsonl --payloads @/fetched", "fetched", 2),
     (f"ingest {FEEDS} {TOPIC}", "topic", 3),
     (f"ingest-new {FEEDS} {TOPIC} --register @/register", "topic", 5),
     (f"stream-ingest {FEEDS} {TOPIC} --checkpoint @/c0", "topic", 8),
@@ -59,7 +60,8 @@ def test_all_commands_work_together(spark, tmp_path, run):
     (tmp_path / "feeds.jsonl").write_text("\n".join(map(json.dumps, feeds)))
     for feed in ("1", "2"):
         (tmp_path / "landing" / feed).mkdir(parents=True)
-        (tmp_path / "landing" / feed / "body.xml").write_text("<item><title>Un canular sur le prix du lait</title></item>" * 2)
+        item = "<item><title>Un canular sur le prix du lait</title></item>"
+        (tmp_path / "landing" / feed / "body.xml").write_text(item * 2)
     frame(spark, GLOSSARY_ENTRY, [("canular", "hoax")]).write.parquet(f"{tmp_path}/glossary")
     frame(spark, MODEL_TERM, [("hoax", 1)]).write.parquet(f"{tmp_path}/terms")
     frame(spark, MODEL_CALL, [(1, 1, april(0), None, None, None, None, None)]).write.parquet(f"{tmp_path}/calls")
@@ -67,7 +69,8 @@ def test_all_commands_work_together(spark, tmp_path, run):
     for line, store, expected in STEPS:
         assert run(line) == 0
         path = f"{tmp_path}/{store}"
-        assert (Lake(spark, path).read() if store.startswith("lake") else spark.read.parquet(path)).count() == expected, line
+        written = Lake(spark, path).read() if store.startswith("lake") else spark.read.parquet(path)
+        assert written.count() == expected, line
     for report in ("report.json", "running.json"):
         assert json.loads((tmp_path / report).read_text())["data_quality"]["metrics"]["total_records"] == 8
     assert len({line.split()[0] for line, *_ in STEPS}) == len(COMMANDS)

@@ -4,11 +4,14 @@ import pytest
 
 from newssift.jobs import ingest, reprocess, serving
 from newssift.jobs.cycle import Cycle
+from newssift.jobs.fetch import fetch_feeds
 from newssift.jobs.lake import append_backlog, backfill_lake, compact_lake
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FEED, MODEL_CALL, PAYLOAD
+from newssift.services.web import Download
 from newssift.sources.folders import ParquetTable
 from newssift.sources.lake import Lake, Month
+from newssift.sources.landing import Landing
 from newssift.sources.serving import open_serving_table
 from newssift.sources.topic import FolderTopic
 from tests.support import (
@@ -62,24 +65,39 @@ def test_an_article_is_published_once_across_repeated_and_stopped_runs(spark, tm
     first, second = fetched(spark, {2: "ab", 1: "bb"}), fetched(spark, {3: "ac"})
     assert [register.ingest_new_articles(feeds, first, topic) for _ in range(2)] == [2, 0]
     with pytest.raises(ConnectionError):
-        register.ingest_new_articles(feeds, second, FailsOn(topic, "new-articles-2"))
+        register.ingest_new_articles(feeds, second, TakesOneLoad(topic))
     assert register.ingest_new_articles(feeds, second, topic) == 1
     assert sorted(rows(decode_messages(topic.read()).select("title"))) == [("a",), ("b",), ("c",)]
-    assert sorted(rows(register.read().select("title", "payload_id", "item_pos"))) == [("a", -2, 0), ("b", -1, 0), ("c", -3, 1)]
+    first_sightings = register.read().select("title", "payload_id", "item_pos")
+    assert sorted(rows(first_sightings)) == [("a", -2, 0), ("b", -1, 0), ("c", -3, 1)]
 
 
-class FailsOn:
-    def __init__(self, topic, load_id):
-        self.topic, self.load_id = topic, load_id
+class TakesOneLoad:
+    def __init__(self, topic):
+        self.turns = iter([topic, DownSink()])
 
     def publish(self, values, load_id):
-        return (DownSink() if load_id == self.load_id else self.topic).publish(values, load_id)
+        return next(self.turns).publish(values, load_id)
+
+
+def test_every_feed_lands_one_payload_per_fetch(spark, tmp_path):
+    def made_up_download(url):
+        return Download(None, None) if "down" in url else Download(200, url.encode())
+
+    urls = ["https://up.example", "https://down.example"]
+    listed = frame(spark, FEED, [(n, "Daily", "rss", url, 30) for n, url in enumerate(urls)])
+    for load_id in ("morning", "morning", "noon"):
+        fetch_feeds(listed, str(tmp_path), load_id, made_up_download)
+    payloads = Landing(spark, str(tmp_path)).read()
+    assert bag(payloads.drop("payload_id", "fetched_at")) == {(0, 200, urls[0].encode()): 2, (1, None, None): 2}
+    assert len(bag(payloads.select("payload_id"))) == 4
 
 
 def test_every_message_ends_in_exactly_one_output(spark, tmp_path):
     accepted = ParquetTable(spark, str(tmp_path / "accepted"), ingest.ACCEPTED_ROW)
     quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), ingest.QUARANTINE_ROW)
-    bad = [(1, april(0), b"\xff{"), message(2, title="", date="x"), message(3, title="abc", date="x"), message(4, date="x")]
+    bad = [(1, april(0), b"\xff{"), message(2, title="", date="x"), message(3, title="abc", date="x")]
+    bad.append(message(4, date="x"))
     ingest.quarantine_messages(messages(spark, [message(0), *bad]), accepted, quarantine)
     assert rows(accepted.read()) == [(0, april(0), *article()[:5])]
     reasons = ["malformed", "missing_field", "short_title", "invalid_date"]
@@ -100,7 +118,7 @@ def test_a_cycle_takes_its_own_slot_and_can_run_again(spark, tmp_path, feeds, to
 
 
 def test_a_cycle_audits_only_after_a_successful_ingest(spark, tmp_path, feeds, table, lake):
-    cycle = Cycle(DownSink(), table, lake, hoax_classifier(), str(tmp_path / "checkpoint"), str(tmp_path / "report.json"))
+    cycle = Cycle(DownSink(), table, lake, hoax_classifier(), f"{tmp_path}/checkpoint", f"{tmp_path}/report.json")
     with pytest.raises(ConnectionError):
         cycle.run(feeds, fetched(spark, {0: "a"}), april(0))
     with pytest.raises(ValueError, match="a slot starts"):
@@ -143,7 +161,8 @@ def test_only_new_and_failed_texts_are_asked_about_until_the_model_changes(spark
         classifier = hoax_classifier(tmp_path / f"log-{run}", version)
         collected = articles(spark, [article(title, summary="") for title in titles])
         reprocess.reprocess_new_texts(collected, lake, classifier, str(tmp_path / "memory"))
-        assert sorted(rows(lake.read().select("title", "is_fake"))) == sorted((title, title == "hoax") for title in titles)
+        written = rows(lake.read().select("title", "is_fake"))
+        assert sorted(written) == sorted((title, title == "hoax") for title in titles)
         return [text.removesuffix(". ") for text in classifier.model.asked()]
 
     assert asked(1, "old", ["hoax", "hoax", too_long]) == [too_long, too_long, "hoax"]
@@ -154,7 +173,8 @@ def test_only_new_and_failed_texts_are_asked_about_until_the_model_changes(spark
 def test_a_backlog_lands_under_its_own_dates_beside_the_old_files(spark, tmp_path, lake):
     lake.append(lake_rows(spark, [article() + MARCH]))
     before = data_files(tmp_path / "lake")
-    backlog = messages(spark, [message(1, title="hoax"), message(2, date="2025-02-02T00:30:00+02:00"), (3, april(0), None)])
+    late = message(2, date="2025-02-02T00:30:00+02:00")
+    backlog = messages(spark, [message(1, title="hoax"), late, (3, april(0), None)])
     for _ in range(2):
         append_backlog(backlog, lake, hoax_classifier(), "backlog")
     verdicts = bag(lake.read().select("is_fake", "year", "month", "day"))
@@ -165,7 +185,8 @@ def test_a_backlog_lands_under_its_own_dates_beside_the_old_files(spark, tmp_pat
 def test_backfill_appends_what_is_lacking_once(spark, tmp_path, lake):
     lake.append(lake_rows(spark, [article(None) + FEBRUARY] + [article("surplus") + MARCH] * 2))
     before = data_files(tmp_path / "lake")
-    served = articles(spark, [article(None), article(None, is_fake=True), article(None, is_fake=None), article("surplus")])
+    untitled = [article(None, is_fake=verdict) for verdict in (False, True, None)]
+    served = articles(spark, [*untitled, article("surplus")])
     assert rows(backfill_lake(served, lake)) == [article(None, is_fake=True) + MARCH] * 2
     assert rows(backfill_lake(served, lake)) == []
     assert lake.read().count() == 5 and before.items() < data_files(tmp_path / "lake").items()
@@ -183,14 +204,16 @@ def test_compaction_refiles_rows_into_few_bounded_files(spark, tmp_path):
 
 def test_a_second_refresh_changes_no_verdict(spark, table):
     table.append(articles(spark, [article("hoax", is_fake=None)] * 2 + [article(source=None, is_fake=True)]))
-    assert set(rows(serving.refresh_verdicts(table, hoax_classifier()))) == {("Daily", None, True, 2), (None, True, False, 1)}
-    assert set(rows(serving.refresh_verdicts(table, hoax_classifier()))) == {("Daily", True, True, 2), (None, False, False, 1)}
+    first, second = (set(rows(serving.refresh_verdicts(table, hoax_classifier()))) for _ in range(2))
+    assert first == {("Daily", None, True, 2), (None, True, False, 1)}
+    assert second == {("Daily", True, True, 2), (None, False, False, 1)}
 
 
 def test_only_suspect_rows_are_asked_about(spark, tmp_path, table):
     suspect = [article("hoax", None, summary, is_fake=verdict) for summary, verdict in [("a", False), ("b", None)]]
     table.append(articles(spark, [*suspect, article("hoax")]))
-    calls = [(n, 1, april(0), source, "hoax", status, 5, "{}") for n, source, status in [(1, None, 500), (2, None, None), (3, "Daily", 200)]]
+    replies = [(None, 500), (None, None), ("Daily", 200)]
+    calls = [(n, 1, april(0), source, "hoax", status, 5, "{}") for n, (source, status) in enumerate(replies)]
     classifier = hoax_classifier(tmp_path / "log")
     result = serving.rescore_unanswered(table, frame(spark, MODEL_CALL, calls), classifier)
     assert bag(result) == {(*suspect[0][:5], True, True): 1, (*suspect[1], False): 1, (*article("hoax"), False): 1}

@@ -7,13 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from newssift.functions.strict_json import is_json
-from newssift.functions.verdicts import read_verdict
+from newssift.functions.verdicts import is_flagged, read_verdict
 from newssift.operators.messages import decode_messages, encode_messages
 from newssift.schemas import ARTICLE, ARTICLE_FIELDS
 from tests.support import apply, frame, rows
 
 NOT_JSON = [None, "", " ", "ping", '{"a": 1', '{"a": 1} x', "{}{}", "{}}}", '{},"b":{}', "{'a': 1}", '{"a": NaN}']
-NOT_JSON += ['{"a": 01}', '{"a": 1,}', '{"title": "a\t}', '{"a": "\\q"}', "1 2", "﻿{}"]
+NOT_JSON += ['{"a": 01}', '{"a": 1,}', '{"title": "a\t}', '{"a": "\\q"}', "1 2", "\ufeff{}"]
 
 
 def decoded(spark, values, *columns):
@@ -36,7 +36,7 @@ def test_members_are_read_by_their_exact_top_level_name(spark):
         b'{"title": "a", "title": null}': None,
         b'{"title": 12}': "12",
         b'{"title": {"a": [true, null]}}': '{"a":[true,null]}',
-        b'{"title": "a\xffb"}': "a�b",
+        b'{"title": "a\xffb"}': "a\ufffdb",
     }
     assert decoded(spark, titles, "title", "malformed") == [(title, False) for title in titles.values()]
 
@@ -67,3 +67,4 @@ def test_a_verdict_is_the_word_fake_anywhere_but_in_top_level_names_and_the_echo
     real += ['{"a": ["\\fake", "\\u001fake", "\\ud83d\\ude0fake", "😏ake"]}', '{"\\u0074ext": {"fake": 1}}']
     expected = dict.fromkeys(fake, True) | dict.fromkeys(real, False) | dict.fromkeys(NOT_JSON)
     assert apply(spark, read_verdict("x"), expected) == expected
+    assert apply(spark, is_flagged("x"), expected) == {reply: bool(verdict) for reply, verdict in expected.items()}

@@ -1,7 +1,8 @@
 """The plans that SQL can't state, over a whole snapshot, against plain Python."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow as pa
@@ -89,12 +90,26 @@ def test_feed_health(spark, data_dir, fetches, duck):
     assert bag(feeds.feed_health(spark, data_dir)) == expected
 
 
+def test_item_limit_losses(spark, data_dir, fetches):
+    kept, positions = defaultdict(set), defaultdict(lambda: defaultdict(list))
+    for fetch in fetches:
+        feed = (fetch.feed_id, fetch.source, fetch.item_limit)
+        kept[feed] |= {article[1:3] for article in fetch.articles}
+        for place, article in [*enumerate(fetch.articles), *enumerate(replace(fetch, item_limit=10**6).articles)]:
+            positions[feed][article[1:3]].append(place)
+    expected = [
+        (*feed, len(offered), len(offered.keys() - kept[feed]), max(map(min, offered.values())) + 1)
+        for feed, offered in positions.items()
+    ]
+    assert bag(feeds.item_limit_losses(spark, data_dir)) == Counter(expected)
+
+
 def test_scheduled_runs(spark, data_dir, fetches, duck):
     def slot(fetch):
         return fetch.fetched_at.replace(hour=fetch.fetched_at.hour // 6 * 6, minute=0, second=0, microsecond=0)
 
     starts = sorted(set(map(slot, fetches)))
-    sent = [dict(zip(ARTICLE_FIELDS, row), run=starts.index(slot(fetch))) for fetch in fetches for row in fetch.articles]
+    sent = [dict(zip(ARTICLE_FIELDS, row), run=starts.index(slot(each))) for each in fetches for row in each.articles]
     duck.register("sent", pa.Table.from_pylist(sent))
     duck.sql(f"""
         CREATE OR REPLACE TABLE served AS

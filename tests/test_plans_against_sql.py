@@ -70,6 +70,7 @@ STATEMENTS = {
     analytics.latest_verified_news: analytics_sql.LATEST_VERIFIED_NEWS,
     analytics.corroborated_headlines: analytics_sql.CORROBORATED_HEADLINES,
     analytics.fact_check_matches: analytics_sql.FACT_CHECK_MATCHES,
+    analytics.model_check_on_fact_checks: analytics_sql.MODEL_CHECK_ON_FACT_CHECKS,
     analytics.headline_revisions: analytics_sql.HEADLINE_REVISIONS,
     analytics.extract_event_dates: analytics_sql.EXTRACT_EVENT_DATES,
     analytics.trending_terms: analytics_sql.TRENDING_TERMS,

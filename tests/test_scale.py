@@ -25,7 +25,8 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, no_broadcasts, ho
 
 
 def test_a_lookup_splits_a_key_that_holds_most_rows(spark, no_broadcasts):
-    many = spark.range(0, 8000, numPartitions=16).select(F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1).alias("key"))
+    key = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1)
+    many = spark.range(0, 8000, numPartitions=16).select(key.alias("key"))
     assert largest_partition(lookup(many, spark.range(8000).toDF("key"), ["key"])) < 3000
 
 

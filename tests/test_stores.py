@@ -71,7 +71,8 @@ def test_replacing_never_loses_rows_that_were_appended_meanwhile(spark, table):
 
 
 def test_publish_date_ranges_take_every_row_once(spark):
-    dated = articles(spark, [article(date=text) for text in (None, "", "2025-01-01", "2025-01-31T23", "2025-02-01", "hier")])
+    texts = [None, "", "2025-01-01", "2025-01-31T23", "2025-02-01", "hier"]
+    dated = articles(spark, [article(date=text) for text in texts])
     ranges = publish_date_ranges([date(2025, 2, 1), date(2025, 1, 1), date(2025, 2, 1)])
     assert [dated.where(condition.replace('"', "`")).count() for condition in ranges] == [2, 2, 2]
 
@@ -153,7 +154,8 @@ def test_a_keyed_table_gives_the_newest_row_before_and_after_folding(spark, tmp_
 
 def test_a_folder_topic_counts_what_it_sends(spark, tmp_path):
     topic, two = open_topic(spark, str(tmp_path)), frame(spark, "value binary", [(b"a",), (b"a",)])
-    assert [topic.publish(two, "x"), topic.publish(two, "x"), topic.publish(two.limit(0)), topic.publish(two)] == [2, 0, 0, 2]
+    loads = [(two, "x"), (two, "x"), (two.limit(0), None), (two, None)]
+    assert [topic.publish(*load) for load in loads] == [2, 0, 0, 2]
     assert topic.read().distinct().count() == 4
 
 
@@ -165,7 +167,8 @@ def test_kafka_addresses_records_and_receipts(spark, tmp_path):
     assert topic.publish(frame(spark, "value binary", [(b"a",)]), "sent") == 0
 
     places = [(partition, offset, april(0), b"{}") for offset in (0, 1) for partition in (0, 1)]
-    ids = rows(from_kafka_records(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", places)))
+    records = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", places)
+    ids = rows(from_kafka_records(records))
     assert ids == sorted(set(ids))
 
 

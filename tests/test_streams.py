@@ -193,7 +193,8 @@ def test_a_late_message_joins_two_sessions(spark, topic, run, output, feed):
 
 def test_each_repeat_of_a_known_fake_alerts_once(spark, topic, run, output, feed):
     target = alerts.known_fake_alert_table(spark, output)
-    stored = articles(spark, [article(HEADLINE, is_fake=True), article(HEADLINE.upper()), article("Live", is_fake=True)])
+    flagged = [article(HEADLINE, is_fake=True), article("Live", is_fake=True)]
+    stored = articles(spark, [*flagged, article(HEADLINE.upper())])
     later = [message(2, title=f" {HEADLINE}\n", source=None), message(3, title="Live")]
     feed(lambda: alerts.start_known_fake_alerts(topic, stored, target, run), [message(1, title=HEADLINE)], later)
     assert sorted(rows(target.read())) == [(1, "Daily", HEADLINE, 1, 2), (2, None, HEADLINE, 1, 2)]

@@ -23,8 +23,8 @@ def test_a_null_reaches_the_model_as_the_word_none(spark):
 def test_words_are_runs_of_letters(spark):
     expected = {
         "L’Été2025 d'A-b": ["l", "été", "d", "a", "b"],
-        "éte ½m²": ["e", "te", "m"],
-        "İzmir ΟΔΟΣ 東京": ["i̇zmir", "οδος", "東京"],
+        "e\u0301te ½m²": ["e", "te", "m"],
+        "İzmir ΟΔΟΣ 東京": ["i\u0307zmir", "οδος", "東京"],
         "12 📈": [],
         None: None,
     }
@@ -32,8 +32,8 @@ def test_words_are_runs_of_letters(spark):
 
 
 def test_all_unicode_white_space_is_folded_and_stripped(spark):
-    text = " \n Big \tNEWS "
-    assert apply(spark, F.array(fold_title("x"), strip_space("x")), [text]) == {text: ["big news", "Big \tNEWS"]}
+    text = "\u00a0\n Big\u2003\tNEWS\u202f"
+    assert apply(spark, F.array(fold_title("x"), strip_space("x")), [text]) == {text: ["big news", "Big\u2003\tNEWS"]}
 
 
 def test_digests_tell_nulls_and_field_borders_apart(spark):
@@ -44,15 +44,15 @@ def test_digests_tell_nulls_and_field_borders_apart(spark):
 def test_html_loses_its_markup_and_nothing_else(spark):
     expected = {
         "A &amp; <em>B</em>&#8217;s": "A & B’s",
-        " &lt;b&gt; &amp;amp; &nbsp;\n": " <b> &amp;  \n",
+        " &lt;b&gt; &amp;amp; &nbsp;\n": " <b> &amp; \u00a0\n",
         "<a title=\"a > b\" href='>'>x</a><br/>y<!-- <p> -->z": "xyz",
         "<p l'été>x": "x",
         "1 < 2 <3 R&D &amp &unknown; &1; &;": "1 < 2 <3 R&D &amp &unknown; &1; &;",
         'cut <a href="x>...': "cut ",
         "cut <!-- a > b...": "cut ",
         "&am<b>p;": "&",
-        "&#x1F4C8;&#X41;&#0065;&#xFEFF;": "📈AA﻿",
-        "&#146;&#129;&#0;&#xD800;&#99999999999999999999;&#xFFFFFFFFFFFFFFFFFF;": "’\x81" + "�" * 4,
+        "&#x1F4C8;&#X41;&#0065;&#xFEFF;": "📈AA\ufeff",
+        "&#146;&#129;&#0;&#xD800;&#99999999999999999999;&#xFFFFFFFFFFFFFFFFFF;": "’\x81" + "\ufffd" * 4,
         "": "",
         None: None,
     }
@@ -68,7 +68,7 @@ def test_xml_text_keeps_cdata_verbatim_and_unknown_entities(spark):
     expected = {
         "<![CDATA[<p>&amp;]]]>&amp;lt;": "<p>&amp;]&lt;",
         "a<b x='>'>b</b><!-- <![CDATA[ -->c<![CDATA[<!--]]>": "abc<!--",
-        "&#233;&#xA0;&apos;&quot;&gt;": "é '\">",
+        "&#233;&#xA0;&apos;&quot;&gt;": "é\u00a0'\">",
         " R&D &nbsp; &#0; 1 < 2\r\n": " R&D &nbsp; &#0; 1 < 2\r\n",
     }
     assert apply(spark, xml_to_text(F.col("x")), expected) == expected
@@ -85,9 +85,9 @@ def test_bodies_are_decoded_as_they_declare(spark):
     expected = {
         None: ["utf-8", ""],
         b"\xef\xbb\xbf\xc3\xa9\r\n": ["utf-8", "é\r\n"],
-        b"a\xffb\xe2\x82": ["utf-8", "a�b�"],
+        b"a\xffb\xe2\x82": ["utf-8", "a\ufffdb\ufffd"],
         latin.encode() + b"\xe9\x80": ["iso-8859-1", f"{latin}é\x80"],
-        windows.encode() + b"\xe9\x80\x81": ["windows-1252", f"{windows}é€�"],
+        windows.encode() + b"\xe9\x80\x81": ["windows-1252", f"{windows}é€\ufffd"],
         other.encode(): ["utf-8", other],
         late.encode(): ["utf-8", late],
     }
