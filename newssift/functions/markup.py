@@ -20,7 +20,9 @@ ATTRIBUTES = r"""(?:[^>=]+|=\s*+"[^"]*"?|=\s*+'[^']*'?|=)*+"""
 COMMENT = r"<!--(?:[^-]+|-(?!->))*+(?:-->)?"
 _CDATA = r"<!\[CDATA\[(?:[^\]]+|\](?!\]>))*+(?:\]\]>)?"
 _HTML_TAG = rf"<[A-Za-z/!]{ATTRIBUTES}>?"
-_XML_TAG = rf"<[\p{{L}}_/?]{ATTRIBUTES}>"
+# An XML tag can't hold a "<", so a stray one in the text never swallows the next tag.
+_XML_ATTRIBUTES = r"""(?:[^<>"']+|"[^<"]*"|'[^<']*')*+"""
+_XML_TAG = rf"<[\p{{L}}_/?]{_XML_ATTRIBUTES}>"
 _NAME_END = r"[\s/>]"
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);"
 
@@ -28,7 +30,7 @@ _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);"
 _SELF_NESTING = 4
 
 _XML_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
-_REPLACEMENT = "\ufffd"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 def html_to_text(html: Column) -> Column:
@@ -67,24 +69,24 @@ def xml_to_text(content: Column) -> Column:
 
 def xml_elements(document: Column, name: str) -> Column:
     """The markup of all complete elements with this name, at any depth, in document order."""
-    start, end = rf"<{name}(?=[\s/>]){ATTRIBUTES}>", rf"</{name}\s*>"
+    start, end = rf"<{name}(?={_NAME_END}){_XML_ATTRIBUTES}>", rf"</{name}\s*>"
     inner = "(?!)"
     for _ in range(_SELF_NESTING + 1):
         inner = rf"{start}(?>(?<=/>)|(?:[^<]+|{_CDATA}|{COMMENT}|<(?!/?{name}[\s/>])|{inner})*+{end})"
     # The element is captured in a look-ahead, so the search goes on inside it.
-    pattern = rf"\G{_skip_until(name + _NAME_END)}(?=({inner})|)<"
+    pattern = rf"\G{_skip_until(name)}(?=({inner})|)<"
     return F.array_remove(F.regexp_extract_all(document, F.lit(pattern), 1), "")
 
 
 def first_xml_content(markup: Column, name: str) -> Column:
     """The raw content of the first element with exactly this name, or null if there is none."""
     # The start tag's ">" is captured too, which tells an empty element from an absent one.
-    pattern = rf"\A{_skip_until(name + _NAME_END)}<{name}{ATTRIBUTES}((?<=/)>|>{_skip_until(f'/{name}{_NAME_END}')})"
+    pattern = rf"\A{_skip_until(name)}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{_skip_until('/' + name)})"
     return bind(F.regexp_extract(markup, pattern, 1), lambda found: F.when(found != "", F.substr(found, F.lit(2))))
 
 
 def _skip_until(tag: str) -> str:
-    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|<(?!{tag}))*+"
+    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|<(?!{tag}{_NAME_END}))*+"
 
 
 def _numbered_character(entity: Column) -> Column:

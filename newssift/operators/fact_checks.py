@@ -32,8 +32,8 @@ def fact_check_matches(articles: DataFrame, outlets: DataFrame) -> DataFrame:
         names = ("wording", "source", "title", "time", "flagged")
         return rows.select("week", *(F.col(name).alias(f"{role}_{name}") for name in names))
 
-    answers = lookup(side(checks, "check"), quoted, ["week", "check_wording"])
-    pairs = side(claims, "claim").join(answers, ["week", "claim_wording"])
+    answers = materialize(lookup(side(checks, "check"), quoted, ["week", "check_wording"]), "answers")
+    pairs = lookup(side(claims, "claim"), answers, ["week", "claim_wording"])
     in_time = (F.col("check_time") >= F.col("claim_time")) & at_most_after("claim_time", "check_time", CHECK_DELAY)
     return pairs.where(in_time).select(
         "claim_source", "claim_title", "check_source", "check_title", "claim_time", "check_time", "claim_flagged"

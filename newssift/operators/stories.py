@@ -19,8 +19,9 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     rows = materialize(distinct.withColumn("node", digest("headline")), "headlines")
 
     # The headlines of a summary are each tied to one of them, not to each other, so edges don't outnumber rows.
+    # It is the one that they will all join in the first step.
     linked = rows.where(F.isnotnull("link")).select("link", "node")
-    hubs = linked.groupBy("link").agg(F.min("node").alias("other"))
+    hubs = linked.groupBy("link").agg(F.min(_priority("node", step=0))["node"].alias("other"))
     components = connected_components(lookup(linked, hubs, ["link"]).select("node", "other"))
 
     members = lookup(rows, components, ["node"], "left").select(
@@ -59,17 +60,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("node") != F.col("other")).distinct(), "edges")
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
+def _priority(node: str, step: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(priority("node"), priority("other")).alias("best")
-    )
+
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    best = F.least(_priority("node", step), _priority("other", step))
+    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), best.alias("best"))
     return materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("component")), "merges")
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for _ in ("node", "other"):
-        edges = lookup(edges, merges, ["node"]).select(F.col("other").alias("node"), F.col("component").alias("other"))
+    """The edges with both ends replaced by the groups that they joined."""
+    for end in ("node", "other"):
+        merged = lookup(edges, merges.withColumnRenamed("node", end), [end])
+        edges = merged.withColumn(end, F.col("component")).drop("component")
     return _simplified(edges)

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newssift import sizing
@@ -28,14 +28,15 @@ def news_topics(articles: DataFrame, topics: int = 20, seed: int = 1) -> DataFra
     languages. An article without any telling word has no topic.
     """
     distinct = articles.groupBy("source", "title", "summary").agg(F.count("*").alias("records"))
-    worded = materialize(distinct.withColumn("words", _telling_words()), "topic-words")
+    worded = materialize(_with_telling_words(distinct), "topic-words")
+    article_count = worded.count()
     counter = CountVectorizer(
         inputCol="words",
         outputCol="features",
         vocabSize=_VOCABULARY_SIZE,
         minDF=_MIN_ARTICLES_PER_WORD,
         # A word in more articles than a topic has on average belongs to none.
-        maxDF=max(_MIN_ARTICLES_PER_WORD, worded.count() // topics),
+        maxDF=max(_MIN_ARTICLES_PER_WORD, article_count // topics),
     ).fit(sizing.spread(worded))
     counted = counter.transform(sizing.spread(worded)).drop("words")
     if counted.schema["features"].metadata["ml_attr"]["num_attrs"] == 0:
@@ -45,7 +46,7 @@ def news_topics(articles: DataFrame, topics: int = 20, seed: int = 1) -> DataFra
         k=topics,
         seed=seed,
         maxIter=_ITERATIONS,
-        subsamplingRate=min(1.0, max(1 / _ITERATIONS, _ARTICLES_PER_ITERATION / worded.count())),
+        subsamplingRate=min(1.0, max(1 / _ITERATIONS, _ARTICLES_PER_ITERATION / article_count)),
         learningOffset=1.0,
         topicDistributionCol="mixture",
     ).fit(counted)
@@ -55,10 +56,12 @@ def news_topics(articles: DataFrame, topics: int = 20, seed: int = 1) -> DataFra
     return _with_topic(pin(model.transform(counted), shares=vector_to_array(F.col("mixture"))), labels)
 
 
-def _telling_words() -> Column:
+def _with_telling_words(articles: DataFrame) -> DataFrame:
     stop_words = {word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)}
     text = F.concat_ws(" ", "title", html_to_text(F.col("summary")))
-    return F.filter(F.regexp_extract_all(text, F.lit(_COMMON_WORD), 0), lambda word: ~word.isin(stop_words))
+    listed = ", ".join(f"'{word}'" for word in sorted(stop_words) if word.isalpha())
+    worded = articles.withColumn("words", F.regexp_extract_all(text, F.lit(_COMMON_WORD), 0))
+    return worded.withColumn("words", F.expr(f"filter(words, word -> word NOT IN ({listed}))"))
 
 
 def _with_topic(mixed: DataFrame, labels: list[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator
 
-import duckdb
 import pytest
 from hypothesis import Phase, settings
 from pyspark import cloudpickle
@@ -55,8 +54,11 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+def duck(data_dir: str) -> Iterator:
     """DuckDB with the snapshot's tables as views."""
+    # Imported with this module, DuckDB outlives the interpreter's clean-up and reports that as a leak.
+    import duckdb
+
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")

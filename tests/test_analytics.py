@@ -134,7 +134,9 @@ def test_only_long_summaries_link_headlines(spark, no_broadcasts):
     assert sorted(rows(stories)) == [(a, a, 3, 3), (b, a, 3, 3), (c, a, 3, 3), (d, d, 1, 0)]
 
 
-def test_trust_matches_the_plain_iteration(spark):
+@pytest.mark.parametrize("setup", ["spark", "no_broadcasts"])
+def test_trust_matches_the_plain_iteration(spark, request, setup):
+    request.getfixturevalue(setup)
     chance = random.Random(4)
     judgements = [True, False, False, None]
     carried = [(f"{chance.randrange(25):020}", chance.choice("aaabcde"), chance.choice(judgements)) for _ in range(50)]

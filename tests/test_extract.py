@@ -63,6 +63,7 @@ def test_rss_items_are_found_at_any_depth_but_not_in_comments_or_cdata(spark):
         f"{item('R&D')}{item('R&D')}<item><title>cut</title>": ["R&D", "R&D"],
         f"{item('a')}<!-- {item('cut')}": ["a"],
         "<item>" * 20_000 + item("a"): ["a"],
+        "<item " * 200_000 + item("a"): ["a"],
         "<feed><entry><title>Atom</title></entry></feed>": [],
         "": [],
     }

@@ -68,6 +68,7 @@ def test_xml_text_keeps_cdata_verbatim_and_unknown_entities(spark):
     expected = {
         "<![CDATA[<p>&amp;]]]>&amp;lt;": "<p>&amp;]&lt;",
         "a<b x='>'>b</b><!-- <![CDATA[ -->c<![CDATA[<!--]]>": "abc<!--",
+        "a <b et <i>c</i>": "a <b et c",
         "&#233;&#xA0;&apos;&quot;&gt;": "é\u00a0'\">",
         " R&D &nbsp; &#0; 1 < 2\r\n": " R&D &nbsp; &#0; 1 < 2\r\n",
     }
