@@ -23,8 +23,8 @@ from newssift.jobs import serving, training
 from newssift.jobs.cycle import Cycle
 from newssift.jobs.fetch import fetch_feeds
 from newssift.jobs.report import report_quality
+from newssift.operators import classify as classification
 from newssift.operators.audit import FAILED
-from newssift.operators.classify import classify_each_text_once
 from newssift.operators.messages import decode_messages
 from newssift.sources.folders import ParquetTable
 from newssift.sources.lake import DayRange, Lake
@@ -120,9 +120,9 @@ def cycle(setup: Setup) -> int:
 
 @_command(topic_options, service_options, _output)
 def classify(setup: Setup) -> None:
-    """Classify all messages of the topic into a new table, asking about each distinct text once."""
+    """Classify all messages of the topic into a new table."""
     decoded = decode_messages(sizing.spread(setup.topic().read())).drop("value")
-    classify_each_text_once(decoded, setup.classifier()).write.parquet(setup.args.output)
+    classification.classify(decoded, setup.classifier()).write.parquet(setup.args.output)
 
 
 @_command(

@@ -58,7 +58,7 @@ def service_options(parser: ArgumentParser) -> None:
     model.add_argument("--model-url", help="address of the fake-news model")
     model.add_argument("--model-terms", help="Parquet word weights of the stand-in model")
     parser.add_argument("--release", default="", help="change this when a service changes behind the same address")
-    parser.add_argument("--max-calls", type=int, help="most calls at once, over the whole cluster")
+    parser.add_argument("--max-calls", type=int, help="most calls at once, over the whole cluster; copies share a call")
 
 
 def stream_options(parser: ArgumentParser) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Hashable
 from typing import TypeVar
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
@@ -23,7 +23,7 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
 
     @functools.wraps(build)
     def remembered(*arguments: Hashable) -> Built:
-        return build_for(SparkSession.active().sparkContext, *arguments)
+        return build_for(SparkContext.getOrCreate(), *arguments)
 
     return remembered
 

@@ -6,6 +6,7 @@ Where an unclosed element ends depends on the elements around it. That takes a s
 import re
 from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -36,32 +37,56 @@ def article_headings(page: Column, heading_tags: Collection[str]) -> Column:
 
 
 def _headings(page: str, heading_tags: Collection[str]) -> list[str | None]:
-    spans: list[list[int] | None] = []
-    waiting: list[int] = []
-    stack: list[tuple[str, list[int]]] = []
-    open_count: Counter[str] = Counter()
-
+    outline = _Outline(heading_tags)
     for tag in _TAGS.finditer(page):
         name = (tag["name"] or "").lower()
         if not tag["finished"] or name in _VOID_ELEMENTS:
             continue
         if not tag["closing"]:
-            span = [tag.end(), len(page)]
-            stack.append((name, span))
-            open_count[name] += 1
-            if name == "article":
-                waiting.append(len(spans))
-                spans.append(None)
-            elif name in heading_tags:
-                while waiting:
-                    spans[waiting.pop()] = span
-        if open_count[name] and (tag["closing"] or tag[0].endswith("/>")):
-            closed = None
-            while closed != name:
-                closed, span = stack.pop()
-                span[1] = tag.start()
-                open_count[closed] -= 1
-                if closed == "article" and waiting:
-                    waiting.pop()
-
-    return [span and page[span[0] : span[1]] for span in spans]
+            outline.open(name, tag.end())
+        if tag["closing"] or tag[0].endswith("/>"):
+            outline.close(name, tag.start())
+    return [heading and page[heading.start : heading.end] for heading in outline.headings]
+
+
+@dataclass
+class _Element:
+    """An element and where its content lies. One that is never closed runs to the end of the page."""
+
+    name: str
+    start: int
+    end: int | None = None
+
+
+class _Outline:
+    """Follows a page's open elements, and gives each heading to the open articles that have none yet."""
+
+    def __init__(self, heading_tags: Collection[str]):
+        self.heading_tags = heading_tags
+        self.headings: list[_Element | None] = []
+        self._waiting_articles: list[int] = []
+        self._open: list[_Element] = []
+        self._open_count: Counter[str] = Counter()
+
+    def open(self, name: str, position: int) -> None:
+        """Start an element."""
+        element = _Element(name, position)
+        self._open.append(element)
+        self._open_count[name] += 1
+        if name == "article":
+            self._waiting_articles.append(len(self.headings))
+            self.headings.append(None)
+        elif name in self.heading_tags:
+            while self._waiting_articles:
+                self.headings[self._waiting_articles.pop()] = element
+
+    def close(self, name: str, position: int) -> None:
+        """End the innermost element of this name, if there is one, and all that are still open inside it."""
+        while self._open_count[name]:
+            element = self._open.pop()
+            element.end = position
+            self._open_count[element.name] -= 1
+            if element.name == "article" and self._waiting_articles:
+                self._waiting_articles.pop()
+            if element.name == name:
+                return

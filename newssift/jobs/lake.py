@@ -1,12 +1,10 @@
 """Keeping the lake complete and tidy."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from newssift.operators.classify import enrich
 from newssift.operators.copies import rows_lacking_in_lake
 from newssift.operators.dating import with_folder
-from newssift.schemas import FOLDER_FIELDS
 from newssift.services.classifier import Classifier
 from newssift.sources.lake import Lake
 from newssift.sources.workspace import materialize
@@ -24,27 +22,10 @@ def backfill_lake(table_rows: DataFrame, lake: Lake) -> DataFrame:
     return lacking
 
 
-def compact_lake(lake: Lake) -> DataFrame:
+def compact_lake(lake: Lake) -> None:
     """Rewrite the lake as few files, with every row in the folder of its UTC event date.
 
-    The old files serve readers until all new ones are written. Gives ``rows_before``, ``moved_out`` and ``moved_in``
-    for each folder.
+    The old files serve readers until all new ones are written.
     """
     old = lake.checkout()
-    refiled = with_folder(old.withColumn("origin", F.struct(*FOLDER_FIELDS)))
-    moves = materialize(_moves_by_folder(refiled), "moves")
-    lake.replace(old, refiled)
-    return moves
-
-
-def _moves_by_folder(refiled: DataFrame) -> DataFrame:
-    routes = refiled.groupBy("origin", F.struct(*FOLDER_FIELDS).alias("destination")).count()
-    moved = F.when(F.col("origin") != F.col("destination"), F.col("count")).otherwise(0)
-    nothing = F.lit(0).cast("bigint")
-    counts = ("rows_before", "moved_out", "moved_in")
-
-    def entry(folder: str, *values: Column) -> Column:
-        return F.struct(F.col(f"{folder}.*"), *(value.alias(name) for name, value in zip(counts, values)))
-
-    both_ends = F.array(entry("origin", F.col("count"), moved, nothing), entry("destination", nothing, nothing, moved))
-    return routes.select(F.inline(both_ends)).groupBy(*FOLDER_FIELDS).agg(*(F.sum(name).alias(name) for name in counts))
+    lake.replace(old, with_folder(old))

@@ -5,13 +5,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssift.operators.classify import answer_texts, classify, distinct_texts, with_text_key
+from newssift.functions.text import digest, model_input
+from newssift.operators.classify import classify, text_verdicts
 from newssift.operators.dating import with_folder
 from newssift.operators.skew import lookup
 from newssift.schemas import ARTICLE_FIELDS
 from newssift.services.classifier import Classifier
 from newssift.sources.folders import ParquetTable
 from newssift.sources.lake import FolderChoice, Lake
+from newssift.sources.workspace import materialize
 
 
 def reprocess_history(source: Lake, target: Lake, classifier: Classifier, memory: str | None = None) -> None:
@@ -36,17 +38,21 @@ def reprocess_days(lake: Lake, folders: FolderChoice, classifier: Classifier) ->
 def reprocess_new_texts(articles: DataFrame, target: Lake, classifier: Classifier, memory: str) -> DataFrame:
     """Write all articles to ``target`` with fresh verdicts, asking only about texts without a remembered answer.
 
-    A text on which the model fails counts as real and is asked about again next time. Gives one row per distinct
-    text: ``text_key``, ``is_fake``, ``model_failed`` and whether it was ``asked`` about.
+    A text on which the model fails counts as real and is asked about again next time. Gives the articles with their
+    ``text_key`` and ``is_fake``, and with ``model_failed``, which is null where the answer was remembered.
     """
     answers = _remembered_answers(articles.sparkSession, memory, classifier)
     # Two runs at once may both have remembered a text.
     remembered = answers.checkout().groupBy("text_key").agg(F.bool_or("is_fake").alias("is_fake"))
-    verdicts = answer_texts(distinct_texts(articles).join(remembered, "text_key", "left"), classifier)
-    answers.append(verdicts.where(F.col("asked") & ~F.col("model_failed")))
-    keyed = with_text_key(articles.select(*ARTICLE_FIELDS))
-    target.replace(target.checkout(), with_folder(lookup(keyed, verdicts.select("text_key", "is_fake"), ["text_key"])))
-    return verdicts
+    keyed = articles.select(*ARTICLE_FIELDS, digest(model_input()).alias("text_key"))
+    looked_up = materialize(lookup(keyed, remembered, ["text_key"], "left"), "articles")
+    known, new = looked_up.where(F.isnotnull("is_fake")), looked_up.where(F.isnull("is_fake")).drop("is_fake")
+
+    verdicts = text_verdicts(new, model_input(), classifier)
+    answers.append(verdicts.where(~F.col("model_failed")))
+    judged = known.unionByName(lookup(new, verdicts, ["text_key"]), allowMissingColumns=True)
+    target.replace(target.checkout(), with_folder(judged))
+    return judged
 
 
 def _remembered_answers(spark: SparkSession, memory: str, classifier: Classifier) -> ParquetTable:

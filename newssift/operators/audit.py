@@ -40,9 +40,9 @@ def has_missing_field() -> Column:
     return ~(is_filled("title") & is_filled("summary") & is_filled("source"))
 
 
-def has_short_title() -> Column:
+def has_short_title(min_length: int = MIN_TITLE_LENGTH) -> Column:
     """Whether the title is too short. A null title is missing but not short; an empty one is both."""
-    return F.coalesce(F.length("title") < MIN_TITLE_LENGTH, F.lit(False))
+    return F.coalesce(F.length("title") < min_length, F.lit(False))
 
 
 def has_invalid_date() -> Column:
@@ -94,9 +94,9 @@ def verdict_counts() -> list[Column]:
     ]
 
 
-def is_silent_model(rows: str, fakes: str) -> Column:
-    """Whether two count columns show enough rows for a fake to be expected, and none."""
-    return (F.col(rows) > SILENT_MODEL_ROWS) & (F.col(fakes) == 0)
+def is_silent_model(rows: str, fakes: str, min_rows: int = SILENT_MODEL_ROWS) -> Column:
+    """Whether two count columns show more than ``min_rows`` rows and no fake."""
+    return (F.col(rows) > min_rows) & (F.col(fakes) == 0)
 
 
 def with_assessment(counts: DataFrame, silent_model: Column) -> DataFrame:

@@ -1,7 +1,6 @@
 """Translating and classifying articles through exchangeable services.
 
-Only the texts cross into Python, in Arrow batches, and copies within a batch cost one call. Building the model input
-and reading the verdict stay in the JVM.
+Only the texts cross into Python, in Arrow batches. Building the model input and reading the verdict stay in the JVM.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,73 +41,58 @@ def call_model(rows: DataFrame, model: Model, text: str = "text_en", retry: Retr
     return rows.withColumn("_answer", answer).select(*rows.columns, "_answer.*")
 
 
-def classify_texts(rows: DataFrame, classifier: Classifier, text: Column) -> DataFrame:
-    """Set ``is_fake`` and ``model_failed`` from a text. Without an answer the verdict is false."""
-    calls_per_task = 1
-    if classifier.max_concurrent_calls:
-        tasks = min(classifier.max_concurrent_calls, sizing.core_count(rows))
-        rows, calls_per_task = rows.repartition(tasks), classifier.max_concurrent_calls // tasks
-    answer = _per_text(text, classifier.answer, _ANSWER, _ARROW_ANSWER, calls_per_task)
-    verdicts = {"is_fake": is_flagged("_response"), "model_failed": F.isnull("_response")}
-    return rows.withColumn("_response", answer["response"]).withColumns(verdicts).drop("_response")
-
-
 def classify(articles: DataFrame, classifier: Classifier) -> DataFrame:
-    """Set every article's ``is_fake`` and ``model_failed`` from its title and summary."""
-    return classify_texts(articles, classifier, model_input())
+    """Set every article's ``is_fake`` and ``model_failed`` from its title and summary. No answer means not fake.
+
+    Services without a bound on calls are asked where the rows lie, with no shuffle, and copies within an Arrow batch
+    share a call. With a bound, calls are scarcer than shuffles, so a batch job asks about each distinct text once.
+    """
+    return _classify(articles, classifier, model_input())
 
 
 def classify_marked(articles: DataFrame, classifier: Classifier, mark: str) -> DataFrame:
     """Set ``is_fake`` where the column ``mark`` is true. The other rows keep their verdict and cost no call."""
     remembered = articles.withColumn("_kept", F.col("is_fake"))
-    asked = classify_texts(remembered, classifier, F.when(F.col(mark), model_input()))
+    asked = _classify(remembered, classifier, F.when(F.col(mark), model_input()))
     verdict = F.when(F.col(mark), F.col("is_fake")).otherwise(F.col("_kept"))
     return asked.withColumn("is_fake", verdict).select(*articles.columns)
 
 
-def with_text_key(articles: DataFrame) -> DataFrame:
-    """Add ``text_key``, which is the same for articles with the same model input."""
-    return articles.withColumn("text_key", digest(model_input()))
-
+def enrich(messages: DataFrame, classifier: Classifier) -> DataFrame:
+    """Decode, classify and date messages, which gives them all the columns of the lake."""
+    return with_folder(classify(decode_messages(messages).drop("value"), classifier))
 
-def distinct_texts(articles: DataFrame) -> DataFrame:
-    """Each model input once, as ``text_key`` and ``text``."""
-    return with_model_input(articles).select("text").distinct().select(digest("text").alias("text_key"), "text")
 
+def text_verdicts(rows: DataFrame, text: Column, classifier: Classifier) -> DataFrame:
+    """Ask about each distinct text now, and fix ``is_fake`` and ``model_failed`` under its digest ``text_key``."""
+    texts = rows.select(text.alias("text")).distinct()
+    verdicts = _ask_in_place(texts, classifier, F.col("text"))
+    return materialize(verdicts.select(digest("text").alias("text_key"), "is_fake", "model_failed"), "verdicts")
 
-def answer_texts(texts: DataFrame, classifier: Classifier) -> DataFrame:
-    """Ask now about each ``text`` whose ``is_fake`` is null, and fix the verdicts.
 
-    Gives ``text_key``, ``is_fake``, ``model_failed`` and ``asked`` for all rows.
-    """
-    asked = F.isnull("_known")
-    answered = classify_texts(texts.withColumnRenamed("is_fake", "_known"), classifier, F.when(asked, F.col("text")))
-    verdicts = answered.select(
-        "text_key",
-        F.coalesce("_known", "is_fake").alias("is_fake"),
-        (asked & F.col("model_failed")).alias("model_failed"),
-        asked.alias("asked"),
-    )
-    return materialize(verdicts, "verdicts")
-
-
-def classify_each_text_once(articles: DataFrame, classifier: Classifier) -> DataFrame:
-    """Like :func:`classify`, with one call per distinct text of the whole input, for services slower than a shuffle."""
+def _classify(rows: DataFrame, classifier: Classifier, text: Column) -> DataFrame:
+    if rows.isStreaming or not classifier.max_concurrent_calls:
+        return _ask_in_place(rows, classifier, text)
     # Read once, or an input that is still growing would have rows that nobody was asked about.
-    articles = materialize(articles.drop("is_fake", "model_failed"), "articles")
-    unknown = distinct_texts(articles).withColumn("is_fake", F.lit(None).cast("boolean"))
-    verdicts = answer_texts(unknown, classifier).drop("asked")
-    return lookup(with_text_key(articles), verdicts, ["text_key"]).drop("text_key")
+    keyed = materialize(rows.drop("is_fake", "model_failed").withColumn("text_key", digest(text)), "articles")
+    return lookup(keyed, text_verdicts(keyed, text, classifier), ["text_key"]).drop("text_key")
 
 
-def enrich(messages: DataFrame, classifier: Classifier) -> DataFrame:
-    """Decode, classify and date messages, which gives them all the columns of the lake."""
-    return with_folder(classify(decode_messages(messages), classifier))
+def _ask_in_place(rows: DataFrame, classifier: Classifier, text: Column) -> DataFrame:
+    calls_per_task = 1
+    if classifier.max_concurrent_calls:
+        tasks = min(classifier.max_concurrent_calls, sizing.core_count(rows))
+        rows, calls_per_task = rows.repartition(tasks), classifier.max_concurrent_calls // tasks
+    answer = _per_text(text, classifier.answer, _ANSWER, _ARROW_ANSWER, calls_per_task)
+    verdicts = {"is_fake": is_flagged("_response"), "model_failed": F.isnull("_response")}
+    return rows.withColumn("_response", answer["response"]).withColumns(verdicts).drop("_response")
 
 
 def _per_text(
     text: Column, call: Callable[[str], object], result_type: str, arrow_type: pa.DataType, threads: int = 1
 ) -> Column:
+    """The result of ``call`` for each text, and null without a call for a null text."""
+
     @F.arrow_udf(result_type)
     def call_service(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(threads) as pool:

@@ -1,11 +1,12 @@
 """Placing articles in time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newssift.functions.binding import pin
 from newssift.functions.dates import read_instant, utc_date
 from newssift.functions.written_dates import first_written_date
+from newssift.schemas import FOLDER_FIELDS
 
 
 def with_folder(articles: DataFrame) -> DataFrame:
@@ -15,6 +16,21 @@ def with_folder(articles: DataFrame) -> DataFrame:
     return timed.withColumns({"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)})
 
 
+def folder_moves(lake_rows: DataFrame) -> DataFrame:
+    """What filing every row under its UTC event date does to each folder: ``rows_before, moved_out, moved_in``."""
+    refiled = with_folder(lake_rows.withColumn("origin", F.struct(*FOLDER_FIELDS)))
+    routes = refiled.groupBy("origin", F.struct(*FOLDER_FIELDS).alias("destination")).count()
+    moved = F.when(F.col("origin") != F.col("destination"), F.col("count")).otherwise(0)
+    nothing = F.lit(0).cast("bigint")
+    counts = ("rows_before", "moved_out", "moved_in")
+
+    def entry(folder: str, *values: Column) -> Column:
+        return F.struct(F.col(f"{folder}.*"), *(value.alias(name) for name, value in zip(counts, values)))
+
+    both_ends = F.array(entry("origin", F.col("count"), moved, nothing), entry("destination", nothing, nothing, moved))
+    return routes.select(F.inline(both_ends)).groupBy(*FOLDER_FIELDS).agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def with_publish_time(articles: DataFrame) -> DataFrame:
     """Add ``published_at`` and its UTC date ``publish_day``, both null for an unreadable ``publish_date``."""
     timed = pin(articles, published_at=read_instant("publish_date"))

@@ -1,6 +1,7 @@
 """What the analytics plans return with their default arguments, in DuckDB SQL."""
 
 from newssift.functions.written_dates import ENGLISH_MONTHS, FRENCH_MONTHS
+from newssift.operators.signals import FALLING_WORDS, RISING_WORDS, SECTOR_WORDS
 from newssift.plans.common_sql import HEADLINE, MESSAGES, MODEL_INPUT, PUBLISHED_ARTICLES, words
 
 _HEADLINES = f"(SELECT *, {HEADLINE} AS headline FROM {PUBLISHED_ARTICLES} WHERE length(headline) >= 20)"
@@ -52,14 +53,39 @@ FROM (
 GROUP BY lang
 """
 
-LATEST_VERIFIED_NEWS = f"""
-WITH verified AS (
+_VERIFIED = f"""(
     SELECT source, title, min(published_at) AS published_at FROM {PUBLISHED_ARTICLES} JOIN outlets USING (source)
     WHERE category = 'press' AND title <> ''
-    GROUP BY ALL HAVING count(*) FILTER (NOT is_fake) > 0 AND count(*) FILTER (is_fake) = 0)
+    GROUP BY ALL HAVING count(*) FILTER (NOT is_fake) > 0 AND count(*) FILTER (is_fake) = 0
+        AND min(published_at) <= TIMESTAMP '2025-04-01')"""
+
+LATEST_VERIFIED_NEWS = f"""
 SELECT source, (row_number() OVER (PARTITION BY source ORDER BY published_at DESC, title))::INT AS place,
        title, published_at
-FROM verified WHERE published_at <= TIMESTAMP '2025-04-01' QUALIFY place <= 10
+FROM {_VERIFIED} QUALIFY place <= 10
+"""
+
+_SECTORS = ", ".join(f"('{sector}', {listed.split()})" for sector, listed in SECTOR_WORDS.items())
+MARKET_NEWS_SIGNAL = f"""
+WITH leaning AS (
+    SELECT signal_day, sector, sign(
+        len(list_intersect(words, {RISING_WORDS.split()})) - len(list_intersect(words, {FALLING_WORDS.split()}))
+    ) AS lean
+    FROM (SELECT DISTINCT published_at::DATE AS signal_day, {HEADLINE} AS headline, {words("headline")} AS words
+          FROM {_VERIFIED})
+    JOIN (VALUES {_SECTORS}) AS sectors (sector, listed) ON list_has_any(words, listed)),
+days AS (
+    SELECT signal_day, sector, count(*) AS headlines, count(*) FILTER (lean > 0) AS rising,
+           count(*) FILTER (lean < 0) AS falling, avg(lean) AS tone
+    FROM leaning GROUP BY ALL),
+baselines AS (
+    SELECT days.signal_day, sector, count(*) AS usual, avg(lean) AS usual_tone,
+           max(days.signal_day - past.signal_day) AS observed_days, list_var_pop(list(lean) || [1, -1]) AS spread
+    FROM days JOIN leaning AS past USING (sector) WHERE days.signal_day - past.signal_day BETWEEN 1 AND 28 GROUP BY ALL)
+SELECT days.*, headlines * observed_days / usual AS attention,
+       (tone - usual_tone) / sqrt(spread / headlines + spread / usual) AS signal,
+       CASE WHEN signal >= 2 THEN 'up' WHEN signal <= -2 THEN 'down' ELSE 'flat' END AS direction
+FROM days LEFT JOIN baselines USING (signal_day, sector)
 """
 
 CORROBORATED_HEADLINES = f"""

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from newssift.jobs import reprocess
 from newssift.jobs.lake import append_backlog, backfill_lake, compact_lake
+from newssift.operators.dating import folder_moves
 from newssift.operators.messages import decode_messages
 from newssift.operators.skew import join_null_safe
 from newssift.schemas import ARTICLE_FIELDS, FOLDER_FIELDS
 from newssift.sources.lake import DayRange, FolderChoice, Month
 from newssift.sources.snapshot import Snapshot
+from newssift.sources.workspace import materialize
 
 YEAR_END = DayRange(date(2024, 12, 25), date(2025, 1, 7))
 LATEST_MONTH = Month(2025, 3)
@@ -35,7 +37,8 @@ def lake_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact and refile the lake, and show for each folder what left, what came and what it holds now."""
     lake = Snapshot(spark, data_dir).restore_lake()
-    moves = compact_lake(lake)
+    moves = materialize(folder_moves(lake.read()), "moves")
+    compact_lake(lake)
     after = _folder_counts(lake.read(), "after").drop("fake_after")
     return join_null_safe(moves, after, FOLDER_FIELDS, "left").fillna(0, ["rows_after"])
 
@@ -70,21 +73,22 @@ def reprocess_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess the lake, then the lake and the topic's backlog, and show how much each run had to ask the model."""
     snapshot = Snapshot(spark, data_dir)
     classifier, memory = snapshot.classifier(), snapshot.scratch("answers")
-    history = snapshot.table("news_lake").select(*ARTICLE_FIELDS)
+    history = snapshot.spread("news_lake").select(*ARTICLE_FIELDS)
     backlog = decode_messages(snapshot.spread("raw_news")).select(*ARTICLE_FIELDS)
 
     def run(number: int, articles: DataFrame) -> DataFrame:
-        lake = snapshot.new_lake()
-        texts = reprocess.reprocess_new_texts(articles, lake, classifier, memory).select("asked", "model_failed")
-        both = lake.read().select("is_fake").unionByName(texts, allowMissingColumns=True)
-        return both.agg(
+        judged = reprocess.reprocess_new_texts(articles, snapshot.new_lake(), classifier, memory)
+        texts = judged.groupBy("text_key", "model_failed").agg(
+            F.count("*").alias("records"), F.count_if("is_fake").alias("fake_records")
+        )
+        return texts.agg(
             F.lit(number).alias("run"),
-            F.count("is_fake").alias("records"),
-            F.count_if("is_fake").alias("fake_records"),
-            F.count("asked").alias("texts"),
-            F.count_if("asked").alias("asked"),
+            F.sum("records").alias("records"),
+            F.sum("fake_records").alias("fake_records"),
+            F.count("*").alias("texts"),
+            F.count("model_failed").alias("asked"),
             F.count_if("model_failed").alias("failed"),
-        )
+        ).fillna(0)
 
     return run(1, history).unionByName(run(2, history.unionByName(backlog)))
 

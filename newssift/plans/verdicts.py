@@ -54,7 +54,7 @@ def classify_with_live_services(spark: SparkSession, data_dir: str) -> DataFrame
     )
     articles = decode_messages(snapshot.spread("raw_news")).select("message_id", "title", "summary")
     answered_by = {"translator": F.lit(classifier.translator.version), "model": F.lit(classifier.model.version)}
-    return classify.classify_each_text_once(articles, classifier).drop("title", "summary").withColumns(answered_by)
+    return classify.classify(articles, classifier).drop("title", "summary").withColumns(answered_by)
 
 
 def decode_verdict(spark: SparkSession, data_dir: str) -> DataFrame:

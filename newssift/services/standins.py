@@ -1,6 +1,5 @@
 """A translator and a model made from two word lists, so that jobs can run without the outside services."""
 
-import functools
 import hashlib
 import json
 from collections.abc import Callable, Mapping
@@ -14,7 +13,23 @@ from newssift.services.classifier import HTTP_OK, Classifier, Reply
 MAX_WORD_LIST = 100_000
 
 _WORD = regex.compile(r"\p{L}+")
-_REMEMBERED_CHUNKS = 100_000
+_REMEMBERED_CHUNKS = 200_000
+
+
+class _ChunkMemo(dict):
+    """Remembers a function of the text between two spaces. Such chunks recur, and no word reaches across a space."""
+
+    def __init__(self, compute: Callable[[str], object]):
+        self.compute = compute
+
+    def __missing__(self, chunk: str) -> object:
+        if len(self) >= _REMEMBERED_CHUNKS:
+            self.clear()
+        return self.setdefault(chunk, self.compute(chunk))
+
+    def over(self, text: str) -> map:
+        """The function's result for each chunk of a text."""
+        return map(self.__getitem__, text.split(" "))
 
 
 class GlossaryTranslator:
@@ -25,23 +40,16 @@ class GlossaryTranslator:
     def __init__(self, glossary: Mapping[str, str]):
         self.glossary = dict(glossary)
         self.version = f"stand-in glossary {_fingerprint(glossary)}"
+        self._translations = _ChunkMemo(self._translate_words)
 
     def translate(self, text: str) -> str:
         """Translate word by word. Like the real service, this refuses very long texts."""
         if len(text) > self.max_length:
             raise ValueError(f"cannot translate more than {self.max_length} characters")
-        return " ".join(map(self._translate_chunk, text.split(" ")))
+        return " ".join(self._translations.over(text))
 
-    @functools.cached_property
-    def _translate_chunk(self) -> Callable[[str], str]:
-        @functools.lru_cache(_REMEMBERED_CHUNKS)
-        def translate_chunk(chunk: str) -> str:
-            return _WORD.sub(lambda word: self.glossary.get(word[0].lower(), word[0]), chunk)
-
-        return translate_chunk
-
-    def __reduce__(self) -> tuple:
-        return type(self), (self.glossary,)
+    def _translate_words(self, text: str) -> str:
+        return _WORD.sub(lambda word: self.glossary.get(word[0].lower(), word[0]), text)
 
 
 class TermWeightModel:
@@ -52,25 +60,18 @@ class TermWeightModel:
     def __init__(self, weights: Mapping[str, int]):
         self.weights = dict(weights)
         self.version = f"stand-in term weights {_fingerprint(weights)}"
+        self._chunk_weights = _ChunkMemo(self._weigh_words)
 
     def post(self, request: str, timeout_s: float) -> Reply:
         """Answer a JSON request in the way of the real model, with a server error for a long text."""
         text = json.loads(request)["text"]
         if len(text) > self.max_length:
             return Reply(500, "text too long")
-        weight = sum(map(self._weigh_chunk, text.split(" ")))
-        return Reply(HTTP_OK, json.dumps({"text": text, "label": "FAKE" if weight > 0 else "REAL"}))
-
-    @functools.cached_property
-    def _weigh_chunk(self) -> Callable[[str], int]:
-        @functools.lru_cache(_REMEMBERED_CHUNKS)
-        def weigh_chunk(chunk: str) -> int:
-            return sum(self.weights.get(word.lower(), 0) for word in _WORD.findall(chunk))
-
-        return weigh_chunk
+        label = "FAKE" if sum(self._chunk_weights.over(text)) > 0 else "REAL"
+        return Reply(HTTP_OK, json.dumps({"text": text, "label": label}))
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self.weights,)
+    def _weigh_words(self, text: str) -> int:
+        return sum(self.weights.get(word.lower(), 0) for word in _WORD.findall(text))
 
 
 def offline_classifier(glossary: DataFrame, model_terms: DataFrame) -> Classifier:

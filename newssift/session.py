@@ -37,10 +37,11 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+    # A value that is in force already may belong to another thread's block, which will put back the original.
+    previous = {name: old for name, new in settings.items() if (old := spark.conf.get(name, None)) != new}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in previous:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in previous.items():

@@ -61,7 +61,11 @@ class DataFolder:
 
     def _finish_pending(self) -> None:
         for note in self._changes.glob("pending/*.json"):
-            change = json.loads(note.read_text())
+            try:
+                change = json.loads(note.read_text())
+            except FileNotFoundError:
+                # Another writer has just finished this one.
+                continue
             _move_files(self._fewest_moves(change["add"]), self._changes / "staged" / change["name"], self.root)
             _move_files(change["retire"], self.root, self._changes / "retired" / change["name"])
             _move_files([note.name], self._changes / "pending", self._changes / "done")

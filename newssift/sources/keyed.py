@@ -12,7 +12,8 @@ class KeyedTable:
     """Merges a batch at the cost of the batch, not of the table.
 
     Changed rows are appended with their batch id, and reading takes each key's newest row. Every ``fold_every``
-    batches the superseded rows are folded away, which bounds what a read has to skip.
+    batches the superseded rows are folded away, which bounds what a read has to skip. Since batch ids order the rows,
+    a table belongs to one stream and one checkpoint.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_every: int = 50):
@@ -22,9 +23,10 @@ class KeyedTable:
 
     def merge(self, changed: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows by key. A batch id that was merged before changes nothing."""
-        # Appended even on a replay: a stateful stream saves its state only if the batch is computed.
-        self._versions.append(changed.withColumn("batch_id", F.lit(batch_id)))
-        if (batch_id + 1) % self.fold_every == 0:
+        if not self._versions.append(changed.withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}"):
+            # A stateful stream saves its state only if the batch is computed, also on a replay.
+            changed.write.format("noop").mode("append").save()
+        elif (batch_id + 1) % self.fold_every == 0:
             versions = self._versions.checkout()
             self._versions.replace(versions, self._newest(versions))
 

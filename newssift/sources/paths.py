@@ -75,8 +75,13 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._system.open(self._path())) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        try:
+            with closing(self._system.open(self._path())) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if self.exists():
+                raise
+            raise FileNotFoundError(self.location) from error
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, in place of an earlier one."""

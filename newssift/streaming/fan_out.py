@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,6 @@ from newssift.streaming.runner import Batch
 
 OnError = Literal["stop", "continue"]
 
-WRITTEN, EMPTY = "written", "empty"
-
 _OUTCOME = (
     "batch_id bigint, messages bigint, first_sent_at timestamp, last_sent_at timestamp, "
     "rows map<string, bigint>, outcome string, error string"
@@ -33,6 +31,19 @@ class Sink(Protocol):
         """Add all the rows or none. A ``load_id`` that it has taken before adds nothing."""
 
 
+@dataclass
+class Outcome:
+    """What became of a batch: ``written``, ``empty`` or ``<sink>_failed``, and the ``rows`` that each sink got."""
+
+    batch_id: int
+    messages: int
+    rows: dict[str, int]
+    first_sent_at: str | None = None
+    last_sent_at: str | None = None
+    outcome: str = "empty"
+    error: str | None = None
+
+
 @dataclass(frozen=True)
 class FanOut:
     """Computes each batch once and appends it to the sinks in order. After a sink fails, later ones are skipped.
@@ -47,34 +58,32 @@ class FanOut:
 
     def __call__(self, batch: Batch) -> None:
         """Write one batch, whose rows must have ``sent_at``. An empty batch touches no sink."""
-        spark = batch.rows.sparkSession
         with saved_for_retry(batch.rows, f"{self.folder}/prepared", f"batch-{batch.id}") as rows:
-            outcome = {"batch_id": batch.id, **_extent(rows), "rows": dict.fromkeys(self.sinks, 0)}
-            try:
-                self._append_to_sinks(rows, batch.load_id, outcome)
-            except Exception:
-                if self.on_error != "continue":
-                    raise
-            finally:
-                (SharedPath.of(spark, self.folder) / f"outcomes/{batch.id}.json").write_text(json.dumps(outcome))
-                log.log(logging.ERROR if "error" in outcome else logging.INFO, "batch %s", outcome)
-
-    def _append_to_sinks(self, rows: DataFrame, load_id: str, outcome: dict) -> None:
-        if not outcome["messages"]:
-            outcome.update(outcome=EMPTY)
-            return
+            outcome = Outcome(batch.id, rows=dict.fromkeys(self.sinks, 0), **_extent(rows))
+            failure = self._append_to_sinks(rows, batch.load_id, outcome) if outcome.messages else None
+            self._record(rows.sparkSession, outcome)
+            if failure and self.on_error != "continue":
+                raise failure
+
+    def _append_to_sinks(self, rows: DataFrame, load_id: str, outcome: Outcome) -> Exception | None:
         for name, sink in self.sinks.items():
             try:
                 sink.append(rows, load_id)
-            except Exception as error:
-                outcome.update(outcome=f"{name}_failed", error=describe_error(error))
-                raise
-            outcome["rows"][name] = outcome["messages"]
-        outcome.update(outcome=WRITTEN)
+            except Exception as failure:
+                outcome.outcome, outcome.error = f"{name}_failed", describe_error(failure)
+                return failure
+            outcome.rows[name] = outcome.messages
+        outcome.outcome = "written"
+        return None
+
+    def _record(self, spark: SparkSession, outcome: Outcome) -> None:
+        record = json.dumps(asdict(outcome))
+        log.log(logging.ERROR if outcome.error else logging.INFO, "batch outcome: %s", record)
+        SharedPath.of(spark, f"{self.folder}/outcomes/{outcome.batch_id}.json").write_text(record)
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """The last outcome of each batch: ``written``, ``empty`` or ``<sink>_failed``, with the ``rows`` per sink."""
+    """The last recorded :class:`Outcome` of each batch."""
     outcomes = SharedPath.of(spark, folder) / "outcomes"
     outcomes.make_folder()
     return spark.read.schema(_OUTCOME).json(str(outcomes))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newssift.functions.dates import RUN_SECONDS
+from newssift.functions.dates import RUN_SECONDS, utc_text
 from newssift.jobs.report import COUNTS, describe_quality, write_report
 from newssift.operators.audit import is_silent_model, row_counts, with_assessment
 from newssift.operators.classify import classify
@@ -21,10 +21,13 @@ SESSION_GAP = timedelta(seconds=120)
 
 
 def start_quality_metrics(topic: Topic, as_of: datetime, report_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep the audit's counts over all messages so far, and overwrite the report after each batch."""
-    totals = decode_messages(topic.read_stream()).agg(
-        *row_counts(as_of), F.count_if("malformed").alias("malformed_records")
-    )
+    """Keep the audit's counts over all messages so far, and overwrite the report after each batch.
+
+    The recent rows are a running total too, so a restart keeps the ``as_of`` of the first start.
+    """
+    messages = topic.read_stream()
+    as_of = datetime.fromisoformat(run.remember(messages.sparkSession, "as-of", utc_text(as_of)))
+    totals = decode_messages(messages).agg(*row_counts(as_of), F.count_if("malformed").alias("malformed_records"))
 
     def report(batch: Batch) -> None:
         assessed = with_assessment(batch.rows, silent_model=F.lit(False))

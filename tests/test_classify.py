@@ -123,7 +123,7 @@ def test_concurrent_calls_stay_within_their_bound(spark, tmp_path):
 
     classifier = replace(hoax_classifier(), model=SlowModel(), max_concurrent_calls=3)
     copies = articles(spark, [article(f"title {n % 60}") for n in range(240)])
-    assert rows(classify.classify_each_text_once(copies, classifier).select("is_fake")) == [(True,)] * 240
+    assert rows(classify.classify(copies, classifier).select("is_fake")) == [(True,)] * 240
     events = sorted(map(json.loads, log.read_text().splitlines()))
     assert len(events) == 2 * 60
     assert max(accumulate(step for _, step in events)) <= 3

@@ -1,11 +1,14 @@
 """Batch jobs: what they write, what they leave alone, and what happens when they run again."""
 
+from dataclasses import replace
+
 import pytest
 
 from newssift.jobs import ingest, reprocess, serving
 from newssift.jobs.cycle import Cycle
 from newssift.jobs.fetch import fetch_feeds
 from newssift.jobs.lake import append_backlog, backfill_lake, compact_lake
+from newssift.operators.dating import folder_moves
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FEED, MODEL_CALL, PAYLOAD
 from newssift.services.web import Download
@@ -196,10 +199,22 @@ def test_compaction_refiles_rows_into_few_bounded_files(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), rows_per_file=4)
     for _ in range(3):
         lake.append(lake_rows(spark, [article() + MARCH, article() + NOWHERE]))
-    assert set(rows(compact_lake(lake))) == {(*MARCH, 3, 0, 3), (*NOWHERE, 3, 3, 0)}
-    assert len(data_files(tmp_path)) == 2
-    assert rows(compact_lake(lake)) == [(*MARCH, 6, 0, 0)]
-    assert rows(lake.read()) == [article() + MARCH] * 6
+    assert set(rows(folder_moves(lake.read()))) == {(*MARCH, 3, 0, 3), (*NOWHERE, 3, 3, 0)}
+    for _ in range(2):
+        compact_lake(lake)
+        assert len(data_files(tmp_path)) == 2
+        assert rows(folder_moves(lake.read())) == [(*MARCH, 6, 0, 0)]
+        assert rows(lake.read()) == [article() + MARCH] * 6
+
+
+def test_a_damaged_line_stops_compaction_and_leaves_the_lake_alone(tmp_path, lake):
+    folder = tmp_path / "lake/year=2025/month=3/day=10"
+    folder.mkdir(parents=True)
+    (folder / "part-0.json").write_text('{"title": "made up and cut sh')
+    before = data_files(tmp_path / "lake")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        compact_lake(lake)
+    assert data_files(tmp_path / "lake") == before
 
 
 def test_a_second_refresh_changes_no_verdict(spark, table):
@@ -209,12 +224,13 @@ def test_a_second_refresh_changes_no_verdict(spark, table):
     assert second == {("Daily", True, True, 2), (None, False, False, 1)}
 
 
-def test_only_suspect_rows_are_asked_about(spark, tmp_path, table):
+@pytest.mark.parametrize("max_calls", [None, 2])
+def test_only_suspect_rows_are_asked_about(spark, tmp_path, table, max_calls):
     suspect = [article("hoax", None, summary, is_fake=verdict) for summary, verdict in [("a", False), ("b", None)]]
     table.append(articles(spark, [*suspect, article("hoax")]))
     replies = [(None, 500), (None, None), ("Daily", 200)]
     calls = [(n, 1, april(0), source, "hoax", status, 5, "{}") for n, (source, status) in enumerate(replies)]
-    classifier = hoax_classifier(tmp_path / "log")
+    classifier = replace(hoax_classifier(tmp_path / "log"), max_concurrent_calls=max_calls)
     result = serving.rescore_unanswered(table, frame(spark, MODEL_CALL, calls), classifier)
     assert bag(result) == {(*suspect[0][:5], True, True): 1, (*suspect[1], False): 1, (*article("hoax"), False): 1}
     assert bag(table.read()) == bag(result.drop("rescored"))

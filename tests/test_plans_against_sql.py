@@ -68,6 +68,7 @@ STATEMENTS = {
     analytics.source_reliability: analytics_sql.SOURCE_RELIABILITY,
     analytics.model_check_on_satire: analytics_sql.MODEL_CHECK_ON_SATIRE,
     analytics.latest_verified_news: analytics_sql.LATEST_VERIFIED_NEWS,
+    analytics.market_news_signal: analytics_sql.MARKET_NEWS_SIGNAL,
     analytics.corroborated_headlines: analytics_sql.CORROBORATED_HEADLINES,
     analytics.fact_check_matches: analytics_sql.FACT_CHECK_MATCHES,
     analytics.model_check_on_fact_checks: analytics_sql.MODEL_CHECK_ON_FACT_CHECKS,

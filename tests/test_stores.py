@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -28,14 +29,18 @@ ODD_ARTICLES = [
 ]
 
 
+@pytest.fixture
+def database_url(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(params=["folder", "jdbc"])
-def table(request, spark, tmp_path):
+def table(request, spark, tmp_path, database_url):
     if request.param == "folder":
         return open_serving_table(spark, str(tmp_path / "a folder"), "news")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     # This database can't compare its long text type.
-    return open_serving_table(spark, url, "news", {"pushDownPredicate": "false"})
+    return open_serving_table(spark, database_url, "news", {"pushDownPredicate": "false"})
 
 
 def test_a_table_is_created_by_its_first_load_and_takes_each_load_once(spark, table):
@@ -77,6 +82,14 @@ def test_publish_date_ranges_take_every_row_once(spark):
     assert [dated.where(condition.replace('"', "`")).count() for condition in ranges] == [2, 2, 2]
 
 
+def test_a_database_table_is_read_in_parallel_ranges(spark, database_url):
+    dated = articles(spark, [article(date=text) for text in ("", "2025-01-15", "2025-02-01", "hier")])
+    dated.write.option("createTableColumnTypes", "publish_date VARCHAR(40)").jdbc(database_url, "news")
+    read = open_serving_table(spark, database_url, "news", split_days=[date(2025, 1, 1), date(2025, 2, 1)]).read()
+    assert bag(read) == bag(dated)
+    assert bag(read.select(F.spark_partition_id())) == {(0,): 1, (1,): 1, (2,): 2}
+
+
 FOLDERS = [(2024, 12, 31), (2025, 1, 2), (2025, 1, 10), (2025, 1, None), (None, None, None)]
 
 
@@ -133,6 +146,14 @@ def test_of_two_jobs_that_replace_the_same_rows_the_second_is_refused(lake):
     assert bag(lake.checkout()) == bag(kept)
 
 
+def test_several_jobs_can_append_at_once(spark, lake):
+    before = lake.read().count()
+    load = lake_rows(spark, [article() + folder for folder in FOLDERS])
+    with ThreadPoolExecutor(6) as jobs:
+        assert all(jobs.map(lambda n: lake.append(load, f"load {n}"), range(12)))
+    assert lake.read().count() == before + 12 * len(FOLDERS)
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     texts = {name: F.sha2(F.col("id").cast("string"), 256) for name in lake_rows(spark, []).columns[:5]}
     fixed = {"is_fake": F.lit(True), "year": F.lit(2025), "month": F.lit(1), "day": F.lit(1)}
