@@ -198,7 +198,8 @@ def rescore(setup: Setup) -> None:
 def upsert(setup: Setup) -> None:
     """Merge the topic into the table of current articles, which starts from the serving table if it is empty."""
     current = setup.table(setup.args.current)
-    if current.checkout().isEmpty():
+    current.create()
+    if current.read().isEmpty():
         serving.write_current_articles(setup.table().read(), current)
     serving.upsert_articles(current, setup.topic().read(), setup.classifier())
 

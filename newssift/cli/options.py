@@ -18,6 +18,8 @@ from newssift.sources.serving import ServingTable, open_serving_table
 from newssift.sources.topic import Topic, open_topic
 from newssift.streaming.runner import StreamRun
 
+_WEB_SERVICE_CALLS = 32
+
 
 def feed_options(parser: ArgumentParser) -> None:
     """The feed list and the landed bodies."""
@@ -31,7 +33,7 @@ def topic_options(parser: ArgumentParser) -> None:
     """The article topic."""
     parser.add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
     parser.add_argument("--batch-limit", type=int, help="messages (Kafka) or files (folder) per batch of a stream")
-    parser.add_argument("--receipts", help="folder in which finished loads to Kafka are noted")
+    parser.add_argument("--receipts", help="folder that notes finished loads; jobs that publish to Kafka once need it")
 
 
 def table_options(parser: ArgumentParser) -> None:
@@ -58,7 +60,9 @@ def service_options(parser: ArgumentParser) -> None:
     model.add_argument("--model-url", help="address of the fake-news model")
     model.add_argument("--model-terms", help="Parquet word weights of the stand-in model")
     parser.add_argument("--release", default="", help="change this when a service changes behind the same address")
-    parser.add_argument("--max-calls", type=int, help="most calls at once, over the whole cluster; copies share a call")
+    parser.add_argument(
+        "--max-calls", type=int, help=f"most calls at once from the whole cluster; {_WEB_SERVICE_CALLS} to web services"
+    )
 
 
 def stream_options(parser: ArgumentParser) -> None:
@@ -115,7 +119,8 @@ class Setup:
             model = HttpModel(args.model_url, args.release)
         else:
             model = offline_model(self.parquet(args.model_terms, schemas.MODEL_TERM))
-        return Classifier(translator, model, max_concurrent_calls=args.max_calls)
+        default_calls = _WEB_SERVICE_CALLS if args.translator_url or args.model_url else None
+        return Classifier(translator, model, max_concurrent_calls=args.max_calls or default_calls)
 
     def run(self) -> StreamRun:
         """The stream's checkpoint and trigger."""

@@ -27,7 +27,7 @@ _NAME_END = r"[\s/>]"
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);"
 
 # How deep an XML element may hold elements of its own name and still be matched to its end tag.
-_SELF_NESTING = 4
+_SELF_NESTING = 8
 
 _XML_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -69,24 +69,31 @@ def xml_to_text(content: Column) -> Column:
 
 def xml_elements(document: Column, name: str) -> Column:
     """The markup of all complete elements with this name, at any depth, in document order."""
-    start, end = rf"<{name}(?={_NAME_END}){_XML_ATTRIBUTES}>", rf"</{name}\s*>"
-    inner = "(?!)"
-    for _ in range(_SELF_NESTING + 1):
-        inner = rf"{start}(?>(?<=/>)|(?:[^<]+|{_CDATA}|{COMMENT}|<(?!/?{name}[\s/>])|{inner})*+{end})"
     # The element is captured in a look-ahead, so the search goes on inside it.
-    pattern = rf"\G{_skip_until(name)}(?=({inner})|)<"
+    pattern = rf"\G{_up_to_start_tag(name)}(?=({_complete_element(name)})|)<"
     return F.array_remove(F.regexp_extract_all(document, F.lit(pattern), 1), "")
 
 
 def first_xml_content(markup: Column, name: str) -> Column:
     """The raw content of the first element with exactly this name, or null if there is none."""
+    content = _xml_content(rf"{_complete_element(name)}|<(?!/{name}{_NAME_END})")
     # The start tag's ">" is captured too, which tells an empty element from an absent one.
-    pattern = rf"\A{_skip_until(name)}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{_skip_until('/' + name)})"
+    pattern = rf"\A{_up_to_start_tag(name)}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{content})"
     return bind(F.regexp_extract(markup, pattern, 1), lambda found: F.when(found != "", F.substr(found, F.lit(2))))
 
 
-def _skip_until(tag: str) -> str:
-    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|<(?!{tag}{_NAME_END}))*+"
+def _xml_content(allowed_markup: str) -> str:
+    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|{allowed_markup})*+"
+
+
+def _up_to_start_tag(name: str) -> str:
+    return _xml_content(rf"<(?!{name}{_NAME_END})")
+
+
+def _complete_element(name: str, nesting: int = _SELF_NESTING) -> str:
+    other_tag = rf"<(?!/?{name}{_NAME_END})"
+    content = _xml_content(f"{other_tag}|{_complete_element(name, nesting - 1)}" if nesting else other_tag)
+    return rf"<{name}(?={_NAME_END}){_XML_ATTRIBUTES}>(?>(?<=/>)|{content}</{name}\s*>)"
 
 
 def _numbered_character(entity: Column) -> Column:

@@ -84,6 +84,6 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts))
     size = F.least(F.col(copies) - F.col("_start"), F.lit(_COPIES_PER_CHUNK))
-    # A fixed number of partitions, since Spark would judge the chunks by their size before they are expanded.
+    # A fixed number of partitions, since Spark would merge the chunks by the size they have before they are expanded.
     dealt = chunks.repartition(sizing.shuffle_partitions(rows), *chunks.columns)
     return dealt.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(copies, "_start", "_copy")

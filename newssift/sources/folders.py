@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from newssift.sources.paths import SharedPath
@@ -93,8 +94,7 @@ class ParquetTable:
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All rows, and those appended later, as a stream."""
         self._folder.prepare()
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.path)
+        return file_stream(self.spark, files_per_batch).schema(self.schema).parquet(self.path)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -117,6 +117,12 @@ class ParquetTable:
         return rows.to(self.schema).write.format("parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for every file that appears in a folder. By default Spark skips those that are over a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

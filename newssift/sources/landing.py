@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from newssift import sizing
 from newssift.schemas import FEED, PAYLOAD
+from newssift.sources.folders import file_stream
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,8 +37,7 @@ class Landing:
 
     def read_stream(self) -> DataFrame:
         """All payloads, and those that land later, as a stream."""
-        options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self._load(self.spark.readStream.options(**options))
+        return self._load(file_stream(self.spark, self.files_per_batch))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.layout == "table":

@@ -5,7 +5,7 @@ Either kind gives messages as ``message_id``, ``sent_at`` and ``value``, and tak
 
 from collections.abc import Mapping
 from typing import Protocol
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +90,9 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> int:
         """Send the messages and give their number once the brokers have acknowledged them all."""
-        receipt = SharedPath.of(self.spark, self.receipts) / load_id if self.receipts and load_id else None
+        if load_id and not self.receipts:
+            raise ValueError("a Kafka topic needs a receipts folder to tell which loads it has sent")
+        receipt = SharedPath.of(self.spark, self.receipts) / quote(load_id, safe="") if load_id else None
         if receipt and receipt.exists():
             return 0
         counted, sent = _counted(messages)

@@ -1,11 +1,13 @@
 """Extraction from single bodies, which are made up for these tests and often broken on purpose."""
 
 import json
+import random
 
 from newssift.operators.extract import decode_payloads, extract_articles
 from newssift.operators.formats import FORMATS, FrontPage
 from newssift.operators.freshness import feed_health, missed_fetches
 from newssift.schemas import FEED, PAYLOAD
+from tests import plain_extractors as plain
 from tests.support import frame, rows, utc
 
 FETCHED = "2025-03-09T02:30:00.000120"
@@ -70,6 +72,24 @@ def test_rss_items_are_found_at_any_depth_but_not_in_comments_or_cdata(spark):
     assert extracted(spark, "rss", expected) == expected
 
 
+def test_random_feeds_give_what_an_xml_parser_finds(spark):
+    chance = random.Random(8)
+    names = ["item", "item", "items", "title", "media:title", "description", "b"]
+    texts = ["a", " é ", ">", "R&D", "&amp;lt;", "&#x41;", "<![CDATA[<title>&amp;</item>]]>", "<!-- <item/> -->"]
+
+    def node(depth):
+        if depth == 0 or chance.random() < 0.4:
+            return chance.choice(texts)
+        name, attributes = chance.choice(names), chance.choice(["", " ", ' x="a>b"', " y='/'"])
+        content = "".join(node(depth - 1) for _ in range(chance.randrange(4)))
+        return f"<{name}{attributes}/>" if chance.random() < 0.1 else f"<{name}{attributes}>{content}</{name}>"
+
+    whole = [f"<rss>{node(5)}{node(5)}{node(5)}</rss>" for _ in range(1000)]
+    bodies = {*whole, *(body[: chance.randrange(len(body))] for body in whole)}
+    expected = {body: [article[:2] for article in plain.rss_articles(body, 5, "", "")] for body in bodies}
+    assert extracted(spark, "rss", expected, ["title", "summary"], limit=5) == expected
+
+
 def test_wordpress_posts_are_cleared_of_html(spark):
     post = {"date": "hier", "title": {"rendered": "A &amp; <em>B</em>"}, "excerpt": {"rendered": f"<p>{'é' * 300}</p>"}}
     expected = {
@@ -102,6 +122,15 @@ def test_a_page_gives_the_first_heading_of_each_article(spark):
     assert extracted(spark, "html", expected) == expected
 
 
+def test_random_pages_give_what_an_html_parser_finds(spark):
+    chance = random.Random(9)
+    pieces = "<article> </article> <article/> <h3> </h3> <h4> </H4> <div> </div> <p> </p> <br> a &amp; &nbsp;".split()
+    pieces += ['<ARTICLE a="x>y">', "<!-- <h3>c</h3> -->", " 1 < 2"]
+    bodies = {"".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2000)}
+    expected = {body: [article[0] for article in plain.page_articles(body, 4, "", "")] for body in bodies}
+    assert extracted(spark, "html", expected, limit=4) == expected
+
+
 def test_a_page_format_can_be_adapted(spark):
     body = "<article><h3>no</h3><h1>A</h1></article><article></article>"
     page = FrontPage("blog", ("h1",), "Untitled", "From %s")

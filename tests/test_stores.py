@@ -186,6 +186,8 @@ def test_kafka_addresses_records_and_receipts(spark, tmp_path):
     assert topic.options == {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "maxOffsetsPerTrigger": "500"}
     (tmp_path / "sent").touch()
     assert topic.publish(frame(spark, "value binary", [(b"a",)]), "sent") == 0
+    with pytest.raises(ValueError, match="receipts"):
+        open_topic(spark, "kafka://a.example:9092/news").publish(frame(spark, "value binary", []), "sent")
 
     places = [(partition, offset, april(0), b"{}") for offset in (0, 1) for partition in (0, 1)]
     records = frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", places)

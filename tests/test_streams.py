@@ -135,18 +135,19 @@ def test_a_stream_may_go_on_after_a_failure_and_skips_empty_batches(spark, topic
     assert [sink.read().count() for sink in sinks] == [1, 1]
 
 
-def test_landing_files_are_published_once(spark, tmp_path, topic, run, forget_commit):
+def test_landing_files_are_published_once_however_late(spark, tmp_path, topic, run, forget_commit):
     feeds = frame(spark, FEED, [(1, "Daily", "rss", "https://daily.example", 30)])
     folder = tmp_path / "landing/1"
     folder.mkdir(parents=True)
 
-    def land(title):
+    def land(title, fetched_at):
         (folder / f"{title}.xml").write_text(f"<item><title>{title}</title></item>")
+        os.utime(folder / f"{title}.xml", (0, fetched_at.timestamp()))
         enrichment.start_ingestion(feeds, Landing(spark, str(folder.parent), "files"), topic, run).awaitTermination()
 
-    land("a")
+    land("a", april(30 * DAY))
     forget_commit()
-    land("b")
+    land("b", april(0))
     assert sorted(rows(decode_messages(topic.read()).select("title"))) == [("a",), ("b",)]
 
 
