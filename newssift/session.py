@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _RUNTIME_SETTINGS = {
     # Split an oversized join partition even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text takes much work per byte, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # JSON may name a member twice; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -28,9 +30,10 @@ def build_session(app_name: str = "newssift", settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the package's runtime settings to a session that was started elsewhere."""
+    """Apply the package's runtime settings to a session, except those that it has set itself."""
     for name, value in _RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -1,22 +1,19 @@
 """The lake: every collected article with its verdict, as JSON lines in ``year=/month=/day=`` folders."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from newssift.schemas import FOLDER_FIELDS, LAKE_FIELDS, LAKE_ROW
-from newssift.session import temporary_settings
 from newssift.sources.folders import DataFolder, no_rows
 
 # Chooses folders by year, month and day. A part is None where its writer had no date.
 FolderChoice = Callable[[int | None, int | None, int | None], bool]
 
 _FOLDER = re.compile(r"year=([^/]*)/month=([^/]*)/day=([^/]*)\Z")
-# Even a small load opens a file in many folders, so its tasks aren't merged into fewer than there are cores.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 @dataclass(frozen=True)
@@ -66,7 +63,7 @@ class Lake:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows to their folders, beside the old files. Repeating a ``load_id`` adds nothing and gives False."""
-        return self._commit(rows, load_id)
+        return self._folder.commit(self._writer(rows), load_id)
 
     def checkout(self, folders: FolderChoice | None = None) -> DataFrame:
         """The present rows, for a job that is going to write to the lake. A lake that is absent is created empty."""
@@ -75,18 +72,16 @@ class Lake:
 
     def replace(self, checked_out: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of what :meth:`checkout` gave. Files that have landed since are kept."""
-        self._commit(rows, retire=checked_out.inputFiles())
+        self._folder.commit(self._writer(rows), retire=checked_out.inputFiles())
 
     def overlaps(self, other: "Lake") -> bool:
         """Whether writing to one lake could touch the other."""
         return self._folder.root.overlaps(other._folder.root)
 
-    def _commit(self, rows: DataFrame, load_id: str | None = None, retire: Sequence[str] = ()) -> bool:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Gathers each quiet day in one task and splits a busy one over as many as it needs.
         by_day = rows.select(*LAKE_FIELDS).hint("rebalance", *FOLDER_FIELDS)
-        writer = by_day.write.format("json").option("maxRecordsPerFile", self.rows_per_file).partitionBy(*FOLDER_FIELDS)
-        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
-            return self._folder.commit(writer, load_id, retire)
+        return by_day.write.format("json").option("maxRecordsPerFile", self.rows_per_file).partitionBy(*FOLDER_FIELDS)
 
 
 def _parts(folder: str) -> list[int | None]:
