@@ -1,11 +1,11 @@
 """The commands. A function's name and docstring are its command's name and help, and it may return an exit code."""
 
-import importlib
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import date, datetime
 
 from newssift import schemas, sizing
+from newssift.cli.catalog import available_plans, plan_choice
 from newssift.cli.options import (
     Setup,
     feed_options,
@@ -285,22 +285,14 @@ def stream_corroboration(setup: Setup) -> None:
     alerts.start_corroboration(setup.topic(), target, setup.run()).awaitTermination()
 
 
-def _find_plan(name: str) -> Callable:
-    try:
-        module, function = name.split(".")
-        return getattr(importlib.import_module(f"newssift.plans.{module}"), function)
-    except (ValueError, ImportError, AttributeError) as error:
-        raise ArgumentTypeError(f"newssift.plans has no plan {name}") from error
-
-
 @_command(
-    _option("plan", "module and function in newssift.plans, such as analytics.trending_terms", type=_find_plan),
+    plan_choice,
     _option("--snapshot", "folder of the snapshot's tables", required=True),
     _option("--output", "new folder for the result; without it the first rows are shown"),
 )
 def plan(setup: Setup) -> None:
     """Run one of the ready-made plans over a snapshot."""
-    result = setup.args.plan(setup.spark, setup.args.snapshot)
+    result = available_plans()[setup.args.plan](setup.spark, setup.args.snapshot)
     if setup.args.output:
         result.write.parquet(setup.args.output)
     else:

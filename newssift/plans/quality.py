@@ -1,4 +1,4 @@
-"""Auditing the snapshot's serving table and lake."""
+"""Auditing the snapshot's serving table, lake and landed bodies."""
 
 from datetime import datetime, timezone
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from newssift.functions.dates import is_iso_date
 from newssift.jobs.report import COUNTS, read_report, report_quality
 from newssift.operators import audit, freshness
+from newssift.operators.classify import classify
+from newssift.operators.extract import decode_payloads, extract_articles
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FOLDER_FIELDS, SERVING_ROW
 from newssift.sources.folders import ParquetTable
@@ -104,6 +106,14 @@ def quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*FOLDER_FIELDS, "total_records", *audit.DEFECT_MESSAGES, *_JUDGEMENT)
 
 
+def landed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract, classify and audit the landed bodies for each source, in one pass and before anything is published."""
+    snapshot = Snapshot(spark, data_dir)
+    articles = extract_articles(decode_payloads(snapshot.payloads(), snapshot.table("feeds")))
+    sources = audit.audit(classify(articles, snapshot.classifier()), by=["source"])
+    return sources.select("source", "total_records", *audit.DEFECT_MESSAGES, *_JUDGEMENT)
+
+
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each source's articles take from publication to the topic."""
     return freshness.ingest_lag(decode_messages(Snapshot(spark, data_dir).spread("raw_news")))

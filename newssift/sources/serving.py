@@ -15,6 +15,8 @@ from newssift.schemas import SERVING_FIELDS, SERVING_ROW
 from newssift.sources.folders import ParquetTable, no_rows
 from newssift.sources.workspace import materialize
 
+_STAGING_ATTEMPTS = 3
+
 
 class ServingTable(Protocol):
     """What jobs need of a serving table."""
@@ -120,15 +122,25 @@ class JdbcTable:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         self._write(no_rows(self.spark, SERVING_ROW), staging, "error")
         try:
-            self._write(rows.select(*SERVING_FIELDS), staging, "append")
-            # A task that is lost just after it has committed runs again and doubles its rows.
-            if self._read(f"(SELECT COUNT(*) AS n FROM {staging}) staged").first()[0] != rows.count():
-                raise RuntimeError(f"a task wrote to {staging} twice; nothing was loaded, run the job again")
+            self._fill(staging, rows.select(*SERVING_FIELDS))
             columns = ", ".join(f'"{field}"' for field in SERVING_FIELDS)
             yield f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
         finally:
-            with self._transaction() as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging}")
+
+    def _fill(self, staging: str, rows: DataFrame) -> None:
+        """A task that is lost just after it has committed runs again and doubles its rows. Then this starts over."""
+        expected = rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            self._write(rows, staging, "append")
+            if self._read(f"(SELECT COUNT(*) AS n FROM {staging}) staged").first()[0] == expected:
+                return
+            self._execute(f"TRUNCATE TABLE {staging}")
+        raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}; nothing was loaded")
+
+    def _execute(self, statement: str) -> None:
+        with self._transaction() as connection:
+            connection.createStatement().executeUpdate(statement)
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:

@@ -46,7 +46,7 @@ STEPS = [
     ("stream-sessions --topic @/replayed --checkpoint @/c7 --output @/sessions", "sessions", 2),
     (f"stream-known-fakes {TOPIC} {TABLE} --checkpoint @/c8 --output @/alerts", "alerts", 8),
     (f"stream-corroboration {TOPIC} --checkpoint @/c9 --output @/pairs", "pairs", 1),
-    ("plan quality.total_records --snapshot SNAPSHOT --output @/total", "total", 1),
+    ("plan total_records --snapshot SNAPSHOT --output @/total", "total", 1),
 ]
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pyarrow as pa
 import pytest
 
-from newssift.plans import analytics, feeds, messages, streams
+from newssift.plans import analytics, feeds, messages, quality, quality_sql, streams
 from newssift.plans.common_sql import ARTICLE, audit_counts, classified
 from newssift.schemas import ARTICLE_FIELDS
 from tests import plain_extractors as plain
@@ -104,6 +104,15 @@ def test_item_limit_losses(spark, data_dir, fetches):
     assert bag(feeds.item_limit_losses(spark, data_dir)) == Counter(expected)
 
 
+def test_landed_quality(spark, data_dir, fetches, duck):
+    duck.register("landed", pa.Table.from_pylist([dict(zip(ARTICLE_FIELDS, row[2:])) for row in sightings(fetches)]))
+    expected = duck.sql(f"""
+        WITH news_articles AS (SELECT {ARTICLE}, verdict AS is_fake FROM {classified("landed")})
+        SELECT * EXCLUDE (records_last_24h) FROM ({quality_sql.QUALITY_BY_SOURCE})
+    """)
+    assert bag(quality.landed_quality(spark, data_dir)) == bag(expected.to_arrow_table())
+
+
 def test_scheduled_runs(spark, data_dir, fetches, duck):
     def slot(fetch):
         return fetch.fetched_at.replace(hour=fetch.fetched_at.hour // 6 * 6, minute=0, second=0, microsecond=0)

@@ -8,6 +8,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newssift.session import temporary_settings
@@ -82,6 +83,19 @@ def test_publish_date_ranges_take_every_row_once(spark):
     assert [dated.where(condition.replace('"', "`")).count() for condition in ranges] == [2, 2, 2]
 
 
+def test_rows_that_a_lost_task_wrote_twice_reach_a_database_once(spark, database_url, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, iter([2])
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        for _ in range(next(repeats, 1) if mode == "append" else 1):
+            write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    table = open_serving_table(spark, database_url, "news", {"pushDownPredicate": "false"})
+    table.append(articles(spark, [article()]))
+    assert rows(table.read()) == [article()]
+
+
 def test_a_database_table_is_read_in_parallel_ranges(spark, database_url):
     dated = articles(spark, [article(date=text) for text in ("", "2025-01-15", "2025-02-01", "hier")])
     dated.write.option("createTableColumnTypes", "publish_date VARCHAR(40)").jdbc(database_url, "news")
