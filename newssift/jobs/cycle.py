@@ -40,6 +40,7 @@ class Cycle:
         """Publish the slot's payloads, carry the messages to both sinks, and audit as of the slot's end.
 
         A step that fails raises and so stops those after it. Running a slot again finishes it and doubles nothing.
+        A slot is published only once, so run it after its fetches have landed.
         """
         start = in_utc(slot_start)
         if start.timestamp() % RUN_SECONDS:

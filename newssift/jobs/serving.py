@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newssift import sizing
 from newssift.operators.classify import classify, classify_marked
-from newssift.operators.copies import collapse_copies, current_articles, merge_messages
+from newssift.operators.copies import CURRENT_KEY, article_changes, collapse_copies, current_articles
 from newssift.operators.messages import decode_messages
 from newssift.operators.model_log import unanswered_articles
 from newssift.operators.skew import lookup
@@ -50,13 +50,14 @@ def write_current_articles(articles: DataFrame, target: ServingTable) -> None:
 def upsert_articles(target: ServingTable, messages: DataFrame, classifier: Classifier) -> DataFrame:
     """Merge messages into a table of current articles, classifying only what is new or changed.
 
-    Gives all rows of the table with the ``action`` taken. Merging the same messages again changes nothing.
+    Gives those rows with the ``action`` taken. Merging the same messages again finds none and writes nothing.
     """
     old = target.checkout()
-    merged = merge_messages(old, decode_messages(messages)).withColumn("changed", F.col("action") != "unchanged")
-    rows = materialize(classify_marked(merged, classifier, "changed").drop("changed"), "merged")
-    target.replace(old, rows)
-    return rows
+    changes = classify(article_changes(old, decode_messages(messages)), classifier)
+    changes = materialize(changes.select(*SERVING_FIELDS, "action"), "changes")
+    if not changes.isEmpty():
+        target.replace(old, old.join(changes, list(CURRENT_KEY), "anti").unionByName(changes.drop("action")))
+    return changes
 
 
 def write_collapsed(articles: DataFrame, target: ParquetTable) -> None:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newssift.functions.text import is_filled
+from newssift.functions.binding import pin
+from newssift.functions.text import digest, is_filled
 from newssift.operators.dating import with_folder
 from newssift.operators.skew import repeat_rows
 from newssift.schemas import ARTICLE_FIELDS, LAKE_FIELDS, SERVING_FIELDS
@@ -89,16 +90,13 @@ def latest_messages(decoded: DataFrame) -> DataFrame:
     return grouped.select(*CURRENT_KEY, *details, "first_seen", F.col("latest.sent_at").alias("last_seen"), "sightings")
 
 
-def merge_messages(current: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Current articles with each key's latest message applied, and the ``action`` taken. Verdicts aren't touched."""
-    details = F.struct(*CURRENT_DETAILS)
-    stored = current.select(*CURRENT_KEY, details.alias("stored"), "is_fake")
-    sent = latest_messages(decoded).select(*CURRENT_KEY, details.alias("sent"))
-    action = F.when(F.isnull("stored"), "inserted").when(F.col("sent") != F.col("stored"), "updated")
-    merged = stored.join(sent, list(CURRENT_KEY), "full").withColumns(
-        {"details": F.coalesce("sent", "stored"), "action": action.otherwise("unchanged")}
-    )
-    return merged.select(*CURRENT_KEY, "details.*", "is_fake", "action")
+def article_changes(current: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The latest messages that would change a table of current articles, with the ``action`` that each takes."""
+    # Of the stored details only a digest is shuffled.
+    stored = current.select(*CURRENT_KEY, digest(*CURRENT_DETAILS).alias("stored"))
+    action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != digest(*CURRENT_DETAILS), "updated")
+    compared = latest_messages(decoded).join(stored, list(CURRENT_KEY), "left")
+    return pin(compared, action=action).where(F.isnotnull("action")).select(*ARTICLE_FIELDS, "action")
 
 
 def _has_current_key() -> Column:

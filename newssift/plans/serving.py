@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift.jobs import serving
-from newssift.operators.copies import sink_differences
+from newssift.operators.copies import CURRENT_KEY, sink_differences
 from newssift.schemas import SERVING_FIELDS
 from newssift.sources.folders import ParquetTable
 from newssift.sources.serving import open_serving_table
@@ -54,7 +54,9 @@ def article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     current = snapshot.new_serving_table()
     serving.write_current_articles(snapshot.table("news_articles"), current)
-    return serving.upsert_articles(current, snapshot.spread("raw_news"), snapshot.classifier())
+    changes = serving.upsert_articles(current, snapshot.spread("raw_news"), snapshot.classifier())
+    merged = current.read().join(changes.select(*CURRENT_KEY, "action"), list(CURRENT_KEY), "left")
+    return merged.fillna("unchanged", ["action"])
 
 
 def verdict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a stream with a checkpoint, a trigger and state that may outgrow memory."""
 
+import threading
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     # A busy source's messages shrink to a few sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = threading.Lock()
 
 
 class Batch(NamedTuple):
@@ -68,6 +70,6 @@ class StreamRun:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        # A stream takes its own copy of the session's settings when it starts.
-        with temporary_settings(spark, _STATE_SETTINGS | partitions):
+        # A stream takes its own copy of the session's settings when it starts, so streams start one at a time.
+        with _STARTING, temporary_settings(spark, _STATE_SETTINGS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -243,13 +243,11 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path, table)
     sent = [message(1, title="same", summary=None), message(2, title="new", summary="s"), message(3, source="")]
     sent += [message(4, 9, title="edited", summary="hoax"), message(5, 1, title="edited", summary="older")]
     classifier = hoax_classifier(tmp_path / "log")
-    merged = serving.upsert_articles(table, messages(spark, sent), classifier)
-    assert sorted(rows(merged.select("title", "summary", "is_fake", "action"))) == [
-        ("edited", "hoax", True, "updated"),
-        ("new", "s", False, "inserted"),
-        ("same", None, True, "unchanged"),
-    ]
-    again = serving.upsert_articles(table, messages(spark, sent), classifier)
-    assert bag(again.select("action")) == {("unchanged",): 3}
-    assert bag(table.read()) == bag(merged.drop("action"))
+    changes = serving.upsert_articles(table, messages(spark, sent), classifier)
+    assert sorted(rows(changes.select("title", "action"))) == [("edited", "updated"), ("new", "inserted")]
+    merged = table.read().select("title", "summary", "is_fake")
+    assert sorted(rows(merged)) == [("edited", "hoax", True), ("new", "s", False), ("same", None, True)]
+    files = data_files(tmp_path / "news_articles")
+    assert rows(serving.upsert_articles(table, messages(spark, sent), classifier)) == []
+    assert data_files(tmp_path / "news_articles") == files
     assert classifier.model.asked() == ["edited. hoax", "new. s"]

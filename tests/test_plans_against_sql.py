@@ -1,5 +1,7 @@
 """Every plan that has a statement in SQL, over a whole snapshot, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from newssift.plans import (
@@ -91,10 +93,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected plans, running side by side, since each one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_plan_matches_its_sql]
+    plans = [item.callspec.params["plan"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(lambda run: run(spark, data_dir).toArrow(), plan) for plan in plans}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, duck, plan):
-    result, expected = plan(spark, data_dir), duck.sql(STATEMENTS[plan]).to_arrow_table()
-    assert result.columns == expected.column_names
+def test_plan_matches_its_sql(runs, duck, plan):
+    result, expected = runs[plan].result(), duck.sql(STATEMENTS[plan]).to_arrow_table()
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
 
 
