@@ -55,9 +55,10 @@ class DataFolder:
 
     def _stage(self, writer: DataFrameWriter, staged: SharedPath, retire: list[str]) -> dict:
         writer.save(str(staged))
+        written = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(staged))
+        self._finish_pending()
         if not all(_in_parallel(lambda name: (self.root / name).exists(), retire)):
             raise RuntimeError(f"another job has replaced the same rows of {self.root}; run this one again")
-        written = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(staged))
         return {"name": staged.name, "add": staged.relative_paths(written.inputFiles()), "retire": retire}
 
     def _finish_pending(self) -> None:
@@ -67,16 +68,10 @@ class DataFolder:
             except FileNotFoundError:
                 # Another writer has just finished this one.
                 continue
-            _move_files(self._fewest_moves(change["add"]), self._changes / "staged" / change["name"], self.root)
+            _move_files(change["add"], self._changes / "staged" / change["name"], self.root)
             _move_files(change["retire"], self.root, self._changes / "retired" / change["name"])
             _move_files([note.name], self._changes / "pending", self._changes / "done")
 
-    def _fewest_moves(self, files: list[str]) -> list[str]:
-        """The files, with those under a top folder that doesn't exist here yet replaced by that whole folder."""
-        top_folders = {name.partition("/")[0] for name in files if "/" in name}
-        new = {folder for folder in top_folders if not (self.root / folder).exists()}
-        return sorted([*new, *(name for name in files if name.partition("/")[0] not in new)])
-
 
 class ParquetTable:
     """A table that needs no server: a folder of Parquet files with a declared schema."""

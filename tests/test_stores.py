@@ -2,6 +2,7 @@
 
 import json
 import os
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -160,12 +161,18 @@ def test_of_two_jobs_that_replace_the_same_rows_the_second_is_refused(lake):
     assert bag(lake.checkout()) == bag(kept)
 
 
-def test_several_jobs_can_append_at_once(spark, lake):
-    before = lake.read().count()
-    load = lake_rows(spark, [article() + folder for folder in FOLDERS])
+def test_several_jobs_can_append_to_new_folders_at_the_same_moment(spark, tmp_path, monkeypatch):
+    create_text, together = SharedPath.create_text, threading.Barrier(6, timeout=120)
+
+    def commit_together(path, text):
+        together.wait()
+        create_text(path, text)
+
+    monkeypatch.setattr(SharedPath, "create_text", commit_together)
+    lake, load = Lake(spark, str(tmp_path)), lake_rows(spark, [article() + folder for folder in FOLDERS])
     with ThreadPoolExecutor(6) as jobs:
         assert all(jobs.map(lambda n: lake.append(load, f"load {n}"), range(12)))
-    assert lake.read().count() == before + 12 * len(FOLDERS)
+    assert bag(lake.read()) == dict.fromkeys(rows(load), 12)
 
 
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
