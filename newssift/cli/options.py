@@ -3,7 +3,7 @@
 import json
 from argparse import ArgumentParser, Namespace
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +41,6 @@ def table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--database", required=True, help="a JDBC URL, or a folder of Parquet tables")
     parser.add_argument("--table", default="news_articles", help="name of the serving table")
     parser.add_argument("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
-    parser.add_argument(
-        "--split-days", type=date.fromisoformat, nargs="+", default=[], help="publish dates that split a JDBC read"
-    )
 
 
 def lake_options(parser: ArgumentParser) -> None:
@@ -102,7 +99,7 @@ class Setup:
         """The serving table, or another table of its database."""
         args = self.args
         properties = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-        return open_serving_table(self.spark, args.database, name or args.table, properties, args.split_days)
+        return open_serving_table(self.spark, args.database, name or args.table, properties)
 
     def lake(self) -> Lake:
         """The lake."""

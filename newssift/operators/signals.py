@@ -46,7 +46,7 @@ class MarketLexicon:
 def market_signals(
     verified: DataFrame, lexicon: MarketLexicon = MarketLexicon(), baseline_days: int = 28, alert_level: float = 2.0
 ) -> DataFrame:
-    """One row per UTC day and sector with headlines, from ``title`` and ``published_at``. No row looks ahead.
+    """One row per UTC day and sector with headlines, from ``title`` and ``published_at`` up to that day.
 
     ``tone`` is the share of rising minus that of falling headlines; reprints on a day count once. ``attention`` is the
     day's headlines over the daily mean of the ``baseline_days`` before. ``signal`` is how many standard errors the tone
@@ -64,9 +64,8 @@ def market_signals(
     usual_headlines = F.sum(headlines).over(before)
     usual_tone = F.sum(net).over(before) / usual_headlines
     # One rising and one falling headline are added, so that a short, uniform baseline still has some spread.
-    variance = (F.sum(leaning).over(before) + 2) / (usual_headlines + 2) - F.pow(
-        F.sum(net).over(before) / (usual_headlines + 2), 2
-    )
+    padded = usual_headlines + 2
+    variance = (F.sum(leaning).over(before) + 2) / padded - F.pow(F.sum(net).over(before) / padded, 2)
     observed_days = F.datediff("signal_day", F.min("signal_day").over(before))
     signals = days.withColumns(
         {

@@ -15,6 +15,8 @@ from newssift.schemas import SERVING_FIELDS, SERVING_ROW
 from newssift.sources.folders import ParquetTable, no_rows
 from newssift.sources.workspace import materialize
 
+ROWS_PER_RANGE = 1_000_000
+
 _STAGING_ATTEMPTS = 3
 
 
@@ -42,11 +44,11 @@ def open_serving_table(
     connection: str,
     name: str = "news_articles",
     properties: Mapping[str, str] | None = None,
-    split_days: Sequence[date] = (),
+    rows_per_range: int | None = ROWS_PER_RANGE,
 ) -> ServingTable:
     """The named table in a SQL database if ``connection`` is a JDBC URL, else in the folder that it names."""
     if connection.startswith("jdbc:"):
-        return JdbcTable(spark, connection, name, properties, split_days)
+        return JdbcTable(spark, connection, name, properties, rows_per_range)
     return ParquetTable(spark, f"{connection}/{name}", SERVING_ROW)
 
 
@@ -54,8 +56,10 @@ class JdbcTable:
     """A serving table in a SQL database.
 
     Tasks write to a staging table in parallel. One transaction then moves the rows in and notes the load in
-    ``<name>_loads``, so a load is either all there or not at all. ``properties`` are Spark's JDBC options. The table
-    has no numeric column to split a scan on, so it is read in ranges of ``publish_date`` between ``split_days``.
+    ``<name>_loads``, so a load is either all there or not at all. ``properties`` are Spark's JDBC options.
+
+    The table has no numeric column to split a scan on, so it is read in ranges of publish days of about
+    ``rows_per_range`` rows each. None spares counting the days, for lookups that an index answers.
     """
 
     def __init__(
@@ -64,18 +68,18 @@ class JdbcTable:
         url: str,
         name: str,
         properties: Mapping[str, str] | None = None,
-        split_days: Sequence[date] = (),
+        rows_per_range: int | None = ROWS_PER_RANGE,
     ):
         self.spark = spark
         self.url = url
         self.name = name
         self.properties = dict(properties or {})
-        self.split_days = split_days
+        self.rows_per_range = rows_per_range
         self._loads = f"{name}_loads"
 
     def read(self) -> DataFrame:
         """All rows, with one connection for each range of publish dates."""
-        ranges = publish_date_ranges(self.split_days)
+        ranges = publish_date_ranges(self._split_days() if self.rows_per_range else [])
         rows = self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self.properties)
         return rows.select(*SERVING_FIELDS)
 
@@ -110,6 +114,19 @@ class JdbcTable:
                 raise RuntimeError(f"{self.name} was written to while it was being rewritten; run the job again")
             connection.createStatement().executeUpdate(move_in)
 
+    def _split_days(self) -> list[date]:
+        """The days on which a new range starts. The database counts, and sends one row per day."""
+        prefixes = f'SELECT CAST("publish_date" AS VARCHAR(10)) AS prefix FROM {self.name}'
+        counts = self._read(f"(SELECT prefix, COUNT(*) AS n FROM ({prefixes}) prefixes GROUP BY prefix) counts")
+        days = counts.toDF("day", "rows").withColumn("day", F.col("day").try_cast("date"))
+        splits, filled = [], 0
+        for day, rows in sorted(days.where(F.year("day").between(date.min.year, date.max.year)).collect()):
+            if filled >= self.rows_per_range:
+                splits.append(day)
+                filled = 0
+            filled += rows
+        return splits
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=self.properties)
 

@@ -98,11 +98,12 @@ def test_rows_that_a_lost_task_wrote_twice_reach_a_database_once(spark, database
 
 
 def test_a_database_table_is_read_in_parallel_ranges(spark, database_url):
-    dated = articles(spark, [article(date=text) for text in ("", "2025-01-15", "2025-02-01", "hier")])
+    texts = ["", "0000-01-01", "hier", *(f"2025-01-0{day}T12:00:00+01:00" for day in range(1, 7))]
+    dated = articles(spark, [article(date=text) for text in texts])
     dated.write.option("createTableColumnTypes", "publish_date VARCHAR(40)").jdbc(database_url, "news")
-    read = open_serving_table(spark, database_url, "news", split_days=[date(2025, 1, 1), date(2025, 2, 1)]).read()
+    read = open_serving_table(spark, database_url, "news", rows_per_range=2).read()
     assert bag(read) == bag(dated)
-    assert bag(read.select(F.spark_partition_id())) == {(0,): 1, (1,): 1, (2,): 2}
+    assert bag(read.select(F.spark_partition_id())) == {(0,): 4, (1,): 2, (2,): 3}
 
 
 FOLDERS = [(2024, 12, 31), (2025, 1, 2), (2025, 1, 10), (2025, 1, None), (None, None, None)]
