@@ -117,11 +117,12 @@ def _as_browsers_show(character: Column) -> Column:
 
 def _named_html_character(entity: Column) -> Column:
     """What a named entity stands for, or the entity itself if HTML doesn't know it."""
-    # Spark searches a map entry by entry, so the 2,000 entities are listed by first letter, as in "&le;≤ &lt;< ".
+    # Spark searches a map entry by entry, so the 2,000 entities are listed by first letter, as in " &le;≤ &lt;<".
     listings = defaultdict(str)
     for name, characters in html5.items():
         if name.endswith(";"):
-            listings[name[0]] += f"&{name}{characters} "
+            listings[name[0]] += f" &{name}{characters}"
     listing = F.try_element_at(text_map(listings), F.substring(entity, 2, 1))
-    following = F.split_part(listing, entity, F.lit(2))
+    # For an unknown entity this is the whole listing, which starts with a space.
+    following = F.call_function("substring_index", listing, entity, F.lit(-1))
     return bind(F.substring_index(following, " ", 1), lambda found: F.when(found != "", found).otherwise(entity))

@@ -47,7 +47,9 @@ def bag(result: DataFrame | pa.Table) -> Counter:
 def apply(spark: SparkSession, expression: Column, inputs: Iterable, input_type: str = "string") -> dict:
     """Each input with what the expression makes of it as the column ``x``."""
     inputs = list(inputs)
-    results = frame(spark, f"x {input_type}", [(value,) for value in inputs]).select(expression.alias("y"))
+    # In a task, as on real data. The optimizer would otherwise work out a small table's results by itself.
+    table = frame(spark, f"x {input_type}", [(value,) for value in inputs]).coalesce(1)
+    results = table.select(expression.alias("y"))
     return dict(zip(inputs, results.toArrow()["y"].to_pylist(), strict=True))
 
 

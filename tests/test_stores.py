@@ -202,12 +202,10 @@ def test_a_folder_topic_counts_what_it_sends(spark, tmp_path):
     assert topic.read().distinct().count() == 4
 
 
-def test_kafka_addresses_records_and_receipts(spark, tmp_path):
+def test_kafka_addresses_and_records(spark, tmp_path):
     topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/news", 500, str(tmp_path))
     assert isinstance(topic, KafkaTopic) and topic.name == "news"
     assert topic.options == {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "maxOffsetsPerTrigger": "500"}
-    (tmp_path / "sent").touch()
-    assert topic.publish(frame(spark, "value binary", [(b"a",)]), "sent") == 0
     with pytest.raises(ValueError, match="receipts"):
         open_topic(spark, "kafka://a.example:9092/news").publish(frame(spark, "value binary", []), "sent")
 
@@ -217,6 +215,23 @@ def test_kafka_addresses_records_and_receipts(spark, tmp_path):
     assert ids == sorted(set(ids))
 
 
+def test_kafka_is_sent_each_load_once_and_without_keys(spark, tmp_path, monkeypatch):
+    handed_over, save = [], DataFrameWriter.save
+
+    def note_options(writer, **options):
+        if options:
+            handed_over.append((writer._df.columns, options))
+        return writer
+
+    # There is no broker, so the rows go to Spark's sink that discards them.
+    monkeypatch.setattr(DataFrameWriter, "options", note_options)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: save(writer, format="noop", mode="append"))
+    topic = KafkaTopic(spark, "a.example:9092", "news", receipts=str(tmp_path))
+    keyed = frame(spark, "key binary, value binary", [(b"k", b"a"), (b"k", b"b")])
+    assert [topic.publish(keyed, "first"), topic.publish(keyed, "first")] == [2, 0]
+    assert handed_over == [(["value"], {"topic": "news", "kafka.bootstrap.servers": "a.example:9092"})]
+
+
 def test_bodies_can_land_as_files(spark, tmp_path):
     (tmp_path / "7").mkdir()
     for name in ("a.xml", "b.xml"):
