@@ -30,9 +30,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def task_count(rows: DataFrame, share: float = 1.0) -> int:
-    """How many tasks a share of the rows is worth: every core unless it is tiny, and more when it is large."""
+    """How many tasks a share of the rows is worth: two if it is tiny, soon every core, and more when it is large."""
     size = estimated_bytes(rows) * share
-    return max(min(core_count(rows), math.ceil(size / _LEAST_TASK_BYTES)), math.ceil(size / _MOST_TASK_BYTES), 1)
+    return max(min(core_count(rows), math.ceil(size / _LEAST_TASK_BYTES)), math.ceil(size / _MOST_TASK_BYTES), 2)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift.sources.folders import ParquetTable
+from newssift.sources.paths import SharedPath
 
 
 class KeyedTable:
@@ -20,9 +21,12 @@ class KeyedTable:
         self.key = key
         self.fold_every = fold_every
         self._versions = ParquetTable(spark, path, f"{schema}, batch_id bigint")
+        self._owner = SharedPath.of(spark, path) / "_stream-id"
 
-    def merge(self, changed: DataFrame, batch_id: int) -> None:
+    def merge(self, changed: DataFrame, batch_id: int, stream_id: str) -> None:
         """Insert or replace the rows by key. A batch id that was merged before changes nothing."""
+        if self._owner.first_text(stream_id) != stream_id:
+            raise ValueError(f"{self._owner.parent} was written under another checkpoint; use a new table")
         if not self._versions.append(changed.withColumn("batch_id", F.lit(batch_id)), f"batch-{batch_id}"):
             # A stateful stream saves its state only if the batch is computed, also on a replay.
             changed.write.format("noop").mode("append").save()

@@ -94,6 +94,12 @@ class SharedPath:
         draft.write_text(text)
         draft.move_to(self)
 
+    def first_text(self, text: str) -> str:
+        """The content of a small file, which is created with ``text`` if it doesn't exist yet."""
+        if not self.exists():
+            self.create_text(text)
+        return self.read_text()
+
     def move_to(self, target: SharedPath) -> None:
         """Move into an existing folder. Repeating a move that has already happened does nothing."""
         try:

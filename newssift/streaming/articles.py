@@ -31,7 +31,7 @@ def current_article_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_upserting(topic: Topic, target: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep each source and title at its latest message. An older message that arrives later only adds a sighting."""
     changed = latest_messages(decode_messages(topic.read_stream()))
-    return run.for_each_batch(changed, lambda batch: target.merge(batch.rows, batch.id), "update")
+    return run.for_each_batch(changed, lambda batch: target.merge(batch.rows, batch.id, batch.stream_id), "update")
 
 
 def _is_first_nearby(key: Column) -> Column:

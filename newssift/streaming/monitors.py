@@ -57,7 +57,7 @@ def start_verdict_windows(topic: Topic, classifier: Classifier, target: KeyedTab
     changed = windows.withColumns(
         {"window_start": F.col("window.start"), "silent_model": is_silent_model("messages", "fake_messages")}
     )
-    return run.for_each_batch(changed, lambda batch: target.merge(batch.rows, batch.id), "update")
+    return run.for_each_batch(changed, lambda batch: target.merge(batch.rows, batch.id, batch.stream_id), "update")
 
 
 def scrape_session_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -26,11 +26,16 @@ _STARTING = threading.Lock()
 
 
 class Batch(NamedTuple):
-    """A micro-batch. A replay has the same ``id``, and the same ``load_id``, which no other stream's batch has."""
+    """A micro-batch. A replay has the same ``id``, and ``stream_id`` lasts as long as the checkpoint."""
 
     rows: DataFrame
     id: int
-    load_id: str
+    stream_id: str
+
+    @property
+    def load_id(self) -> str:
+        """Tells this batch from all others of any stream."""
+        return f"{self.stream_id}-{self.id}"
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class StreamRun:
         stream_id = self.remember(stream.sparkSession, "stream-id", uuid.uuid4().hex)
 
         def write_batch(rows: DataFrame, batch_id: int) -> None:
-            write(Batch(rows, batch_id, f"{stream_id}-{batch_id}"))
+            write(Batch(rows, batch_id, stream_id))
 
         return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
 
@@ -62,10 +67,7 @@ class StreamRun:
 
     def remember(self, spark: SparkSession, name: str, value: str) -> str:
         """The value that this name had when the stream was first started."""
-        note = SharedPath.of(spark, self.checkpoint) / name
-        if not note.exists():
-            note.create_text(value)
-        return note.read_text()
+        return (SharedPath.of(spark, self.checkpoint) / name).first_text(value)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

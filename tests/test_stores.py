@@ -188,11 +188,13 @@ def test_a_keyed_table_gives_the_newest_row_before_and_after_folding(spark, tmp_
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], fold_every=3)
     for batch_id, changed in [(0, [("a", 1), (None, 1)]), (1, [("a", None)]), (1, [("a", None)])]:
-        table.merge(frame(spark, schema, changed), batch_id)
+        table.merge(frame(spark, schema, changed), batch_id, "stream")
     assert set(rows(table.read())) == {("a", None), (None, 1)}
-    table.merge(frame(spark, schema, [(None, 3)]), 2)
+    table.merge(frame(spark, schema, [(None, 3)]), 2, "stream")
     assert set(rows(table.read())) == {("a", None), (None, 3)}
     assert spark.read.parquet(str(tmp_path)).count() == 2
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.merge(frame(spark, schema, [("a", 4)]), 0, "other stream")
 
 
 def test_a_folder_topic_counts_what_it_sends(spark, tmp_path):
