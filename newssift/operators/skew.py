@@ -2,46 +2,67 @@
 
 import functools
 import operator
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from newssift import sizing
+from newssift.functions.literals import literal_table
 
 # Parts are smaller than partitions, because several may hash to the same one.
 _PARTS_PER_PARTITION = 4
+_LEAST_PART_ROWS = 32
 _COPIES_PER_CHUNK = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, key_rows: str | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. Null keys match each other.
 
     A table within the broadcast threshold is broadcast. Otherwise each key that would overfill a shuffle partition is
-    salted into as many parts as it needs, and only those keys' rows of the table are copied. That reads the key
-    columns of ``rows`` a second time, so materialize rows that are costly to compute. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``.
+    salted into as many parts as it needs, and only those keys' rows of the table are copied. Finding them takes one job
+    over the key columns of ``rows``, so materialize rows that are costly to compute, or name as ``key_rows`` a column
+    of the table that tells how many rows have its key. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if sizing.fits_in_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sizes = rows.groupBy(key_hash).count()
-    most_hot_keys = _PARTS_PER_PARTITION * sizing.shuffle_partitions(rows)
-    part_size = sizes.select(F.sum("count") / most_hot_keys).scalar()
-    # Only so many keys can each hold more than that share of the rows, which bounds this broadcast.
-    hot = sizes.select("_key_hash", F.ceil(F.col("count") / part_size).alias("_parts")).where("_parts > 1")
+    hot = _hot_keys(table, key_hash, F.max(key_rows)) if key_rows else _hot_keys(rows, key_hash, F.count("*"))
+    if not hot:
+        return join_null_safe(rows, table, keys, how)
+    parts = F.broadcast(literal_table(rows.sparkSession, hot, "_key_hash bigint, _parts bigint"))
 
     def with_parts(side: DataFrame) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.select(*side.columns, F.coalesce("_parts", F.lit(1)).alias("_parts"))
+        marked = side.select("*", key_hash).join(parts, "_key_hash", "left")
+        return marked.drop("_key_hash").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
-    # Unlike a random salt, the partition number is the same when a lost task runs again.
-    salted = with_parts(rows).withColumn("_salt", F.spark_partition_id() % F.col("_parts"))
+    salted = with_parts(rows).withColumn("_salt", F.pmod(row_salt(rows), "_parts"))
     copied = with_parts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     return join_null_safe(salted.drop("_parts"), copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A number that differs between the rows of a partition, and between equal rows of different partitions.
+
+    Unlike a random number, it is the same when a lost task runs again.
+    """
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search(r"map<|variant", kind)]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column, size: Column) -> list[Row]:
+    """The hashes of the keys that need several parts, with the number of parts."""
+    sizes = rows.groupBy(key_hash).agg(size.alias("size"))
+    # Only so many keys can each hold more than that share of the rows, which bounds what is collected.
+    most_hot_keys = _PARTS_PER_PARTITION * sizing.shuffle_partitions(rows)
+    part_size = sizes.select(F.greatest(F.sum("size") / most_hot_keys, F.lit(_LEAST_PART_ROWS))).scalar()
+    return sizes.select("_key_hash", F.ceil(F.col("size") / part_size).alias("_parts")).where("_parts > 1").collect()
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with nulls matching each other, and keep the left side's key columns."""
     theirs = {key: f"_their_{key}" for key in keys}

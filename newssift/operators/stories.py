@@ -1,9 +1,10 @@
 """Grouping headlines into stories, by following shared summaries through edits and pick-ups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newssift.functions.text import digest
+from newssift.operators.graph import connected_components, merge_priority
 from newssift.operators.headlines import with_headline
 from newssift.operators.skew import lookup
 from newssift.sources.workspace import materialize
@@ -21,7 +22,7 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     # The headlines of a summary are each tied to one of them, not to each other, so edges don't outnumber rows.
     # It is the one that they will all join in the first step.
     linked = rows.where(F.isnotnull("link")).select("link", "node")
-    hubs = linked.groupBy("link").agg(F.min(_priority("node", step=0))["node"].alias("other"))
+    hubs = linked.groupBy("link").agg(F.min(merge_priority("node", step=0))["node"].alias("other"))
     components = connected_components(lookup(linked, hubs, ["link"]).select("node", "other"))
 
     members = lookup(rows, components, ["node"], "left").select(
@@ -32,47 +33,3 @@ def story_clusters(articles: DataFrame) -> DataFrame:
     reach = members.groupBy("component").agg(F.count_distinct("source").alias("story_sources"))
     stories = materialize(names.join(reach, "component"), "stories")
     return lookup(headlines, stories, ["component"]).drop("component")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges from ``node`` to ``other``: a ``component`` for each node that is linked to a different one.
-
-    In every step each node joins whichever of its neighbours, or itself, hashes lowest, and the graph shrinks to the
-    edges between these groups. The number of steps grows with the logarithm of the size, also on long chains
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    edges = _simplified(edges)
-    merges = [_merge_targets(edges, 0)]
-    while not (edges := _contracted(edges, merges[-1])).isEmpty():
-        merges.append(_merge_targets(edges, len(merges)))
-
-    components = merges.pop()
-    while merges:
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        followed = lookup(merges.pop(), later, ["component"], "left")
-        components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")), "labels")
-    return components
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops, and each just once."""
-    ordered = edges.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-    return materialize(ordered.where(F.col("node") != F.col("other")).distinct(), "edges")
-
-
-def _priority(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
-
-
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    best = F.least(_priority("node", step), _priority("other", step))
-    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), best.alias("best"))
-    return materialize(ends.groupBy("node").agg(F.min("best")["node"].alias("component")), "merges")
-
-
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The edges with both ends replaced by the groups that they joined."""
-    for end in ("node", "other"):
-        merged = lookup(edges, merges.withColumnRenamed("node", end), [end])
-        edges = merged.withColumn(end, F.col("component")).drop("component")
-    return _simplified(edges)

@@ -4,7 +4,7 @@ import atexit
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,17 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     Unlike a cache, this fixes a model's answers for good, cuts the lineage, and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of an iteration, whose files are freed as soon as the block ends."""
+    folder = SharedPath.of(spark, _workspace(_shared_folder(spark))).new_folder("steps")
+    try:
+        yield lambda rows: _written(rows, str(folder.new_folder("step")))
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -48,6 +55,11 @@ def saved_for_retry(rows: DataFrame, folder: str, label: str) -> Iterator[DataFr
     copy.remove()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

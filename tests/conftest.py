@@ -50,6 +50,8 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The snapshot under TEST_DATA_DIR that TEST_SNAPSHOT names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshots", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SNAPSHOT", "sf0.01"))
 
 

@@ -12,7 +12,7 @@ from newssift.operators.fact_checks import fact_check_matches
 from newssift.operators.messages import decode_messages
 from newssift.operators.revisions import headline_revisions
 from newssift.operators.signals import MarketLexicon, market_signals
-from newssift.operators.stories import connected_components, story_clusters
+from newssift.operators.stories import story_clusters
 from newssift.schemas import OUTLET
 from tests.support import april, article, articles, bag, frame, message, messages, rows, utc
 

@@ -24,16 +24,22 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, no_broadcasts, ho
     assert bag(lookup(many, table, ["key"], how)) == bag(join_null_safe(many, table, ["key"], how))
 
 
-def test_a_lookup_splits_a_key_that_holds_most_rows(spark, no_broadcasts):
+@pytest.mark.parametrize("partitions, other_columns", [(16, []), (1, ["id"])])
+def test_a_lookup_splits_a_key_that_holds_most_rows(spark, no_broadcasts, partitions, other_columns):
     key = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1)
-    many = spark.range(0, 8000, numPartitions=16).select(key.alias("key"))
+    many = spark.range(0, 8000, numPartitions=partitions).select(key.alias("key"), *other_columns)
     assert largest_partition(lookup(many, spark.range(8000).toDF("key"), ["key"])) < 3000
 
 
+def test_a_salted_lookup_reads_each_side_once(spark, no_broadcasts):
+    many = spark.range(8000).select((F.col("id") % 3).alias("key"))
+    assert physical_plan(lookup(many, spark.range(500).toDF("key"), ["key"])).count("Range (0, 8000") == 1
+
+
 def test_only_a_table_within_the_threshold_is_broadcast(spark):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         small, large = (physical_plan(lookup(spark.range(10**6), spark.range(size), ["id"])) for size in (100, 1000))
-    assert "_salt" not in small and "_salt" in large
+    assert "BroadcastExchange" in small and "BroadcastExchange" not in large
 
 
 def test_value_ranks_match_counting(spark):
