@@ -15,6 +15,7 @@ import base64
 import functools
 import itertools
 import os
+import re
 import sys
 from collections.abc import Iterator, Mapping
 
@@ -26,18 +27,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift.llm.columns import text_or_empty
-from newssift.llm.words import as_lists, chunk_ranges, offsets_of
+from newssift.llm.words import as_lists, chunk_ranges, offsets_of, raw_bytes
 from newssift.sources.paths import SharedPath
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces of a text that are encoded separately: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers so many encodings of each kind, and none of more than so many characters.
+# Code points that became letters or digits after Unicode 16. They are split as the unassigned ones that they were, so
+# that token ids don't change with the version of the regex package.
+_NEWER_THAN_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+# The bytes with which a white space character can start in UTF-8.
+_WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
+
+# A task remembers so many encodings of each kind, and none of more than so many bytes.
 _REMEMBERED = 1 << 17
 _LONGEST_REMEMBERED = 32
-_DECODE_FAN_IN = 256
+_ENCODE_CHUNK_BYTES = 2 << 20
 _DECODE_CHUNK_TOKENS = 1 << 20
+_DECODE_FAN_IN = 256
 _NO_MERGE = sys.maxsize
 
 Tokens = tuple[int, ...]
@@ -46,39 +60,51 @@ Tokens = tuple[int, ...]
 class TreeEncoder:
     """Encodes texts inside one task. A token's id is its rank: lower ranks merge first, and ties from the left."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
-        self._known_piece = functools.lru_cache(_REMEMBERED)(self._piece)
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        newer = regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_THAN_UNICODE_16)
+        self._newer = re.compile(f"[{newer}]")
+        self._known_segment = functools.lru_cache(_REMEMBERED)(self._segment)
         self._known_half = functools.lru_cache(_REMEMBERED)(self._reduce)
         self._known_window = functools.lru_cache(_REMEMBERED)(self._merge)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        pieces = self._split(text)
-        all_short = max(map(len, pieces), default=0) <= _LONGEST_REMEMBERED
-        encoded = map(self._known_piece if all_short else self._any_piece, pieces)
-        return np.fromiter(itertools.chain.from_iterable(encoded), np.int32)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, which must be valid UTF-8 and not null."""
+        segments, first_segments = _segments(texts)
+        distinct = segments.dictionary_encode()
+        encoded = [
+            self._known_segment(segment) if len(segment) <= _LONGEST_REMEMBERED else self._segment(segment)
+            for segment in distinct.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int32)
+        by_segment = as_lists(ids, offsets_of(np.fromiter(map(len, encoded), np.int64))).take(distinct.indices)
+        return as_lists(by_segment.values, by_segment.offsets.to_numpy()[first_segments])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two neighbours' bytes, given the encoding of each."""
-        reach = 1
+        before = after = 1
         while True:
-            window = left[-reach:] + right[:reach]
-            merged = self._known_window(window) if reach <= 2 else self._merge(window)
-            left_stable = reach >= len(left) or merged[0] == window[0]
-            if left_stable and (reach >= len(right) or merged[-1] == window[-1]):
-                return left[:-reach] + merged + right[reach:]
-            reach *= 2
-
-    def _any_piece(self, piece: str) -> Tokens:
-        return self._known_piece(piece) if len(piece) <= _LONGEST_REMEMBERED else self._piece(piece)
-
-    def _piece(self, piece: str) -> Tokens:
+            window = left[-before:] + right[:after]
+            merged = self._known_window(window) if len(window) <= 4 else self._merge(window)
+            if merged[0] != window[0] and before < len(left):
+                before *= 2
+            elif merged[-1] != window[-1] and after < len(right):
+                after *= 2
+            else:
+                return left[:-before] + merged + right[after:]
+
+    def _segment(self, data: bytes) -> Tokens:
         """A piece that is in the vocabulary is that token, even if no chain of merges leads to it."""
-        data = piece.encode()
-        return (self._ranks[data],) if data in self._ranks else self._reduce(data)
+        text, ids = data.decode(), []
+        if self._newer.search(text):
+            pieces = [text[slice(*found.span())] for found in self._pattern.finditer(self._newer.sub("\ufffd", text))]
+        else:
+            pieces = self._pattern.findall(text)
+        for piece in map(str.encode, pieces):
+            ids += (self._ranks[piece],) if piece in self._ranks else self._reduce(piece)
+        return tuple(ids)
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) == 1:
@@ -107,34 +133,32 @@ class TreeEncoder:
 class ByteBpe:
     """A vocabulary on a cluster. Its methods add a column, in place of one with the same name, and keep all rows."""
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
-        self._pattern = pattern
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN) -> ByteBpe:
+    def from_file(cls, spark: SparkSession, path: str | None = None) -> ByteBpe:
         """Read a file with a Base64 token and its rank on each line; by default the one in ``TOKENIZER_DIR``."""
         path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_RANK_FILE}"
         lines = map(str.split, SharedPath.of(spark, path).read_text().strip().splitlines())
-        return cls(spark, {base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls(spark, {base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, docs: DataFrame, *, decode_again: bool = False) -> DataFrame:
         """Add the ``token_ids`` of each whole ``text``, and with ``decode_again`` also their ``decoded`` bytes.
 
         There are no special tokens. A null or empty text has no ids, and invalid UTF-8 counts as U+FFFD.
         """
-        ranks, pattern = self._ranks, self._pattern
+        ranks = self._ranks
         types = {"token_ids": "array<int>", **({"decoded": "binary"} if decode_again else {})}
 
         @F.arrow_udf(", ".join(map(" ".join, types.items())))
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder, leaves = TreeEncoder(ranks.value, pattern), _token_bytes(ranks.value)
+            encoder, leaves = TreeEncoder(ranks.value), _token_bytes(ranks.value)
             for texts in batches:
-                for start, end in chunk_ranges(pc.binary_length(texts).to_numpy(), _DECODE_CHUNK_TOKENS):
-                    encoded = [encoder.encode(text) for text in texts[start:end].to_pylist()]
-                    ids = as_lists(np.concatenate(encoded), offsets_of(list(map(len, encoded))))
+                for start, end in chunk_ranges(pc.binary_length(texts).to_numpy(), _ENCODE_CHUNK_BYTES):
+                    ids = encoder.encode(texts[start:end])
                     columns = [ids, _concatenate_up(leaves, ids)] if decode_again else [ids]
                     yield pa.StructArray.from_arrays(columns, list(types))
 
@@ -155,6 +179,20 @@ class ByteBpe:
         return encoded.withColumn("decoded", decode_ids("token_ids"))
 
 
+def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that no white space follows, and where each text's segments start.
+
+    The split pattern always cuts there too, whatever stands around, so it has to see each distinct segment only once.
+    """
+    data, text_offsets = raw_bytes(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]] = is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return segments, np.searchsorted(cuts, text_offsets)
+
+
 def _token_bytes(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
     """Each id's bytes, and a null at the end for ids that are out of range."""
     bytes_of = {rank: token for token, rank in ranks.items()}

@@ -5,6 +5,7 @@ import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -54,20 +55,20 @@ def test_the_whole_table_matches_the_library(spark, data_dir, corpus, expected_i
 @settings(max_examples=500)
 @given(st.text() | st.text("aeinrst '\n\t1.é\x1c\x85 ", max_size=200))
 def test_random_texts_match_the_library(encoder, expected_ids, text):
-    assert encoder.encode(text).tolist() == expected_ids(text)
+    assert encoder.encode(pa.array([text, text])).to_pylist() == [expected_ids(text)] * 2
 
 
 def test_every_character_is_split_as_the_library_does(encoder, expected_ids):
-    points = (point for point in [*range(0x3400), *range(0x3400, 0x34000, 7)] if not 0xD800 <= point < 0xE000)
-    text = "".join(f"{character}'s\n\n{character}" for character in map(chr, points))
-    assert encoder.encode(text).tolist() == expected_ids(text)
+    points = (point for point in [*range(0x3400), *range(0x3400, 0x40000, 7)] if not 0xD800 <= point < 0xE000)
+    text = "".join(f"{character}'s\n\n{character}  {character}" for character in map(chr, points))
+    assert encoder.encode(pa.array([text, text])).to_pylist() == [expected_ids(text)] * 2
 
 
 @settings(max_examples=150)
 @given(st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=25), st.text("ab", max_size=80))
 def test_joins_are_right_under_any_order_of_merges(merges, text):
     ranks = SINGLE_BYTES | {token.encode(): 256 + nth for nth, token in enumerate(merges)}
-    assert TreeEncoder(ranks).encode(text).tolist() == library_encoder(ranks)(text)
+    assert TreeEncoder(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
 
 
 def test_odd_rows_make_an_exact_round_trip_without_a_shuffle(spark, expected_ids):
