@@ -213,7 +213,7 @@ def _scored_on_head(texts: DataFrame, lexicon: Broadcast, parameters: Broadcast)
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Lexicon(**lexicon.value)
         model, log_counts = LogBilinear(parameters.value, known.unit_masses), np.log10(known.counts + SMOOTHING)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, 2 * CHUNK_BYTES):
             words = Words.split(chunk["text"])
             ids = words.ids_in(known.words)
             units, offsets = known.tokens(words, ids)

@@ -24,9 +24,11 @@ _ROWS = [UNITS + 1, _CONTEXT * _WIDTH, *(_BRANCHES ** (level + 1) for level in r
 _BATCH = 2048
 _NOISE_SAMPLES = 4
 _TOKENS_SHARING_NOISE = 16
-_STEP = 0.2
+_STEP = 0.1
 # A row that a batch is expected to touch more often than this gets their mean gradient rather than their sum.
-_SUMMED_UPDATES = 4
+_SUMMED_UPDATES = 10
+# Clipping gradients keeps embeddings and nodes from blowing each other up on very repetitive text.
+_LARGEST_GRADIENT = 1
 _LARGEST_LOGIT = 40
 _SCORED_AT_A_TIME = 2048
 
@@ -35,7 +37,7 @@ def initial_parameters(seed: int = 0) -> np.ndarray:
     """Parameters under which each unit is as likely as its frequency says, whatever the context."""
     parameters = np.zeros((sum(_ROWS), _WIDTH), np.float32)
     embeddings, context_map, *_ = _views(parameters)
-    embeddings[:] = np.random.default_rng(seed).normal(0, 0.1, embeddings.shape)
+    embeddings[:] = np.random.default_rng(seed).normal(0, 0.3, embeddings.shape)
     context_map[:] = np.tile(np.eye(_WIDTH), (_CONTEXT, 1))
     return parameters
 
@@ -58,7 +60,7 @@ class LogBilinear:
     def log_lift(self, units: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """For each unit, the natural logarithm of its probability in its context over its plain frequency."""
         order = np.argsort(units.astype(np.uint16), kind="stable")
-        units, predicted = units[order], self._predict(self._embed(contexts[order]))
+        units, predicted = units[order], self._predict(self._embed(contexts.take(order, axis=0)))
         lift = np.zeros(len(units))
         for level, (vectors, shares) in enumerate(zip(self._nodes, self._shares)):
             nodes = _ancestors(units, level)
@@ -68,7 +70,8 @@ class LogBilinear:
                 priors = (shares[children] / shares[children].sum()).astype(np.float32)
                 for start in range(bounds[parent], bounds[parent + 1], _SCORED_AT_A_TIME):
                     part = slice(start, min(start + _SCORED_AT_A_TIME, bounds[parent + 1]))
-                    logits = np.clip(predicted[part] @ vectors[children].T, -_LARGEST_LOGIT, _LARGEST_LOGIT)
+                    logits = predicted[part] @ vectors[children].T
+                    logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
                     chosen = logits[np.arange(len(logits)), nodes[part] - children.start]
                     lift[part] += chosen - np.log(np.exp(logits, out=logits) @ priors)
         in_text_order = np.empty_like(lift)
@@ -86,7 +89,7 @@ class LogBilinear:
 
         for start in range(0, len(order), _BATCH):
             batch = order[start : start + _BATCH]
-            seen, context = units[batch], contexts[batch]
+            seen, context = units[batch], contexts.take(batch, axis=0)
             drawn = noise[start // _TOKENS_SHARING_NOISE :][: len(batch) // _TOKENS_SHARING_NOISE]
             embedded = self._embed(context)
             predicted = self._predict(embedded)
@@ -94,9 +97,11 @@ class LogBilinear:
                 _contrast(vectors, steps, predicted, _ancestors(seen, level), _ancestors(drawn, level))
                 for level, (vectors, steps) in enumerate(zip(self._nodes, node_steps))
             )
+            pull.clip(-_LARGEST_GRADIENT, _LARGEST_GRADIENT, out=pull)
             pull[:, 0] = 0
             rows = context.ravel()
-            _add_rows(self._embeddings, rows, (pull @ self._context_map.T).reshape(-1, _WIDTH) * embedding_steps[rows])
+            by_row = (pull @ self._context_map.T).reshape(-1, _WIDTH)
+            _add_rows(self._embeddings, rows, by_row * embedding_steps.take(rows, axis=0))
             self._context_map += embedded.T @ pull * (_STEP / _BATCH)
 
     def _embed(self, contexts: np.ndarray) -> np.ndarray:
@@ -134,11 +139,13 @@ def _contrast(
     groups = predicted.reshape(len(noise), -1, _WIDTH)
     towards = 1 - _is_real(np.einsum("ij,ij->i", predicted, seen_vectors))[:, None]
     away = _is_real(groups @ noise_vectors.mT)
-    _add_rows(vectors, seen, predicted * (towards * steps[seen]))
-    _add_rows(vectors, noise.ravel(), away.mT @ groups * -steps[noise])
+    _add_rows(vectors, seen, predicted * (towards * steps.take(seen, axis=0)))
+    _add_rows(vectors, noise.ravel(), away.mT @ groups * -steps.take(noise, axis=0))
     return towards * seen_vectors - (away @ noise_vectors).reshape(-1, _WIDTH)
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """Add to rows that may repeat. NumPy does that several times faster on the flat array."""
-    np.add.at(matrix.reshape(-1), (rows[:, None] * _WIDTH + np.arange(_WIDTH)).ravel(), changes.ravel())
+    """Add to rows that may repeat. NumPy does that much faster on a flat array, and on two floats as one complex."""
+    places = np.arange(_WIDTH // 2)[:, None] + rows * (_WIDTH // 2)
+    pairs = changes.reshape(-1, _WIDTH).view(np.complex64)
+    np.add.at(matrix.view(np.complex64).reshape(-1), places.ravel(), pairs.T.ravel())
