@@ -3,6 +3,7 @@
 Where an unclosed element ends depends on the elements around it. That takes a stack, so this one step runs in Python.
 """
 
+import html
 import re
 from collections import Counter
 from collections.abc import Collection
@@ -19,8 +20,8 @@ _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param
 
 _TAGS = re.compile(
     rf"{COMMENT}"
-    rf"|<(?P<raw>script|style)(?=[\s/>]){ATTRIBUTES}(?<!/)>(?:[^<]+|<(?!/(?P=raw)[\s/>]))*+"
-    rf"|<(?P<closing>/?)(?P<name>[a-z][^\s/>]*+){ATTRIBUTES}(?P<finished>>?)",
+    rf"|<(?P<raw>script|style)(?=[\s/>]){ATTRIBUTES}>(?P<code>(?:[^<]+|<(?!/(?P=raw)[\s/>]))*+)"
+    rf"|<(?P<closing>/?)(?P<name>[a-z][^\s/>]*+){ATTRIBUTES}(?P<empty>/?)(?P<finished>>?)",
     re.IGNORECASE | re.ASCII,
 )
 
@@ -44,9 +45,14 @@ def _headings(page: str, heading_tags: Collection[str]) -> list[str | None]:
             continue
         if not tag["closing"]:
             outline.open(name, tag.end())
-        if tag["closing"] or tag[0].endswith("/>"):
+        if tag["closing"] or tag["empty"]:
             outline.close(name, tag.start())
-    return [heading and page[heading.start : heading.end] for heading in outline.headings]
+    return [heading and _TAGS.sub(_code_as_text, page[heading.start : heading.end]) for heading in outline.headings]
+
+
+def _code_as_text(tag: re.Match) -> str:
+    """What a script or style holds is no markup, however much it looks like it."""
+    return html.escape(tag["code"]) if tag["raw"] else tag[0]
 
 
 @dataclass

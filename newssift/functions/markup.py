@@ -5,6 +5,7 @@ in them is possessive, which keeps matching linear and off the call stack howeve
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -14,37 +15,42 @@ from newssift.functions.binding import bind
 from newssift.functions.charsets import C1_CONTROLS, C1_IN_WINDOWS_1252
 from newssift.functions.text import text_map
 
-# What stands between a tag's name and its ">". Quotes only count around an attribute value.
-ATTRIBUTES = r"""(?:[^>=]+|=\s*+"[^"]*"?|=\s*+'[^']*'?|=)*+"""
+# What stands between a tag's name and its ">" or "/>". Quotes only count around a value, and a slash at the end of an
+# unquoted value belongs to that value.
+ATTRIBUTES = r"""(?:[^>=/]+|/(?!>)|=\s*+(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+"""
 # Comments and sections that are never closed run to the end of the text.
 COMMENT = r"<!--(?:[^-]+|-(?!->))*+(?:-->)?"
 _CDATA = r"<!\[CDATA\[(?:[^\]]+|\](?!\]>))*+(?:\]\]>)?"
-_HTML_TAG = rf"<[A-Za-z/!]{ATTRIBUTES}>?"
+# The XML declaration is left to count as a tag, since feeds do forget its closing question mark.
+_INSTRUCTION = r"<\?(?!xml\s)\p{L}(?:[^?]+|\?(?!>))*+(?:\?>)?"
+_HTML_TAG = rf"<[A-Za-z/!]{ATTRIBUTES}/?>?"
 # An XML tag can't hold a "<", so a stray one in the text never swallows the next tag.
 _XML_ATTRIBUTES = r"""(?:[^<>"']+|"[^<"]*"|'[^<']*')*+"""
 _XML_TAG = rf"<[\p{{L}}_/?]{_XML_ATTRIBUTES}>"
-_NAME_END = r"[\s/>]"
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);"
-
-# How deep an XML element may hold elements of its own name and still be matched to its end tag.
-_SELF_NESTING = 8
+# The names that browsers also accept without a semicolon, longest first.
+_OLD_ENTITY_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 
 _XML_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
-def html_to_text(html: Column) -> Column:
-    """Drop comments and tags without separator, then decode the entities that end in a semicolon, once."""
+def html_to_text(html: Column, *, lenient: bool = False) -> Column:
+    """Drop comments and tags without separator, then decode the entities that end in a semicolon, once.
+
+    If ``lenient``, those that browsers accept without a semicolon are decoded too.
+    """
+    by_name = _named_as_browsers_read if lenient else _named_html_character
 
     def decode(piece: Column) -> Column:
         return (
             F.when(~piece.startswith("&"), piece)
             .when(piece.startswith("&#"), _as_browsers_show(_numbered_character(piece)))
-            .otherwise(_named_html_character(piece))
+            .otherwise(by_name(piece))
         )
 
     def decode_all(text: Column) -> Column:
-        pieces = F.regexp_extract_all(text, F.lit(f"[^&]+|{_ENTITY}|&"), 0)
+        pieces = F.regexp_extract_all(text, F.lit(f"[^&]+|{_ENTITY}{'?' if lenient else ''}|&"), 0)
         return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
     return bind(F.regexp_replace(html, f"{COMMENT}|{_HTML_TAG}", ""), decode_all)
@@ -62,44 +68,102 @@ def xml_to_text(content: Column) -> Column:
             .when(piece.startswith("<!["), F.substr(piece, F.lit(opening + 1), F.length(piece) - opening - closing))
         )
 
-    pieces = F.regexp_extract_all(content, F.lit(f"[^<&]+|{_ENTITY}|{_CDATA}|{COMMENT}|{_XML_TAG}|[<&]"), 0)
+    markup = f"{_ENTITY}|{_CDATA}|{COMMENT}|{_INSTRUCTION}|{_XML_TAG}"
+    pieces = F.regexp_extract_all(content, F.lit(f"[^<&]+|{markup}|[<&]"), 0)
     has_markup = content.contains("&") | content.contains("<")
     return F.when(has_markup, F.array_join(F.transform(pieces, decode), "")).otherwise(content)
 
 
-def xml_elements(document: Column, name: str) -> Column:
-    """The markup of all complete elements with this name, at any depth, in document order."""
-    # The element is captured in a look-ahead, so the search goes on inside it.
-    pattern = rf"\G{_up_to_start_tag(name)}(?=({_complete_element(name)})|)<"
-    return F.array_remove(F.regexp_extract_all(document, F.lit(pattern), 1), "")
+def xml_contents(document: Column, name: str, limit: Column) -> Column:
+    """The raw contents of the first complete elements with this name, at any depth, in document order."""
+
+    def contents(pieces: Column) -> Column:
+        return F.transform(F.slice(_matched_tags(pieces), 1, limit), lambda tags: _between(pieces, tags[0], tags[1]))
+
+    return bind(_cut_at_tags(document, name), contents)
 
 
 def first_xml_content(markup: Column, name: str) -> Column:
-    """The raw content of the first element with exactly this name, or null if there is none."""
-    content = _xml_content(rf"{_complete_element(name)}|<(?!/{name}{_NAME_END})")
-    # The start tag's ">" is captured too, which tells an empty element from an absent one.
-    pattern = rf"\A{_up_to_start_tag(name)}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{content})"
-    return bind(F.regexp_extract(markup, pattern, 1), lambda found: F.when(found != "", F.substr(found, F.lit(2))))
+    """The raw content of the first element with exactly this name, or null. One that isn't closed runs to the end."""
+
+    def around_namesakes(pieces: Column) -> Column:
+        own = F.filter(_matched_tags(pieces), lambda tags: tags[0] == 0)
+        return _between(pieces, F.lit(0), F.coalesce(F.get(own, 0)[1], F.size(pieces)))
+
+    def content(found: Column) -> Column:
+        nested = bind(_cut_at_tags(F.regexp_extract(markup, rf"(?s){before}(.*)", 1), name), around_namesakes)
+        return F.when(found.endswith(f"<{name}"), nested).when(found != "", F.substr(found, F.lit(2)))
+
+    start, end = _xml_tags(name)
+    before = rf"\A{_xml_text_without(start)}*+"
+    # The start tag's ">" is captured, to tell an empty element from an absent one, and so is the start of a namesake.
+    first = rf"{before}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{_xml_text_without(f'{start}|{end}')}*+(?:<{name})?)"
+    return bind(F.regexp_extract(markup, first, 1), content)
+
+
+def _xml_tags(name: str) -> tuple[str, str]:
+    """Patterns for what follows the "<" of an element's start tag and end tag."""
+    return rf"{name}(?=[\s/>]){_XML_ATTRIBUTES}>", rf"/{name}\s*+>"
+
+
+def _xml_text_without(tags: str) -> str:
+    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|{_INSTRUCTION}|<(?!{tags}))"
+
+
+def _cut_at_tags(document: Column, name: str) -> Column:
+    """From the first tag with this name on: each such ``tag``, and the ``text`` from it up to the next."""
+    tags = "|".join(_xml_tags(name))
+    other = f"{_xml_text_without(tags)}*+"
+    texts = F.regexp_extract_all(document, F.lit(rf"\G{other}(<(?:{tags}){other})"), 1)
+    return F.transform(texts, _with_tag)
 
 
-def _xml_content(allowed_markup: str) -> str:
-    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|{allowed_markup})*+"
+def _with_tag(text: Column) -> Column:
+    return F.struct(F.regexp_extract(text, _XML_TAG, 0).alias("tag"), text.alias("text"))
 
 
-def _up_to_start_tag(name: str) -> str:
-    return _xml_content(rf"<(?!{name}{_NAME_END})")
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """What stands between two of the pieces' tags."""
+    from_start = F.array_join(F.slice(pieces, start + 1, end - start)["text"], "")
+    return F.substr(from_start, F.length(pieces[start]["tag"]) + 1)
 
 
-def _complete_element(name: str, nesting: int = _SELF_NESTING) -> str:
-    other_tag = rf"<(?!/?{name}{_NAME_END})"
-    content = _xml_content(f"{other_tag}|{_complete_element(name, nesting - 1)}" if nesting else other_tag)
-    return rf"<{name}(?={_NAME_END}){_XML_ATTRIBUTES}>(?>(?<=/>)|{content}</{name}\s*>)"
+def _matched_tags(pieces: Column) -> Column:
+    """The places of the start and end tag of each complete element, in document order, however deeply they nest.
+
+    The number of elements that are open around a tag follows from its place among all tags and among those of its kind.
+    In order of that depth and then of place, an end tag comes right after its start tag.
+    """
+
+    def places(wanted: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform(pieces, lambda piece, place: F.when(wanted(piece["tag"]), place)))
+
+    def by_depth(paired: Column) -> Column:
+        def of_kind(closing: bool) -> Column:
+            def depth_and_place(among_all: Column, among_kind: Column) -> Column:
+                depth = among_all - 2 * among_kind - 1 if closing else 2 * among_kind - among_all
+                return F.array(depth, paired[among_all], F.lit(int(closing)))
+
+            own = F.transform(paired, lambda place, nth: F.when(pieces[place]["tag"].startswith("</") == closing, nth))
+            return F.transform(F.array_compact(own), depth_and_place)
+
+        return F.sort_array(F.concat(of_kind(closing=False), of_kind(closing=True)))
+
+    def neighbours(ordered: Column) -> Column:
+        def with_end(tag: Column, nth: Column) -> Column:
+            following = F.get(ordered, nth + 1)
+            return F.when((following[0] == tag[0]) & (following[2] > tag[2]), F.array(tag[1], following[1]))
+
+        return F.array_compact(F.transform(ordered, with_end))
+
+    empty = F.transform(places(lambda tag: tag.endswith("/>")), lambda place: F.array(place, place))
+    return F.sort_array(F.concat(empty, bind(bind(places(lambda tag: ~tag.endswith("/>")), by_depth), neighbours)))
 
 
 def _numbered_character(entity: Column) -> Column:
     """The character of a decimal or hexadecimal entity, or null if Unicode has none with that number."""
     decimal = F.btrim(entity, F.lit("&#;")).try_cast("int")
-    hexadecimal = F.conv(F.regexp_extract(entity, r"[xX]0*+(\p{XDigit}{1,6});", 1), 16, 10).try_cast("int")
+    hexadecimal = F.conv(F.regexp_extract(entity, r"[xX]0*+(\p{XDigit}{1,6})\b", 1), 16, 10).try_cast("int")
 
     def character(number: Column) -> Column:
         # The leading byte order mark is consumed by the decoder, so that U+FEFF itself can be decoded.
@@ -126,3 +190,15 @@ def _named_html_character(entity: Column) -> Column:
     # For an unknown entity this is the whole listing, which starts with a space.
     following = F.call_function("substring_index", listing, entity, F.lit(-1))
     return bind(F.substring_index(following, " ", 1), lambda found: F.when(found != "", found).otherwise(entity))
+
+
+def _named_as_browsers_read(entity: Column) -> Column:
+    """What a named entity stands for. Failing that, an old name at its start is decoded and the rest stays."""
+
+    def by_old_name(start: Column) -> Column:
+        decoded = F.concat(_named_html_character(F.concat(start, F.lit(";"))), F.substr(entity, F.length(start) + 1))
+        return F.when(start != "", decoded).otherwise(entity)
+
+    whole = F.when(entity.endswith(";"), _named_html_character(entity))
+    fallback = bind(F.regexp_extract(entity, rf"\A&(?:{_OLD_ENTITY_NAMES})", 0), by_old_name)
+    return bind(whole, lambda decoded: F.when(decoded != entity, decoded).otherwise(fallback))

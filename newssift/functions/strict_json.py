@@ -1,28 +1,63 @@
 """JSON parsing that accepts exactly one standard JSON value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newssift.functions.binding import bind
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_OPENING, _CLOSING = "newssift.opening", "newssift.closing"
+_OPENING = "opening"
+
+_NOT_ONLY_STRINGS = r'"\s*+:\s*+[-0-9\[{]'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,}\]])"
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
 
 
 def parse_json(text: Column, value_type: str) -> Column:
     """``struct<value: value_type>``, or null unless the whole text is valid JSON of that type.
 
     The JSON value ``null`` is valid for every type and gives a null ``value``. ``from_json`` alone stops after the
-    first value and ignores the rest, so the text is parsed inside an envelope that has to come out intact.
+    first value and ignores the rest, so the text is parsed inside an envelope that has to come out intact. Its last
+    member is named after the text's hash, which the text can't imitate. Spark's parser refuses values that nest more
+    than 1,000 deep.
+    """
+
+    def parse(content: Column, seal: Column) -> Column:
+        def unwrap(parsed: Column) -> Column:
+            members = parsed["envelope"]
+            intact = parsed["corrupt"].isNull() & (F.map_keys(members) == F.array(F.lit(_OPENING), seal))
+            return F.when(intact, F.struct(members[_OPENING].alias("value")))
+
+        enveloped = F.concat(F.lit(f'{{"envelope":{{"{_OPENING}":'), content, F.lit(',"'), seal, F.lit('":null}}'))
+        return bind(F.from_json(enveloped, f"envelope map<string, {value_type}>, corrupt string", _OPTIONS), unwrap)
+
+    return bind(text, lambda content: bind(F.md5(content), lambda seal: parse(content, seal)))
+
+
+def text_members(document: Column, names: Sequence[str]) -> Column:
+    """A struct of these members of a JSON object, or null if the document is none.
+
+    A member that is no string gives its compact JSON text, in which numbers stand exactly as they were written.
     """
-    enveloped = F.concat(F.lit(f'{{"envelope":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}'))
+    members_type = f"struct<{', '.join(f'{name}: string' for name in names)}>"
+
+    def members_of(text: Column, seal: Column) -> Column:
+        # The parser would pass numbers through a double, so they cross it as strings between two seals.
+        sealed = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.format_string('$1"%s<$2>%s"', seal, seal))
+        seals = F.format_string('"?%s<|>%s"?', seal, seal)
+
+        def unsealed(members: Column) -> Column:
+            exact = F.struct(*(F.regexp_replace(members[name], seals, F.lit("")).alias(name) for name in names))
+            return F.when(seal.isNull() | members.isNull(), members).otherwise(exact)
+
+        return bind(parse_json(F.when(seal.isNull(), text).otherwise(sealed), members_type)["value"], unsealed)
 
-    def unwrap(parsed: Column) -> Column:
-        members = parsed["envelope"]
-        intact = parsed["corrupt"].isNull() & (F.map_keys(members) == F.lit([_OPENING, _CLOSING]))
-        return F.when(intact, F.struct(members[_OPENING].alias("value")))
+    def with_seal(text: Column) -> Column:
+        return bind(F.when(text.rlike(_NOT_ONLY_STRINGS), F.md5(text)), lambda seal: members_of(text, seal))
 
-    return bind(F.from_json(enveloped, f"envelope map<string, {value_type}>, corrupt string", _OPTIONS), unwrap)
+    return bind(document, with_seal)
 
 
 def is_json(text: Column) -> Column:

@@ -36,7 +36,8 @@ _FEED_DATE = (
     rf"\s++({'|'.join(ENGLISH_MONTHS + _SHORT_MONTHS)})"
     r"\s++((?!0000)[0-9]{4}|[0-9]{2})"
     r"\s++((?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)"
-    r"\s*+([+-](?:[01][0-9]|2[0-3])[0-5][0-9]|(?<=\s)[a-z]++)?\s*+"
+    r"\s*+([+-](?:[01][0-9]|2[0-3])[0-5][0-9]|(?<=\s)\p{L}\S*+)?\s*+"
+    r"(?:\([^()]*+\)\s*+)?"
 )
 
 _DAY = "(?:1er|[0-9]{1,2})"
@@ -48,7 +49,8 @@ _DATE_IN_TEXT = rf"(?iu)(?<!{_LETTER_OR_DIGIT})(?:{_DAY} {_MONTH}|{_MONTH} {_DAY
 def feed_date_to_iso(text: Column) -> Column:
     """An RFC 2822 date as ISO 8601 text with the same wall time and offset, or null if it is none or doesn't exist.
 
-    The zone ``-0000``, an unknown zone name and a missing zone all leave the offset out.
+    The zone ``-0000``, an unknown zone name and a missing zone all leave the offset out. A comment in brackets
+    after the zone is ignored.
     """
 
     def assemble(parts: Column) -> Column:

@@ -1,6 +1,5 @@
 """From landed bodies to articles."""
 
-import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +48,6 @@ def extract_articles(
     return articles.withColumn("publish_date", F.col("event_date")).drop("item")
 
 
-def union_feeds(*articles: DataFrame) -> DataFrame:
-    """Articles that were extracted separately as one table, repeats kept."""
-    return functools.reduce(DataFrame.unionByName, articles)
-
-
 def feed_dates(decoded: DataFrame) -> DataFrame:
     """Each RSS item's date as written and in ISO 8601, and whether the fetch time had to stand in."""
     written = first_items(decoded, [Rss()]).withColumn("pub_date", xml_to_text(F.col("item.date")))
@@ -75,8 +69,8 @@ def _charset_and_text() -> tuple[Column, Column]:
 def _kept_items(formats: tuple[FeedFormat, ...]) -> Column:
     def items(feed_format: FeedFormat) -> Column:
         # Guarded again, because Spark runs a Python function on all rows whichever branch it stands in.
-        entries = feed_format.entries(F.when(F.col("kind") == feed_format.kind, F.col("text")))
-        return F.transform(F.slice(entries, 1, F.greatest("item_limit", F.lit(0))), feed_format.item)
+        text = F.when(F.col("kind") == feed_format.kind, F.col("text"))
+        return F.transform(feed_format.entries(text, F.greatest("item_limit", F.lit(0))), feed_format.item)
 
     return bind(_by_kind(formats, items), lambda kept: F.when(F.forall(kept, F.isnotnull), kept))
 

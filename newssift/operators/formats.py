@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newssift.functions.dates import iso_text
 from newssift.functions.headings import article_headings
-from newssift.functions.markup import first_xml_content, html_to_text, xml_elements, xml_to_text
+from newssift.functions.markup import first_xml_content, html_to_text, xml_contents, xml_to_text
 from newssift.functions.strict_json import parse_json
 from newssift.functions.text import strip_space, summarize
 from newssift.functions.written_dates import feed_date_to_iso
@@ -23,8 +23,8 @@ class FeedFormat(Protocol):
 
     kind: str
 
-    def entries(self, text: Column) -> Column:
-        """The array of a body's entries in document order; null or empty for an unusable body."""
+    def entries(self, text: Column, limit: Column) -> Column:
+        """The array of a body's first entries in document order; null or empty for an unusable body."""
 
     def item(self, entry: Column) -> Column:
         """The raw texts of one entry."""
@@ -45,8 +45,8 @@ class Rss:
 
     kind: str = "rss"
 
-    def entries(self, text: Column) -> Column:
-        return xml_elements(text, "item")
+    def entries(self, text: Column, limit: Column) -> Column:
+        return xml_contents(text, "item", limit)
 
     def item(self, entry: Column) -> Column:
         return _item(*(first_xml_content(entry, name) for name in ("title", "description", "pubDate")))
@@ -67,8 +67,8 @@ class WordPress:
 
     kind: str = "wp"
 
-    def entries(self, text: Column) -> Column:
-        return parse_json(text, "array<variant>")["value"]
+    def entries(self, text: Column, limit: Column) -> Column:
+        return F.slice(parse_json(text, "array<variant>")["value"], 1, limit)
 
     def item(self, entry: Column) -> Column:
         def member(path: str, as_type: str = "variant") -> Column:
@@ -85,10 +85,10 @@ class WordPress:
         return F.when(is_sound, _item(F.coalesce(title, F.lit("")), F.coalesce(excerpt, F.lit("")), date))
 
     def title(self, item: Column) -> Column:
-        return html_to_text(item["title"])
+        return html_to_text(item["title"], lenient=True)
 
     def summary(self, item: Column) -> Column:
-        return summarize(html_to_text(item["excerpt"]))
+        return summarize(html_to_text(item["excerpt"], lenient=True))
 
     def date(self, item: Column) -> Column:
         return item["date"]
@@ -104,15 +104,15 @@ class FrontPage:
     missing_title: str = "Titre indisponible"
     summary_format: str = "Vérification de faits par %s..."
 
-    def entries(self, text: Column) -> Column:
-        return article_headings(text, self.heading_tags)
+    def entries(self, text: Column, limit: Column) -> Column:
+        return F.slice(article_headings(text, self.heading_tags), 1, limit)
 
     def item(self, entry: Column) -> Column:
         absent = F.lit(None).cast("string")
         return _item(entry, absent, absent)
 
     def title(self, item: Column) -> Column:
-        return F.coalesce(strip_space(html_to_text(item["title"])), F.lit(self.missing_title))
+        return F.coalesce(strip_space(html_to_text(item["title"], lenient=True)), F.lit(self.missing_title))
 
     def summary(self, item: Column) -> Column:
         return F.format_string(self.summary_format, "source")

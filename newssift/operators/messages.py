@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from newssift.functions.binding import built_once, pin
 from newssift.functions.charsets import decode_utf8
-from newssift.functions.strict_json import parse_json
-from newssift.schemas import ARTICLE, ARTICLE_FIELDS
+from newssift.functions.strict_json import text_members
+from newssift.schemas import ARTICLE_FIELDS
 
 
 def encode_messages(articles: DataFrame) -> DataFrame:
@@ -27,4 +27,4 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 @built_once
 def _parsed_article() -> Column:
-    return parse_json(decode_utf8(F.col("value")), f"struct<{ARTICLE}>")["value"]
+    return text_members(decode_utf8(F.col("value")), ARTICLE_FIELDS)

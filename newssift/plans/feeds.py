@@ -43,9 +43,8 @@ def html_article_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles of the three extractors as one table."""
-    extractors = (rss_extract, wp_posts_extract, html_article_extract)
-    return extract.union_feeds(*(extractor(spark, data_dir) for extractor in extractors))
+    """The articles of all three kinds of feed as one table, repeats kept, from one pass over the bodies."""
+    return _articles_of(spark, data_dir, Rss(), WordPress(), FrontPage())
 
 
 def summarize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +103,6 @@ def _decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.decode_payloads(snapshot.payloads(), snapshot.table("feeds"))
 
 
-def _articles_of(spark: SparkSession, data_dir: str, feed_format: FeedFormat) -> DataFrame:
-    articles = extract.extract_articles(_decoded_payloads(spark, data_dir), [feed_format])
+def _articles_of(spark: SparkSession, data_dir: str, *formats: FeedFormat) -> DataFrame:
+    articles = extract.extract_articles(_decoded_payloads(spark, data_dir), formats)
     return articles.select("payload_id", "item_pos", *ARTICLE_FIELDS)

@@ -57,8 +57,6 @@ def parse_html(text: str) -> Node:
     tree, parser = Tree(), HTMLParser()
     parser.handle_starttag = lambda name, attributes: name in _VOID or tree.open(name)
     parser.handle_endtag, parser.handle_data = tree.close, tree.add
-    # Only entities with a semicolon count.
-    text = re.sub(r"&(?!#?\w+;)", "&amp;", text)
     # Never closed, so a tag that is cut short stays unread. The added one makes the parser give up the last text.
     parser.feed(text + "<unfinished")
     return tree.root

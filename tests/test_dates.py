@@ -112,6 +112,9 @@ def test_feed_dates_keep_their_wall_time_and_offset(spark):
         "02 May 68 12:00:00 PDT": "2068-05-02T12:00:00-07:00",
         "02 Jan 2024 12:00:00 -0000": "2024-01-02T12:00:00",
         "02 Jan 2024 12:00:00 CET": "2024-01-02T12:00:00",
+        "02 Jan 2024 12:00:00 Europe/Paris": "2024-01-02T12:00:00",
+        "02 Jan 2024 12:00:00 GMT+1": "2024-01-02T12:00:00",
+        "02 Jan 2024 12:00:00 +0100 (CET)": "2024-01-02T12:00:00+01:00",
         "09 Mar 2025 02:30:00": "2025-03-09T02:30:00",
     }
     unparsed = [None, "", "31 Feb 2024 12:00:00 +0000", "02 Jan 2024 12:00:60", "02 Jan 2024", "2 avril 2024 12:00"]

@@ -64,6 +64,8 @@ def test_rss_items_are_found_at_any_depth_but_not_in_comments_or_cdata(spark):
         f"<item><item></item><title>outer</title></item>{item('a')}": ["outer", "", "a"],
         f"{item('R&D')}{item('R&D')}<item><title>cut</title>": ["R&D", "R&D"],
         f"{item('a')}<!-- {item('cut')}": ["a"],
+        f"<?pi {item('no')} ?><item><title>a<?pi </title> ?></title></item>": ["a"],
+        f"</item>{item('a<title>b<title/></title>c')}</item>{item('d')}": ["abc", "d"],
         "<item>" * 20_000 + item("a"): ["a"],
         "<item " * 200_000 + item("a"): ["a"],
         "<feed><entry><title>Atom</title></entry></feed>": [],
@@ -72,10 +74,18 @@ def test_rss_items_are_found_at_any_depth_but_not_in_comments_or_cdata(spark):
     assert extracted(spark, "rss", expected) == expected
 
 
+def test_items_and_titles_may_nest_to_any_depth(spark):
+    items = "".join(f"<item><title>{n}</title>" for n in range(50)) + "</item>" * 50
+    titles = "<item>" + "<title>a" * 5000 + "b</title>" * 5000 + "no</item>"
+    expected = {items: list(map(str, range(50))), titles: ["a" * 5000 + "b" * 5000]}
+    assert extracted(spark, "rss", expected, limit=60) == expected
+
+
 def test_random_feeds_give_what_an_xml_parser_finds(spark):
     chance = random.Random(8)
     names = ["item", "item", "items", "title", "media:title", "description", "b"]
     texts = ["a", " é ", ">", "R&D", "&amp;lt;", "&#x41;", "<![CDATA[<title>&amp;</item>]]>", "<!-- <item/> -->"]
+    texts.append("<?pi <item/> ?>")
 
     def node(depth):
         if depth == 0 or chance.random() < 0.4:
@@ -105,6 +115,7 @@ def test_one_broken_post_spoils_its_body_unless_it_is_beyond_the_limit(spark):
     broken.append('{"excerpt": {"rendered": 5}}')
     expected = {f"[{{}}, {post}]": [] for post in broken} | {f"[{{}}, {{}}, {post}]": ["", ""] for post in broken}
     expected |= dict.fromkeys(['{"title": {"rendered": "Error"}}', "[{}, {}, {", "[{}] x", "[]", "null", ""], [])
+    expected['[{}],"newssift.closing":null}} junk'] = []
     assert extracted(spark, "wp", expected, limit=2) == expected
 
 
@@ -118,6 +129,10 @@ def test_a_page_gives_the_first_heading_of_each_article(spark):
         "<div><article><p></div><h3>no</h3><article></span></br><h3>a<br>b</article>no": [none, "ab"],
         "<script>'<article>'</script><!-- <article> --><a title='<article>'><article><h3>cut <b": ["cut"],
         "<articles><h3>no</h3></articles><article": [],
+        "<article data-url=/a/b/><h3>T</h3></article>": ["T"],
+        "<article><h3 data-u=/x/>T</h3></article>": ["T"],
+        '<script src=/js/>"<article><h3>no</h3></article>"</script><article><h3>T</h3></article>': ["T"],
+        "<article><h3>&eacutet&#233 &amp &notit; &#x41 R&D &euro</h3></article>": ["été & ¬it; A R&D &euro"],
     }
     assert extracted(spark, "html", expected) == expected
 
@@ -126,6 +141,8 @@ def test_random_pages_give_what_an_html_parser_finds(spark):
     chance = random.Random(9)
     pieces = "<article> </article> <article/> <h3> </h3> <h4> </H4> <div> </div> <p> </p> <br> a &amp; &nbsp;".split()
     pieces += ['<ARTICLE a="x>y">', "<!-- <h3>c</h3> -->", " 1 < 2"]
+    pieces += ["<article u=/a/>", "<h3 u=/x/>", "<h4 u=x />", "<div a='/'/>", "<script src=/js/>'<article>'</script>"]
+    pieces += ["&eacute ", "&#233 ", "&notit;", "R&D "]
     bodies = {"".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(2000)}
     expected = {body: [article[0] for article in plain.page_articles(body, 4, "", "")] for body in bodies}
     assert extracted(spark, "html", expected, limit=4) == expected

@@ -14,6 +14,7 @@ from tests.support import apply, frame, rows
 
 NOT_JSON = [None, "", " ", "ping", '{"a": 1', '{"a": 1} x', "{}{}", "{}}}", '{},"b":{}', "{'a': 1}", '{"a": NaN}']
 NOT_JSON += ['{"a": 01}', '{"a": 1,}', '{"title": "a\t}', '{"a": "\\q"}', "1 2", "\ufeff{}"]
+NOT_JSON += ['{"a": 1, 2: 3}', '{"a": 1.}', '{"a": [1 2]}', '{"title":"a"},"newssift.closing":null}} junk']
 
 
 def decoded(spark, values, *columns):
@@ -35,6 +36,10 @@ def test_members_are_read_by_their_exact_top_level_name(spark):
         b'{"title": "a", "title": "b"}': "b",
         b'{"title": "a", "title": null}': None,
         b'{"title": 12}': "12",
+        b'{"title": 1e400}': "1e400",
+        b'{"a": "\\" 1", "title": 12345678.9}': "12345678.9",
+        b'{"title": [-0.1000000000000000001, "2.50", {"1": 1E+2}]}': '[-0.1000000000000000001,"2.50",{"1":1E+2}]',
+        b'{"title": "a \\": 1.50", "score": 1.50}': 'a ": 1.50',
         b'{"title": {"a": [true, null]}}': '{"a":[true,null]}',
         b'{"title": "a\xffb"}': "a\ufffdb",
     }

@@ -1,6 +1,7 @@
 """The plans that SQL can't state, over a whole snapshot, against plain Python."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
@@ -134,8 +135,12 @@ def test_scheduled_runs(spark, data_dir, fetches, duck):
 
 
 def test_html_to_text(spark, data_dir, duck):
+    def text_of(summary):
+        """Summaries are cut anywhere, so in them only entities with a semicolon count."""
+        return plain.parse_html(re.sub(r"&(?!#?\w+;)", "&amp;", summary)).text()
+
     summaries = duck.sql("SELECT summary, count(*) FROM news_articles WHERE summary NOT NULL GROUP BY ALL").fetchall()
-    expected = [(summary, plain.parse_html(summary).text(), records) for summary, records in summaries]
+    expected = [(summary, text_of(summary), records) for summary, records in summaries]
     assert bag(analytics.html_to_text(spark, data_dir)) == Counter(expected)
 
 
