@@ -15,6 +15,9 @@ from newssift.sources.workspace import materialize
 MIN_CLAIM_WORDS = 5
 CHECK_DELAY = timedelta(hours=168)
 
+# Up to this length it is cheaper to list a check's own word pairs than to go through those that claims need.
+_SHORT_CHECK_WORDS = 32
+
 
 def fact_check_matches(articles: DataFrame, outlets: DataFrame) -> DataFrame:
     """Every pair of a claim and a fact-check that has all its words and followed it within a week.
@@ -70,21 +73,31 @@ def _wordings(titles: DataFrame) -> DataFrame:
 
 def _contained_wordings(claims: DataFrame, checks: DataFrame) -> DataFrame:
     """The pairs of wordings in the same week of which the check's holds every word of the claim's."""
+    checks = materialize(checks, "checks")
     signed = materialize(_with_rarest_words(claims, checks), "claims")
-    # A check offers a pair of its words only if the first is some claim's rarest, which few words are.
-    openings = lookup(
-        checks.withColumn("rarest", F.explode("words")),
-        signed.select("week", "rarest").distinct(),
-        ["week", "rarest"],
-        "semi",
-    )
-    offers = openings.select("week", "wording", "rarest", F.explode("words").alias("second"))
     needs = signed.withColumnsRenamed({"wording": "claim_wording", "words": "claim_words"})
-    candidates = offers.join(needs, ["week", "rarest", "second"]).join(checks, ["week", "wording"])
-    contained = candidates.where(F.size(F.array_except("claim_words", "words")) == 0)
+    candidates = lookup(needs, materialize(_offered_pairs(checks, signed), "offers"), ["week", "rarest", "second"])
+    lacking = F.array_except("claim_words", "words")
+    contained = lookup(candidates, checks, ["week", "wording"]).where(F.size(lacking) == 0)
     return contained.select("week", "claim_wording", F.col("wording").alias("check_wording"))
 
 
+def _offered_pairs(checks: DataFrame, claims: DataFrame) -> DataFrame:
+    """For each check, the pairs of a ``rarest`` and a ``second`` word that it holds and some claim needs."""
+    pair = ["week", "rarest", "second"]
+    needed = claims.select(*pair).distinct()
+    is_short = F.size("words") <= _SHORT_CHECK_WORDS
+    short = checks.where(is_short).withColumn("rarest", F.explode("words"))
+    openings = lookup(short, needed.select("week", "rarest").distinct(), ["week", "rarest"], "semi")
+    own_pairs = openings.select("week", "wording", "rarest", F.explode("words").alias("second"))
+    of_short = lookup(own_pairs, needed, pair, "semi")
+
+    held = checks.where(~is_short).select("week", "wording", F.explode("words").alias("rarest"))
+    asked_for = lookup(held, needed, ["week", "rarest"])
+    of_long = asked_for.join(held.withColumnRenamed("rarest", "second"), ["week", "wording", "second"], "semi")
+    return of_short.unionByName(of_long)
+
+
 def _with_rarest_words(claims: DataFrame, checks: DataFrame) -> DataFrame:
     """The claims all of whose words occur in the week's checks, with the two that occur least."""
     word = F.explode("words").alias("word")

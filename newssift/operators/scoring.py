@@ -11,18 +11,18 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssift.functions.text import distinct_words
+from newssift.functions.text import words
 from newssift.operators.skew import value_ranks
 from newssift.operators.terms import count_examples_by_term
 from newssift.sources.paths import SharedPath
 
 FAKE_THRESHOLD = 0.5
 
-# The model travels with each task, so it keeps only its most telling words.
-MAX_MODEL_WORDS = 50_000
+# Words are hashed into so many features, which bounds the model however large the vocabulary grows.
+FEATURES = 1 << 20
 # The chi-squared value from which a word's tie to the label is significant at the 1% level.
 _SIGNIFICANT = 6.63
 _LOG_ODDS_BUCKET_WIDTH = 0.01
@@ -30,18 +30,19 @@ _LOG_ODDS_BUCKET_WIDTH = 0.01
 
 @dataclass(frozen=True)
 class TextScorer:
-    """Bernoulli naive Bayes: a text's log odds of being fake are the bias plus the weights of the words it holds.
+    """Bernoulli naive Bayes: a text's log odds of being fake are the bias plus the weights of its hashed words.
 
     Training is one aggregation over the examples, where a regression would pass over them dozens of times.
     """
 
     bias: float
-    weights: dict[str, float]
+    features: list[int]
+    weights: list[float]
 
     @classmethod
     def train(cls, examples: DataFrame) -> TextScorer:
         """Learn from ``text`` and a boolean ``label``. Without both labels no word tells, and all scores are equal."""
-        counts, fakes, reals = count_examples_by_term(examples)
+        counts, fakes, reals = count_examples_by_term(examples, _features().cast("array<string>"))
         in_fakes, in_reals = F.col("fake_examples").cast("double"), F.col("real_examples").cast("double")
         holders, total = in_fakes + in_reals, fakes + reals
         chi_squared = F.try_divide(
@@ -49,10 +50,13 @@ class TextScorer:
         )
         fake_rate, real_rate = (in_fakes + 1) / (fakes + 2), (in_reals + 1) / (reals + 2)
         if_absent = F.log((1 - fake_rate) / (1 - real_rate))
-        telling = counts.where(chi_squared >= _SIGNIFICANT).orderBy(chi_squared.desc(), "term").limit(MAX_MODEL_WORDS)
-        words = telling.select("term", F.log(fake_rate / real_rate) - if_absent, if_absent).collect()
-        bias = math.log((fakes + 1) / (reals + 1)) + math.fsum(absent for _, _, absent in words)
-        return cls(bias, {term: weight for term, weight, _ in words})
+        telling = counts.where(chi_squared >= _SIGNIFICANT).select(
+            F.col("term").cast("int"),
+            (F.log(fake_rate / real_rate) - if_absent).alias("weight"),
+            if_absent.alias("absent"),
+        )
+        found = telling.toArrow().sort_by("term").to_pydict()
+        return cls(math.log((fakes + 1) / (reals + 1)) + math.fsum(found["absent"]), found["term"], found["weight"])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextScorer:
@@ -73,18 +77,23 @@ class TextScorer:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` for each ``text``, from 0 to 1, higher meaning fake. Needs no shuffle and fits a stream."""
-        vocabulary = pa.array(self.weights, pa.string())
-        weights = pa.array(self.weights.values(), pa.float64())
+        by_feature = np.zeros(FEATURES)
+        by_feature[self.features] = self.weights
+        weights = rows.sparkSession.sparkContext.broadcast(by_feature)
 
         @F.arrow_udf("double")
         def total_weight(texts: pa.Array) -> pa.Array:
-            each = weights.take(pc.index_in(texts.flatten(), vocabulary)).fill_null(0.0)
+            each = weights.value[texts.flatten().to_numpy()]
             return pa.array(np.bincount(pc.list_parent_indices(texts), each, len(texts)), pa.float64())
 
-        return rows.withColumn("score", 1 / (1 + F.exp(-self.bias - total_weight(distinct_words("text")))))
+        return rows.withColumn("score", 1 / (1 + F.exp(-self.bias - total_weight(_features()))))
 
     def _document(self) -> str:
-        return json.dumps(asdict(self), indent=2, sort_keys=True, ensure_ascii=False)
+        return json.dumps(asdict(self))
+
+
+def _features() -> Column:
+    return F.array_distinct(F.transform(words("text"), lambda word: F.pmod(F.hash(word), F.lit(FEATURES))))
 
 
 def score_quality(scored: DataFrame) -> DataFrame:

@@ -1,59 +1,30 @@
-"""Daily signals for market sectors, from the attention and tone of verified headlines."""
+"""Signals for market sectors from the attention and tone of verified headlines, and their test against prices.
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+A *lexicon* is the analysts' table of words: each ``term`` in lower case, the ``sector`` that it points to or null, and
+its ``direction``, which is 1 for good news, -1 for bad news and otherwise 0.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newssift.functions.binding import pin
 from newssift.functions.dates import utc_date
 from newssift.functions.text import distinct_words, fold_title
-
-# English and French headline words, in lower case, that place news in a sector.
-SECTOR_WORDS = {
-    "energy": "oil gas coal fuel power hydrogen pétrole gaz charbon carburant électricité hydrogène",
-    "materials": "steel copper nickel zinc cement timber mines acier cuivre ciment bois",
-    "agriculture": "wheat maize sugar coffee milk cattle harvests blé maïs sucre café lait bétail récoltes",
-    "finance": "rates bonds shares loans credit debt currencies taux obligations actions prêts crédit dette devises",
-    "technology": "chips software servers networks phones robots puces logiciels serveurs réseaux téléphones",
-    "health": "drugs vaccines clinics pharmacies hospitals médicaments vaccins cliniques hôpitaux",
-    "transport": "freight flights trains ships ports lorries containers fret vols navires camions conteneurs",
-    "real_estate": "homes rents offices leases warehouses mortgages logements loyers bureaux baux entrepôts",
-}
-# Words that speak of growth or support, and of decline or restriction.
-RISING_WORDS = """
-    raises doubles buys backs funds upgrades revives expands rise growth
-    augmente double rachète soutient finance modernise relance hausse croissance
-"""
-FALLING_WORDS = """
-    cuts drops sells freezes suspends blocks limits shuns taxes fall crisis
-    réduit abandonne vend gèle suspend bloque limite délaisse taxe baisse crise
-"""
-
-
-@dataclass(frozen=True)
-class MarketLexicon:
-    """Which words mean which sector and which direction. Analysts pass their own for other markets or languages."""
-
-    sectors: Mapping[str, Collection[str]] = field(
-        default_factory=lambda: {sector: words.split() for sector, words in SECTOR_WORDS.items()}
-    )
-    rising: Collection[str] = tuple(RISING_WORDS.split())
-    falling: Collection[str] = tuple(FALLING_WORDS.split())
+from newssift.operators.skew import lookup
+from newssift.sources.workspace import materialize
 
 
 def market_signals(
-    verified: DataFrame, lexicon: MarketLexicon = MarketLexicon(), baseline_days: int = 28, alert_level: float = 2.0
+    verified: DataFrame, lexicon: DataFrame, baseline_days: int = 28, alert_level: float = 3.0
 ) -> DataFrame:
     """One row per UTC day and sector with headlines, from ``title`` and ``published_at`` up to that day.
 
     ``tone`` is the share of rising minus that of falling headlines; reprints on a day count once. ``attention`` is the
     day's headlines over the daily mean of the ``baseline_days`` before. ``signal`` is how many standard errors the tone
     lies from that of the baseline, and ``direction`` is ``up`` or ``down`` from ``alert_level`` on, else ``flat``.
-    Attention and signal are null while there is no baseline.
+    Attention and signal are null while there is no baseline. Chance alone reaches the default level on one day in 370.
     """
-    days = _sector_headlines(verified, lexicon).groupBy("signal_day", "sector").agg(
+    stories = verified.select(utc_date("published_at").alias("signal_day"), fold_title("title").alias("title"))
+    days = sector_leanings(stories.distinct(), lexicon).groupBy("signal_day", "sector").agg(
         F.count("*").alias("headlines"),
         F.count_if(F.col("lean") > 0).alias("rising"),
         F.count_if(F.col("lean") < 0).alias("falling"),
@@ -78,12 +49,42 @@ def market_signals(
     return signals.withColumn("direction", direction.otherwise("flat"))
 
 
-def _sector_headlines(verified: DataFrame, lexicon: MarketLexicon) -> DataFrame:
-    def hits(listed: Collection[str]) -> Column:
-        return F.size(F.array_intersect("words", F.split(F.lit(" ".join(listed)), " ")))
+def sector_leanings(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each of the distinct rows once for every ``sector`` that its ``title`` names, with its ``lean`` of 1, 0 or -1."""
+    matches = lookup(articles.withColumn("term", F.explode(distinct_words("title"))), lexicon, ["term"])
+    lean = F.signum(F.sum("direction")).cast("int").alias("lean")
+    scored = matches.groupBy(*articles.columns).agg(F.collect_set("sector").alias("sector"), lean)
+    return scored.withColumn("sector", F.explode("sector"))
+
+
+def backtest(verified: DataFrame, lexicon: DataFrame, prices: DataFrame, longest_lag: int = 3) -> DataFrame:
+    """For each priced sector and ``lag_sessions``: whether a session's news went before the return that much later.
+
+    A session's signal is the summed lean of the articles published since the close before. ``pairs`` counts signals
+    with such a return, ``calls`` those that aren't zero, and ``hits`` the calls with the return's sign. ``correlation``
+    is Pearson's over all pairs, or null where that is undefined. A close without a positive price is no session.
+    """
+    in_order = Window.partitionBy("sector").orderBy("closed_at")
+    closes = prices.where(F.col("close_cents") > 0).dropDuplicates(["sector", "closed_at"])
+    since_last = {"opened_at": F.lag("closed_at").over(in_order), "last_cents": F.lag("close_cents").over(in_order)}
+    sessions = materialize(closes.withColumns(since_last).where(F.isnotnull("opened_at")), "sessions")
+
+    # Articles meet only the sessions that touch their day.
+    days = sessions.withColumn("day", F.explode(F.sequence(utc_date("opened_at"), utc_date("closed_at"))))
+    leanings = sector_leanings(verified, lexicon).withColumn("day", utc_date("published_at"))
+    news = lookup(leanings, days, ["sector", "day"])
+    in_session = (F.col("published_at") > F.col("opened_at")) & (F.col("published_at") <= F.col("closed_at"))
+    signals = news.where(in_session).groupBy("sector", "closed_at").agg(F.sum("lean").alias("signal"))
 
-    stories = verified.select(utc_date("published_at").alias("signal_day"), fold_title("title").alias("headline"))
-    sectors = F.array_compact(F.array(*(F.when(hits(words) > 0, sector) for sector, words in lexicon.sectors.items())))
-    return pin(stories.distinct(), words=distinct_words("headline")).select(
-        "signal_day", F.explode(sectors).alias("sector"), (hits(lexicon.rising) - hits(lexicon.falling)).alias("lean")
+    lags, signal, move = range(longest_lag + 1), F.coalesce("signal", F.lit(0)), F.col("move")
+    moves = F.array(*(F.lead(F.col("close_cents") / F.col("last_cents") - 1, lag).over(in_order) for lag in lags))
+    series = sessions.join(signals, ["sector", "closed_at"], "left").withColumn("moves", moves)
+    paired = series.select("*", F.posexplode("moves").alias("lag_sessions", "move")).where(move.isNotNull())
+    figures = paired.groupBy("sector", "lag_sessions").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(signal != 0).alias("calls"),
+        F.count_if(signal * move > 0).alias("hits"),
+        F.try_divide(F.covar_pop(signal, move), F.stddev_pop(signal) * F.stddev_pop(move)).alias("correlation"),
     )
+    wanted = prices.select("sector").distinct().withColumn("lag_sessions", F.explode(F.lit(list(lags))))
+    return wanted.join(figures, wanted.columns, "left").fillna(0, ["pairs", "calls", "hits"])

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newssift import sizing
@@ -66,10 +66,10 @@ def labelled_examples(articles: DataFrame) -> DataFrame:
     )
 
 
-def count_examples_by_term(examples: DataFrame) -> tuple[DataFrame, int, int]:
+def count_examples_by_term(examples: DataFrame, distinct_terms: Column) -> tuple[DataFrame, int, int]:
     """The ``fake_examples`` and ``real_examples`` that hold each ``term`` but the rarest, and the totals of both."""
     # Every example also counts under the empty term, which gives the totals from the same pass.
-    terms = F.explode(F.array_append(distinct_words("text"), "")).alias("term")
+    terms = F.explode(F.array_append(distinct_terms, "")).alias("term")
     counts = examples.select("label", terms).groupBy("term").agg(
         F.count_if("label").alias("fake_examples"), F.count_if(~F.col("label")).alias("real_examples")
     )
@@ -81,6 +81,6 @@ def count_examples_by_term(examples: DataFrame) -> tuple[DataFrame, int, int]:
 
 def fake_term_weights(articles: DataFrame) -> DataFrame:
     """For each word, the smoothed ``ratio`` of its frequency among fake examples to that among real ones."""
-    counts, fakes, reals = count_examples_by_term(labelled_examples(articles))
+    counts, fakes, reals = count_examples_by_term(labelled_examples(articles), distinct_words("text"))
     ratio = ((F.col("fake_examples") + 1) / (fakes + 2)) / ((F.col("real_examples") + 1) / (reals + 2))
     return counts.withColumn("ratio", ratio)

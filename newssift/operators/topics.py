@@ -1,78 +1,204 @@
-"""Discovering what the collected news is about."""
+"""Discovering what the collected news is about.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Topics are found by spherical k-means on the articles' words, weighted by their rarity. Every pass reads every article,
+and words are hashed into a fixed number of buckets, so none is left out however large the vocabulary grows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newssift import sizing
-from newssift.functions.binding import pin
+from newssift.functions.binding import bind, pin
+from newssift.functions.literals import literal_array
 from newssift.functions.markup import html_to_text
+from newssift.functions.text import words
+from newssift.operators.skew import lookup
+from newssift.schemas import GLOSSARY_ENTRY, MARKET_TERM
+from newssift.sources.folders import no_rows
 from newssift.sources.workspace import materialize
 
-# Capitalized words are left out: the names of firms, people and towns would give each its own topic.
-_COMMON_WORD = r"(?<!\p{L})\p{Ll}{3,}+(?!\p{L})"
+_BUCKETS = 1 << 18
 _LANGUAGES = ("english", "french")
-_VOCABULARY_SIZE = 20_000
-_MIN_ARTICLES_PER_WORD = 5
+_PASSES = 6
 _TERMS_PER_TOPIC = 8
-_ITERATIONS = 20
-_ARTICLES_PER_ITERATION = 2_000
+# The names of firms, people and towns count this much, or each would get a topic of its own.
+_NAME_WEIGHT = 0.2
+# A topic belongs to a sector if it is at least this close to that sector's words.
+_SECTOR_LIKENESS = 0.3
+# Starting points are tried on so many articles. The passes that follow read all.
+_TRIAL_ARTICLES = 1000
+_TRIALS_PER_TOPIC = 30
 
 
-def news_topics(articles: DataFrame, topics: int = 20, seed: int = 1) -> DataFrame:
-    """Each distinct source, title and summary with its ``topic``, that topic's share of it, and its leading terms.
+def news_topics(
+    articles: DataFrame, topics: int = 12, glossary: DataFrame | None = None, market_terms: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct source, title and summary with its ``topic``, how well it fits, and the topic's terms and sector.
 
-    Topics come from online latent Dirichlet allocation, which takes about one pass over a large lake. They don't cross
-    languages. An article without any telling word has no topic.
+    Case doesn't matter, and words in the ``glossary`` count as their English form, so that topics cross languages. With
+    ``market_terms``, one topic starts from the words of each sector that occurs; the others, up to ``topics``, start
+    from articles that fit none. An article that has no word to tell it from all the others has no topic.
     """
+    spark = articles.sparkSession
+    glossary = no_rows(spark, GLOSSARY_ENTRY) if glossary is None else glossary
+    market_terms = no_rows(spark, MARKET_TERM) if market_terms is None else market_terms
     distinct = articles.groupBy("source", "title", "summary").agg(F.count("*").alias("records"))
-    worded = materialize(_with_telling_words(distinct), "topic-words")
-    article_count = worded.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_ARTICLES_PER_WORD,
-        # A word in more articles than a topic has on average belongs to none.
-        maxDF=max(_MIN_ARTICLES_PER_WORD, article_count // topics),
-    ).fit(sizing.spread(worded))
-    counted = counter.transform(sizing.spread(worded)).drop("words")
-    if counted.schema["features"].metadata["ml_attr"]["num_attrs"] == 0:
-        return _with_topic(counted.withColumn("shares", F.lit(None).cast("array<double>")), [""])
-
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=min(1.0, max(1 / _ITERATIONS, _ARTICLES_PER_ITERATION / article_count)),
-        learningOffset=1.0,
-        topicDistributionCol="mixture",
-    ).fit(counted)
-    vocabulary = counter.vocabulary
-    leading = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
-    labels = [" ".join(vocabulary[term] for term in topic.termIndices) for topic in leading]
-    return _with_topic(pin(model.transform(counted), shares=vector_to_array(F.col("mixture"))), labels)
-
-
-def _with_telling_words(articles: DataFrame) -> DataFrame:
+    distinct = materialize(distinct.withColumn("article", F.monotonically_increasing_id()), "articles")
+    uses = materialize(_word_uses(distinct, glossary), "words")
+    bags = materialize(uses.groupBy("article").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "bags")
+
+    weights = _word_weights(uses, bags)
+    sectors, sector_words = _sector_vectors(market_terms, glossary, weights)
+    centres = _starting_points(bags, weights, sector_words, topics)
+    for _ in range(_PASSES):
+        model = spark.sparkContext.broadcast((weights, centres))
+        centres = _moved_centres(bags, model)
+        model.destroy()
+
+    fits = bags.select("article", _nearest(spark.sparkContext.broadcast((weights, centres))).alias("nearest"))
+    likeness = centres @ sector_words.T
+    sector_of = [sectors[row.argmax()] if row.max(initial=0) >= _SECTOR_LIKENESS else None for row in likeness]
+    assigned = distinct.join(fits, "article", "left").select(*distinct.columns, "nearest.*").drop("article")
+    terms, sector = (literal_array(by_topic, "string") for by_topic in (_leading_terms(uses, centres), sector_of))
+    return assigned.withColumns({"topic_terms": F.get(terms, "topic"), "sector": F.get(sector, "topic")})
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """Articles as sparse vectors of length 1: entry ``i`` lies in ``rows[i]`` and ``buckets[i]``."""
+
+    count: int
+    rows: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.ListArray, weights: np.ndarray) -> _Vectors:
+        rows, buckets = pc.list_parent_indices(bags).to_numpy(), bags.flatten().to_numpy()
+        lengths = np.sqrt(np.bincount(rows, weights[buckets] ** 2, len(bags)))
+        return cls(len(bags), rows, buckets, weights[buckets] / np.maximum(lengths, 1e-9)[rows])
+
+    def likeness(self, centre: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * centre[self.buckets], self.count)
+
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        likeness = np.array([self.likeness(centre) for centre in centres])
+        return likeness.argmax(axis=0), likeness.max(axis=0)
+
+    def dense(self, row: int) -> np.ndarray:
+        return np.bincount(self.buckets[self.rows == row], self.values[self.rows == row], _BUCKETS)
+
+
+def _in_english(rows: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The rows with each ``word`` replaced by those of its translation, if it has one, and their ``bucket``."""
+    translated = lookup(rows, glossary, ["word"], "left")
+    english = translated.withColumn("word", F.explode(F.coalesce(words("english"), F.array("word")))).drop("english")
+    return english.withColumn("bucket", F.pmod(F.hash("word"), F.lit(_BUCKETS)))
+
+
+def _word_uses(articles: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Each use of a word that is no stop word, and whether it looks like a name there."""
+
+    def uses_in(text: Column) -> Column:
+        # Capitals say nothing in a text that has them on all its longer words.
+        in_sentence_case = text.rlike(r"(?<!\p{L})\p{Ll}{5}")
+        written = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+        return F.struct(written.alias("written"), in_sentence_case.alias("in_sentence_case"))
+
+    both_texts = F.array(uses_in(F.col("title")), bind(html_to_text(F.col("summary")), uses_in))
+    single = articles.select("article", F.inline(both_texts)).withColumn("written", F.explode("written"))
+    as_name = F.col("in_sentence_case") & (F.col("written") != F.col("word"))
+    uses = pin(single, word=F.lower("written")).select("article", "word", as_name.alias("as_name"))
     stop_words = {word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)}
-    text = F.concat_ws(" ", "title", html_to_text(F.col("summary")))
     listed = ", ".join(f"'{word}'" for word in sorted(stop_words) if word.isalpha())
-    worded = articles.withColumn("words", F.regexp_extract_all(text, F.lit(_COMMON_WORD), 0))
-    return worded.withColumn("words", F.expr(f"filter(words, word -> word NOT IN ({listed}))"))
-
-
-def _with_topic(mixed: DataFrame, labels: list[str]) -> DataFrame:
-    share = F.when(F.array_max("shares") > 0, F.array_max("shares"))
-    topic = (F.array_position("shares", share) - 1).cast("int")
-    return mixed.select(
-        "source",
-        "title",
-        "summary",
-        "records",
-        topic.alias("topic"),
-        share.alias("topic_share"),
-        F.get(F.lit(labels), topic).alias("topic_terms"),
-    )
+    return _in_english(uses, glossary).where(f"word NOT IN ({listed})")
+
+
+def _word_weights(uses: DataFrame, bags: DataFrame) -> np.ndarray:
+    """Each bucket's inverse document frequency, lowered as far as its words are used as names."""
+    holders = bags.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    naming = uses.groupBy("bucket").agg(F.avg(F.col("as_name").cast("int")).alias("name_share"))
+    weight = F.log(bags.count() / F.col("count")) * (1 - (1 - _NAME_WEIGHT) * F.col("name_share"))
+    found = holders.join(naming, "bucket").select("bucket", weight.alias("weight")).toArrow()
+    weights = np.zeros(_BUCKETS, np.float32)
+    weights[found["bucket"].to_numpy()] = found["weight"].to_numpy()
+    return weights
+
+
+def _sector_vectors(terms: DataFrame, glossary: DataFrame, weights: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The sectors whose words occur in the news, and these words as a vector for each."""
+    listed = _in_english(terms.where(F.isnotnull("sector")).select("sector", F.col("term").alias("word")), glossary)
+    by_sector = sorted(listed.groupBy("sector").agg(F.collect_set("bucket")).collect())
+    sectors = [(sector, buckets) for sector, buckets in by_sector if weights[buckets].any()]
+    vectors = np.zeros((len(sectors), _BUCKETS))
+    for vector, (_, buckets) in zip(vectors, sectors):
+        vector[buckets] = weights[buckets] > 0
+    return [sector for sector, _ in sectors], _of_length_one(vectors)
+
+
+def _starting_points(bags: DataFrame, weights: np.ndarray, given: np.ndarray, topics: int) -> np.ndarray:
+    """The given centres and further ones. Each is the poorly covered article that brings the others closest."""
+    first = bags.select("buckets").orderBy(F.xxhash64("buckets")).limit(_TRIAL_ARTICLES).toArrow()
+    trial, centres = _Vectors.of(first["buckets"].combine_chunks(), weights), list(given)
+    while len(centres) < topics:
+        _, covered = trial.nearest(np.array([np.zeros(_BUCKETS), *centres]))
+        poorer_half = np.argsort(covered, kind="stable")[: trial.count // 2 + 1]
+        options = map(trial.dense, poorer_half[:: len(poorer_half) // _TRIALS_PER_TOPIC + 1])
+        best = max(options, key=lambda centre: np.maximum(trial.likeness(centre), covered).sum(), default=None)
+        centres.append(np.zeros(_BUCKETS) if best is None else best)
+    return _of_length_one(np.array(centres))
+
+
+def _moved_centres(bags: DataFrame, model: Broadcast) -> np.ndarray:
+    """One pass: each centre moves to the mean direction of the articles that are nearest to it."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, centres = model.value
+        sums = np.zeros(centres.size)
+        for batch in batches:
+            vectors = _Vectors.of(batch["buckets"], weights)
+            nearest, fit = vectors.nearest(centres)
+            # Articles that share no word with any centre yet are dealt round, which brings their words into play.
+            nearest = np.where(fit > 0, nearest, batch["draw"].to_numpy() % len(centres))
+            np.add.at(sums, nearest[vectors.rows] * _BUCKETS + vectors.buckets, vectors.values)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums[cells]})
+
+    partial = bags.select("buckets", F.hash("buckets").alias("draw")).mapInArrow(add_up, "cell bigint, value double")
+    totals = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros_like(model.value[1])
+    sums.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
+    return _of_length_one(sums)
+
+
+def _nearest(model: Broadcast) -> Column:
+    @F.arrow_udf("topic int, topic_fit double")
+    def nearest(bags: pa.Array) -> pa.Array:
+        weights, centres = model.value
+        topic, fit = _Vectors.of(bags, weights).nearest(centres)
+        columns = [pa.array(topic, pa.int32(), mask=fit <= 0), pa.array(np.minimum(fit, 1.0), mask=fit <= 0)]
+        return pa.StructArray.from_arrays(columns, ["topic", "topic_fit"])
+
+    return nearest("buckets")
+
+
+def _leading_terms(uses: DataFrame, centres: np.ndarray) -> list[str]:
+    """For each centre, the commonest word of each of its heaviest buckets."""
+    heaviest = (np.argsort(-centre, kind="stable")[:_TERMS_PER_TOPIC] for centre in centres)
+    leading = [buckets[centre[buckets] > 0].tolist() for centre, buckets in zip(centres, heaviest)]
+    counts = uses.where(F.col("bucket").isin(sum(leading, []))).groupBy("bucket", "word").count()
+    word_of = dict(counts.groupBy("bucket").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(word_of[bucket] for bucket in buckets) for buckets in leading]
+
+
+def _of_length_one(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)

@@ -56,11 +56,23 @@ def latest_verified_news(spark: SparkSession, data_dir: str, as_of: datetime = A
     return dashboards.latest_verified_news(snapshot.table("news_articles"), snapshot.table("outlets"), as_of)
 
 
-def market_news_signal(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """For each day and market sector, whether verified news is unusually frequent, hopeful or gloomy."""
+def market_news_signal(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lexicon: DataFrame | None = None
+) -> DataFrame:
+    """For each day and market sector, whether verified news is unusually frequent, hopeful or gloomy.
+
+    The ``lexicon`` is by default the snapshot's list of market terms.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    verified = dashboards.verified_news(snapshot.table("news_articles"), snapshot.table("outlets"), as_of)
+    return signals.market_signals(verified, snapshot.table("market_terms") if lexicon is None else lexicon)
+
+
+def market_signal_backtest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whether each sector's verified news went before the moves of its prices, by up to three sessions."""
     snapshot = Snapshot(spark, data_dir)
     verified = dashboards.verified_news(snapshot.table("news_articles"), snapshot.table("outlets"), as_of)
-    return signals.market_signals(verified)
+    return signals.backtest(verified, snapshot.table("market_terms"), snapshot.table("sector_prices"))
 
 
 def corroborated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """What the analytics plans return with their default arguments, in DuckDB SQL."""
 
 from newssift.functions.written_dates import ENGLISH_MONTHS, FRENCH_MONTHS
-from newssift.operators.signals import FALLING_WORDS, RISING_WORDS, SECTOR_WORDS
-from newssift.plans.common_sql import HEADLINE, MESSAGES, MODEL_INPUT, PUBLISHED_ARTICLES, words
+from newssift.plans.common_sql import HEADLINE, MESSAGES, MODEL_INPUT, PUBLISHED_ARTICLES, utc, words
 
 _HEADLINES = f"(SELECT *, {HEADLINE} AS headline FROM {PUBLISHED_ARTICLES} WHERE length(headline) >= 20)"
 
@@ -65,15 +64,12 @@ SELECT source, (row_number() OVER (PARTITION BY source ORDER BY published_at DES
 FROM {_VERIFIED} QUALIFY place <= 10
 """
 
-_SECTORS = ", ".join(f"('{sector}', {listed.split()})" for sector, listed in SECTOR_WORDS.items())
 MARKET_NEWS_SIGNAL = f"""
 WITH leaning AS (
-    SELECT signal_day, sector, sign(
-        len(list_intersect(words, {RISING_WORDS.split()})) - len(list_intersect(words, {FALLING_WORDS.split()}))
-    ) AS lean
+    SELECT signal_day, unnest(list_distinct(list(sector))) AS sector, sign(sum(direction)) AS lean
     FROM (SELECT DISTINCT published_at::DATE AS signal_day, {HEADLINE} AS headline, {words("headline")} AS words
           FROM {_VERIFIED})
-    JOIN (VALUES {_SECTORS}) AS sectors (sector, listed) ON list_has_any(words, listed)),
+    JOIN market_terms ON list_contains(words, term) GROUP BY signal_day, headline),
 days AS (
     SELECT signal_day, sector, count(*) AS headlines, count(*) FILTER (lean > 0) AS rising,
            count(*) FILTER (lean < 0) AS falling, avg(lean) AS tone
@@ -84,10 +80,35 @@ baselines AS (
     FROM days JOIN leaning AS past USING (sector) WHERE days.signal_day - past.signal_day BETWEEN 1 AND 28 GROUP BY ALL)
 SELECT days.*, headlines * observed_days / usual AS attention,
        (tone - usual_tone) / sqrt(spread / headlines + spread / usual) AS signal,
-       CASE WHEN signal >= 2 THEN 'up' WHEN signal <= -2 THEN 'down' ELSE 'flat' END AS direction
+       CASE WHEN signal >= 3 THEN 'up' WHEN signal <= -3 THEN 'down' ELSE 'flat' END AS direction
 FROM days LEFT JOIN baselines USING (signal_day, sector)
 """
 
+MARKET_SIGNAL_BACKTEST = f"""
+WITH scored AS (
+    SELECT published_at, unnest(list_distinct(list(sector))) AS sector, sign(sum(direction)) AS score
+    FROM (SELECT *, {words("title")} AS words FROM {_VERIFIED}) JOIN market_terms ON list_contains(words, term)
+    GROUP BY source, title, published_at),
+sessions AS (
+    SELECT sector, closed_at, row_number() OVER days AS number, lag(closed_at) OVER days AS opened_at,
+           close_cents / lag(close_cents) OVER days - 1 AS move
+    FROM (SELECT DISTINCT sector, {utc("closed_at")} AS closed_at, close_cents FROM sector_prices WHERE close_cents > 0)
+    WINDOW days AS (PARTITION BY sector ORDER BY closed_at)),
+signals AS (
+    SELECT sector, number, (
+        SELECT coalesce(sum(score), 0) FROM scored
+        WHERE scored.sector = sessions.sector AND published_at > opened_at AND published_at <= closed_at) AS signal
+    FROM sessions WHERE number > 1),
+paired AS (
+    SELECT sector, later.number - signals.number AS lag, signal, move
+    FROM signals JOIN sessions AS later USING (sector))
+SELECT sector, lag::INT AS lag_sessions, count(move) AS pairs, count(*) FILTER (signal <> 0) AS calls,
+       count(*) FILTER (signal <> 0 AND sign(signal) = sign(move)) AS hits,
+       nullif(corr(signal, move), 'NaN') AS correlation
+FROM (FROM (SELECT DISTINCT sector FROM sector_prices), range(4) AS lags (lag)) LEFT JOIN paired USING (sector, lag)
+GROUP BY sector, lag
+"""
+
 CORROBORATED_HEADLINES = f"""
 WITH carriers AS (
     SELECT headline, source, min(published_at) AS carried_at, bool_or(is_fake) AS flagged

@@ -31,5 +31,7 @@ def stream_learned_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic of each article in the lake."""
-    return topics.news_topics(Snapshot(spark, data_dir).table("news_lake"))
+    """The topic of each article in the lake, across both languages, and the market sector that the topic is about."""
+    snapshot = Snapshot(spark, data_dir)
+    word_lists = {name: snapshot.table(name) for name in ("glossary", "market_terms")}
+    return topics.news_topics(snapshot.table("news_lake"), **word_lists)

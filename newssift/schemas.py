@@ -20,3 +20,5 @@ MODEL_CALL = (
 )
 GLOSSARY_ENTRY = "word string, english string"
 MODEL_TERM = "term string, weight int"
+MARKET_TERM = "term string, sector string, direction int"
+SECTOR_PRICE = "sector string, closed_at timestamp, close_cents bigint"

@@ -22,6 +22,8 @@ TABLES = {
     "model_calls": schemas.MODEL_CALL,
     "glossary": schemas.GLOSSARY_ENTRY,
     "model_terms": schemas.MODEL_TERM,
+    "market_terms": schemas.MARKET_TERM,
+    "sector_prices": schemas.SECTOR_PRICE,
 }
 
 _REPLAY_BATCHES = 3

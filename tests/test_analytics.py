@@ -2,21 +2,24 @@
 
 import random
 from datetime import date
-from itertools import groupby
+from itertools import groupby, product
 from statistics import mean
 
 import pytest
 
 from newssift.operators import copies, dashboards, freshness, headlines, terms
 from newssift.operators.fact_checks import fact_check_matches
+from newssift.operators.graph import connected_components
 from newssift.operators.messages import decode_messages
 from newssift.operators.revisions import headline_revisions
-from newssift.operators.signals import MarketLexicon, market_signals
+from newssift.operators.signals import backtest, market_signals, sector_leanings
 from newssift.operators.stories import story_clusters
-from newssift.schemas import OUTLET
+from newssift.schemas import MARKET_TERM, OUTLET, SECTOR_PRICE
+from newssift.sources.snapshot import Snapshot
 from tests.support import april, article, articles, bag, frame, message, messages, rows, utc
 
 HOUR, DAY = 3600, 86_400
+LEXICON = [("oil", "energy", 0), ("wheat", "farming", 0), ("soars", None, 1), ("slumps", None, -1)]
 
 
 def at(second):
@@ -116,6 +119,18 @@ def test_fact_checks_match_a_comparison_of_all_pairs(spark, outlets, no_broadcas
     assert sorted(rows(found)) == sorted(expected)
 
 
+def test_very_long_checks_are_matched_whole(spark, outlets, no_broadcasts):
+    chance = random.Random(4)
+    vocabulary = ["".join(letters) for letters in product("abcdefghijklmno", repeat=3)]
+    checks = [" ".join(chance.sample(vocabulary, length)) for length in [2500] * 8 + [32, 33]]
+    claims = {" ".join(chance.sample(words, 5)) for words in [vocabulary] * 2490 + [check.split() for check in checks]}
+    table = [article(title, "Daily") for title in claims] + [article(title, "Checks") for title in checks]
+    held = {check: set(check.split()) for check in checks}
+    expected = [(claim, check[:20]) for claim in claims for check in checks if held[check].issuperset(claim.split())]
+    found = fact_check_matches(articles(spark, table), outlets).selectExpr("claim_title", "left(check_title, 20)")
+    assert sorted(rows(found)) == sorted(expected)
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1300)]
     edges = frame(spark, "node bigint, other bigint", [*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000)])
@@ -162,17 +177,33 @@ def test_a_term_rises_against_the_seven_days_before(spark):
 
 
 def test_a_planted_turn_in_tone_gives_a_signal_on_its_day_and_no_sooner(spark):
-    lexicon = MarketLexicon({"energy": ["oil"], "farming": ["wheat"]}, rising=["soars"], falling=["slumps"])
+    lexicon = frame(spark, MARKET_TERM, LEXICON)
     calm = [(f"{good} {move}", day) for day in range(10) for good in ("Oil", "Wheat") for move in ("soars", "slumps")]
     crash = [(f"Oil slumps by {n}%", 9) for n in range(18)]
 
     def signals(news):
         published = [(title, april(day * DAY)) for title, day in news]
         verified = frame(spark, "title string, published_at timestamp", published)
-        return market_signals(verified, lexicon)
+        return market_signals(verified, lexicon, alert_level=2)
 
     found = signals(calm * 2 + crash)
     alerts = found.where("direction <> 'flat'").drop("rising", "falling", "signal")
     assert rows(alerts) == [(date(2025, 4, 10), "energy", 20, -0.9, 10.0, "down")]
     earlier = "signal_day < '2025-04-10'"
     assert bag(found.where(earlier)) == bag(signals(calm).where(earlier))
+
+
+def test_everyday_wording_leans_the_right_way(spark, data_dir):
+    leans = {"Oil prices plunge": -1, "Oil falls again": -1, "Oil rises again": 1, "Le pétrole chute": -1, "OIL": 0}
+    found = sector_leanings(frame(spark, "title string", zip(leans)), Snapshot(spark, data_dir).table("market_terms"))
+    assert set(rows(found)) == {(title, "energy", lean) for title, lean in leans.items()}
+
+
+def test_news_that_goes_before_prices_shows_at_its_lag(spark):
+    moves = ["soars", "slumps", "slumps", "soars"]
+    news = [(f"Oil {move}", april((day + 1) * DAY)) for day, move in enumerate(moves)]
+    closes = [("energy", april(day * DAY), cents) for day, cents in enumerate([100, 100, 200, 100, 50, 100])] * 2
+    closes += [("energy", april(DAY / 2), 0), ("space", april(0), None)]
+    verified = frame(spark, "title string, published_at timestamp", news)
+    found = rows(backtest(verified, frame(spark, MARKET_TERM, LEXICON), frame(spark, SECTOR_PRICE, closes), 1))
+    assert {("energy", 1, 4, 4, 4, 1.0), ("space", 0, 0, 0, 0, None), ("space", 1, 0, 0, 0, None)} < set(found)
