@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from newssift import schemas, sizing
 from newssift.cli.catalog import available_plans, plan_choice
@@ -18,16 +18,20 @@ from newssift.cli.options import (
 )
 from newssift.jobs import ingest as ingest_jobs
 from newssift.jobs import lake as lake_jobs
+from newssift.jobs import repair as repair_jobs
 from newssift.jobs import reprocess as reprocess_jobs
 from newssift.jobs import serving, training
 from newssift.jobs.cycle import Cycle
-from newssift.jobs.fetch import fetch_feeds
+from newssift.jobs.fetch import RETRY_DELAY, fetch_feeds
 from newssift.jobs.report import report_quality
 from newssift.operators import classify as classification
 from newssift.operators.audit import FAILED
 from newssift.operators.messages import decode_messages
-from newssift.sources.folders import ParquetTable
+from newssift.operators.verification import VERIFIED_ARTICLE
+from newssift.sources.folders import FolderStore, ParquetTable
 from newssift.sources.lake import DayRange, Lake
+from newssift.sources.logs import ParquetLog
+from newssift.sources.sessions import SessionTable
 from newssift.streaming import alerts, articles, enrichment, monitors
 
 Options = Callable[[ArgumentParser], object]
@@ -48,6 +52,12 @@ def _option(name: str, description: str, **settings: object) -> Options:
     return lambda parser: parser.add_argument(name, help=description, **settings)
 
 
+def _duration(unit: str) -> Callable[[str], timedelta]:
+    return lambda amount: timedelta(**{unit: float(amount)})
+
+
+_calls = _option("--calls", "folder in which every call to the model is logged, for the repair command")
+_memory = _option("--memory", "folder in which the model's answers are kept between runs")
 _output = _option("--output", "folder of the output table", required=True)
 _load_id = _option("--load-id", "names this load, so that running it again adds nothing")
 
@@ -55,11 +65,12 @@ _load_id = _option("--load-id", "names this load, so that running it again adds
 @_command(
     _option("--feeds", "the feed list, as Parquet or JSON lines", required=True),
     _option("--payloads", "folder of the table of fetched bodies", required=True),
+    _option("--retry-delay", "seconds before the second try", type=_duration("seconds"), default=RETRY_DELAY),
     _load_id,
 )
 def fetch(setup: Setup) -> None:
-    """Fetch every feed once and land its body."""
-    fetch_feeds(setup.feeds(), setup.args.payloads, setup.args.load_id)
+    """Fetch every feed and land its body, with a second try for those that don't answer."""
+    fetch_feeds(setup.feeds(), setup.args.payloads, setup.args.load_id, retry_delay=setup.args.retry_delay)
 
 
 @_command(feed_options, topic_options, _load_id)
@@ -88,11 +99,13 @@ def stream_ingest(setup: Setup) -> None:
     service_options,
     stream_options,
     _option("--on-error", "what to do when a sink fails", choices=["stop", "continue"], default="stop"),
+    _calls,
 )
 def enrich(setup: Setup) -> None:
     """Classify the topic's messages and append them to the serving table and the lake."""
     stores = (setup.topic(), setup.table(), setup.lake())
-    enrichment.start_enrichment(*stores, setup.classifier(), setup.run(), setup.args.on_error).awaitTermination()
+    stream = enrichment.start_enrichment(*stores, setup.classifier(), setup.run(), setup.args.on_error, setup.calls())
+    stream.awaitTermination()
 
 
 @_command(table_options, report_options)
@@ -110,26 +123,28 @@ def audit(setup: Setup) -> int:
     _option("--checkpoint", "shared folder in which all runs keep their progress on the topic", required=True),
     _option("--report", "path of the JSON report", required=True),
     _option("--slot", "start of the six-hour slot, in UTC", required=True, type=datetime.fromisoformat),
+    _calls,
 )
 def cycle(setup: Setup) -> int:
     """Ingest, enrich and audit for one six-hour slot."""
     args = setup.args
-    steps = Cycle(setup.topic(), setup.table(), setup.lake(), setup.classifier(), args.checkpoint, args.report)
+    stores = (setup.topic(), setup.table(), setup.lake())
+    steps = Cycle(*stores, setup.classifier(), args.checkpoint, args.report, setup.calls())
     return _exit_code(steps.run(setup.feeds(), setup.landing().read(), args.slot).data_quality)
 
 
-@_command(topic_options, service_options, _output)
+@_command(topic_options, service_options, _output, _memory)
 def classify(setup: Setup) -> None:
     """Classify all messages of the topic into a new table."""
     decoded = decode_messages(sizing.spread(setup.topic().read())).drop("value")
-    classification.classify(decoded, setup.classifier()).write.parquet(setup.args.output)
+    classification.classify(decoded, setup.classifier(), setup.args.memory).write.parquet(setup.args.output)
 
 
 @_command(
     lake_options,
     service_options,
     _option("--target", "folder of the new lake", required=True),
-    _option("--memory", "folder in which the model's answers are kept between runs"),
+    _memory,
 )
 def reprocess(setup: Setup) -> None:
     """Classify and date the whole lake again, into a new lake."""
@@ -186,7 +201,37 @@ def refresh_verdicts(setup: Setup) -> None:
 @_command(table_options, service_options, _option("--calls", "the model's call log, as Parquet", required=True))
 def rescore(setup: Setup) -> None:
     """Classify again the rows that the model may not have answered."""
-    serving.rescore_unanswered(setup.table(), setup.parquet(setup.args.calls, schemas.MODEL_CALL), setup.classifier())
+    calls = setup.parquet(setup.args.calls, schemas.MODEL_CALL)
+    repair_jobs.rescore_unanswered(setup.table(), calls, setup.classifier())
+
+
+@_command(
+    topic_options,
+    table_options,
+    lake_options,
+    service_options,
+    _option("--calls", "folder of the call log that enrich or cycle has kept", required=True),
+)
+def repair(setup: Setup) -> None:
+    """Ask again about the messages that the model didn't answer, and correct the serving table and the lake."""
+    repair_jobs.repair_outage(setup.topic().read(), setup.calls(), [setup.table(), setup.lake()], setup.classifier())
+
+
+@_command(table_options, _output, _option("--outlets", "the list of outlets, as Parquet", required=True))
+def verify(setup: Setup) -> None:
+    """Write each article's verification status with its evidence."""
+    target = ParquetTable(setup.spark, setup.args.output, VERIFIED_ARTICLE)
+    serving.write_verified(setup.table().read(), setup.parquet(setup.args.outlets, schemas.OUTLET), target)
+
+
+@_command(
+    _option("--store", "folder of a lake or of a Parquet table", required=True),
+    _option("--retention", "hours for which replaced data stays readable", required=True, type=_duration("hours")),
+)
+def expired(setup: Setup) -> None:
+    """List the paths of replaced and abandoned data that can be deleted."""
+    for path in FolderStore(setup.spark, setup.args.store, schema="").expire(setup.args.retention):
+        print(path)
 
 
 @_command(
@@ -213,8 +258,8 @@ def collapse(setup: Setup) -> None:
 @_command(topic_options, _output, _option("--quarantine", "folder for rejected messages", required=True), _load_id)
 def screen(setup: Setup) -> None:
     """Sort the topic's messages into accepted articles and a quarantine."""
-    accepted = ParquetTable(setup.spark, setup.args.output, ingest_jobs.ACCEPTED_ROW)
-    quarantine = ParquetTable(setup.spark, setup.args.quarantine, ingest_jobs.QUARANTINE_ROW)
+    accepted = ParquetLog(setup.spark, setup.args.output, ingest_jobs.ACCEPTED_ROW)
+    quarantine = ParquetLog(setup.spark, setup.args.quarantine, ingest_jobs.QUARANTINE_ROW)
     ingest_jobs.quarantine_messages(setup.topic().read(), accepted, quarantine, setup.args.load_id)
 
 
@@ -267,7 +312,7 @@ def stream_windows(setup: Setup) -> None:
 @_command(topic_options, stream_options, _output)
 def stream_sessions(setup: Setup) -> None:
     """Group each source's messages into sending bursts."""
-    target = monitors.scrape_session_table(setup.spark, setup.args.output)
+    target = SessionTable(setup.spark, setup.args.output)
     monitors.start_scrape_sessions(setup.topic(), target, setup.run()).awaitTermination()
 
 

@@ -12,6 +12,7 @@ from newssift import schemas
 from newssift.services.classifier import Classifier
 from newssift.services.standins import offline_model, offline_translator
 from newssift.services.web import HttpModel, HttpTranslator
+from newssift.sources.calls import CallLog
 from newssift.sources.lake import Lake
 from newssift.sources.landing import Landing, read_feeds
 from newssift.sources.serving import ServingTable, open_serving_table
@@ -119,6 +120,10 @@ class Setup:
         default_calls = _WEB_SERVICE_CALLS if args.translator_url or args.model_url else None
         return Classifier(translator, model, max_concurrent_calls=args.max_calls or default_calls)
 
+    def calls(self) -> CallLog | None:
+        """The log of model calls, if one is kept."""
+        return CallLog(self.spark, self.args.calls) if self.args.calls else None
+
     def run(self) -> StreamRun:
         """The stream's checkpoint and trigger."""
         return StreamRun(self.args.checkpoint, self.args.interval)

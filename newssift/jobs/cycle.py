@@ -1,5 +1,6 @@
 """The six-hourly cycle from landed bodies to a fresh quality report. Any scheduler can start it."""
 
+import itertools
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -11,7 +12,9 @@ from newssift.functions.dates import RUN_INTERVAL, RUN_SECONDS, in_utc
 from newssift.jobs.ingest import ingest_feeds
 from newssift.jobs.report import report_quality
 from newssift.services.classifier import Classifier
+from newssift.sources.calls import CallLog
 from newssift.sources.lake import Lake
+from newssift.sources.logs import ParquetLog
 from newssift.sources.serving import ServingTable
 from newssift.sources.topic import Topic
 from newssift.streaming.enrichment import start_enrichment
@@ -35,20 +38,36 @@ class Cycle:
     classifier: Classifier
     checkpoint: str
     report_path: str
+    calls: CallLog | None = None
 
     def run(self, feeds: DataFrame, payloads: DataFrame, slot_start: datetime) -> CycleResult:
         """Publish the slot's payloads, carry the messages to both sinks, and audit as of the slot's end.
 
         A step that fails raises and so stops those after it. Running a slot again finishes it and doubles nothing.
-        A slot is published only once, so run it after its fetches have landed.
+        Payloads that have landed since the slot's last run are published then.
         """
         start = in_utc(slot_start)
         if start.timestamp() % RUN_SECONDS:
             raise ValueError(f"a slot starts at 00, 06, 12 or 18 o'clock UTC, not at {start}")
         end = start + RUN_INTERVAL
         fetched = payloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-        published = ingest_feeds(feeds, fetched, self.topic, load_id=f"slot-{start:%Y%m%dT%H}")
+        published = self._publish_new(feeds, fetched, f"slot-{start:%Y%m%dT%H}")
         self.table.create()
-        stream = start_enrichment(self.topic, self.table, self.lake, self.classifier, StreamRun(self.checkpoint))
-        stream.awaitTermination()
+        stores = self.topic, self.table, self.lake
+        start_enrichment(*stores, self.classifier, StreamRun(self.checkpoint), calls=self.calls).awaitTermination()
         return CycleResult(published, report_quality(feeds.sparkSession, self.table, end, self.report_path))
+
+    def _publish_new(self, feeds: DataFrame, fetched: DataFrame, slot: str) -> int:
+        """Enter the payloads that no run of the slot has entered as its next load, and publish from that entry."""
+        entered = ParquetLog(feeds.sparkSession, f"{self.checkpoint}/payloads/{slot}", "payload_id bigint, turn int")
+
+        def publish(turn: int) -> int:
+            own = fetched.join(entered.read().where(F.col("turn") == turn), "payload_id", "semi")
+            return ingest_feeds(feeds, own, self.topic, f"{slot}-{turn}")
+
+        turn = next(number for number in itertools.count() if not entered.has(str(number)))
+        # The last run may have stopped between entering and publishing.
+        made_up = publish(turn - 1) if turn else 0
+        new = fetched.join(entered.read(), "payload_id", "anti") if turn else fetched
+        entered.append(new.select("payload_id", F.lit(turn).alias("turn")).hint("rebalance"), str(turn))
+        return made_up + publish(turn)

@@ -1,17 +1,24 @@
 """Fetching every feed of the list, spread over the cluster."""
 
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import timedelta
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift import sizing
 from newssift.schemas import PAYLOAD
 from newssift.services.web import Download, download
-from newssift.sources.folders import ParquetTable
+from newssift.sources.logs import ParquetLog
+from newssift.sources.workspace import steps
+
+RETRY_DELAY = timedelta(minutes=5)
 
 _DOWNLOADS_PER_TASK = 4
 # A task holds the bodies of its feeds in memory until it hands them to Spark.
@@ -19,25 +26,59 @@ _FEEDS_PER_TASK = 500
 _ARROW_DOWNLOAD = pa.struct([("http_status", pa.int32()), ("body", pa.binary())])
 
 
+class WebClient(Protocol):
+    """Gets the bodies of feeds."""
+
+    def get(self, feeds: DataFrame, attempt: int) -> DataFrame:
+        """One payload for each row with ``feed_id`` and ``url``. Its status is null if no reply came."""
+
+
+@dataclass(frozen=True)
+class HttpClient:
+    """Downloads in the cluster's tasks, a few feeds at a time in each."""
+
+    download: Callable[[str], Download] = download
+
+    def get(self, feeds: DataFrame, attempt: int) -> DataFrame:
+        """One payload for each feed, stamped with the time at which this attempt started."""
+
+        @F.arrow_udf("http_status int, body binary")
+        def fetch(urls: pa.Array) -> pa.Array:
+            with ThreadPoolExecutor(_DOWNLOADS_PER_TASK) as pool:
+                return pa.array(pool.map(self.download, urls.to_pylist()), _ARROW_DOWNLOAD)
+
+        tasks = max(sizing.core_count(feeds), feeds.count() // _FEEDS_PER_TASK)
+        replies = feeds.repartition(tasks, "feed_id").withColumn("reply", fetch.asNondeterministic()("url"))
+        payload_id = F.xxhash64(F.lit(uuid.uuid4().hex), "feed_id").alias("payload_id")
+        return replies.select(payload_id, "feed_id", F.current_timestamp().alias("fetched_at"), "reply.*")
+
+
+def fetch_log(spark: SparkSession, landing: str) -> ParquetLog:
+    """The landed payloads, each with the number of ``attempts`` that it took."""
+    return ParquetLog(spark, landing, f"{PAYLOAD}, attempts int")
+
+
 def fetch_feeds(
-    feeds: DataFrame, landing: str, load_id: str | None = None, get: Callable[[str], Download] = download
+    feeds: DataFrame,
+    landing: str,
+    load_id: str | None = None,
+    client: WebClient = HttpClient(),
+    retry_delay: timedelta = RETRY_DELAY,
 ) -> None:
-    """Append one payload per feed to the table at ``landing``, stamped with the time at which the job started.
+    """Append one payload per feed to the table at ``landing``. Repeating a ``load_id`` fetches nothing.
 
-    A feed that doesn't answer gives a payload without status and body, which the feed reports count.
+    Any status is a reply. A feed that gives none is tried once more after the delay; if it fails again, it is recorded
+    as a payload without status and body, which the feed reports count.
     """
-
-    @F.arrow_udf("http_status int, body binary")
-    def fetch(urls: pa.Array) -> pa.Array:
-        with ThreadPoolExecutor(_DOWNLOADS_PER_TASK) as pool:
-            return pa.array(pool.map(get, urls.to_pylist()), _ARROW_DOWNLOAD)
-
-    tasks = max(sizing.core_count(feeds), feeds.count() // _FEEDS_PER_TASK)
-    replies = feeds.repartition(tasks, "feed_id").withColumn("reply", fetch.asNondeterministic()("url"))
-    payloads = replies.select(
-        F.xxhash64(F.lit(uuid.uuid4().hex), "feed_id").alias("payload_id"),
-        "feed_id",
-        F.current_timestamp().alias("fetched_at"),
-        "reply.*",
-    )
-    ParquetTable(feeds.sparkSession, landing, PAYLOAD).append(payloads, load_id)
+    log = fetch_log(feeds.sparkSession, landing)
+    if log.has(load_id):
+        return
+    with steps(feeds.sparkSession) as save:
+        first = save(client.get(feeds, attempt=1))
+        payloads = first.where(F.isnotnull("http_status")).withColumn("attempts", F.lit(1))
+        silent = first.where(F.isnull("http_status"))
+        if not silent.isEmpty():
+            time.sleep(retry_delay.total_seconds())
+            second = client.get(feeds.join(silent, "feed_id", "semi"), attempt=2)
+            payloads = payloads.unionByName(second.withColumn("attempts", F.lit(2)))
+        log.append(payloads, load_id)

@@ -13,7 +13,7 @@ from newssift.operators.extract import decode_payloads, extract_articles
 from newssift.operators.formats import FORMATS, FeedFormat
 from newssift.operators.messages import decode_messages, encode_messages
 from newssift.schemas import ARTICLE, MESSAGE
-from newssift.sources.folders import ParquetTable
+from newssift.sources.logs import ParquetLog
 from newssift.sources.topic import Topic
 from newssift.sources.workspace import materialize
 
@@ -43,11 +43,12 @@ class ArticleRegister:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"payload_id bigint, item_pos int, {ARTICLE}, article_key binary, run bigint, load_id string"
-        self._table = ParquetTable(spark, path, schema)
+        self._table = ParquetLog(spark, path, schema)
+        self._table.create()
 
     def read(self) -> DataFrame:
         """Each published article with the ``payload_id`` and ``item_pos`` of its first sighting."""
-        return self._table.checkout().drop("article_key", "run", "load_id")
+        return self._table.read().drop("article_key", "run", "load_id")
 
     def ingest_new_articles(
         self, feeds: DataFrame, payloads: DataFrame, topic: Topic, formats: Sequence[FeedFormat] = FORMATS
@@ -57,7 +58,7 @@ class ArticleRegister:
         Articles are entered first and published from the register. A run that stops in between is made up for by the
         next one.
         """
-        known = self._table.checkout()
+        known = self._table.read()
         last_run, last_load = known.agg(F.max("run"), F.max_by("load_id", "run")).first()
         made_up = self._publish(last_load, topic) if last_load else 0
         sighted = first_sightings(extract_articles(decode_payloads(payloads, feeds), formats))
@@ -71,7 +72,7 @@ class ArticleRegister:
 
 
 def quarantine_messages(
-    messages: DataFrame, accepted: ParquetTable, quarantine: ParquetTable, load_id: str | None = None
+    messages: DataFrame, accepted: ParquetLog, quarantine: ParquetLog, load_id: str | None = None
 ) -> None:
     """Append each message either to ``accepted``, as an article, or to ``quarantine``, with its bytes and a reason."""
     judged = with_rejection_reason(decode_messages(messages))

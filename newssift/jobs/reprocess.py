@@ -1,17 +1,14 @@
 """Classifying the collected history again."""
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newssift.functions.text import digest, model_input
-from newssift.operators.classify import classify, text_verdicts
+from newssift.operators.classify import classify, saved_verdicts, text_verdicts
 from newssift.operators.dating import with_folder
 from newssift.operators.skew import lookup
 from newssift.schemas import ARTICLE_FIELDS
 from newssift.services.classifier import Classifier
-from newssift.sources.folders import ParquetTable
 from newssift.sources.lake import FolderChoice, Lake
 from newssift.sources.workspace import materialize
 
@@ -26,12 +23,23 @@ def reprocess_history(source: Lake, target: Lake, classifier: Classifier, memory
     if memory:
         reprocess_new_texts(source.read(), target, classifier, memory)
     else:
-        target.replace(target.checkout(), with_folder(classify(source.read(), classifier)))
+        target.replace(target.checkout(), reprocessed(source.read(), classifier))
+
+
+def reprocess_in_place(lake: Lake, classifier: Classifier) -> None:
+    """Classify and date every row again under the lake's own address. Readers see the old rows or the new ones."""
+    old = lake.checkout()
+    lake.replace(old, reprocessed(old, classifier))
+
+
+def reprocessed(rows: DataFrame, classifier: Classifier) -> DataFrame:
+    """Lake rows with a new verdict, in the folder of their UTC event date."""
+    return with_folder(classify(rows, classifier))
 
 
 def reprocess_days(lake: Lake, folders: FolderChoice, classifier: Classifier) -> None:
     """Classify the rows of the chosen folders again, in place. Each row stays in its folder."""
-    chosen = lake.checkout(folders)
+    chosen = lake.checkout_folders(folders)
     lake.replace(chosen, classify(chosen, classifier))
 
 
@@ -41,21 +49,14 @@ def reprocess_new_texts(articles: DataFrame, target: Lake, classifier: Classifie
     A text on which the model fails counts as real and is asked about again next time. Gives the articles with their
     ``text_key`` and ``is_fake``, and with ``model_failed``, which is null where the answer was remembered.
     """
-    answers = _remembered_answers(articles.sparkSession, memory, classifier)
+    answers = saved_verdicts(articles.sparkSession, memory, classifier).read().where(~F.col("model_failed"))
     # Two runs at once may both have remembered a text.
-    remembered = answers.checkout().groupBy("text_key").agg(F.bool_or("is_fake").alias("is_fake"))
+    remembered = answers.groupBy("text_key").agg(F.bool_or("is_fake").alias("is_fake"))
     keyed = articles.select(*ARTICLE_FIELDS, digest(model_input()).alias("text_key"))
     looked_up = materialize(lookup(keyed, remembered, ["text_key"], "left"), "articles")
     known, new = looked_up.where(F.isnotnull("is_fake")), looked_up.where(F.isnull("is_fake")).drop("is_fake")
 
-    verdicts = text_verdicts(new, model_input(), classifier)
-    answers.append(verdicts.where(~F.col("model_failed")))
+    verdicts = text_verdicts(new, model_input(), classifier, memory)
     judged = known.unionByName(lookup(new, verdicts, ["text_key"]), allowMissingColumns=True)
     target.replace(target.checkout(), with_folder(judged))
     return judged
-
-
-def _remembered_answers(spark: SparkSession, memory: str, classifier: Classifier) -> ParquetTable:
-    """Each pair of translator and model has a table of its own, so changing either starts from nothing."""
-    version = hashlib.sha256(classifier.version.encode()).hexdigest()[:16]
-    return ParquetTable(spark, f"{memory}/{version}", "text_key binary, is_fake boolean")

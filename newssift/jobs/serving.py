@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newssift import sizing
-from newssift.operators.classify import classify, classify_marked
+from newssift.operators.classify import classify
 from newssift.operators.copies import CURRENT_KEY, article_changes, collapse_copies, current_articles
 from newssift.operators.messages import decode_messages
-from newssift.operators.model_log import unanswered_articles
-from newssift.operators.skew import lookup
+from newssift.operators.verification import verify_articles
 from newssift.schemas import SERVING_FIELDS, SERVING_ROW
 from newssift.services.classifier import Classifier
 from newssift.sources.folders import ParquetTable
@@ -28,20 +27,6 @@ def refresh_verdicts(table: ServingTable, classifier: Classifier) -> DataFrame:
     return moves.agg(F.count("*").alias("records"))
 
 
-def rescore_unanswered(table: ServingTable, calls: DataFrame, classifier: Classifier) -> DataFrame:
-    """Classify again the rows that may be stored as real only because, by its call log, the model didn't answer.
-
-    Gives all rows of the table, with ``rescored`` true for those.
-    """
-    old = table.checkout()
-    suspects = materialize(unanswered_articles(calls).withColumn("suspect", F.lit(True)), "suspects")
-    rescored = F.isnotnull("suspect") & F.col("is_fake").eqNullSafe(False)
-    marked = lookup(old, suspects, ["source", "title"], "left").select(*SERVING_FIELDS, rescored.alias("rescored"))
-    rows = materialize(classify_marked(marked, classifier, "rescored"), "rescored")
-    table.replace(old, rows)
-    return rows
-
-
 def write_current_articles(articles: DataFrame, target: ServingTable) -> None:
     """Make ``target`` a table of current articles, with one row per source and title."""
     target.replace(target.checkout(), current_articles(articles))
@@ -50,12 +35,14 @@ def write_current_articles(articles: DataFrame, target: ServingTable) -> None:
 def upsert_articles(target: ServingTable, messages: DataFrame, classifier: Classifier) -> DataFrame:
     """Merge messages into a table of current articles, classifying only what is new or changed.
 
-    Gives those rows with the ``action`` taken. Merging the same messages again finds none and writes nothing.
+    Gives those rows with the ``action`` taken. Only the files that hold an updated article are rewritten, and merging
+    the same messages again writes nothing.
     """
-    old = target.checkout()
-    changes = classify(article_changes(old, decode_messages(messages)), classifier)
+    target.create()
+    changes = classify(article_changes(target.read(), decode_messages(messages)), classifier)
     changes = materialize(changes.select(*SERVING_FIELDS, "action"), "changes")
     if not changes.isEmpty():
+        old = target.checkout(lambda rows: rows.join(changes, list(CURRENT_KEY), "semi"))
         target.replace(old, old.join(changes, list(CURRENT_KEY), "anti").unionByName(changes.drop("action")))
     return changes
 
@@ -63,3 +50,8 @@ def upsert_articles(target: ServingTable, messages: DataFrame, classifier: Class
 def write_collapsed(articles: DataFrame, target: ParquetTable) -> None:
     """Make ``target`` hold each article once, with its number of copies."""
     target.replace(target.checkout(), collapse_copies(articles))
+
+
+def write_verified(articles: DataFrame, outlets: DataFrame, target: ParquetTable) -> None:
+    """Make ``target`` hold each article with its verification status and the evidence for it."""
+    target.replace(target.checkout(), verify_articles(articles, outlets))

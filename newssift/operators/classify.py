@@ -3,11 +3,13 @@
 Only the texts cross into Python, in Arrow batches. Building the model input and reading the verdict stay in the JVM.
 """
 
+import hashlib
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift import sizing
@@ -16,11 +18,18 @@ from newssift.functions.verdicts import is_flagged
 from newssift.operators.dating import with_folder
 from newssift.operators.messages import decode_messages
 from newssift.operators.skew import lookup
-from newssift.services.classifier import Classifier, Model, RetryRule, Translator, ask, try_translate
-from newssift.sources.workspace import materialize
+from newssift.services.classifier import Call, Classifier, Model, RetryRule, Translator, ask, try_translate
+from newssift.sources.logs import ParquetLog
+from newssift.sources.workspace import materialize, scratch_path
 
 _ANSWER = "response string, attempts int, error string"
 _ARROW_ANSWER = pa.struct([("response", pa.string()), ("attempts", pa.int32()), ("error", pa.string())])
+_CALL = "called_at: timestamp, http_status: int, latency_ms: int, body: string"
+_ARROW_CALL = pa.struct(zip(Call._fields, [pa.timestamp("us", "UTC"), pa.int32(), pa.int32(), pa.string()]))
+_ARROW_LOGGED_ANSWER = pa.struct([("response", pa.string()), ("calls", pa.list_(_ARROW_CALL))])
+
+# Under a bound on calls, answers are saved whenever each of the concurrent callers has asked about so many texts.
+TEXTS_PER_CALLER_AND_WAVE = 1000
 
 
 def with_model_input(articles: DataFrame) -> DataFrame:
@@ -41,51 +50,89 @@ def call_model(rows: DataFrame, model: Model, text: str = "text_en", retry: Retr
     return rows.withColumn("_answer", answer).select(*rows.columns, "_answer.*")
 
 
-def classify(articles: DataFrame, classifier: Classifier) -> DataFrame:
+def classify(articles: DataFrame, classifier: Classifier, memory: str | None = None) -> DataFrame:
     """Set every article's ``is_fake`` and ``model_failed`` from its title and summary. No answer means not fake.
 
     Services without a bound on calls are asked where the rows lie, with no shuffle, and copies within an Arrow batch
-    share a call. With a bound, calls are scarcer than shuffles, so a batch job asks about each distinct text once.
+    share a call. With a bound or a ``memory`` folder, a batch job goes through :func:`text_verdicts`.
     """
-    return _classify(articles, classifier, model_input())
+    if articles.isStreaming or not (classifier.max_concurrent_calls or memory):
+        return _ask_in_place(articles, classifier, model_input())
+    # Read once, or an input that is still growing would have rows that nobody was asked about.
+    keyed = materialize(articles.drop("is_fake", "model_failed").withColumn("text_key", digest(model_input())))
+    return lookup(keyed, text_verdicts(keyed, model_input(), classifier, memory), ["text_key"]).drop("text_key")
 
 
-def classify_marked(articles: DataFrame, classifier: Classifier, mark: str) -> DataFrame:
-    """Set ``is_fake`` where the column ``mark`` is true. The other rows keep their verdict and cost no call."""
-    remembered = articles.withColumn("_kept", F.col("is_fake"))
-    asked = _classify(remembered, classifier, F.when(F.col(mark), model_input()))
-    verdict = F.when(F.col(mark), F.col("is_fake")).otherwise(F.col("_kept"))
-    return asked.withColumn("is_fake", verdict).select(*articles.columns)
+def classify_with_calls(articles: DataFrame, classifier: Classifier) -> DataFrame:
+    """Classify the rows where they lie, and add each one's attempts as ``calls``, for a call log."""
+    return _ask_in_place(articles, classifier, model_input(), with_calls=True)
 
 
-def enrich(messages: DataFrame, classifier: Classifier) -> DataFrame:
+def enrich(messages: DataFrame, classifier: Classifier, with_calls: bool = False) -> DataFrame:
     """Decode, classify and date messages, which gives them all the columns of the lake."""
-    return with_folder(classify(decode_messages(messages).drop("value"), classifier))
+    judge = classify_with_calls if with_calls else classify
+    return with_folder(judge(decode_messages(messages).drop("value"), classifier))
 
 
-def text_verdicts(rows: DataFrame, text: Column, classifier: Classifier) -> DataFrame:
-    """Ask about each distinct text now, and fix ``is_fake`` and ``model_failed`` under its digest ``text_key``."""
-    texts = rows.select(text.alias("text")).distinct()
-    verdicts = _ask_in_place(texts, classifier, F.col("text"))
-    return materialize(verdicts.select(digest("text").alias("text_key"), "is_fake", "model_failed"), "verdicts")
+def text_verdicts(rows: DataFrame, text: Column, classifier: Classifier, memory: str | None = None) -> DataFrame:
+    """Ask about each distinct text now, and fix ``is_fake`` and ``model_failed`` under its digest ``text_key``.
 
-
-def _classify(rows: DataFrame, classifier: Classifier, text: Column) -> DataFrame:
-    if rows.isStreaming or not classifier.max_concurrent_calls:
-        return _ask_in_place(rows, classifier, text)
-    # Read once, or an input that is still growing would have rows that nobody was asked about.
-    keyed = materialize(rows.drop("is_fake", "model_failed").withColumn("text_key", digest(text)), "articles")
-    return lookup(keyed, text_verdicts(keyed, text, classifier), ["text_key"]).drop("text_key")
-
-
-def _ask_in_place(rows: DataFrame, classifier: Classifier, text: Column) -> DataFrame:
-    calls_per_task = 1
+    Under a bound on calls the texts are asked about in waves, and each wave's answers are saved before the next starts.
+    So a lost task repeats few calls, and with a ``memory`` folder a job that is started again repeats no saved answer.
+    """
+    spark = rows.sparkSession
+    saved = saved_verdicts(spark, memory or scratch_path(spark, "verdicts"), classifier)
+    texts = rows.select(text.alias("text")).distinct().withColumn("text_key", digest("text"))
+    if memory:
+        texts = texts.join(saved.read().where(~F.col("model_failed")), "text_key", "anti")
+    for wave in _waves(texts, classifier):
+        saved.append(_ask_in_place(wave, classifier, F.col("text")))
+    if not memory:
+        return saved.read()
+    # A text may have failed in one run and been answered in another.
+    merged = F.bool_or("is_fake").alias("is_fake"), F.bool_and("model_failed").alias("model_failed")
+    return materialize(saved.read().groupBy("text_key").agg(*merged), "verdicts")
+
+
+def saved_verdicts(spark: SparkSession, memory: str, classifier: Classifier) -> ParquetLog:
+    """The answers in a memory folder. Each pair of translator and model has its own, so a change starts afresh."""
+    version = hashlib.sha256(classifier.version.encode()).hexdigest()[:16]
+    saved = ParquetLog(spark, f"{memory}/{version}", "text_key binary, is_fake boolean, model_failed boolean")
+    saved.create()
+    return saved
+
+
+def _waves(texts: DataFrame, classifier: Classifier) -> Iterator[DataFrame]:
+    if not classifier.max_concurrent_calls:
+        yield texts
+        return
+    texts = materialize(texts, "texts")
+    waves = math.ceil(texts.count() / (classifier.max_concurrent_calls * TEXTS_PER_CALLER_AND_WAVE))
+    dealt = texts.withColumn("wave", F.pmod(F.hash("text_key"), F.lit(waves)))
+    if waves > 1:
+        # In order of waves, so that reading one skips the files of the others.
+        dealt = materialize(dealt.orderBy("wave"), "waves")
+    for wave in range(waves):
+        yield dealt.where(F.col("wave") == wave)
+
+
+def _ask_in_place(rows: DataFrame, classifier: Classifier, text: Column, with_calls: bool = False) -> DataFrame:
+    def answer_and_calls(one: str) -> tuple[str | None, list[Call]]:
+        calls = []
+        return classifier.answer(one, calls).response, calls
+
+    threads = 1
     if classifier.max_concurrent_calls:
         tasks = min(classifier.max_concurrent_calls, sizing.core_count(rows))
-        rows, calls_per_task = rows.repartition(tasks), classifier.max_concurrent_calls // tasks
-    answer = _per_text(text, classifier.answer, _ANSWER, _ARROW_ANSWER, calls_per_task)
-    verdicts = {"is_fake": is_flagged("_response"), "model_failed": F.isnull("_response")}
-    return rows.withColumn("_response", answer["response"]).withColumns(verdicts).drop("_response")
+        rows, threads = rows.repartition(tasks), classifier.max_concurrent_calls // tasks
+    verdicts = {"is_fake": is_flagged("_answer.response"), "model_failed": F.isnull("_answer.response")}
+    if with_calls:
+        logged = f"response string, calls array<struct<{_CALL}>>"
+        answer = _per_text(text, answer_and_calls, logged, _ARROW_LOGGED_ANSWER, threads)
+        verdicts["calls"] = F.col("_answer.calls")
+    else:
+        answer = _per_text(text, classifier.answer, _ANSWER, _ARROW_ANSWER, threads)
+    return rows.withColumn("_answer", answer).withColumns(verdicts).drop("_answer")
 
 
 def _per_text(

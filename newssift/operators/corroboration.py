@@ -4,7 +4,7 @@ Two messages of one UTC day are always close enough, and across midnight only th
 next matter. So two instants per source, headline and day decide the question exactly, however many copies there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newssift.functions.dates import at_most_after, period_number
@@ -15,6 +15,7 @@ from newssift.operators.skew import lookup
 DAILY_SIGHTING = "headline string, source string, day bigint, first_sent timestamp, last_sent timestamp"
 
 _SOURCE_BLOCKS = 16
+_HEADLINE_BUCKETS = 16
 
 
 def daily_sightings(decoded: DataFrame) -> DataFrame:
@@ -27,13 +28,18 @@ def daily_sightings(decoded: DataFrame) -> DataFrame:
 def unreported_pairs(new: DataFrame, history: DataFrame, reported: DataFrame) -> DataFrame:
     """The ``headline, source_a, source_b`` that new daily sightings add. The history includes the new ones.
 
-    Of history and reported pairs, only the new sightings' headlines and days take part.
+    Pairs carry their headline's ``bucket``. Only the new sightings' buckets, and the days next to theirs, are read.
     """
-    first_day, last_day = new.agg(F.min("day") - 1, F.max("day") + 1).first()
+    days, buckets = new.agg(F.collect_set("day"), F.collect_set(_bucket())).first()
     headlines = new.select("headline").distinct()
-    nearby = history.where(F.col("day").between(first_day, last_day))
+    nearby = history.where(F.col("day").isin(sorted({day + shift for day in days for shift in (-1, 0, 1)})))
     pairs = _close_pairs(new, lookup(nearby, headlines, ["headline"], "semi"))
-    return pairs.join(lookup(reported, headlines, ["headline"], "semi"), pairs.columns, "anti")
+    known = lookup(reported.where(F.col("bucket").isin(buckets)), headlines, ["headline"], "semi")
+    return pairs.join(known, pairs.columns, "anti").withColumn("bucket", _bucket())
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("headline"), F.lit(_HEADLINE_BUCKETS))
 
 
 def _close_pairs(new: DataFrame, known: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def unanswered_articles(calls: DataFrame, retry: RetryRule = RetryRule()) -> Dat
     return asked_about.join(requests.where(~F.col("answered")), "request_id").select("source", "title").distinct()
 
 
+def unanswered_requests(calls: DataFrame) -> DataFrame:
+    """Each ``request_id`` on which all attempts so far have failed, those of repairs too, with their number."""
+    answered = F.bool_or(F.isnull("error")).alias("answered")
+    requests = with_call_error(calls).groupBy("request_id").agg(answered, F.max("attempt").alias("attempts"))
+    return requests.where(~F.col("answered")).drop("answered")
+
+
 def outages(calls: DataFrame) -> DataFrame:
     """The stretches of six-hourly runs in which more than half of the calls failed."""
     run, failed = run_number("called_at").alias("run"), F.isnotnull("error").alias("failed")

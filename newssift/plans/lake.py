@@ -1,6 +1,6 @@
 """Reading, reprocessing and repairing a restored copy of the snapshot's lake."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from newssift.operators.dating import folder_moves
 from newssift.operators.messages import decode_messages
 from newssift.operators.skew import join_null_safe
 from newssift.schemas import ARTICLE_FIELDS, FOLDER_FIELDS
-from newssift.sources.lake import DayRange, FolderChoice, Month
+from newssift.sources.lake import DayRange, FolderChoice, Lake, Month
 from newssift.sources.snapshot import Snapshot
 from newssift.sources.workspace import materialize
 
@@ -57,6 +57,23 @@ def reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def lake_commit(spark: SparkSession, data_dir: str, retention: timedelta = timedelta(0)) -> DataFrame:
+    """Reprocess the lake in place, and count what a new reader sees after an abandoned try, the commit and expiry."""
+    snapshot = Snapshot(spark, data_dir)
+    lake, classifier = snapshot.restore_lake(), snapshot.classifier()
+
+    def seen(stage: str) -> DataFrame:
+        folders = Lake(spark, lake.path).read().groupBy(F.lit(stage).alias("stage"), *FOLDER_FIELDS)
+        return materialize(folders.agg(F.count("*").alias("records"), F.count_if("is_fake").alias("fake_records")))
+
+    lake.stage(reprocess.reprocessed(lake.read(), classifier))
+    stopped = seen("stopped")
+    reprocess.reprocess_in_place(lake, classifier)
+    committed = seen("committed")
+    lake.expire(retention)
+    return stopped.union(committed).union(seen("expired"))
+
+
 def reprocess_days(spark: SparkSession, data_dir: str, month: Month = LATEST_MONTH) -> DataFrame:
     """Classify one month's folders again in place, and count every folder's fakes before and after."""
     snapshot = Snapshot(spark, data_dir)

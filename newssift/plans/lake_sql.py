@@ -35,6 +35,13 @@ FROM {dated("lacking")} JOIN verdicts ON article IS NOT DISTINCT FROM [{ARTICLE}
 
 REPROCESS_HISTORY = f"SELECT {ARTICLE}, verdict AS is_fake, year, month, day FROM {dated(classified(_LAKE_ARTICLES))}"
 
+LAKE_COMMIT = f"""
+SELECT stage, year, month, day, count(*) AS records, count(*) FILTER (is_fake) AS fake_records
+FROM (SELECT 'stopped' AS stage, * FROM news_lake
+      UNION ALL SELECT unnest(['committed', 'expired']), * FROM ({REPROCESS_HISTORY}))
+GROUP BY ALL
+"""
+
 REPROCESS_DAYS = f"""
 SELECT year, month, day, coalesce(year = 2025 AND month = 3, false) AS rewritten, count(*) AS records,
        count(*) FILTER (is_fake) AS fake_before,

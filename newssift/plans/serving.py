@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newssift.jobs import serving
+from newssift.jobs import repair, serving
 from newssift.operators.copies import CURRENT_KEY, sink_differences
+from newssift.operators.verification import VERIFIED_ARTICLE
 from newssift.schemas import SERVING_FIELDS
 from newssift.sources.folders import ParquetTable
 from newssift.sources.serving import open_serving_table
@@ -69,4 +70,12 @@ def rescore_unanswered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify again the rows that the earlier model may not have answered, and give the whole table."""
     snapshot = Snapshot(spark, data_dir)
     table = snapshot.restore_serving_table()
-    return serving.rescore_unanswered(table, snapshot.table("model_calls"), snapshot.classifier())
+    return repair.rescore_unanswered(table, snapshot.table("model_calls"), snapshot.classifier())
+
+
+def verify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each article's verification status, from satire, fact-checks, the model and other outlets, and give it."""
+    snapshot = Snapshot(spark, data_dir)
+    verified = ParquetTable(spark, snapshot.scratch("verified"), VERIFIED_ARTICLE)
+    serving.write_verified(snapshot.table("news_articles"), snapshot.table("outlets"), verified)
+    return verified.read()

@@ -1,6 +1,7 @@
 """What the serving table plans return, in DuckDB SQL."""
 
-from newssift.plans.common_sql import ANSWERED, ARTICLE, MESSAGES, classified
+from newssift.plans.analytics_sql import FACT_CHECK_MATCHES
+from newssift.plans.common_sql import ANSWERED, ARTICLE, HEADLINE, MESSAGES, classified
 
 LAKE_AS_SERVING_ROWS = f"SELECT {ARTICLE}, is_fake FROM news_lake"
 
@@ -58,3 +59,20 @@ marked AS (
     FROM news_articles AS a)
 SELECT {ARTICLE}, if(rescored, verdict, is_fake) AS is_fake, rescored FROM {classified("marked")}
 """
+
+VERIFY_ARTICLES = f"""
+WITH titles AS MATERIALIZED (
+    SELECT source, title, category, {HEADLINE} AS headline, bool_or(is_fake) AS model_verdict
+    FROM news_articles JOIN outlets USING (source) WHERE title <> '' AND category <> 'factcheck' GROUP BY ALL),
+matches AS MATERIALIZED ({FACT_CHECK_MATCHES})
+SELECT * EXCLUDE (category),
+       CASE WHEN category = 'satire' THEN 'satire' WHEN fact_checks > 0 THEN 'disputed'
+            WHEN model_verdict THEN 'flagged' WHEN other_outlets > 0 THEN 'corroborated'
+            WHEN NOT model_verdict THEN 'passed' ELSE 'unchecked' END AS status
+FROM (
+    SELECT source, title, category, model_verdict,
+           (SELECT count(*) FROM matches WHERE claim_source = own.source AND claim_title = own.title) AS fact_checks,
+           (SELECT count(DISTINCT source) FROM titles WHERE category = 'press' AND source <> own.source
+                AND headline = own.headline AND length(headline) >= 20) AS other_outlets
+    FROM titles AS own)
+"""

@@ -13,6 +13,7 @@ from newssift.jobs.report import COUNTS, read_report
 from newssift.operators.copies import sink_counts
 from newssift.operators.messages import decode_messages
 from newssift.schemas import ARTICLE, ARTICLE_FIELDS, MESSAGE
+from newssift.sources.sessions import SessionTable
 from newssift.sources.snapshot import Snapshot
 from newssift.streaming import alerts, articles, enrichment, monitors
 from newssift.streaming.runner import StreamRun
@@ -61,9 +62,9 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for (number,) in sorted(snapshot.table("feed_payloads").select(run_number("fetched_at")).distinct().collect()):
         start = datetime.fromtimestamp(number * RUN_SECONDS, timezone.utc)
         published, quality = cycle.run(feeds, payloads, start)
-        metrics = quality["metrics"]
-        fakes = metrics["is_fake_distribution"].get("True", 0)
-        reports.append((start, published, *(metrics[name] for name in COUNTS), fakes, quality["status"]))
+        metrics = quality.get("metrics", {})
+        fakes = metrics["is_fake_distribution"].get("True", 0) if metrics else None
+        reports.append((start, published, *map(metrics.get, COUNTS), fakes, quality["status"]))
     return spark.createDataFrame(reports, _RUN_ROW)
 
 
@@ -111,7 +112,7 @@ def stream_verdict_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scrape_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's sending bursts."""
     snapshot = Snapshot(spark, data_dir)
-    sessions = monitors.scrape_session_table(spark, snapshot.scratch("sessions"))
+    sessions = SessionTable(spark, snapshot.scratch("sessions"))
     monitors.start_scrape_sessions(snapshot.restore_topic(), sessions, _new_run(snapshot)).awaitTermination()
     return sessions.read()
 
@@ -130,7 +131,7 @@ def stream_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     reported = alerts.corroboration_table(spark, snapshot.scratch("corroborated"))
     alerts.start_corroboration(snapshot.restore_topic(), reported, _new_run(snapshot)).awaitTermination()
-    return reported.read()
+    return reported.read().drop("bucket")
 
 
 def _enriched_sinks(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:

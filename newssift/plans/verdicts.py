@@ -9,7 +9,7 @@ from newssift.operators import classify, model_log
 from newssift.operators.messages import decode_messages
 from newssift.services.classifier import Classifier
 from newssift.services.standins import offline_model, offline_translator
-from newssift.services.web import HttpModel, HttpTranslator
+from newssift.services.web import HttpModel, HttpTranslator, KeepAlive, Transport
 from newssift.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -34,11 +34,12 @@ def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("message_id", "is_fake", "model_failed")
 
 
-def classify_with_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_with_live_services(spark: SparkSession, data_dir: str, transport: Transport = KeepAlive()) -> DataFrame:
     """Each message's verdict from the web services, asking about each text once and with few calls at a time.
 
     The session names the services in ``spark.newssift.translator.url`` and ``spark.newssift.model.url``, and may set
-    ``spark.newssift.maxConcurrentCalls``, one per core by default. A service without an address is replaced by its
+    ``spark.newssift.maxConcurrentCalls``, one per core by default. With a folder in ``spark.newssift.answers``, a run
+    that was stopped goes on from the answers that it had saved. A service without an address is replaced by its
     stand-in, with a warning. The columns ``translator`` and ``model`` say who answered.
     """
     snapshot = Snapshot(spark, data_dir)
@@ -47,14 +48,17 @@ def classify_with_live_services(spark: SparkSession, data_dir: str) -> DataFrame
     )
     if not (translator_url and model_url):
         log.warning("the translator or the model has no address, so its stand-in answers")
+    translator = translator_url and HttpTranslator(translator_url, transport=transport)
+    model = model_url and HttpModel(model_url, transport=transport)
     classifier = Classifier(
-        HttpTranslator(translator_url) if translator_url else offline_translator(snapshot.table("glossary")),
-        HttpModel(model_url) if model_url else offline_model(snapshot.table("model_terms")),
+        translator or offline_translator(snapshot.table("glossary")),
+        model or offline_model(snapshot.table("model_terms")),
         max_concurrent_calls=int(max_calls or spark.sparkContext.defaultParallelism),
     )
     articles = decode_messages(snapshot.spread("raw_news")).select("message_id", "title", "summary")
     answered_by = {"translator": F.lit(classifier.translator.version), "model": F.lit(classifier.model.version)}
-    return classify.classify(articles, classifier).drop("title", "summary").withColumns(answered_by)
+    judged = classify.classify(articles, classifier, spark.conf.get("spark.newssift.answers", None))
+    return judged.drop("title", "summary").withColumns(answered_by)
 
 
 def decode_verdict(spark: SparkSession, data_dir: str) -> DataFrame:

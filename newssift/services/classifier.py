@@ -47,6 +47,15 @@ class Answer(NamedTuple):
     error: str | None
 
 
+class Call(NamedTuple):
+    """One attempt as it is logged. It starts so many microseconds into 1970, and has no status without a reply."""
+
+    called_at: int
+    http_status: int | None
+    latency_ms: int
+    body: str | None
+
+
 @dataclass(frozen=True)
 class RetryRule:
     """How patiently the model is asked."""
@@ -71,10 +80,10 @@ class Classifier:
         """Changes whenever earlier answers no longer hold."""
         return json.dumps([self.translator.version, self.model.version])
 
-    def answer(self, text: str) -> Answer:
-        """Translate the text if that works, and ask the model about it."""
+    def answer(self, text: str, calls: list[Call] | None = None) -> Answer:
+        """Translate the text if that works, and ask the model about it. Each attempt is added to ``calls``."""
         translation = try_translate(self.translator, text)
-        return ask(self.model, text if translation is None else translation, self.retry)
+        return ask(self.model, text if translation is None else translation, self.retry, calls)
 
 
 def try_translate(translator: Translator, text: str) -> str | None:
@@ -85,7 +94,7 @@ def try_translate(translator: Translator, text: str) -> str | None:
         return None
 
 
-def ask(model: Model, text: str, retry: RetryRule = RetryRule()) -> Answer:
+def ask(model: Model, text: str, retry: RetryRule = RetryRule(), calls: list[Call] | None = None) -> Answer:
     """Ask until the model gives a JSON reply or the attempts are used up.
 
     A bad status shows that the model is up, so it is asked again at once. Any other failure is followed by a pause.
@@ -93,22 +102,29 @@ def ask(model: Model, text: str, retry: RetryRule = RetryRule()) -> Answer:
     request = json.dumps({"text": text})
     error = NO_REPLY
     for attempt in range(1, retry.attempts + 1):
-        response, error = _attempt(model, request, retry.timeout_s)
-        if error is None:
-            return Answer(response, attempt, None)
+        call = _attempt(model, request, retry.timeout_s)
+        if calls is not None:
+            calls.append(call)
+        if (error := _error_of(call)) is None:
+            return Answer(call.body, attempt, None)
         if error != HTTP_ERROR:
             retry.sleep(retry.pause_s)
     return Answer(None, retry.attempts, error)
 
 
-def _attempt(model: Model, request: str, timeout_s: float) -> tuple[str | None, str | None]:
+def _attempt(model: Model, request: str, timeout_s: float) -> Call:
+    start = time.time_ns()
     try:
         status, body = model.post(request, timeout_s)
     except Exception:
-        return None, NO_REPLY
-    if status != HTTP_OK:
-        return None, HTTP_ERROR
-    return (body, None) if _is_json(body) else (None, INVALID_JSON)
+        status = body = None
+    return Call(start // 1000, status, (time.time_ns() - start) // 1_000_000, body)
+
+
+def _error_of(call: Call) -> str | None:
+    if call.http_status != HTTP_OK:
+        return NO_REPLY if call.http_status is None else HTTP_ERROR
+    return None if _is_json(call.body) else INVALID_JSON
 
 
 def _is_json(body: str | None) -> bool:

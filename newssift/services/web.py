@@ -1,14 +1,48 @@
 """HTTP clients: for a translator and a model that run as web services, and for feeds."""
 
 import json
-from dataclasses import dataclass
-from http.client import HTTPException
+import threading
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 from newssift.services.classifier import HTTP_OK, Reply
 
+# Posts a JSON document to an address, with a timeout in seconds. It is pickled to the executors.
+Transport = Callable[[str, str, float], Reply]
+
+
+class KeepAlive:
+    """A transport that keeps one open connection for each thread and host."""
+
+    def __init__(self) -> None:
+        self._of_thread = threading.local()
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+    def __call__(self, url: str, document: str, timeout_s: float) -> Reply:
+        """Post the document. A connection that the server has closed meanwhile is replaced, once."""
+        request, idle = _web_request(url), vars(self._of_thread)
+        origin = f"{request.type}://{request.host}"
+        reused = idle.pop(origin, None)
+        kind = HTTPSConnection if request.type == "https" else HTTPConnection
+        connection = reused or kind(request.host, timeout=timeout_s)
+        try:
+            connection.request("POST", request.selector, document.encode(), {"Content-Type": "application/json"})
+            response = connection.getresponse()
+            reply = Reply(response.status, response.read().decode(errors="replace"))
+        except Exception as error:
+            connection.close()
+            if reused and isinstance(error, ConnectionError):
+                return self(url, document, timeout_s)
+            raise
+        idle[origin] = connection
+        return reply
+
 
 @dataclass(frozen=True)
 class HttpModel:
@@ -16,6 +50,7 @@ class HttpModel:
 
     url: str
     release: str = ""
+    transport: Transport = field(default_factory=KeepAlive)
 
     @property
     def version(self) -> str:
@@ -24,7 +59,7 @@ class HttpModel:
 
     def post(self, request: str, timeout_s: float) -> Reply:
         """Send one request."""
-        return _post_json(self.url, request, timeout_s)
+        return self.transport(self.url, request, timeout_s)
 
 
 @dataclass(frozen=True)
@@ -34,6 +69,7 @@ class HttpTranslator:
     url: str
     release: str = ""
     timeout_s: float = 15.0
+    transport: Transport = field(default_factory=KeepAlive)
 
     @property
     def version(self) -> str:
@@ -42,7 +78,7 @@ class HttpTranslator:
 
     def translate(self, text: str) -> str:
         """Translate from whatever language the service detects."""
-        reply = _post_json(self.url, json.dumps({"q": text, "source": "auto", "target": "en"}), self.timeout_s)
+        reply = self.transport(self.url, json.dumps({"q": text, "source": "auto", "target": "en"}), self.timeout_s)
         if reply.status != HTTP_OK:
             raise OSError(f"the translator answered with status {reply.status}")
         return json.loads(reply.body)["translatedText"]
@@ -58,23 +94,18 @@ class Download(NamedTuple):
 def download(url: str, timeout_s: float = 10.0) -> Download:
     """Get a feed's body, whatever its status."""
     try:
-        return Download(*_send(Request(url), timeout_s))
+        try:
+            response = urlopen(_web_request(url), timeout=timeout_s)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            return Download(response.status, response.read())
     except (OSError, HTTPException, ValueError):
         return Download(None, None)
 
 
-def _post_json(url: str, document: str, timeout_s: float) -> Reply:
-    status, body = _send(Request(url, document.encode(), {"Content-Type": "application/json"}), timeout_s)
-    return Reply(status, body.decode(errors="replace"))
-
-
-def _send(request: Request, timeout_s: float) -> tuple[int, bytes]:
+def _web_request(url: str) -> Request:
     # Addresses come from data, and must not be able to name an executor's own files.
-    if request.type not in ("http", "https"):
-        raise ValueError(f"{request.full_url} is no web address")
-    try:
-        response = urlopen(request, timeout=timeout_s)
-    except HTTPError as refusal:
-        response = refusal
-    with response:
-        return response.status, response.read()
+    if (request := Request(url)).type not in ("http", "https"):
+        raise ValueError(f"{url} is no web address")
+    return request

@@ -1,121 +1,167 @@
-"""Folders of data files that can be changed safely by jobs that may stop at any moment."""
+"""Stores whose rows can be replaced, by jobs that may stop at any moment, on file systems without a cheap rename."""
 
 import json
-import posixpath
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta, timezone
 from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newssift.sources.paths import SharedPath
+from newssift.sources.paths import OwnFolder, SharedPath
 
-_FILE_THREADS = 8
-_FEW_FILES = 16
+# Gives those of a store's rows that a job is going to change, with all their columns.
+RowChoice = Callable[[DataFrame], DataFrame]
 
+_LOAD = "load="
+_REPLACES = ".replaces"
+_written_by_this_run: dict[str, OwnFolder] = {}
 
-class DataFolder:
-    """A plain folder of data files, which any Spark or Hive reader can read.
 
-    Spark's own append doubles rows when it is repeated, and its overwrite loses them when it is interrupted. So a
-    change is first written beside the data, under ``_changes``, which readers ignore. A note then commits it, and only
-    after that are files moved in. The next writer finishes any change that has a note. Replaced files aren't deleted
-    but set aside under ``_changes/retired``.
-    """
+class FolderStore:
+    """Each change writes a new ``load=`` folder and then one small note in ``_commits``, which makes it current.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = SharedPath.of(spark, path)
-        self._changes = self.root / "_changes"
-
-    def commit(self, writer: DataFrameWriter, load_id: str | None = None, retire: Sequence[str] = ()) -> bool:
-        """Add what ``writer`` writes and retire the given files. Gives False if the ``load_id`` is there already."""
-        self._finish_pending()
-        note_name = f"{quote(load_id or uuid.uuid4().hex, safe='')}.json"
-        if (self._changes / "done" / note_name).exists():
-            return False
-        staged = (self._changes / "staged").new_folder("change")
-        try:
-            change = self._stage(writer, staged, self.root.relative_paths(retire))
-        except Exception:
-            staged.remove()
-            raise
-        (self._changes / "pending" / note_name).create_text(json.dumps(change))
-        self._finish_pending()
-        staged.remove()
-        return True
+    The note also names what the load replaces: whole loads, or some of their *parts*. Readers follow the notes, so they
+    see a change entirely or not at all, and no data is ever moved. Parts that lie directly in the store's folder, as
+    other programs write them, count as committed.
+    """
 
-    def prepare(self) -> None:
-        """Create the folder if it is absent, and finish any change that was interrupted."""
-        self.root.make_folder()
-        self._finish_pending()
-
-    def _stage(self, writer: DataFrameWriter, staged: SharedPath, retire: list[str]) -> dict:
-        writer.save(str(staged))
-        written = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(staged))
-        self._finish_pending()
-        if not all(_in_parallel(lambda name: (self.root / name).exists(), retire)):
-            raise RuntimeError(f"another job has replaced the same rows of {self.root}; run this one again")
-        return {"name": staged.name, "add": staged.relative_paths(written.inputFiles()), "retire": retire}
-
-    def _finish_pending(self) -> None:
-        for note in self._changes.glob("pending/*.json"):
-            try:
-                change = json.loads(note.read_text())
-            except FileNotFoundError:
-                # Another writer has just finished this one.
-                continue
-            _move_files(change["add"], self._changes / "staged" / change["name"], self.root)
-            _move_files(change["retire"], self.root, self._changes / "retired" / change["name"])
-            _move_files([note.name], self._changes / "pending", self._changes / "done")
-
-
-class ParquetTable:
-    """A table that needs no server: a folder of Parquet files with a declared schema."""
+    #: Where the parts lie in a load, as a pattern.
+    parts: str
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
-        self._folder = DataFolder(spark, path)
+        self.schema = schema
+        self._root = SharedPath.of(spark, path)
+        self._checked_out: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
     def read(self) -> DataFrame:
-        """All rows. Reading a table that was never created is an error."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """All rows, and those appended later, as a stream."""
-        self._folder.prepare()
-        return file_stream(self.spark, files_per_batch).schema(self.schema).parquet(self.path)
+        """All current rows. Reading a store that was never created is an error."""
+        return self._rows(self._current())
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        self._folder.prepare()
+        """Create the store, empty, unless it exists."""
+        self._root.make_folder()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Add rows, creating the table if it is absent. Repeating a ``load_id`` adds nothing and gives False."""
-        return self._folder.commit(self._writer(rows), load_id)
+        """Add rows, creating the store if it is absent. Repeating a ``load_id`` adds nothing and gives False."""
+        if load_id and self._root.glob(f"_commits/{quote(load_id, safe='')}@*"):
+            return False
+        self._commit(self.stage(rows), load_id)
+        return True
 
-    def checkout(self) -> DataFrame:
-        """The present rows, for a job that is going to write to the table."""
-        self._folder.prepare()
-        return self.read()
+    def checkout(self, needed: RowChoice | None = None) -> DataFrame:
+        """The rows that a job is going to replace: all, or those in the parts that hold a ``needed`` row."""
+        self.create()
+        current = self._current()
+        if needed and current:
+            part = F.regexp_extract("_file", f"^.*/{self.parts.replace('*', '[^/]*')}", 0)
+            touched = needed(self._rows(current, with_file=True)).select(part).distinct()
+            current = self._root.relative_paths(uri for (uri,) in touched.collect())
+        return self._checkout(current)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows as a new load, which no reader sees before it is committed, and give its name."""
+        load = self._root.new_folder(f"{_LOAD}{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+        _written_by_this_run[str(load)] = load
+        with load.removed_on_error():
+            self._writer(rows).save(str(load))
+        return load.name
 
     def replace(self, checked_out: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of what :meth:`checkout` gave. Rows that were appended since are kept."""
-        self._folder.commit(self._writer(rows), retire=checked_out.inputFiles())
+        old, load = self._checked_out[checked_out], self.stage(rows)
+        gone = self._replaced(self._notes())
+        begun = {_load_of(part) for part in gone}
+        if any(part in gone or part in begun or _load_of(part) in gone for part in old):
+            raise RuntimeError(f"another job has replaced the same rows of {self._root}; run this one again")
+        self._commit(load, replaces=old)
+
+    def expire(self, retention: timedelta) -> list[str]:
+        """Free the data that was replaced, or staged and abandoned, at least so long ago.
+
+        The retention has to outlast the longest read and write of the store. What this process wrote is deleted. The
+        paths of other runs' expired data are given back, for whoever manages the storage to delete.
+        """
+        deadline, notes = datetime.now(timezone.utc) - retention, self._notes()
+        replaced = self._replaced({load: note for load, note in notes.items() if note.modified() <= deadline})
+        staged = [load for load in self._root.glob(f"{_LOAD}*") if load.name not in notes]
+        left = []
+        for part in sorted(replaced | {load.name for load in staged if load.modified() <= deadline}):
+            if own := _written_by_this_run.get(str(self._root / _load_of(part))):
+                own.remove(part.partition("/")[2])
+            if (self._root / part).exists():
+                left.append(str(self._root / part))
+        return left
+
+    def _reader(self) -> DataFrameReader:
+        raise NotImplementedError
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.to(self.schema).write.format("parquet")
-
+        raise NotImplementedError
+
+    def _commit(self, load: str, load_id: str | None = None, replaces: Sequence[str] = ()) -> None:
+        name = f"{quote(load_id or uuid.uuid4().hex, safe='')}@{load}{_REPLACES if replaces else ''}"
+        (self._root / "_commits" / name).create_text(json.dumps(replaces))
+
+    def _notes(self) -> dict[str, SharedPath]:
+        """The note of each committed load. If two jobs raced with the same load id, the first counts."""
+        by_id = {}
+        for note in self._root.glob("_commits/*@*"):
+            by_id.setdefault(note.name.partition("@")[0], []).append(note)
+        firsts = (rivals[0] if len(rivals) == 1 else min(rivals, key=SharedPath.modified) for rivals in by_id.values())
+        return {note.name.partition("@")[2].removesuffix(_REPLACES): note for note in firsts}
+
+    def _replaced(self, notes: dict[str, SharedPath]) -> set[str]:
+        lists = (json.loads(note.read_text()) for note in notes.values() if note.name.endswith(_REPLACES))
+        return {part for parts in lists for part in parts}
+
+    def _current(self, in_parts: bool = False) -> list[str]:
+        """The current data, relative to the store. An untouched load is named as a whole, unless ``in_parts``."""
+        notes = self._notes()
+        gone = self._replaced(notes)
+        begun = {_load_of(part) for part in gone}
+        loads = [load for load in notes if load not in gone]
+        whole = set() if in_parts else set(loads) - begun
+        patterns = [self.parts, *(f"{load}/{self.parts}" for load in loads if load not in whole)]
+        parts = (str(part).removeprefix(f"{self._root}/") for pattern in patterns for part in self._root.glob(pattern))
+        return sorted(whole) + [part for part in parts if part not in gone]
+
+    def _checkout(self, current: list[str]) -> DataFrame:
+        rows = self._rows(current)
+        self._checked_out[rows] = current
+        return rows
+
+    def _rows(self, current: Sequence[str], with_file: bool = False) -> DataFrame:
+        if not current:
+            # A store without any load may be a single file, or missing, which the reader then reports.
+            is_ours = self._root.glob(f"{_LOAD}*")
+            return no_rows(self.spark, self.schema) if is_ours else self._reader().schema(self.schema).load(self.path)
+        columns = [*StructType.fromDDL(self.schema).names, *[F.col("_metadata.file_path").alias("_file")] * with_file]
+
+        def read(parts: Sequence[str]) -> DataFrame:
+            reader = self._reader().schema(f"{self.schema}, load string").option("basePath", str(self._root))
+            return reader.load([str(self._root / part) for part in parts]).select(*columns)
+
+        loaded = [part for part in current if part.startswith(_LOAD)]
+        adopted = [part for part in current if not part.startswith(_LOAD)]
+        return read(loaded).union(read(adopted)) if loaded and adopted else read(current)
+
+
+class ParquetTable(FolderStore):
+    """A table that needs no server. Its parts are files, so a change to a few rows rewrites only a few files."""
+
+    parts = "*.parquet"
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for every file that appears in a folder. By default Spark skips those that are over a week old."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.to(StructType.fromDDL(self.schema)).write.format("parquet")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -123,14 +169,5 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def _move_files(names: list[str], origin: SharedPath, target: SharedPath) -> None:
-    _in_parallel(lambda folder: (target / folder).make_folder(), {posixpath.dirname(name) for name in names})
-    _in_parallel(lambda name: (origin / name).move_to(target / name), names)
-
-
-def _in_parallel(action: Callable[[str], object], names: Collection[str]) -> list:
-    """Each action is a call to the file system, which may be far away."""
-    if len(names) <= _FEW_FILES:
-        return [action(name) for name in names]
-    with ThreadPoolExecutor(_FILE_THREADS) as pool:
-        return list(pool.map(action, names))
+def _load_of(part: str) -> str:
+    return part.partition("/")[0]

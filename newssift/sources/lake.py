@@ -5,10 +5,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from newssift.schemas import FOLDER_FIELDS, LAKE_FIELDS, LAKE_ROW
-from newssift.sources.folders import DataFolder, no_rows
+from newssift.sources.folders import FolderStore
 
 # Chooses folders by year, month and day. A part is None where its writer had no date.
 FolderChoice = Callable[[int | None, int | None, int | None], bool]
@@ -39,44 +39,37 @@ class Month:
         return (year, month) == (self.year, self.month)
 
 
-class Lake:
-    """Reads and writes a lake. The folder that a row lies in is whatever its year, month and day columns say."""
+class Lake(FolderStore):
+    """Reads and writes a lake. Each load has its own day folders, which are its parts.
+
+    The folder that a row lies in is whatever its year, month and day columns say.
+    """
+
+    parts = "year=*/month=*/day=*"
 
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 1_000_000):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path, LAKE_ROW)
         self.rows_per_file = rows_per_file
-        self._folder = DataFolder(spark, path)
 
     def read(self, folders: FolderChoice | None = None) -> DataFrame:
         """The whole lake, or the chosen folders; the files of other folders aren't even listed."""
-        # A damaged line must stop the job, or a rewrite would quietly turn it into an empty article.
-        reader = self.spark.read.schema(LAKE_ROW).option("mode", "FAILFAST")
-        if folders is None:
-            return reader.json(self.path)
-        paths = [path for path in map(str, self._folder.root.glob("year=*/month=*/day=*")) if folders(*_parts(path))]
-        return reader.option("basePath", self.path).json(paths) if paths else no_rows(self.spark, LAKE_ROW)
-
-    def create(self) -> None:
-        """Create the lake, empty, unless it exists."""
-        self._folder.prepare()
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
-        """Add rows to their folders, beside the old files. Repeating a ``load_id`` adds nothing and gives False."""
-        return self._folder.commit(self._writer(rows), load_id)
+        return super().read() if folders is None else self._rows(self._chosen(folders))
 
-    def checkout(self, folders: FolderChoice | None = None) -> DataFrame:
-        """The present rows, for a job that is going to write to the lake. A lake that is absent is created empty."""
-        self._folder.prepare()
-        return self.read(folders)
-
-    def replace(self, checked_out: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of what :meth:`checkout` gave. Files that have landed since are kept."""
-        self._folder.commit(self._writer(rows), retire=checked_out.inputFiles())
+    def checkout_folders(self, folders: FolderChoice) -> DataFrame:
+        """The rows of the chosen folders, for a job that is going to replace them."""
+        self.create()
+        return self._checkout(self._chosen(folders))
 
     def overlaps(self, other: "Lake") -> bool:
         """Whether writing to one lake could touch the other."""
-        return self._folder.root.overlaps(other._folder.root)
+        return self._root.overlaps(other._root)
+
+    def _chosen(self, folders: FolderChoice) -> list[str]:
+        return [folder for folder in self._current(in_parts=True) if folders(*_numbers(folder))]
+
+    def _reader(self) -> DataFrameReader:
+        # A damaged line must stop the job, or a rewrite would quietly turn it into an empty article.
+        return self.spark.read.format("json").option("mode", "FAILFAST")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Gathers each quiet day in one task and splits a busy one over as many as it needs.
@@ -84,5 +77,5 @@ class Lake:
         return by_day.write.format("json").option("maxRecordsPerFile", self.rows_per_file).partitionBy(*FOLDER_FIELDS)
 
 
-def _parts(folder: str) -> list[int | None]:
+def _numbers(folder: str) -> list[int | None]:
     return [int(part) if part.lstrip("-").isdigit() else None for part in _FOLDER.search(folder).groups()]

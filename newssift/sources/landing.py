@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from newssift import sizing
 from newssift.schemas import FEED, PAYLOAD
-from newssift.sources.folders import file_stream
+from newssift.sources.logs import file_stream
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -41,7 +41,7 @@ class Landing:
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.layout == "table":
-            return reader.schema(PAYLOAD).parquet(self.path)
+            return reader.schema(PAYLOAD).parquet(self.path, recursiveFileLookup=True)
         files = reader.format("binaryFile").schema(_FILE).option("recursiveFileLookup", True).load(self.path)
         return files.select(
             F.xxhash64("path").alias("payload_id"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable
-from contextlib import closing, suppress
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from urllib.parse import unquote, urlparse
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -50,6 +51,11 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path())
 
+    def modified(self) -> datetime:
+        """When the file or folder was last changed."""
+        milliseconds = self._system.getFileStatus(self._path()).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
     def overlaps(self, other: SharedPath) -> bool:
         """Whether the paths are the same or one lies inside the other."""
         mine, theirs = str(self / ""), str(other / "")
@@ -121,7 +127,18 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A folder from :meth:`SharedPath.new_folder`. It is the only kind of path that the package ever removes."""
 
-    def remove(self) -> None:
-        """Remove the folder and what was written to it. Failing to tidy up is no error."""
+    def remove(self, part: str = "") -> None:
+        """Remove the folder and what was written to it, or one part of that. Failing to tidy up is no error."""
+        if posixpath.isabs(part) or ".." in part.split("/"):
+            raise ValueError(f"{part} doesn't lie inside {self}")
         with suppress(Py4JError, OSError):
-            self._system.delete(self._path(), True)
+            self._system.delete((self / part)._path(), True)
+
+    @contextmanager
+    def removed_on_error(self) -> Iterator[None]:
+        """Leave nothing behind if the block that writes the folder fails."""
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise

@@ -1,23 +1,35 @@
 """The serving table, which dashboards and the audit read: articles with their verdicts, without any key."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newssift.errors import describe_error
+from newssift.operators.skew import lookup
 from newssift.schemas import SERVING_FIELDS, SERVING_ROW
-from newssift.sources.folders import ParquetTable, no_rows
+from newssift.sources.folders import ParquetTable, RowChoice, no_rows
 from newssift.sources.workspace import materialize
 
 ROWS_PER_RANGE = 1_000_000
 
 _STAGING_ATTEMPTS = 3
+# What dashboards filter by. Parallel reads need the first.
+_INDEXED_FIELDS = ("publish_date", "source", "is_fake")
+_REWRITE_KEY = ("source", "title")
+# Some databases compare long texts only after a cast, and this is the longest one that all of them know.
+_COMPARABLE_TEXT = "VARCHAR(32000)"
+_SQL_STATE_OF_BROKEN_CONSTRAINT = "23"
+
+log = logging.getLogger(__name__)
 
 
 class ServingTable(Protocol):
@@ -32,8 +44,8 @@ class ServingTable(Protocol):
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add the six serving columns of the rows, creating the table if absent. A ``load_id`` counts only once."""
 
-    def checkout(self) -> DataFrame:
-        """The present rows, for a job that is going to replace them."""
+    def checkout(self, needed: RowChoice | None = None) -> DataFrame:
+        """Present rows for a job that is going to replace them: all, or at least those that are ``needed``."""
 
     def replace(self, checked_out: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of what :meth:`checkout` gave, so that a stop at any moment loses none."""
@@ -79,43 +91,71 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All rows, with one connection for each range of publish dates."""
-        ranges = publish_date_ranges(self._split_days() if self.rows_per_range else [])
+        ranges = publish_date_ranges(self._split_points() if self.rows_per_range else [])
         rows = self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self.properties)
         return rows.select(*SERVING_FIELDS)
 
     def create(self) -> None:
-        """Create the table and its list of loads, unless they exist."""
+        """Create the table, its indexes where the database allows them, and its list of loads, unless they exist."""
         self._write(no_rows(self.spark, SERVING_ROW), self.name, "ignore")
-        self._write(no_rows(self.spark, "load_id string"), self._loads, "ignore")
+        if self._attempt(f"DELETE FROM {self._loads} WHERE 1 = 0") is None:
+            return
+        for field in _INDEXED_FIELDS:
+            index = f"{self.name.rpartition('.')[2]}_by_{field}"
+            if refusal := self._attempt(f'CREATE INDEX {index} ON {self.name} ("{field}")'):
+                log.warning("%s has no index on %s: %s", self.name, field, refusal)
+        self._attempt(f"CREATE TABLE {self._loads} (load_id VARCHAR(255) PRIMARY KEY)")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add rows, creating the table if it is absent. Repeating a ``load_id`` adds nothing and gives False."""
         self.create()
         load_id = load_id or uuid.uuid4().hex
-        if not self._read(self._loads).where(F.col("load_id") == load_id).isEmpty():
+        if self._has_load(load_id):
             return False
-        with self._staged(rows) as move_in, self._transaction() as connection:
-            connection.createStatement().executeUpdate(move_in)
+        with self._staged(rows.select(*SERVING_FIELDS)) as staging, self._transaction() as connection:
             receipt = connection.prepareStatement(f"INSERT INTO {self._loads} VALUES (?)")
             receipt.setString(1, load_id)
-            receipt.executeUpdate()
+            try:
+                receipt.executeUpdate()
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState().startswith(_SQL_STATE_OF_BROKEN_CONSTRAINT):
+                    return False
+                raise
+            connection.createStatement().executeUpdate(self._insert_from(staging))
         return True
 
-    def checkout(self) -> DataFrame:
-        """A copy of the present rows in the workspace, so that the database is read only once."""
+    def checkout(self, needed: RowChoice | None = None) -> DataFrame:
+        """A copy of all present rows in the workspace, so that the database is read only once."""
         self.create()
         return materialize(self.read(), "serving-rows")
 
     def replace(self, checked_out: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of what :meth:`checkout` gave. If rows were appended since, fail and change nothing."""
-        expected = checked_out.count()
-        with self._staged(rows) as move_in, self._transaction() as connection:
-            if connection.createStatement().executeLargeUpdate(f"DELETE FROM {self.name}") != expected:
+        """Put ``rows`` in place of what :meth:`checkout` gave, rewriting only the sources and titles that differ.
+
+        If one of these has got further rows since, fail and change nothing.
+        """
+        rows = materialize(rows.select(*SERVING_FIELDS), "serving-rows")
+        signed = rows.withColumn("sign", F.lit(1)).unionByName(checked_out.withColumn("sign", F.lit(-1)))
+        differing = signed.groupBy(*SERVING_FIELDS).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+        keys = materialize(differing.select(*_REWRITE_KEY).distinct(), "changed-keys")
+        old, new = (lookup(side, keys, _REWRITE_KEY, "semi") for side in (checked_out, rows))
+        expected = old.count()
+        with self._staged(keys) as changed, self._staged(new) as staging, self._transaction() as connection:
+            same = " AND ".join(f"{_comparable(changed, key)} = {_comparable(self.name, key)}" for key in _REWRITE_KEY)
+            deletion = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {changed} WHERE {same})"
+            if connection.createStatement().executeLargeUpdate(deletion) != expected:
                 raise RuntimeError(f"{self.name} was written to while it was being rewritten; run the job again")
-            connection.createStatement().executeUpdate(move_in)
+            connection.createStatement().executeUpdate(self._insert_from(staging))
+
+    def _has_load(self, load_id: str) -> bool:
+        return not self._read(self._loads).where(F.col("load_id") == load_id).isEmpty()
 
-    def _split_days(self) -> list[date]:
-        """The days on which a new range starts. The database counts, and sends one row per day."""
+    def _insert_from(self, staging: str) -> str:
+        columns = ", ".join(f'"{field}"' for field in SERVING_FIELDS)
+        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+
+    def _split_points(self) -> list[date]:
+        """The days, and the times on a busy day, at which a range starts. The database sends one count per day."""
         prefixes = f'SELECT CAST("publish_date" AS VARCHAR(10)) AS prefix FROM {self.name}'
         counts = self._read(f"(SELECT prefix, COUNT(*) AS n FROM ({prefixes}) prefixes GROUP BY prefix) counts")
         days = counts.toDF("day", "rows").withColumn("day", F.col("day").try_cast("date"))
@@ -125,6 +165,8 @@ class JdbcTable:
                 splits.append(day)
                 filled = 0
             filled += rows
+            slices = rows // self.rows_per_range
+            splits += [datetime.combine(day, time.min) + timedelta(days=nth / slices) for nth in range(1, slices)]
         return splits
 
     def _read(self, table: str) -> DataFrame:
@@ -135,13 +177,12 @@ class JdbcTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Put the rows in a table of their own and yield the statement that copies them to the serving table."""
+        """Put the rows in a table of their own, and yield its name."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._write(no_rows(self.spark, SERVING_ROW), staging, "error")
+        self._write(rows.limit(0), staging, "error")
         try:
-            self._fill(staging, rows.select(*SERVING_FIELDS))
-            columns = ", ".join(f'"{field}"' for field in SERVING_FIELDS)
-            yield f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            self._fill(staging, rows)
+            yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -155,6 +196,14 @@ class JdbcTable:
             self._execute(f"TRUNCATE TABLE {staging}")
         raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}; nothing was loaded")
 
+    def _attempt(self, statement: str) -> str | None:
+        """Execute a statement, and give the database's reason if it refuses."""
+        try:
+            self._execute(statement)
+        except Py4JJavaError as error:
+            return describe_error(error)
+        return None
+
     def _execute(self, statement: str) -> None:
         with self._transaction() as connection:
             connection.createStatement().executeUpdate(statement)
@@ -174,11 +223,16 @@ class JdbcTable:
             connection.close()
 
 
-def publish_date_ranges(split_days: Sequence[date]) -> list[str]:
+def publish_date_ranges(split_points: Sequence[date]) -> list[str]:
     """SQL conditions of which every row meets exactly one, whatever text its publish date holds."""
     column = '"publish_date"'
-    bounds = [f"'{day.isoformat()}'" for day in sorted(set(split_days))]
+    bounds = sorted({f"'{point.isoformat()}'" for point in split_points})
     if not bounds:
         return ["1 = 1"]
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
-    return [f"{column} IS NULL OR {column} < {bounds[0]}", *between, f"{column} >= {bounds[-1]}"]
+    return [f"{column} < {bounds[0]}", *between, f"{column} >= {bounds[-1]}", f"{column} IS NULL"]
+
+
+def _comparable(table: str, field: str) -> str:
+    """A text column in a form in which nulls equal each other, and nothing else."""
+    return f"""COALESCE(CAST('+' || {table}."{field}" || '+' AS {_COMPARABLE_TEXT}), '-')"""

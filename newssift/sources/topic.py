@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newssift.schemas import MESSAGE
-from newssift.sources.folders import ParquetTable
+from newssift.sources.logs import ParquetLog
 from newssift.sources.paths import SharedPath
 
 _KAFKA_PARTITION_BITS = 16
@@ -43,21 +43,27 @@ def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. Messages are ordered by ``sent_at``, and within one load by ``message_id``."""
+    """A topic kept as Parquet files. Message ids are unique and rise from load to load, with gaps."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self.files_per_batch = files_per_batch
-        self._log = ParquetTable(spark, path, MESSAGE)
+        self._log = ParquetLog(spark, path, MESSAGE)
+        self._claims = SharedPath.of(spark, path) / "_ids"
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> int:
         """Append the messages, stamped with the current time, and give their number."""
-        stamps = {"message_id": F.monotonically_increasing_id(), "sent_at": F.current_timestamp()}
-        counted, sent = _counted(messages)
-        return sent.get["messages"] if self._log.append(counted.withColumns(stamps), load_id) else 0
+        while not self._log.has(load_id):
+            turn, first_id = self._next_turn()
+            stamps = {"message_id": F.monotonically_increasing_id() + first_id, "sent_at": F.current_timestamp()}
+            sent = self._append(messages.select("value").withColumns(stamps), load_id, turn, first_id)
+            if sent is not None:
+                return sent
+        return 0
 
     def restore(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Append archived messages with the ids and times that they already have."""
-        self._log.append(messages, load_id)
+        while not self._log.has(load_id) and self._append(messages, load_id, *self._next_turn()) is None:
+            continue
 
     def read(self) -> DataFrame:
         """All messages that the topic holds."""
@@ -67,6 +73,21 @@ class FolderTopic:
         """The messages as a stream, from the earliest on."""
         return self._log.read_stream(self.files_per_batch)
 
+    def _next_turn(self) -> tuple[int, int]:
+        """The number of the next load, and the lowest id above those of all earlier ones."""
+        turns = self._claims.glob("[0-9]*")
+        return len(turns), int((self._claims / str(len(turns) - 1)).read_text().split()[0]) if turns else 0
+
+    def _append(self, messages: DataFrame, load_id: str | None, turn: int, first_id: int) -> int | None:
+        """Write the messages and claim their ids. Gives their number, or None if another job took this turn first."""
+        seen = Observation()
+        staged = self._log.stage(messages.observe(seen, F.count("*").alias("sent"), F.max("message_id").alias("last")))
+        claim = f"{max(first_id, (seen.get['last'] or 0) + 1)} {staged.name}"
+        if (self._claims / str(turn)).first_text(claim) != claim:
+            staged.remove()
+            return None
+        return seen.get["sent"] if self._log.commit(staged, load_id) else 0
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector, to which ``options`` are passed.
@@ -95,7 +116,8 @@ class KafkaTopic:
         receipt = SharedPath.of(self.spark, self.receipts) / quote(load_id, safe="") if load_id else None
         if receipt and receipt.exists():
             return 0
-        counted, sent = _counted(messages)
+        sent = Observation()
+        counted = messages.select("value").observe(sent, F.count("*").alias("messages"))
         counted.write.format("kafka").options(topic=self.name, **self.options).save()
         if receipt:
             receipt.create_text("")
@@ -117,8 +139,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages, with an id that is unique in the topic and rises within each partition."""
     message_id = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
     return records.select(message_id.alias("message_id"), F.col("timestamp").alias("sent_at"), "value")
-
-
-def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
-    sent = Observation()
-    return messages.select("value").observe(sent, F.count("*").alias("messages")), sent

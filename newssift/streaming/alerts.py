@@ -7,19 +7,19 @@ from newssift.operators.corroboration import DAILY_SIGHTING, daily_sightings, un
 from newssift.operators.headlines import known_fakes, with_headline
 from newssift.operators.messages import decode_messages
 from newssift.operators.skew import lookup
-from newssift.sources.folders import ParquetTable
+from newssift.sources.logs import ParquetLog
 from newssift.sources.topic import Topic
 from newssift.sources.workspace import materialize, saved_for_retry
 from newssift.streaming.runner import Batch, StreamRun
 
 
-def known_fake_alert_table(spark: SparkSession, path: str) -> ParquetTable:
+def known_fake_alert_table(spark: SparkSession, path: str) -> ParquetLog:
     """The table that :func:`start_known_fake_alerts` appends to."""
     schema = "message_id bigint, source string, headline string, fake_records bigint, stored_records bigint"
-    return ParquetTable(spark, path, schema)
+    return ParquetLog(spark, path, schema)
 
 
-def start_known_fake_alerts(topic: Topic, stored: DataFrame, alerts: ParquetTable, run: StreamRun) -> StreamingQuery:
+def start_known_fake_alerts(topic: Topic, stored: DataFrame, alerts: ParquetLog, run: StreamRun) -> StreamingQuery:
     """Alert once for each message that repeats a headline flagged among the ``stored`` articles, as they are now."""
     fakes = materialize(known_fakes(stored), "known-fakes")
 
@@ -30,25 +30,27 @@ def start_known_fake_alerts(topic: Topic, stored: DataFrame, alerts: ParquetTabl
     return run.for_each_batch(headlines, alert)
 
 
-def corroboration_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that :func:`start_corroboration` appends to."""
-    return ParquetTable(spark, path, "headline string, source_a string, source_b string")
+def corroboration_table(spark: SparkSession, path: str) -> ParquetLog:
+    """The table that :func:`start_corroboration` appends to, in folders by a hash ``bucket`` of the headline."""
+    return ParquetLog(spark, path, "headline string, source_a string, source_b string, bucket int", ["bucket"])
 
 
-def start_corroboration(topic: Topic, reported: ParquetTable, run: StreamRun) -> StreamingQuery:
+def start_corroboration(topic: Topic, reported: ParquetLog, run: StreamRun) -> StreamingQuery:
     """Report, once, each two sources that sent the same headline within a day of each other.
 
     A join of the stream with itself would pair every copy with every other. This keeps only each source's first and
-    last sighting of a headline per day and batch, in a table beside the checkpoint, and reads the days near a batch.
+    last sighting of a headline per day and batch, in a table beside the checkpoint. A batch reads only the folders of
+    the days next to its own, and of the reported pairs only those of its headlines' buckets.
     """
     messages = topic.read_stream()
-    history = ParquetTable(messages.sparkSession, f"{run.checkpoint}/sightings", DAILY_SIGHTING)
+    history = ParquetLog(messages.sparkSession, f"{run.checkpoint}/sightings", DAILY_SIGHTING, ["day"])
 
     def report(batch: Batch) -> None:
-        sightings = daily_sightings(decode_messages(batch.rows)).sortWithinPartitions("day")
+        sightings = daily_sightings(decode_messages(batch.rows))
         with saved_for_retry(sightings, f"{run.checkpoint}/prepared", f"batch-{batch.id}") as new:
-            history.append(new, batch.load_id)
-            reported.append(unreported_pairs(new, history.read(), reported.checkout()), batch.load_id)
+            history.append(new.hint("rebalance", "day"), batch.load_id)
+            pairs = unreported_pairs(new, history.read(), reported.read())
+            reported.append(pairs.hint("rebalance", "bucket"), batch.load_id)
 
     reported.create()
     return run.for_each_batch(messages, report)

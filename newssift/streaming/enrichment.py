@@ -10,6 +10,7 @@ from newssift.operators.messages import decode_messages
 from newssift.operators.scoring import FAKE_THRESHOLD, TextScorer
 from newssift.schemas import ARTICLE, LAKE_FIELDS, SERVING_FIELDS
 from newssift.services.classifier import Classifier
+from newssift.sources.calls import CallLog
 from newssift.sources.landing import Landing
 from newssift.sources.topic import Topic
 from newssift.streaming.fan_out import FanOut, OnError, Sink
@@ -25,15 +26,25 @@ def start_ingestion(feeds: DataFrame, landing: Landing, topic: Topic, run: Strea
 
 
 def start_enrichment(
-    topic: Topic, table: Sink, lake: Sink, classifier: Classifier, run: StreamRun, on_error: OnError = "stop"
+    topic: Topic,
+    table: Sink,
+    lake: Sink,
+    classifier: Classifier,
+    run: StreamRun,
+    on_error: OnError = "stop",
+    calls: CallLog | None = None,
 ) -> StreamingQuery:
     """Classify every message once, and append it to the serving table and then to the lake.
 
     Repeated, late and malformed messages are all written. Each batch's outcome is logged, and recorded in the
-    checkpoint folder for :func:`newssift.streaming.fan_out.read_outcomes`.
+    checkpoint folder for :func:`newssift.streaming.fan_out.read_outcomes`. With ``calls``, every attempt is logged
+    ahead of both sinks, so that :func:`newssift.jobs.repair.repair_outage` finds all that went unanswered.
     """
-    enriched = enrich(topic.read_stream(), classifier).select("sent_at", *LAKE_FIELDS)
-    return run.for_each_batch(enriched, FanOut({"table": table, "lake": lake}, run.checkpoint, on_error))
+    sinks, columns = {"table": table, "lake": lake}, ["sent_at", *LAKE_FIELDS]
+    if calls:
+        sinks, columns = {"calls": calls, **sinks}, [*columns, "message_id", "calls"]
+    enriched = enrich(topic.read_stream(), classifier, with_calls=bool(calls)).select(*columns)
+    return run.for_each_batch(enriched, FanOut(sinks, run.checkpoint, on_error))
 
 
 def start_scoring(topic: Topic, model_path: str, output: str, run: StreamRun) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """Streams that watch the topic. Each aggregates inside its tasks first, and counts a message however late it is."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,11 @@ from newssift.operators.audit import is_silent_model, row_counts, with_assessmen
 from newssift.operators.classify import classify
 from newssift.operators.messages import decode_messages
 from newssift.services.classifier import Classifier
-from newssift.sources.folders import ParquetTable
 from newssift.sources.keyed import KeyedTable
+from newssift.sources.sessions import SessionTable
 from newssift.sources.topic import Topic
 from newssift.streaming.runner import Batch, StreamRun
 
-SESSION_GAP = timedelta(seconds=120)
-
 
 def start_quality_metrics(topic: Topic, as_of: datetime, report_path: str, run: StreamRun) -> StreamingQuery:
     """Keep the audit's counts over all messages so far, and overwrite the report after each batch.
@@ -60,21 +58,7 @@ def start_verdict_windows(topic: Topic, classifier: Classifier, target: KeyedTab
     return run.for_each_batch(changed, lambda batch: target.merge(batch.rows, batch.id, batch.stream_id), "update")
 
 
-def scrape_session_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that :func:`start_scrape_sessions` keeps, with one row per source and session."""
-    return ParquetTable(spark, path, "source string, session_start timestamp, session_end timestamp, messages bigint")
-
-
-def start_scrape_sessions(
-    topic: Topic, target: ParquetTable, run: StreamRun, gap: timedelta = SESSION_GAP
-) -> StreamingQuery:
-    """Group each source's messages into bursts with no pause longer than ``gap``.
-
-    A late message may join two sessions into one, so each batch replaces the table, which has a few rows per source and
-    day.
-    """
-    session = F.session_window("sent_at", f"{gap // timedelta(microseconds=1)} microseconds")
-    sessions = decode_messages(topic.read_stream()).groupBy("source", session).agg(
-        F.min("sent_at").alias("session_start"), F.max("sent_at").alias("session_end"), F.count("*").alias("messages")
-    )
-    return run.for_each_batch(sessions, lambda batch: target.replace(target.checkout(), batch.rows), "complete")
+def start_scrape_sessions(topic: Topic, target: SessionTable, run: StreamRun) -> StreamingQuery:
+    """Group each source's messages into sending bursts. The stream keeps no state and rewrites nothing."""
+    sent = decode_messages(topic.read_stream()).select("source", "sent_at")
+    return run.for_each_batch(sent, lambda batch: target.append(batch.rows, batch.load_id))

@@ -16,6 +16,7 @@ from newssift.schemas import GLOSSARY_ENTRY, MODEL_CALL
 from newssift.services import standins, web
 from newssift.services.classifier import Classifier, Reply, RetryRule, ask
 from newssift.services.standins import GlossaryTranslator, TermWeightModel
+from newssift.sources.logs import ParquetLog
 from tests.support import april, article, articles, frame, hoax_classifier, rows
 
 FAKE, REAL = Reply(200, '{"label": "FAKE"}'), Reply(200, '{"label": "REAL"}')
@@ -114,6 +115,8 @@ def test_concurrent_calls_stay_within_their_bound(spark, tmp_path):
     log = tmp_path / "times"
 
     class SlowModel:
+        version = "slow"
+
         def post(self, request, timeout_s):
             start = time.monotonic()
             time.sleep(0.02)
@@ -129,25 +132,63 @@ def test_concurrent_calls_stay_within_their_bound(spark, tmp_path):
     assert max(accumulate(step for _, step in events)) <= 3
 
 
-def test_web_clients_post_json_and_pass_on_the_status(monkeypatch):
-    sent = []
-
-    def answer(request, timeout):
-        document = request.data and json.loads(request.data)
-        sent.append((request.get_method(), request.get_header("Content-type"), document, timeout))
-        if "down" in request.full_url:
-            raise HTTPError(request.full_url, 503, "down", {}, io.BytesIO(b"later"))
-        return addinfourl(io.BytesIO(b'{"translatedText": "wheat"}'), {}, request.full_url, 200)
-
-    monkeypatch.setattr(web, "urlopen", answer)
-    assert web.HttpTranslator("https://translator.example").translate("blé") == "wheat"
-    assert web.HttpModel("https://down.example").post('{"text": "a"}', 7) == (503, "later")
-    assert sent == [
-        ("POST", "application/json", {"q": "blé", "source": "auto", "target": "en"}, 15),
-        ("POST", "application/json", {"text": "a"}, 7),
+def test_a_stopped_run_repeats_no_saved_call(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classify, "TEXTS_PER_CALLER_AND_WAVE", 5)
+    classifier = replace(hoax_classifier(tmp_path / "log"), max_concurrent_calls=2)
+    given = articles(spark, [article(f"hoax {n}", summary="") for n in range(30)])
+    append, allowed = ParquetLog.append, iter([True, True, False])
+
+    def append_or_stop(log, answers):
+        if not next(allowed, True):
+            raise InterruptedError
+        append(log, answers)
+
+    monkeypatch.setattr(ParquetLog, "append", append_or_stop)
+    with pytest.raises(InterruptedError):
+        classify.classify(given, classifier, str(tmp_path / "memory"))
+    assert 0 < len(classifier.model.asked()) < 30
+    assert rows(classify.classify(given, classifier, str(tmp_path / "memory")).select("is_fake")) == [(True,)] * 30
+    assert classifier.model.asked() == sorted(f"hoax {n}. " for n in range(30))
+
+
+def test_web_clients_post_json_over_kept_connections(monkeypatch):
+    sent, opened = [], []
+
+    class MadeUpConnection:
+        def __init__(self, host, timeout):
+            self.host, self.timeout, self.uses = host, timeout, 0
+            opened.append(host)
+
+        def request(self, method, path, body, headers):
+            self.uses += 1
+            if self.uses == 3:
+                raise ConnectionResetError
+            sent.append((method, path, headers["Content-Type"], json.loads(body), self.timeout))
+
+        def getresponse(self):
+            status, body = (503, b"later") if "down" in self.host else (200, b'{"translatedText": "wheat"}')
+            return addinfourl(io.BytesIO(body), {}, self.host, status)
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(web, "HTTPSConnection", MadeUpConnection)
+    translator = web.HttpTranslator("https://translator.example/v1?a=b")
+    assert [translator.translate("blé") for _ in range(4)] == ["wheat"] * 4 and opened == ["translator.example"] * 2
+    assert web.HttpModel("https://down.example/").post('{"text": "a"}', 7) == (503, "later")
+    assert sent[3:] == [
+        ("POST", "/v1?a=b", "application/json", {"q": "blé", "source": "auto", "target": "en"}, 15),
+        ("POST", "/", "application/json", {"text": "a"}, 7),
     ]
     with pytest.raises(OSError, match="503"):
         web.HttpTranslator("https://down.example").translate("blé")
+
+
+def test_a_download_passes_on_any_status_and_reads_no_local_file(monkeypatch):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 503, "down", {}, io.BytesIO(b"later"))
+
+    monkeypatch.setattr(web, "urlopen", refuse)
     assert web.download("https://down.example") == (503, b"later")
     assert web.download("file:///made/up") == (None, None)
 

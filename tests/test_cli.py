@@ -7,7 +7,8 @@ import pytest
 
 from newssift.cli.commands import COMMANDS
 from newssift.cli.main import main
-from newssift.schemas import GLOSSARY_ENTRY, MODEL_CALL, MODEL_TERM
+from newssift.schemas import GLOSSARY_ENTRY, MODEL_CALL, MODEL_TERM, OUTLET
+from newssift.sources.folders import ParquetTable
 from newssift.sources.lake import Lake
 from tests.support import april, frame
 
@@ -17,11 +18,12 @@ SERVICES = "--glossary @/glossary --model-terms @/terms"
 
 # Each command line with a table or lake that it writes, and the number of rows there afterwards.
 STEPS = [
-    ("fetch --feeds @/feeds.jsonl --payloads @/fetched", "fetched", 2),
+    ("fetch --feeds @/feeds.jsonl --payloads @/fetched --retry-delay 0", "fetched", 2),
     (f"ingest {FEEDS} {TOPIC}", "topic", 3),
     (f"ingest-new {FEEDS} {TOPIC} --register @/register", "topic", 5),
     (f"stream-ingest {FEEDS} {TOPIC} --checkpoint @/c0", "topic", 8),
-    (f"enrich {TOPIC} {TABLE} {LAKE} {SERVICES} --checkpoint @/c1", "lake", 8),
+    (f"enrich {TOPIC} {TABLE} {LAKE} {SERVICES} --checkpoint @/c1 --calls @/asked", "lake", 8),
+    (f"repair {TOPIC} {TABLE} {LAKE} {SERVICES} --calls @/asked", "asked", 8),
     (f"cycle {FEEDS} {TOPIC} {TABLE} {LAKE} {SERVICES} --checkpoint @/c1 --report @/r --slot 2000-01-01", "lake", 8),
     (f"audit {TABLE} --report @/report.json --as-of 2025-04-01", "news_articles", 8),
     (f"classify {TOPIC} {SERVICES} --max-calls 2 --output @/classified", "classified", 8),
@@ -35,6 +37,8 @@ STEPS = [
     (f"refresh-verdicts {TABLE} {SERVICES}", "news_articles", 16),
     (f"rescore {TABLE} {SERVICES} --calls @/calls", "news_articles", 16),
     (f"upsert {TOPIC} {TABLE} {SERVICES}", "current_articles", 2),
+    (f"verify {TABLE} --outlets @/outlets --output @/verified", "verified", 1),
+    ("expired --store @/lake --retention 24", "lake", 16),
     (f"collapse {TABLE} --output @/collapsed", "collapsed", 2),
     (f"screen {TOPIC} --output @/accepted --quarantine @/quarantine", "quarantine", 8),
     (f"train {LAKE} --model @/model", "lake", 16),
@@ -63,13 +67,15 @@ def test_all_commands_work_together(spark, tmp_path, run):
         item = "<item><title>Un canular sur le prix du lait</title></item>"
         (tmp_path / "landing" / feed / "body.xml").write_text(item * 2)
     frame(spark, GLOSSARY_ENTRY, [("canular", "hoax")]).write.parquet(f"{tmp_path}/glossary")
+    frame(spark, OUTLET, [("Outlet 1", "press", "fr")]).write.parquet(f"{tmp_path}/outlets")
     frame(spark, MODEL_TERM, [("hoax", 1)]).write.parquet(f"{tmp_path}/terms")
     frame(spark, MODEL_CALL, [(1, 1, april(0), None, None, None, None, None)]).write.parquet(f"{tmp_path}/calls")
 
     for line, store, expected in STEPS:
         assert run(line) == 0
         path = f"{tmp_path}/{store}"
-        written = Lake(spark, path).read() if store.startswith("lake") else spark.read.parquet(path)
+        committed = Lake(spark, path) if store.startswith("lake") else ParquetTable(spark, path, "source string")
+        written = committed.read() if (tmp_path / store / "_commits").exists() else spark.read.parquet(path)
         assert written.count() == expected, line
     for report in ("report.json", "running.json"):
         assert json.loads((tmp_path / report).read_text())["data_quality"]["metrics"]["total_records"] == 8

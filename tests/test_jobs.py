@@ -1,20 +1,21 @@
 """Batch jobs: what they write, what they leave alone, and what happens when they run again."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
-from newssift.jobs import ingest, reprocess, serving
+from newssift.jobs import ingest, repair, reprocess, serving
 from newssift.jobs.cycle import Cycle
-from newssift.jobs.fetch import fetch_feeds
+from newssift.jobs.fetch import HttpClient, fetch_feeds, fetch_log
 from newssift.jobs.lake import append_backlog, backfill_lake, compact_lake
 from newssift.operators.dating import folder_moves
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FEED, MODEL_CALL, PAYLOAD
 from newssift.services.web import Download
-from newssift.sources.folders import ParquetTable
 from newssift.sources.lake import Lake, Month
 from newssift.sources.landing import Landing
+from newssift.sources.logs import ParquetLog
 from newssift.sources.serving import open_serving_table
 from newssift.sources.topic import FolderTopic
 from tests.support import (
@@ -83,22 +84,29 @@ class TakesOneLoad:
         return next(self.turns).publish(values, load_id)
 
 
-def test_every_feed_lands_one_payload_per_fetch(spark, tmp_path):
+def test_every_feed_lands_one_payload_per_fetch_and_a_silent_one_is_tried_again(spark, tmp_path):
+    landing, tried = str(tmp_path / "landing"), tmp_path / "tried"
+
     def made_up_download(url):
-        return Download(None, None) if "down" in url else Download(200, url.encode())
+        if "slow" in url and not tried.exists():
+            tried.touch()
+            return Download(None, None)
+        return Download(None, None) if "down" in url else Download(503, url.encode())
 
-    urls = ["https://up.example", "https://down.example"]
+    urls = ["https://up.example", "https://down.example", "https://slow.example"]
     listed = frame(spark, FEED, [(n, "Daily", "rss", url, 30) for n, url in enumerate(urls)])
     for load_id in ("morning", "morning", "noon"):
-        fetch_feeds(listed, str(tmp_path), load_id, made_up_download)
-    payloads = Landing(spark, str(tmp_path)).read()
-    assert bag(payloads.drop("payload_id", "fetched_at")) == {(0, 200, urls[0].encode()): 2, (1, None, None): 2}
-    assert len(bag(payloads.select("payload_id"))) == 4
+        fetch_feeds(listed, landing, load_id, HttpClient(made_up_download), timedelta(0))
+    payloads = Landing(spark, landing).read()
+    replies = {(0, 503, urls[0].encode()): 2, (1, None, None): 2, (2, 503, urls[2].encode()): 2}
+    assert bag(payloads.drop("payload_id", "fetched_at")) == replies and len(bag(payloads.select("payload_id"))) == 6
+    attempts = fetch_log(spark, landing).read().select("feed_id", "attempts")
+    assert bag(attempts) == {(0, 1): 2, (1, 2): 2, (2, 2): 1, (2, 1): 1}
 
 
 def test_every_message_ends_in_exactly_one_output(spark, tmp_path):
-    accepted = ParquetTable(spark, str(tmp_path / "accepted"), ingest.ACCEPTED_ROW)
-    quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), ingest.QUARANTINE_ROW)
+    accepted = ParquetLog(spark, str(tmp_path / "accepted"), ingest.ACCEPTED_ROW)
+    quarantine = ParquetLog(spark, str(tmp_path / "quarantine"), ingest.QUARANTINE_ROW)
     bad = [(1, april(0), b"\xff{"), message(2, title="", date="x"), message(3, title="abc", date="x")]
     bad.append(message(4, date="x"))
     ingest.quarantine_messages(messages(spark, [message(0), *bad]), accepted, quarantine)
@@ -120,6 +128,16 @@ def test_a_cycle_takes_its_own_slot_and_can_run_again(spark, tmp_path, feeds, to
     assert bag(lake.read().drop("year", "month", "day")) == bag(table.read())
 
 
+def test_a_rerun_of_a_slot_publishes_just_what_is_late_or_was_stopped(spark, tmp_path, feeds, topic, table, lake):
+    cycle = Cycle(topic, table, lake, hoax_classifier(), str(tmp_path / "checkpoint"), str(tmp_path / "report.json"))
+    early, late, latest = {5: "a"}, {5: "a", 1: "bc"}, {5: "a", 1: "bc", 9: "d"}
+    assert cycle.run(feeds, fetched(spark, early), april(0)).published == 1
+    with pytest.raises(ConnectionError):
+        replace(cycle, topic=TakesOneLoad(topic)).run(feeds, fetched(spark, late), april(0))
+    assert [cycle.run(feeds, fetched(spark, latest), april(0)).published for _ in range(2)] == [3, 0]
+    assert sorted(rows(table.read().select("title"))) == list(zip("abcd"))
+
+
 def test_a_cycle_audits_only_after_a_successful_ingest(spark, tmp_path, feeds, table, lake):
     cycle = Cycle(DownSink(), table, lake, hoax_classifier(), f"{tmp_path}/checkpoint", f"{tmp_path}/report.json")
     with pytest.raises(ConnectionError):
@@ -154,6 +172,7 @@ def test_reprocessing_days_touches_only_their_folders(spark, tmp_path, lake):
         reprocess.reprocess_days(lake, month, hoax_classifier())
         verdicts = bag(lake.read().select("is_fake", "year", "month", "day"))
         assert verdicts == {(True, *MARCH): 2, (False, *FEBRUARY): 1, (False, *NOWHERE): 1}
+    lake.expire(timedelta(0))
     assert others.items() < data_files(tmp_path / "lake").items()
 
 
@@ -202,7 +221,7 @@ def test_compaction_refiles_rows_into_few_bounded_files(spark, tmp_path):
     assert set(rows(folder_moves(lake.read()))) == {(*MARCH, 3, 0, 3), (*NOWHERE, 3, 3, 0)}
     for _ in range(2):
         compact_lake(lake)
-        assert len(data_files(tmp_path)) == 2
+        assert lake.expire(timedelta(0)) == [] and len(data_files(tmp_path)) == 2
         assert rows(folder_moves(lake.read())) == [(*MARCH, 6, 0, 0)]
         assert rows(lake.read()) == [article() + MARCH] * 6
 
@@ -231,7 +250,7 @@ def test_only_suspect_rows_are_asked_about(spark, tmp_path, table, max_calls):
     replies = [(None, 500), (None, None), ("Daily", 200)]
     calls = [(n, 1, april(0), source, "hoax", status, 5, "{}") for n, (source, status) in enumerate(replies)]
     classifier = replace(hoax_classifier(tmp_path / "log"), max_concurrent_calls=max_calls)
-    result = serving.rescore_unanswered(table, frame(spark, MODEL_CALL, calls), classifier)
+    result = repair.rescore_unanswered(table, frame(spark, MODEL_CALL, calls), classifier)
     assert bag(result) == {(*suspect[0][:5], True, True): 1, (*suspect[1], False): 1, (*article("hoax"), False): 1}
     assert bag(table.read()) == bag(result.drop("rescored"))
     assert classifier.model.asked() == ["hoax. a"]
@@ -251,3 +270,11 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path, table)
     assert rows(serving.upsert_articles(table, messages(spark, sent), classifier)) == []
     assert data_files(tmp_path / "news_articles") == files
     assert classifier.model.asked() == ["edited. hoax", "new. s"]
+
+
+def test_a_small_merge_leaves_unrelated_files_alone(spark, table):
+    table.append(articles(spark, [article(f"title {n}") for n in range(100)]).repartition(5))
+    before = set(table.read().inputFiles())
+    serving.upsert_articles(table, messages(spark, [message(1, title="title 7", summary="new")]), hoax_classifier())
+    assert len(before & set(table.read().inputFiles())) == 4
+    assert bag(table.read().select("summary")) == {("A summary...",): 99, ("new",): 1}

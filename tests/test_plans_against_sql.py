@@ -1,5 +1,6 @@
 """Every plan that has a statement in SQL, over a whole snapshot, against DuckDB."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,6 +23,9 @@ from newssift.plans import (
     verdicts,
     verdicts_sql,
 )
+from newssift.services.classifier import Reply
+from newssift.session import temporary_settings
+from newssift.sources.snapshot import Snapshot
 from tests.support import bag
 
 STATEMENTS = {
@@ -39,6 +43,7 @@ STATEMENTS = {
     lake.lake_append: lake_sql.LAKE_APPEND,
     lake.lake_compaction: lake_sql.LAKE_COMPACTION,
     lake.lake_backfill: lake_sql.LAKE_BACKFILL,
+    lake.lake_commit: lake_sql.LAKE_COMMIT,
     lake.reprocess_history: lake_sql.REPROCESS_HISTORY,
     lake.reprocess_days: lake_sql.REPROCESS_DAYS,
     lake.reprocess_new_texts: lake_sql.REPROCESS_NEW_TEXTS,
@@ -49,6 +54,7 @@ STATEMENTS = {
     serving.article_upsert: serving_sql.ARTICLE_UPSERT,
     serving.verdict_refresh: serving_sql.VERDICT_REFRESH,
     serving.rescore_unanswered: serving_sql.RESCORE_UNANSWERED,
+    serving.verify_articles: serving_sql.VERIFY_ARTICLES,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.total_records: quality_sql.TOTAL_RECORDS,
     quality.records_last_24h: quality_sql.RECORDS_LAST_24H,
@@ -71,6 +77,7 @@ STATEMENTS = {
     analytics.model_check_on_satire: analytics_sql.MODEL_CHECK_ON_SATIRE,
     analytics.latest_verified_news: analytics_sql.LATEST_VERIFIED_NEWS,
     analytics.market_news_signal: analytics_sql.MARKET_NEWS_SIGNAL,
+    analytics.market_signal_backtest: analytics_sql.MARKET_SIGNAL_BACKTEST,
     analytics.corroborated_headlines: analytics_sql.CORROBORATED_HEADLINES,
     analytics.fact_check_matches: analytics_sql.FACT_CHECK_MATCHES,
     analytics.model_check_on_fact_checks: analytics_sql.MODEL_CHECK_ON_FACT_CHECKS,
@@ -114,3 +121,18 @@ def test_without_addresses_the_stand_ins_answer_for_the_live_services_and_say_so
     result = verdicts.classify_with_live_services(spark, data_dir)
     by_stand_ins = result.where("translator LIKE 'stand-in %' AND model LIKE 'stand-in %'").drop("translator", "model")
     assert bag(by_stand_ins) == bag(duck.sql(verdicts_sql.CLASSIFY_ARTICLES).to_arrow_table())
+
+
+def test_with_addresses_the_web_clients_are_asked(spark, data_dir, duck):
+    behind = Snapshot(spark, data_dir).classifier()
+
+    def made_up_web(url, document, timeout_s):
+        if url == "https://model.example":
+            return behind.model.post(document, timeout_s)
+        return Reply(200, json.dumps({"translatedText": behind.translator.translate(json.loads(document)["q"])}))
+
+    addresses = {f"spark.newssift.{name}.url": f"https://{name}.example" for name in ("translator", "model")}
+    with temporary_settings(spark, addresses):
+        result = verdicts.classify_with_live_services(spark, data_dir, made_up_web)
+    by_web = result.where("translator LIKE 'https:%' AND model LIKE 'https:%'").drop("translator", "model")
+    assert bag(by_web) == bag(duck.sql(verdicts_sql.CLASSIFY_ARTICLES).to_arrow_table())

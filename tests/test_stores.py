@@ -5,22 +5,24 @@ import os
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from newssift.jobs.report import report_quality
+from newssift.jobs.reprocess import reprocess_history
 from newssift.session import temporary_settings
 from newssift.sources.keyed import KeyedTable
 from newssift.sources.lake import DayRange, Lake, Month
 from newssift.sources.landing import Landing
 from newssift.sources.paths import SharedPath
-from newssift.sources.serving import open_serving_table, publish_date_ranges
+from newssift.sources.serving import JdbcTable, open_serving_table, publish_date_ranges
 from newssift.sources.topic import KafkaTopic, from_kafka_records, open_topic
 from newssift.sources.workspace import materialize
-from tests.support import april, article, articles, bag, data_files, frame, lake_rows, rows
+from tests.support import april, article, articles, bag, data_files, frame, hoax_classifier, lake_rows, rows
 
 ODD_ARTICLES = [
     article(),
@@ -81,7 +83,7 @@ def test_publish_date_ranges_take_every_row_once(spark):
     texts = [None, "", "2025-01-01", "2025-01-31T23", "2025-02-01", "hier"]
     dated = articles(spark, [article(date=text) for text in texts])
     ranges = publish_date_ranges([date(2025, 2, 1), date(2025, 1, 1), date(2025, 2, 1)])
-    assert [dated.where(condition.replace('"', "`")).count() for condition in ranges] == [2, 2, 2]
+    assert [dated.where(condition.replace('"', "`")).count() for condition in ranges] == [1, 2, 2, 1]
 
 
 def test_rows_that_a_lost_task_wrote_twice_reach_a_database_once(spark, database_url, monkeypatch):
@@ -106,6 +108,29 @@ def test_a_database_table_is_read_in_parallel_ranges(spark, database_url):
     assert bag(read.select(F.spark_partition_id())) == {(0,): 4, (1,): 2, (2,): 3}
 
 
+def test_a_busy_day_is_read_over_several_connections(spark, database_url):
+    busy = articles(spark, [article(date=f"2025-01-01T{hour:02}:30:00") for hour in range(24)])
+    busy.write.option("createTableColumnTypes", "publish_date VARCHAR(40)").jdbc(database_url, "news")
+    read = open_serving_table(spark, database_url, "news", rows_per_range=6).read()
+    assert list(bag(read.select(F.spark_partition_id())).values()) == [6] * 4
+
+
+@pytest.mark.parametrize(
+    "types, indexes", [("is_fake BOOLEAN", 1), ("source VARCHAR(99), publish_date VARCHAR(40)", 3)]
+)
+def test_a_database_table_gets_the_indexes_that_its_types_allow(spark, database_url, types, indexes):
+    open_serving_table(spark, database_url, "news", {"createTableColumnTypes": types}).create()
+    listed = spark.read.jdbc(database_url, "(SELECT conglomeratename AS name FROM sys.sysconglomerates) listed")
+    assert sum(name.startswith("NEWS_BY_") for name, in listed.collect()) == indexes
+
+
+def test_a_load_that_another_job_has_just_committed_is_not_added_again(spark, database_url, monkeypatch):
+    monkeypatch.setattr(JdbcTable, "_has_load", lambda table, load_id: False)
+    table = open_serving_table(spark, database_url, "news")
+    assert [table.append(articles(spark, [article()]), "a") for _ in range(2)] == [True, False]
+    assert rows(table.read()) == [article()]
+
+
 FOLDERS = [(2024, 12, 31), (2025, 1, 2), (2025, 1, 10), (2025, 1, None), (None, None, None)]
 
 
@@ -118,7 +143,7 @@ def lake(spark, tmp_path):
 
 def test_the_lake_is_plain_json_lines_in_day_folders(spark, lake, tmp_path):
     assert bag(lake.read()) == bag(lake_rows(spark, [row + folder for row in ODD_ARTICLES for folder in FOLDERS]))
-    [file] = (tmp_path / "year=2025/month=1/day=2").glob("*.json")
+    [file] = tmp_path.glob("load=*/year=2025/month=1/day=2/*.json")
     assert sum(json.loads(line).get("is_fake", False) for line in file.read_bytes().splitlines()) == 1
 
 
@@ -135,22 +160,57 @@ def test_only_the_chosen_folders_are_read(lake):
     assert folders(Month(1999, 1)) == set()
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 3, 8, 11])
-def test_a_stop_while_files_are_moved_loses_and_doubles_nothing(lake, monkeypatch, moves_before_the_stop):
-    move, allowed = SharedPath.move_to, iter(range(moves_before_the_stop))
+@pytest.mark.parametrize("step, done", [("write_text", False), ("write_text", True), ("move_to", True)])
+def test_after_a_stop_at_any_step_readers_see_the_old_rows_or_the_new(spark, tmp_path, monkeypatch, step, done):
+    carry_out = getattr(SharedPath, step)
+
+    def stop(*arguments):
+        if done:
+            carry_out(*arguments)
+        raise InterruptedError
+
+    def stores():
+        return Lake(spark, str(tmp_path / "lake")), open_serving_table(spark, str(tmp_path))
+
+    for store in stores():
+        store.append(lake_rows(spark, [article(source="old") + folder for folder in FOLDERS * 2]))
+        old = store.checkout()
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(SharedPath, step, stop)
+            store.replace(old, old.withColumn("source", F.lit("new")))
 
-    def move_or_stop(path, target):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        move(path, target)
+    (lake, table), reprocessed = stores(), Lake(spark, str(tmp_path / "reprocessed"))
+    reprocess_history(lake, reprocessed, hoax_classifier())
+    for store in (lake, table, reprocessed):
+        assert bag(store.read().select("source")) == {("new" if step == "move_to" else "old",): 10}
+    assert report_quality(spark, table, april(0), f"{tmp_path}/report")["metrics"]["total_records"] == 10
 
-    old = lake.checkout()
-    new = old.withColumn("source", F.lit("new"))
-    expected = bag(new if moves_before_the_stop else old)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SharedPath, "move_to", move_or_stop)
-        lake.replace(old, new)
-    assert bag(lake.checkout()) == expected
+
+def test_a_commit_moves_nothing_but_its_note(lake, monkeypatch):
+    move, moved = SharedPath.move_to, []
+    monkeypatch.setattr(SharedPath, "move_to", lambda path, to: moved.append(to.parent.name) or move(path, to))
+    lake.replace(lake.checkout(), lake.read())
+    assert moved == ["_commits"]
+
+
+def test_replaced_and_abandoned_data_goes_after_its_retention(spark, lake, tmp_path):
+    lake.stage(lake.read())
+    january = lake.checkout_folders(Month(2025, 1))
+    lake.replace(january, january.where("is_fake"))
+    current = bag(lake.read())
+    assert lake.expire(timedelta(hours=1)) == [] and january.count() == 15
+    assert lake.expire(timedelta(0)) == [] and bag(lake.read()) == current
+    assert spark.read.text(str(tmp_path)).count() == current.total() == 13
+
+
+def test_data_that_others_wrote_is_read_and_replaced_but_never_deleted(spark, tmp_path):
+    given = lake_rows(spark, [article() + folder for folder in FOLDERS[:2]])
+    given.write.partitionBy("year", "month", "day").json(str(tmp_path / "lake"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    december = lake.checkout(lambda stored: stored.where("month = 12"))
+    lake.replace(december, december.withColumn("is_fake", F.lit(True)))
+    assert set(rows(lake.read().select("month", "is_fake"))) == {(12, True), (1, False)}
+    assert lake.expire(timedelta(0)) == [f"file:{tmp_path}/lake/year=2024/month=12/day=31"]
 
 
 def test_of_two_jobs_that_replace_the_same_rows_the_second_is_refused(lake):
@@ -192,7 +252,7 @@ def test_a_keyed_table_gives_the_newest_row_before_and_after_folding(spark, tmp_
     assert set(rows(table.read())) == {("a", None), (None, 1)}
     table.merge(frame(spark, schema, [(None, 3)]), 2, "stream")
     assert set(rows(table.read())) == {("a", None), (None, 3)}
-    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 2
     with pytest.raises(ValueError, match="another checkpoint"):
         table.merge(frame(spark, schema, [("a", 4)]), 0, "other stream")
 
@@ -201,7 +261,21 @@ def test_a_folder_topic_counts_what_it_sends(spark, tmp_path):
     topic, two = open_topic(spark, str(tmp_path)), frame(spark, "value binary", [(b"a",), (b"a",)])
     loads = [(two, "x"), (two, "x"), (two.limit(0), None), (two, None)]
     assert [topic.publish(*load) for load in loads] == [2, 0, 0, 2]
-    assert topic.read().distinct().count() == 4
+    assert topic.read().select("message_id").distinct().count() == 4
+
+
+def test_a_publisher_that_is_overtaken_takes_other_ids(spark, tmp_path, monkeypatch):
+    topic, two = open_topic(spark, str(tmp_path)), frame(spark, "value binary", [(b"a",), (b"a",)])
+    first_text = SharedPath.first_text
+
+    def overtaken(path, text):
+        monkeypatch.undo()
+        topic.publish(two)
+        return first_text(path, text)
+
+    monkeypatch.setattr(SharedPath, "first_text", overtaken)
+    assert topic.publish(two) == 2
+    assert set(bag(topic.read().select("message_id")).values()) == {1} and topic.read().count() == 4
 
 
 def test_kafka_addresses_and_records(spark, tmp_path):

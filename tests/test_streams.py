@@ -8,19 +8,34 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from newssift.jobs.repair import repair_outage, rescore_unanswered
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FEED
 from newssift.services.classifier import Classifier, Reply
 from newssift.services.standins import GlossaryTranslator
+from newssift.sources.calls import CallLog
 from newssift.sources.lake import Lake
 from newssift.sources.landing import Landing
 from newssift.sources.serving import open_serving_table
+from newssift.sources.sessions import SessionTable
 from newssift.sources.topic import FolderTopic
 from newssift.streaming import alerts, enrichment, monitors
 from newssift.streaming.articles import current_article_table, start_dropping_repeats, start_upserting
 from newssift.streaming.fan_out import read_outcomes
 from newssift.streaming.runner import StreamRun
-from tests.support import DownSink, april, article, articles, bag, frame, hoax_classifier, message, messages, rows
+from tests.support import (
+    DownSink,
+    april,
+    article,
+    articles,
+    bag,
+    data_files,
+    frame,
+    hoax_classifier,
+    message,
+    messages,
+    rows,
+)
 
 DAY = 86_400
 HEADLINE = "wheat prices double overnight"
@@ -182,7 +197,7 @@ def test_a_late_message_counts_in_its_own_window(spark, topic, run, output, feed
 
 
 def test_a_late_message_joins_two_sessions(spark, topic, run, output, feed):
-    target = monitors.scrape_session_table(spark, output)
+    target = SessionTable(spark, output)
     first = [message(1, 0), message(2, 240), message(3, 360.001), (4, april(0), None)]
     feed(lambda: monitors.start_scrape_sessions(topic, target, run), first, [message(5, 120), (6, april(0), None)])
     assert bag(target.read()) == {
@@ -210,4 +225,55 @@ def test_corroboration_matches_a_comparison_of_all_messages(spark, topic, run, o
     target = alerts.corroboration_table(spark, output)
     feed(lambda: alerts.start_corroboration(topic, target, run), batch[:20], [message(99)], batch[20:47], batch[47:])
     pairs = {(HEADLINE, a, b) for a, at in sent for b, then in sent if a < b and abs(at - then) <= DAY}
-    assert sorted(rows(target.read())) == sorted(pairs)
+    assert sorted(rows(target.read().drop("bucket"))) == sorted(pairs)
+
+
+def test_a_late_message_reads_only_the_days_next_to_its_own(spark, tmp_path, topic, run, output):
+    target = alerts.corroboration_table(spark, output)
+
+    def send(source, days):
+        topic.restore(messages(spark, [message(day, day * DAY, source=source, title=HEADLINE) for day in days]))
+        alerts.start_corroboration(topic, target, run).awaitTermination()
+
+    send("a", [0, 10, 20])
+    reported = data_files(tmp_path / "output")
+    _, between, _ = sorted((tmp_path / "checkpoint/sightings").glob("*/day=*/*.parquet"))
+    between.write_bytes(b"made up: damaged, so that reading it would fail")
+    send("b", [0, 30])
+    assert rows(target.read().drop("bucket")) == [(HEADLINE, "a", "b")]
+    assert reported.items() < data_files(tmp_path / "output").items()
+
+
+def test_a_batch_of_sessions_leaves_earlier_files_alone(spark, tmp_path, output):
+    target, sent = SessionTable(spark, output), "source string, sent_at timestamp"
+    target.append(frame(spark, sent, [("a", april(hour * 3600)) for hour in range(100)]))
+    before = data_files(tmp_path / "output")
+    target.append(frame(spark, sent, [("a", april(60))]))
+    assert before.items() < data_files(tmp_path / "output").items()
+    assert (target.read().count(), spark.read.parquet(output).count()) == (100, 101)
+
+
+def test_an_outage_is_repaired_from_the_streams_own_call_log(spark, tmp_path, topic, sinks, run):
+    class DownModel:
+        def post(self, request, timeout_s):
+            return Reply(503, "later")
+
+    calls, (table, lake) = CallLog(spark, str(tmp_path / "calls")), sinks
+    topic.restore(messages(spark, [message(0, title="answered", date="2025-01-01")]))
+    enrichment.start_enrichment(topic, *sinks, hoax_classifier(), run, calls=calls).awaitTermination()
+    untouched = [set(sink.read().inputFiles()) for sink in sinks]
+    titles = ["hoax", "hoax", "plain", "hoax " * 300]
+    topic.restore(messages(spark, [message(n, title=title, summary="") for n, title in enumerate(titles, 1)]))
+    down = Classifier(GlossaryTranslator({}), DownModel())
+    enrichment.start_enrichment(topic, *sinks, down, run, calls=calls).awaitTermination()
+    assert bag(calls.read().select("attempt", "http_status")) == {(1, 200): 1, (1, 503): 4, (2, 503): 4}
+
+    copy = open_serving_table(spark, str(tmp_path), "copy")
+    copy.append(table.read())
+    rescore_unanswered(copy, calls.read(), hoax_classifier())
+    first, second = (repair_outage(topic.read(), calls, sinks, hoax_classifier()) for _ in range(2))
+    assert (first.count(), rows(second.select("message_id", "model_failed"))) == (4, [(4, True)])
+    assert sorted(rows(calls.read().where("request_id = 4").select("attempt"))) == list(zip(range(1, 7)))
+    assert rows(table.read().where("is_fake").select("title")) == [("hoax",)] * 2 and table.read().count() == 5
+    assert bag(lake.read().drop("year", "month", "day")) == bag(table.read()) == bag(copy.read())
+    assert all(files < set(sink.read().inputFiles()) for files, sink in zip(untouched, sinks))
