@@ -1,8 +1,8 @@
 """Gradient-boosted trees for a yes-or-no label, trained and applied with DataFrame functions alone.
 
 Features are small whole numbers. Rows with equal features are merged first. Each level of each tree is then one
-aggregation, whose result is a histogram of gradients by node, feature and value and so doesn't grow with the rows (Chen and
-Guestrin, "XGBoost: a scalable tree boosting system", 2016). The trained model is a SQL expression.
+aggregation, whose result is a histogram of gradients by node, feature and value and so doesn't grow with the rows (Chen
+and Guestrin, "XGBoost: a scalable tree boosting system", 2016). The trained model is a SQL expression.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def _grow(examples: DataFrame, features: Sequence[str], probability: Column, how
     scored = examples.withColumn("_p", probability)
     expected = F.col("_rows") * F.col("_p")
     moments = {"gradient": F.col("_yes") - expected, "hessian": expected * (1 - F.col("_p"))}
-    sums = [(F.sum((value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT).alias(name) for name, value in moments.items()]
+    sums = [(F.sum(F.floor(value * _FIXED_POINT)) / _FIXED_POINT).alias(name) for name, value in moments.items()]
     by_feature = F.posexplode(F.array(*features)).alias("_feature", "_value")
 
     splits, values = {}, {}

@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding as a tree reduction.
 
-Encodings form a monoid: two neighbours are joined by encoding a window around their boundary again. A sequence of tokens
-is the encoding of its bytes exactly if each adjacent pair is the encoding of its own bytes (Berglund and van der Merwe,
-"Formalizing BPE tokenization", 2023). So once the window's first and last token come out as they went in, every pair
-outside it is known to be right, and the join is done. A word is encoded by joining the encodings of its halves, which
-takes near-linear time even for a word of megabytes and lets words share their parts.
+Encodings form a monoid: two neighbours are joined by encoding a window around their boundary again. A sequence of
+tokens is the encoding of its bytes exactly if each adjacent pair is the encoding of its own bytes (Berglund and van der
+Merwe, "Formalizing BPE tokenization", 2023). So once the window's first and last token come out as they went in, every
+pair outside it is known to be right, and the join is done. A word is encoded by joining the encodings of its halves,
+which takes near-linear time even for a word of megabytes and lets words share their parts.
 
 Documents are independent of each other, so neither direction shuffles.
 """

@@ -22,7 +22,8 @@ def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
 
     ``keep_id`` is the smallest id among equal texts. Rows without an id are counted, and kept only if no equal text has
     one. A repeated row counts each time and each repeat gets the same answer. Other columns are ignored, and an empty
-    table gives an empty result. The groups' hash is the first ``hash_bytes`` of the SHA-256; results don't depend on it.
+    table gives an empty result. The groups' hash is the first ``hash_bytes`` of the SHA-256; results don't depend on
+    it.
     """
     hashed = _hashed(docs)
     suspects = _sharing_a_hash(hashed, hash_bytes)

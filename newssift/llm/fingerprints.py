@@ -1,11 +1,11 @@
 """Document fingerprints that tell which paragraphs changed: invertible Bloom lookup tables.
 
-A paragraph is a line that isn't blank; a repeated one counts once, and order doesn't count. Its 64-bit digest is added to
-one cell in each of three tables. A cell holds a count, the XOR of its digests and the XOR of their checksums. Subtracting
-two sketches cancels all common paragraphs. A cell with just one digest left gives that digest away, which is then taken
-out of its other cells, and so on (Goodrich and Mitzenmacher, "Invertible Bloom lookup tables", 2011). So a fingerprint of
-96 cells recovers about 50 differing paragraphs, however long the texts are. If peeling gets stuck, both texts are sketched
-again with four times the cells.
+A paragraph is a line that isn't blank; a repeated one counts once, and order doesn't count. Its 64-bit digest is added
+to one cell in each of three tables. A cell holds a count, the XOR of its digests and the XOR of their checksums.
+Subtracting two sketches cancels all common paragraphs. A cell with just one digest left gives that digest away, which
+is then taken out of its other cells, and so on (Goodrich and Mitzenmacher, "Invertible Bloom lookup tables", 2011). So
+a fingerprint of 96 cells recovers about 50 differing paragraphs, however long the texts are. If peeling gets stuck,
+both texts are sketched again with four times the cells.
 
 Only cells that aren't empty are stored. All of this is column expressions: it runs in the JVM and never shuffles.
 """
@@ -24,6 +24,10 @@ _RETRIES = 12
 # Each pass takes out all digests that lie bare. If so many passes don't finish, the sketch is too full.
 _PEELING_PASSES = 24
 
+_FIELDS = ("index", "count", "digests", "checksums")
+_CELL = f"struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}>"
+_PEELING = f"struct<cells: array<{_CELL}>, removed: array<bigint>, added: array<bigint>, moving: boolean, width: int>"
+
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add the ``fingerprint`` of each row's whole ``text``, in place of a column so named.
@@ -65,16 +69,15 @@ def fingerprint(text_sketch: Column) -> Column:
 def changes(old: Column, new: Column) -> Column:
     """What differs between two :func:`sketched` texts.
 
-    The struct has the digests of the ``removed`` and ``added`` paragraphs, the number of ``cells`` that it took to recover
-    them, and the ``likeness``: the common paragraphs' share of all, or 1 if neither text has any.
+    The struct has the digests of the ``removed`` and ``added`` paragraphs, the number of ``cells`` that it took to
+    recover them, and the ``likeness``: the common paragraphs' share of all, or 1 if neither text has any.
     """
 
     def between(old: Column, new: Column) -> Column:
         def attempt(last: Column, width: Column) -> Column:
-            is_stored = width == CELLS_PER_TABLE
-            sketches = (F.when(is_stored, side["cells"]).otherwise(_sketch(side["digests"], width)) for side in (old, new))
+            difference = _subtracted(_cells_at(old, width), _cells_at(new, width))
             hopeless = F.abs(F.size(old["digests"]) - F.size(new["digests"])) > _TABLES * width
-            return F.when(_is_complete(last) | hopeless, last).otherwise(_peeled(_subtracted(*sketches), width))
+            return F.when(_is_complete(last) | hopeless, last).otherwise(_peeled(difference, width))
 
         def report(peeled: Column) -> Column:
             held = F.size(old["digests"])
@@ -89,17 +92,12 @@ def changes(old: Column, new: Column) -> Column:
 
 
 def stored_changes(old_fingerprint: Column, new_fingerprint: Column) -> Column:
-    """The ``removed`` and ``added`` digests from two fingerprints alone; null if they differ too much or one is null."""
+    """The ``removed`` and ``added`` digests from two fingerprints alone; null if one is or they differ too much."""
     difference = _subtracted(_parsed(old_fingerprint), _parsed(new_fingerprint))
     peeled = _peeled(difference, F.lit(CELLS_PER_TABLE))
     return bind(peeled, lambda peeled: F.when(_is_complete(peeled), F.struct(*_findings(peeled))))
 
 
-_FIELDS = ("index", "count", "digests", "checksums")
-_CELL = f"struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}>"
-_PEELING = f"struct<cells: array<{_CELL}>, removed: array<bigint>, added: array<bigint>, moving: boolean, width: int>"
-
-
 def _cell(*values: Column) -> Column:
     return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(_FIELDS, values, strict=True)))
 
@@ -144,6 +142,10 @@ def _sketch(digests: Column, width: Column) -> Column:
     return _summed(_entries(digests, 1, width))
 
 
+def _cells_at(text_sketch: Column, width: Column) -> Column:
+    return F.when(width == CELLS_PER_TABLE, text_sketch["cells"]).otherwise(_sketch(text_sketch["digests"], width))
+
+
 def _subtracted(old: Column, new: Column) -> Column:
     negated = F.transform(new, lambda cell: _cell(cell["index"], -cell["count"], cell["digests"], cell["checksums"]))
     return _summed(F.concat(old, negated))
@@ -157,8 +159,10 @@ def _peeled(difference: Column, width: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
     def lying_bare(cells: Column, sign: int) -> Column:
-        alone = F.filter(cells, lambda cell: (cell["count"] == sign) & (cell["checksums"] == _checksum(cell["digests"])))
-        return F.array_distinct(alone["digests"])
+        def holds_one(cell: Column) -> Column:
+            return (cell["count"] == sign) & (cell["checksums"] == _checksum(cell["digests"]))
+
+        return F.array_distinct(F.filter(cells, holds_one)["digests"])
 
     def one_pass(last: Column, _: Column) -> Column:
         cells = last["cells"]

@@ -1,8 +1,8 @@
 """Language identification with calibrated rejection.
 
-The classifier is fitted on a bounded sample of labelled documents and then reads every text whole, in one pass without a
-shuffle. Its probabilities are calibrated on sampled documents that the fit didn't see, so rejecting below a probability
-of 0.6 means rejecting where the best guess is wrong more than four times in ten.
+The classifier is fitted on a bounded sample of labelled documents and then reads every text whole, in one pass without
+a shuffle. Its probabilities are calibrated on sampled documents that the fit didn't see, so rejecting below a
+probability of 0.6 means rejecting where the best guess is wrong more than four times in ten.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ class LanguageIdentifier:
     def train(cls, labelled: DataFrame, max_passages: int = 16_000) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``. Rows without a language or a letter are ignored, and repeats count once.
 
-        ``max_passages`` bounds the sample: so many passages of up to 320 characters, from anywhere in documents that are
-        picked by hash, with equally many documents for each language. The sample doesn't depend on ids or row order.
+        ``max_passages`` bounds the sample: so many passages of up to 320 characters, from anywhere in documents that
+        are picked by hash, with equally many documents for each language. The sample doesn't depend on ids or row
+        order.
         """
         usable = labelled.select(F.col("lang").cast("string"), _text().alias("text"))
         usable = usable.where(F.isnotnull("lang") & _has_letter()).withColumn("draw", F.xxhash64("lang", "text"))
@@ -85,7 +86,8 @@ class LanguageIdentifier:
     def _guess(self, docs: DataFrame) -> Column:
         if self.classifier is None:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        languages, parameters = pa.array(self.languages), docs.sparkSession.sparkContext.broadcast(vars(self.classifier))
+        languages = pa.array(self.languages)
+        parameters = docs.sparkSession.sparkContext.broadcast(vars(self.classifier))
 
         @F.arrow_udf("lang string, score double")
         def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,10 +1,10 @@
 """Finding license notices with an exact set-similarity join between text blocks and templates.
 
-A block *contains* a template if it holds a given share of the template's distinct words, in any order. Blocks overlap by
-half, and half a block is as long as any template, so no notice is cut. Words are ordered by their frequency in the whole
-corpus, rarest first. Two sets with enough overlap must then share a word near the front of both, so only those prefixes
-are joined; length and position rule out more pairs before the rest is counted (Xiao, Wang, Lin and Yu, "Efficient
-similarity joins for near duplicate detection", 2008).
+A block *contains* a template if it holds a given share of the template's distinct words, in any order. Blocks overlap
+by half, and half a block is as long as any template, so no notice is cut. Words are ordered by their frequency in the
+whole corpus, rarest first. Two sets with enough overlap must then share a word near the front of both, so only those
+prefixes are joined; length and position rule out more pairs before the rest is counted (Xiao, Wang, Lin and Yu,
+"Efficient similarity joins for near duplicate detection", 2008).
 
 Texts are read once and never shuffled. Blocks keep only the words that some template has, as no other can add to an
 overlap.
@@ -12,8 +12,10 @@ overlap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +58,7 @@ TEMPLATES = (
     Template("agpl", "Affero General Public License"),
     Template("mpl", "Mozilla Public License"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
     Template("all-rights-reserved", "All rights reserved"),
 )
@@ -81,7 +83,8 @@ class LicenseScan:
         self._texts = materialize(_in_blocks(docs, vocabulary, half_block), "blocks")
         blocks = self._texts.select("row", "doc_id", F.inline("blocks"))
         ranks = _ranks_by_rarity(blocks, len(vocabulary), half_block)
-        self._matches = _containing(blocks, _index(docs, templates, wordings, ranks, percent), ranks, half_block)
+        indexed = [_Indexed.of(nth, *pair, ranks, percent) for nth, pair in enumerate(zip(templates, wordings))]
+        self._matches = _containing(blocks, indexed, ranks, half_block)
 
     def blocks(self) -> DataFrame:
         """Every block that contains a template.
@@ -94,8 +97,9 @@ class LicenseScan:
     def documents(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_words``, the sorted ``labels`` and the best containment as ``score``.
 
-        ``n_phrases`` counts the places where a key phrase starts, ``first_phrase`` and ``last_phrase`` are the outermost
-        of them or null, and ``phrase_labels`` their labels. Without a match the lists are empty and the score is 0.
+        ``n_phrases`` counts the places where a key phrase starts, ``first_phrase`` and ``last_phrase`` are the
+        outermost of them or null, and ``phrase_labels`` their labels. Without a match the lists are empty and the score
+        is 0.
         """
         starts = F.col("phrase_starts")
         found = self._matches.groupBy("row").agg(
@@ -112,7 +116,7 @@ class LicenseScan:
 
 
 def _in_blocks(docs: DataFrame, vocabulary: pa.BinaryArray, half_block: int) -> DataFrame:
-    """Each text's ``n_words`` and ``blocks``: their ``start``, and the ``tokens`` of the vocabulary at their ``places``."""
+    """Each text's ``n_words`` and ``blocks``: their ``start``, and the vocabulary's ``tokens`` at their ``places``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -153,28 +157,28 @@ def _ranks_by_rarity(blocks: DataFrame, vocabulary_size: int, half_block: int) -
     return np.argsort(np.argsort(frequencies, kind="stable"))
 
 
-def _index(
-    docs: DataFrame, templates: Sequence[Template], wordings: list[np.ndarray], ranks: np.ndarray, percent: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """The templates, a row for each word of their prefixes, and the least overlap that any of them needs."""
-    rows = []
-    for nth, (template, wording) in enumerate(zip(templates, wordings)):
-        ordered = np.unique(ranks[wording]).tolist()
-        phrase = wording.tolist() if template.key_phrase else None
-        rows.append((nth, template.label, phrase, ordered, -(-len(ordered) * percent // 100)))
-    schema = "template int, label string, phrase array<int>, template_set array<int>, needed int"
-    table = literal_table(docs.sparkSession, rows, schema)
+class _Indexed(NamedTuple):
+    """A template as the join sees it: the ranks of its words, and how many of them a block needs."""
+
+    template: int
+    label: str
+    phrase: list[int] | None
+    template_set: list[int]
+    needed: int
 
-    size = F.size("template_set")
-    prefix = F.posexplode(F.slice("template_set", 1, size - F.col("needed") + 1)).alias("template_position", "rank")
-    prefixes = table.select("template", "needed", size.alias("template_size"), prefix)
-    return table.drop("needed"), prefixes, min(row[-1] for row in rows)
+    @classmethod
+    def of(cls, nth: int, template: Template, wording: np.ndarray, ranks: np.ndarray, percent: int) -> _Indexed:
+        ordered, phrase = np.unique(ranks[wording]).tolist(), wording.tolist() if template.key_phrase else None
+        return cls(nth, template.label, phrase, ordered, math.ceil(len(ordered) * percent / 100))
 
 
-def _containing(
-    blocks: DataFrame, index: tuple[DataFrame, DataFrame, int], ranks: np.ndarray, half_block: int
-) -> DataFrame:
-    templates, template_prefixes, least_needed = index
+def _containing(blocks: DataFrame, indexed: Sequence[_Indexed], ranks: np.ndarray, half_block: int) -> DataFrame:
+    schema = "template int, label string, phrase array<int>, template_set array<int>, needed int"
+    templates = literal_table(blocks.sparkSession, indexed, schema).withColumn("template_size", F.size("template_set"))
+    front = F.posexplode(F.slice("template_set", 1, F.col("template_size") - F.col("needed") + 1))
+    index = templates.select("template", "needed", "template_size", front.alias("template_position", "rank"))
+    least_needed = min(template.needed for template in indexed)
+
     rank_of = literal_array(ranks.tolist(), "int")
     sets = pin(blocks, block_set=F.sort_array(F.transform(F.array_distinct("tokens"), lambda token: rank_of[token])))
 
@@ -183,12 +187,12 @@ def _containing(
     prefixes = sets.select("*", F.posexplode(prefix).alias("position", "rank"))
     long_enough = size >= needed
     early_enough = F.least(size - F.col("position"), F.col("template_size") - F.col("template_position")) >= needed
-    candidates = prefixes.join(F.broadcast(template_prefixes), "rank").where(long_enough & early_enough)
+    candidates = prefixes.join(F.broadcast(index), "rank").where(long_enough & early_enough)
 
     # A pair may meet at several words. Keeping it only at its first needs no shuffle.
     common = F.array_intersect("block_set", "template_set")
     confirmed = (F.array_min(common) == F.col("rank")) & (F.size(common) >= needed)
-    matches = candidates.join(F.broadcast(templates), "template").where(confirmed)
+    matches = candidates.join(F.broadcast(templates.drop("needed", "template_size")), "template").where(confirmed)
     containment = (F.size(common) / F.col("template_size")).alias("containment")
     return matches.select("row", "doc_id", "start", "template", "label", containment, _phrase_starts(half_block))
 

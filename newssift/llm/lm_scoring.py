@@ -1,9 +1,9 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end-of-text token. The neural model
-predicts *units*: each frequent word is a unit, and all other words share units by their ending. Inside a unit a word is as
-likely as its smoothed count says, so the model is a proper distribution over the whole vocabulary plus one unknown word
-for each ending.
+predicts *units*: each frequent word is a unit, and all other words share units by their ending. Inside a unit a word is
+as likely as its smoothed count says, so the model is a proper distribution over the whole vocabulary plus one unknown
+word for each ending.
 
 Every training token is counted, and trained on once. The counts stay a table, however large the vocabulary grows. Tasks
 get only its frequent head, and the remaining words are joined.
@@ -112,9 +112,10 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
 
-        ``score`` is the log10 probability of the whole text, and ``unigram_score`` the same under smoothed counts alone,
-        with one unknown word. ``n_known`` counts the tokens seen in training. A null or empty text is just its end token.
-        Null and repeated ids are passed through, other columns are ignored, and an empty table gives an empty result.
+        ``score`` is the log10 probability of the whole text, and ``unigram_score`` the same under smoothed counts
+        alone, with one unknown word. ``n_known`` counts the tokens seen in training. A null or empty text is just its
+        end token. Null and repeated ids are passed through, other columns are ignored, and an empty table gives an
+        empty result.
         """
         texts = sizing.spread(docs.select(F.col("doc_id").cast("bigint"), text_bytes()))
         scored = _scored_on_head(texts, self._lexicon, self._parameters)

@@ -1,7 +1,7 @@
 """A log-bilinear model of the next unit given the two before it, as trained and applied inside one task.
 
-The context's embeddings are mapped linearly to a predicted vector, whose dot product with an outcome's vector shifts that
-outcome's log-odds away from its plain frequency (Mnih and Teh, "A fast and simple algorithm for training neural
+The context's embeddings are mapped linearly to a predicted vector, whose dot product with an outcome's vector shifts
+that outcome's log-odds away from its plain frequency (Mnih and Teh, "A fast and simple algorithm for training neural
 probabilistic language models", 2012). Units are the leaves of a tree of three levels with 32 branches each. Training
 contrasts each level's true node with noise and needs no normaliser. Scoring normalises exactly, with one matrix product
 for each parent: 96 terms for a token in place of 32,768.
@@ -134,7 +134,7 @@ def _is_real(logits: np.ndarray) -> np.ndarray:
 def _contrast(
     vectors: np.ndarray, steps: np.ndarray, predicted: np.ndarray, seen: np.ndarray, noise: np.ndarray
 ) -> np.ndarray:
-    """Move the vectors of seen nodes towards the predictions and those of noise away. Gives the predictions' gradient."""
+    """Move seen nodes towards the predictions and noise away from them. Gives the predictions' gradient."""
     seen_vectors, noise_vectors = vectors.take(seen, axis=0), vectors.take(noise, axis=0)
     groups = predicted.reshape(len(noise), -1, _WIDTH)
     towards = 1 - _is_real(np.einsum("ij,ij->i", predicted, seen_vectors))[:, None]

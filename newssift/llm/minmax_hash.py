@@ -89,7 +89,8 @@ class MinMaxHash:
 
     def signatures(self, sets: ShingleSets) -> np.ndarray:
         """A row of all minima and then all maxima for each set. No set may be empty."""
-        masks, factors = np.random.default_rng(self.seed).integers(1 << 32, size=(2, self.permutations), dtype=np.uint32)
+        chance = np.random.default_rng(self.seed)
+        masks, factors = chance.integers(1 << 32, size=(2, self.permutations), dtype=np.uint32)
         extremes = np.empty((2, self.permutations, len(sets.sizes)), np.uint32)
         for first, last in chunk_ranges(sets.sizes, _SHINGLES_AT_A_TIME):
             values = sets.values[sets.offsets[first] : sets.offsets[last]].astype(np.uint32)

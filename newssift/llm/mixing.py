@@ -1,9 +1,9 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words. Slot ``i`` belongs to the source in whose share of the unit interval
-the fractional part of ``i`` times the golden ratio falls. These points fill the interval so evenly that every stretch of
-the mix, not just the whole, holds each source within a few slots of its share. Each source's documents are shuffled, anew
-for each epoch, laid end to end and cut into blocks; the source's n-th slot gets its n-th block.
+The mix is a sequence of slots of equally many words. Slot ``i`` belongs to the source in whose share of the unit
+interval the fractional part of ``i`` times the golden ratio falls. These points fill the interval so evenly that every
+stretch of the mix, not just the whole, holds each source within a few slots of its share. Each source's documents are
+shuffled, anew for each epoch, laid end to end and cut into blocks; the source's n-th slot gets its n-th block.
 
 Only ids and sizes are shuffled, and a source's order is worked out in buckets, so no task sorts a whole source. One row
 for each source is collected, to share out the targets.
@@ -61,8 +61,8 @@ class Mix:
 
     Words are parted by ASCII white space. A null or blank text has none and is never taken, and a long one fills many
     blocks. Null is a source like any other, and one that ``weights`` doesn't name gets nothing. Rows that share id and
-    source, repeated or without an id, are one document of their total size and are taken together. Ties in the shuffle go
-    by id, so equal input and ``seed`` give an equal mix on any cluster. An empty table gives an empty mix.
+    source, repeated or without an id, are one document of their total size and are taken together. Ties in the shuffle
+    go by id, so equal input and ``seed`` give an equal mix on any cluster. An empty table gives an empty mix.
 
     Blocks have ``block_words`` words, or fewer if the mix would otherwise have under 65,536 slots.
     """
@@ -120,8 +120,8 @@ class Mix:
     def spans(self) -> DataFrame:
         """The mix itself: so many ``words`` of a document from its ``first_word`` fill a ``slot`` from an ``offset``.
 
-        The other columns are ``doc_id``, ``source`` and the ``epoch``, from 0. A source that runs out leaves its last few
-        slots short or empty.
+        The other columns are ``doc_id``, ``source`` and the ``epoch``, from 0. A source that runs out leaves its last
+        few slots short or empty.
         """
         start, end, length = F.col("start"), F.col("start") + F.col("size"), F.lit(self.block_words)
         touched = F.sequence(F.call_function("div", start, length), F.call_function("div", end - 1, length))
@@ -138,7 +138,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Each document's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken`` of it."""
+        """Each document's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         taken = self.spans().groupBy(*_DOCUMENT).agg(F.sum("words").alias("taken"))
         known = join_null_safe(lookup(self._sizes, self._sources, ["source"]), taken, _DOCUMENT, "left")
         return known.select(*_DOCUMENT, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

@@ -50,7 +50,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the rules, and elsewhere by trees that learn from the URLs that the rules label."""
     urls = sizing.spread(read_table(spark, data_dir, "pages").select("page_id", "url"))
-    return UrlFilter.train(apply_rules(urls, URL_RULES)).judge(urls, URL_RULES)
+    return UrlFilter.train(apply_rules(urls, URL_RULES)).judge(urls, URL_RULES).drop("url")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``shard``, out of 40 with nearly equal bytes, and its ``slot``: its place in that shard from 0."""
+    """Each document's ``shard``, out of 40 with nearly equal bytes, and as ``slot`` its place in it from 0."""
     checksum = F.crc32(text_or_empty()).alias("text_crc32")
     records = read_table(spark, data_dir).select("doc_id", sharding.record_size().alias("size"), checksum)
     loads = sharding.SlotLoads.measure(records, F.col("size"))

@@ -94,7 +94,7 @@ class SubwordClassifier:
 
 
 def _subwords(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the words in angle brackets, the buckets of the 2 to 4 bytes from there; and the words' offsets."""
+    """For each byte of the bracketed words, the buckets of the 2 to 4 bytes from there; and the words' offsets."""
     data, offsets = raw_bytes(pc.binary_join_element_wise(b"<", words, b">", b""))
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     packed, buckets = data.astype(np.uint32), []

@@ -1,7 +1,7 @@
 """Judging URLs by rules and, where no rule fits, by gradient-boosted trees on what the URL looks like.
 
-The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A to Z in lower case. The path follows
-it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Everything runs in the JVM.
+The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A to Z in lower case. The path
+follows it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -139,7 +139,9 @@ def _described(parsed: DataFrame) -> DataFrame:
     return pin(parsed, **_shapes(), **_affixes())
 
 
-def _with_block_rates(rows: DataFrame, affix_counts: Mapping[str, DataFrame], blocked: Column, urls: Column) -> DataFrame:
+def _with_block_rates(
+    rows: DataFrame, affix_counts: Mapping[str, DataFrame], blocked: Column, urls: Column
+) -> DataFrame:
     """The rows with each affix replaced by its smoothed share of blocked URLs, in steps."""
     rate = F.coalesce((blocked + _PRIOR_URLS / 2) / (urls + _PRIOR_URLS), F.lit(0.5))
     for kind, counts in affix_counts.items():

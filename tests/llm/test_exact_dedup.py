@@ -19,8 +19,8 @@ TEXTS = [*ODD_TEXTS, " ", "a b", "a\tb", "a \n b", " a b", "a b ", "A b", "a b"
 def expected_groups(texts):
     contents = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
     return Counter(
-        (nth, contents.index(one), contents.count(one), contents.index(one) == nth, hashlib.sha256(one.encode()).digest())
-        for nth, one in enumerate(contents)
+        (nth, first, contents.count(one), first == nth, hashlib.sha256(one.encode()).digest())
+        for nth, (one, first) in enumerate(zip(contents, map(contents.index, contents)))
     )
 
 
@@ -58,7 +58,8 @@ def test_dropping_keeps_rows_as_they_are(spark):
     docs = with_clashes(documents(spark, ["a  b", "a b", None, "", "c"]), "content", "content_sha256")
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(rows(kept.select("doc_id", "text", "content"))) == [(0, "a  b", "mine"), (2, None, "mine"), (4, "c", "mine")]
+    expected = [(0, "a  b", "mine"), (2, None, "mine"), (4, "c", "mine")]
+    assert sorted(rows(kept.select("doc_id", "text", "content"))) == expected
 
 
 @pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates])

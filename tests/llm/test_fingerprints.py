@@ -53,9 +53,10 @@ def test_the_sketch_grows_with_the_difference_and_not_with_the_text(spark):
 
 def test_stored_fingerprints_alone_reveal_a_small_difference(spark):
     pairs = [versions(0, 500, 2, 3), ("a", "a"), (None, "a"), versions(0, 0, 200, 200)]
-    stored = frame(spark, PAIR, pairs).select(*(fingerprint(sketched(F.col(side))).alias(side) for side in ("old", "new")))
-    stored = frame(spark, PAIR, [*rows(stored), (None, rows(stored)[1][0])]).coalesce(1)
-    expected = [{"removed": sorted(digests(old) - digests(new)), "added": sorted(digests(new) - digests(old))} for old, new in pairs]
+    prints = rows(frame(spark, PAIR, pairs).select(*(fingerprint(sketched(F.col(side))) for side in ("old", "new"))))
+    stored = frame(spark, PAIR, [*prints, (None, prints[1][0])]).coalesce(1)
+    sets = [(digests(old), digests(new)) for old, new in pairs]
+    expected = [{"removed": sorted(old - new), "added": sorted(new - old)} for old, new in sets]
     found = [row[0] for row in rows(stored.select(stored_changes(F.col("old"), F.col("new")).alias("changes")))]
     assert found == [*expected[:3], None, None]
 

@@ -31,7 +31,7 @@ def held_out_documents(corpus):
 
 def test_held_out_documents_are_identified_and_kept(spark, data_dir, corpus):
     found = by_id(plans.language_predictions(spark, data_dir))
-    assert {doc_id: row["held_out"] for doc_id, row in found.items()} == {doc_id: is_held_out(doc_id) for doc_id in corpus}
+    assert found.keys() == corpus.keys() and all(found[doc_id]["held_out"] == is_held_out(doc_id) for doc_id in corpus)
     assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out_documents(corpus)]) > 0.97
     assert np.mean([row["rejected"] for row in found.values() if row["lang_pred"] != "und"]) < 0.01
     assert all(0 <= row["score"] <= 1 for row in found.values())
@@ -56,18 +56,20 @@ def test_odd_and_foreign_texts_are_rejected(spark, identifier):
 
 
 def test_a_long_text_is_judged_whole_and_once(spark, identifier, corpus):
-    french, german = (" ".join(row["text"] for row in held_out_documents(corpus) if row["lang"] == lang) for lang in ("fr", "de"))
+    unseen = held_out_documents(corpus)
+    french, german = (" ".join(row["text"] for row in unseen if row["lang"] == lang) for lang in ("fr", "de"))
     predicted = identifier.predict(documents(spark, [french[:20_000] + german * (3_000_000 // len(german))] * 2))
     assert rows(predicted.select("lang_pred", "rejected")) == [("de", False)] * 2
     assert physical_plan(predicted).count("guess(") == 1
 
 
 def test_a_tiny_table_with_nulls_and_repeats_is_enough_to_learn_from(spark):
-    given = [("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 2 + [(None, "de"), ("42", "es"), ("le chien", None)]
+    given = [("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 2
+    given += [(None, "de"), ("42", "es"), ("le chien", None)]
     docs = with_clashes(frame(spark, LABELLED, given), "draw", "place", "rejected")
     identifier = LanguageIdentifier.train(docs)
     assert identifier.languages == ["en", "fr"]
-    assert [row[0] for row in rows(identifier.predict(docs).select("lang_pred"))] == ["en", "fr", "en", "fr", "und", "und", "fr"]
+    assert rows(identifier.predict(docs).select("lang_pred")) == list(zip(["en", "fr", "en", "fr", "und", "und", "fr"]))
     kept = identifier.drop_rejected(docs)
     assert kept.dtypes == docs.dtypes and rows(kept.select("rejected")) == [("mine",)] * 5
 

@@ -27,7 +27,7 @@ def containing_blocks(text, templates, percent=80):
 def report(text):
     words, blocks = words_of(text), list(containing_blocks(text, TEMPLATES))
     phrases = [(template.label, words_of(template.text)) for template in TEMPLATES if template.key_phrase]
-    found = [(at, label) for label, phrase in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    found = [(at, label) for label, key in phrases for at in range(len(words)) if words[at : at + len(key)] == key]
     return {
         "n_words": len(words),
         "n_base": len(found),
@@ -47,7 +47,8 @@ def test_the_whole_table_matches_a_plain_search(spark, data_dir, corpus):
 def test_phrases_are_found_once_at_any_place_of_any_text(spark, tmp_path):
     texts = [*ODD_TEXTS, *("x " * at + "Under_the MIT-License" for at in range(26, 68))]
     texts += ["cc by nc " * 100, "cc by x nc", "cc by", "nc", "under the mit license", "the GNU General Public License"]
-    texts += ["the " * 300_000 + "Apache License, Version 2.0", "Permission is granted, free of charge, to any person obtaining a copy of it"]
+    texts += ["the " * 300_000 + "Apache License, Version 2.0"]
+    texts += ["Permission is granted, free of charge, to any person obtaining a copy of it"]
     with_clashes(documents(spark, texts), "blocks", "labels").write.parquet(str(tmp_path / "documents.parquet"))
     expected = {doc_id: {"doc_id": doc_id, **report(text)} for doc_id, text in enumerate(texts)}
     assert by_id(plans.license_report(spark, str(tmp_path))) == expected
@@ -62,7 +63,7 @@ def test_the_filters_lose_no_block(spark, percent):
 
     templates = [Template(f"t{nth}", text(chance.randrange(1, 30))) for nth in range(40)]
     texts = [text(chance.randrange(200)) for _ in range(100)]
-    expected = [(doc_id, *block) for doc_id, one in enumerate(texts) for block in containing_blocks(one, templates, percent)]
+    expected = [(nth, *hit) for nth, one in enumerate(texts) for hit in containing_blocks(one, templates, percent)]
     blocks = LicenseScan(documents(spark, texts), templates, percent).blocks()
     assert expected and bag(blocks.select("doc_id", "start", "template", "containment")) == Counter(expected)
 

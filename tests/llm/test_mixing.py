@@ -44,7 +44,8 @@ def test_the_whole_table_meets_its_targets(spark, data_dir, corpus):
         sizes[row["source"]] += row["size"]
         taken[row["source"]] += row["taken"]
     names = sorted(sizes, key=lambda name: (name is None, name))
-    targets = dict(zip(names, reshared([sizes[name] for name in names], [(5, 2, 1)[nth % 3] for nth in range(len(names))])))
+    weights = [(5, 2, 1)[nth % 3] for nth in range(len(names))]
+    targets = dict(zip(names, reshared([sizes[name] for name in names], weights)))
     for row in found.values():
         assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(targets[row["source"]]))
     assert dict(taken) == pytest.approx(targets, rel=0.01)

@@ -73,7 +73,7 @@ def test_odd_texts_and_a_similarity_of_exactly_the_threshold(spark):
 
 
 def test_null_ids_and_repeated_rows(spark):
-    docs = with_ids(spark, [(None, "a b"), (4, "a b"), (4, "a b"), (9, "a b"), (9, "c d"), (2, "c d"), (-1, "e"), (-1, "e")])
+    docs = with_ids(spark, [(None, "a b"), (9, "a b"), (9, "c d"), (2, "c d"), *[(4, "a b"), (-1, "e")] * 2])
     expected = {(None, None, True): 1, (4, 2, False): 2, (9, 2, False): 2, (2, 2, True): 1, (-1, -1, True): 2}
     assert bag(near_duplicates(docs).drop("n_shingles")) == expected
 

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from newssift.llm import plans
-from newssift.llm.sharding import SlotLoads, SlotMap, SlotMapStore, assign_shards, moved_records, record_size, write_shards
+from newssift.llm.sharding import (
+    SlotLoads,
+    SlotMap,
+    SlotMapStore,
+    assign_shards,
+    moved_records,
+    record_size,
+    write_shards,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes, with_ids
 from tests.support import bag, physical_plan, rows
 

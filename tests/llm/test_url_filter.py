@@ -54,7 +54,8 @@ def test_the_whole_table_follows_the_rules_and_needs_no_python(spark, data_dir):
     result = plans.url_verdicts(spark, data_dir)
     urls = dict(rows(pq.read_table(f"{data_dir}/pages.parquet", columns=["page_id", "url"])))
     found = result.collect()
-    assert sorted(row.page_id for row in found) == sorted(urls) and not re.search("Python|Arrow|RDD", physical_plan(result))
+    assert sorted(row.page_id for row in found) == sorted(urls)
+    assert not re.search("Python|Arrow|RDD", physical_plan(result))
     for row in found:
         *parts, verdict = by_rules(urls[row.page_id])
         assert [row.host, row.path, row.rule] == parts
@@ -63,7 +64,8 @@ def test_the_whole_table_follows_the_rules_and_needs_no_python(spark, data_dir):
 
 def test_odd_urls_are_parsed_and_ruled(spark):
     urls = with_clashes(frame(spark, "url string", zip(ODD_URLS)), "host", "path", "rule", "verdict")
-    assert rows(apply_rules(urls, plans.URL_RULES).select("host", "path", "rule", "verdict")) == list(map(by_rules, ODD_URLS))
+    ruled = apply_rules(urls, plans.URL_RULES).select("host", "path", "rule", "verdict")
+    assert rows(ruled) == list(map(by_rules, ODD_URLS))
 
 
 def test_junk_is_told_from_articles_on_held_out_urls(spark, no_broadcasts):
@@ -79,7 +81,8 @@ def test_junk_is_told_from_articles_on_held_out_urls(spark, no_broadcasts):
 
 def test_trees_learn_an_interaction_whatever_the_partitioning(spark):
     grid = spark.range(4000).selectExpr("int(id % 20) AS a", "int(id div 20 % 20) AS b", "(a > 5) != (b > 12) AS label")
-    forest, again = (Forest.fit(grid.repartition(parts), ["a", "b"], "label", Boosting(trees=2, depth=2)) for parts in (1, 5))
+    how = Boosting(trees=2, depth=2)
+    forest, again = (Forest.fit(grid.repartition(parts), ["a", "b"], "label", how) for parts in (1, 5))
     assert forest == again and grid.where((forest.probability() > 0.5) != F.col("label")).isEmpty()
 
 
