@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import heapq
 import itertools
 import os
 import re
@@ -49,6 +50,8 @@ _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 # A task remembers so many encodings of each kind, and none of more than so many bytes.
 _REMEMBERED = 1 << 17
 _LONGEST_REMEMBERED = 32
+# Up to this many bytes, searching a window for its lowest pair is faster than keeping a heap.
+_SHORT_WINDOW = 256
 _ENCODE_CHUNK_BYTES = 2 << 20
 _DECODE_CHUNK_TOKENS = 1 << 20
 _DECODE_FAN_IN = 256
@@ -110,12 +113,17 @@ class TreeEncoder:
         if len(data) == 1:
             return (self._ranks[data],)
         middle = len(data) // 2
+        if middle > _SHORT_WINDOW:
+            # Runs of one byte merge in powers of two, so their halves fit together if they are cut at a round number.
+            middle -= middle % _SHORT_WINDOW
         half = self._known_half if middle < _LONGEST_REMEMBERED else self._reduce
         return self.join(half(data[:middle]), half(data[middle:]))
 
     def _merge(self, window: Tokens) -> Tokens:
         """Encode the bytes of a few tokens from scratch, always merging the pair of lowest rank."""
         data = b"".join(map(self._bytes_of.__getitem__, window))
+        if len(data) > _SHORT_WINDOW:
+            return self._merge_long(data)
         rank_of = self._ranks.get
         parts = [data[at : at + 1] for at in range(len(data))]
         pair_ranks = [rank_of(data[at : at + 2], _NO_MERGE) for at in range(len(data) - 1)]
@@ -129,6 +137,27 @@ class TreeEncoder:
                 pair_ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
         return tuple(map(rank_of, parts))
 
+    def _merge_long(self, data: bytes) -> Tokens:
+        end_of, start_of = {at: at + 1 for at in range(len(data))}, {at + 1: at for at in range(len(data))}
+        pairs = []
+
+        def offer(boundary: int) -> None:
+            if 0 < boundary < len(data):
+                start, end = start_of[boundary], end_of[boundary]
+                if (rank := self._ranks.get(data[start:end])) is not None:
+                    heapq.heappush(pairs, (rank, start, boundary, end))
+
+        for boundary in range(len(data)):
+            offer(boundary)
+        while pairs:
+            _, start, boundary, end = heapq.heappop(pairs)
+            if (start_of.get(boundary), end_of.get(boundary)) == (start, end):
+                del start_of[boundary], end_of[boundary]
+                start_of[end], end_of[start] = start, end
+                offer(start)
+                offer(end)
+        return tuple(self._ranks[data[start:end]] for start, end in end_of.items())
+
 
 class ByteBpe:
     """A vocabulary on a cluster. Its methods add a column, in place of one with the same name, and keep all rows."""

@@ -34,6 +34,7 @@ _END_OF_TEXT = b""
 _ENDINGS = 1021
 _ENDING_BYTES = 3
 _OWN_UNITS = UNITS - _ENDINGS - 1
+_LONGEST_HEAD_WORD = 64
 _PARAMETER_BLOCKS = 256
 _COUNT_LEVELS_PER_DOUBLING = 16
 
@@ -84,8 +85,8 @@ class LanguageModel:
         """Learn from every row's whole ``text``. A null text is an empty one, and a repeated row counts each time.
 
         The documents are dealt into ``syncs`` slices. Tasks train on their share of a slice, and their changes are
-        averaged before the next. At most ``head_words`` words are broadcast, and only those can be units of their own.
-        An empty table gives a model that knows no word.
+        averaged before the next. At most ``head_words`` words of up to 64 bytes are broadcast, and only those can be
+        units of their own. An empty table gives a model that knows no word.
         """
         broadcast = docs.sparkSession.sparkContext.broadcast
         texts = docs.select(text_bytes())
@@ -100,7 +101,8 @@ class LanguageModel:
             ending_masses[ending] = tokens + SMOOTHING * distinct
         ends = counts.where(F.col("word") == _END_OF_TEXT).agg(F.sum("count")).first()[0] or 0
 
-        head = words.where(F.col("count") >= _least_head_count(levels, head_words)).toArrow()
+        frequent = words.where(F.col("count") >= _least_head_count(levels, head_words))
+        head = frequent.where(F.length("word") <= _LONGEST_HEAD_WORD).toArrow()
         lexicon = broadcast(vars(_Lexicon.build(head, ends, ending_masses)))
         parameters = initial_parameters()
         for sync in range(syncs):

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -71,6 +72,15 @@ def test_joins_are_right_under_any_order_of_merges(merges, text):
     assert TreeEncoder(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_joins_are_right_where_a_change_ripples_through_a_long_run(seed):
+    chance = random.Random(seed)
+    merges = ["a" * length for length in chance.sample(range(2, 12), 8)] + ["ab", "abab"]
+    ranks = SINGLE_BYTES | {token.encode(): 256 + nth for nth, token in enumerate(merges)}
+    text = "b" + "a" * chance.randrange(2000) + "ab" * chance.randrange(1000)
+    assert TreeEncoder(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
+
+
 def test_odd_rows_make_an_exact_round_trip_without_a_shuffle(spark, expected_ids):
     texts = [*ODD_TEXTS, "x", "<|endoftext|>", "a" * 20_001, " " * 5000, "théorie" * 3000, "many words " * 100_000]
     bpe = ByteBpe.from_file(spark)
