@@ -13,6 +13,8 @@ from newssift.functions.written_dates import feed_date_to_iso
 from newssift.operators.formats import FORMATS, FeedFormat, Rss
 from newssift.operators.skew import lookup
 
+_NO_ITEM_LIMIT = 2**31 - 1
+
 
 def decode_payloads(payloads: DataFrame, feeds: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``charset`` and ``text``, and add its feed's source, kind and item limit.
@@ -48,6 +50,16 @@ def extract_articles(
     return articles.withColumn("publish_date", F.col("event_date")).drop("item")
 
 
+def offered_articles(decoded: DataFrame, formats: Sequence[FeedFormat] = FORMATS) -> DataFrame:
+    """The articles of :func:`extract_articles` and, unless one of them is broken, those beyond the item limit."""
+
+    def sound_part(items: Column) -> Column:
+        return F.coalesce(_if_sound(items), _if_sound(F.slice(items, 1, _item_limit())))
+
+    offered = F.posexplode(bind(_items(formats, F.lit(_NO_ITEM_LIMIT)), sound_part)).alias("item_pos", "item")
+    return decoded.select("*", offered).withColumns(_article_fields(tuple(formats))).drop("text", "item")
+
+
 def feed_dates(decoded: DataFrame) -> DataFrame:
     """Each RSS item's date as written and in ISO 8601, and whether the fetch time had to stand in."""
     written = first_items(decoded, [Rss()]).withColumn("pub_date", xml_to_text(F.col("item.date")))
@@ -67,12 +79,24 @@ def _charset_and_text() -> tuple[Column, Column]:
 
 @built_once
 def _kept_items(formats: tuple[FeedFormat, ...]) -> Column:
+    return bind(_items(formats, _item_limit()), _if_sound)
+
+
+def _items(formats: Sequence[FeedFormat], limit: Column) -> Column:
     def items(feed_format: FeedFormat) -> Column:
         # Guarded again, because Spark runs a Python function on all rows whichever branch it stands in.
         text = F.when(F.col("kind") == feed_format.kind, F.col("text"))
-        return F.transform(feed_format.entries(text, F.greatest("item_limit", F.lit(0))), feed_format.item)
+        return F.transform(feed_format.entries(text, limit), feed_format.item)
+
+    return _by_kind(formats, items)
+
+
+def _item_limit() -> Column:
+    return F.greatest("item_limit", F.lit(0))
+
 
-    return bind(_by_kind(formats, items), lambda kept: F.when(F.forall(kept, F.isnotnull), kept))
+def _if_sound(items: Column) -> Column:
+    return F.when(F.forall(items, F.isnotnull), items)
 
 
 @built_once

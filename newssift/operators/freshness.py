@@ -9,13 +9,12 @@ from newssift.functions.dates import RUN_SECONDS, in_utc, run_number, run_start,
 from newssift.functions.text import digest
 from newssift.operators.audit import RECENT
 from newssift.operators.dating import with_publish_time
-from newssift.operators.extract import decode_payloads, extract_articles
+from newssift.operators.extract import decode_payloads, extract_articles, offered_articles
 from newssift.operators.skew import value_ranks
 from newssift.services.classifier import HTTP_OK
 from newssift.sources.workspace import materialize
 
 _LAG_BUCKET_SECONDS = 3_600
-_NO_ITEM_LIMIT = 2**31 - 1
 
 
 def feed_health(feeds: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -43,15 +42,11 @@ def item_limit_losses(feeds: DataFrame, payloads: DataFrame) -> DataFrame:
     A feed that publishes more between two fetches than its limit loses news unnoticed. ``needed_limit`` is the lowest
     limit that would have caught every article at least once.
     """
-    decoded = decode_payloads(payloads, feeds).withColumnRenamed("item_limit", "feed_limit")
-    # A broken post beyond the limit spoils a body only once the limit is lifted, so each body is read both ways.
-    both_ways = decoded.withColumn("item_limit", F.explode(F.array("feed_limit", F.lit(_NO_ITEM_LIMIT))))
-    offered = extract_articles(both_ways).groupBy("feed_id", "source", "feed_limit", digest("title", "summary")).agg(
-        F.min("item_pos").alias("best_position"), F.bool_or(F.col("item_limit") == F.col("feed_limit")).alias("kept")
-    )
-    return offered.groupBy("feed_id", "source", F.col("feed_limit").alias("item_limit")).agg(
+    feed = ["feed_id", "source", "item_limit"]
+    sightings = offered_articles(decode_payloads(payloads, feeds)).groupBy(*feed, digest("title", "summary"))
+    return sightings.agg(F.min("item_pos").alias("best_position")).groupBy(*feed).agg(
         F.count("*").alias("offered_articles"),
-        F.count_if(~F.col("kept")).alias("lost_articles"),
+        F.count_if(F.col("best_position") >= F.col("item_limit")).alias("lost_articles"),
         (F.max("best_position") + 1).alias("needed_limit"),
     )
 

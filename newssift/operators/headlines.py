@@ -14,7 +14,7 @@ from newssift.functions.dates import at_most_after
 from newssift.functions.text import MIN_HEADLINE_LENGTH, digest, fold_title, is_filled
 from newssift.operators.dating import with_publish_time
 from newssift.operators.skew import lookup
-from newssift.sources.workspace import materialize
+from newssift.sources.workspace import materialize, steps
 
 CORROBORATION_SPAN = timedelta(hours=24)
 
@@ -62,11 +62,13 @@ def source_trust(articles: DataFrame, iterations: int = 10) -> DataFrame:
     # Cached by headline, so an iteration shuffles only one partial sum per source and task.
     links = links.repartition(sizing.task_count(links), "group").sortWithinPartitions("group").persist()
     try:
-        trust = _trust_of_sources(links.withColumn("support", F.lit(_NEUTRAL)))
-        for _ in range(iterations - 1):
-            trusted = lookup(links, trust.select("source", "trust"), ["source"])
-            trust = _trust_of_sources(trusted.withColumn("support", F.avg("trust").over(Window.partitionBy("group"))))
-        return trust
+        with steps(articles.sparkSession) as save:
+            trust = _trust_of_sources(links.withColumn("support", F.lit(_NEUTRAL)))
+            support = F.avg("trust").over(Window.partitionBy("group"))
+            for _ in range(iterations - 1):
+                trusted = lookup(links, save(trust.select("source", "trust")), ["source"])
+                trust = _trust_of_sources(trusted.withColumn("support", support))
+            return materialize(trust, "trust")
     finally:
         links.unpersist()
 
@@ -89,7 +91,6 @@ def _trust_links(articles: DataFrame) -> DataFrame:
 
 def _trust_of_sources(supported: DataFrame) -> DataFrame:
     credibilities = (F.col("priors") + F.col("headlines") * F.col("support")) / 2
-    trust = supported.groupBy("source").agg(
+    return supported.groupBy("source").agg(
         F.sum("headlines").alias("headlines"), (F.sum(credibilities) / F.sum("headlines")).alias("trust")
     )
-    return materialize(trust, "trust")
