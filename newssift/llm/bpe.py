@@ -1,23 +1,15 @@
-"""Byte-level BPE encoding and decoding as a tree reduction.
+"""Byte-level BPE encoding and decoding of whole tables.
 
-Encodings form a monoid: two neighbours are joined by encoding a window around their boundary again. A sequence of
-tokens is the encoding of its bytes exactly if each adjacent pair is the encoding of its own bytes (Berglund and van der
-Merwe, "Formalizing BPE tokenization", 2023). So once the window's first and last token come out as they went in, every
-pair outside it is known to be right, and the join is done. A word is encoded by joining the encodings of its halves,
-which takes near-linear time even for a word of megabytes and lets words share their parts.
-
-Documents are independent of each other, so neither direction shuffles.
+Documents are independent of each other, so neither direction shuffles. Inside a task each distinct word is split and
+encoded once, by the tree reduction of :mod:`newssift.llm.bpe_tree`.
 """
 
 from __future__ import annotations
 
 import base64
-import functools
-import heapq
 import itertools
 import os
 import re
-import sys
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -27,8 +19,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newssift.llm.bpe_tree import MergeTree
 from newssift.llm.columns import text_or_empty
-from newssift.llm.words import as_lists, chunk_ranges, offsets_of, raw_bytes
+from newssift.llm.words import as_lists, chunk_ranges, raw_bytes
 from newssift.sources.paths import SharedPath
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -44,119 +37,15 @@ _NEWER_THAN_UNICODE_16 = """
     1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_THAN_UNICODE_16)
+# The first test is much the cheaper, and rules out the Latin, Greek and Cyrillic scripts.
+_NEWER = re.compile(rf"[^\x00-ԯ](?<=[{_NEWER_RANGES}])")
+_PIECE = regex.compile(SPLIT_PATTERN)
 # The bytes with which a white space character can start in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
-# A task remembers so many encodings of each kind, and none of more than so many bytes.
-_REMEMBERED = 1 << 17
-_LONGEST_REMEMBERED = 32
-# Up to this many bytes, searching a window for its lowest pair is faster than keeping a heap.
-_SHORT_WINDOW = 256
-_ENCODE_CHUNK_BYTES = 2 << 20
+_ENCODE_CHUNK_BYTES = 4 << 20
 _DECODE_CHUNK_TOKENS = 1 << 20
-_DECODE_FAN_IN = 256
-_NO_MERGE = sys.maxsize
-
-Tokens = tuple[int, ...]
-
-
-class TreeEncoder:
-    """Encodes texts inside one task. A token's id is its rank: lower ranks merge first, and ties from the left."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-        self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        newer = regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_THAN_UNICODE_16)
-        self._newer = re.compile(f"[{newer}]")
-        self._known_segment = functools.lru_cache(_REMEMBERED)(self._segment)
-        self._known_half = functools.lru_cache(_REMEMBERED)(self._reduce)
-        self._known_window = functools.lru_cache(_REMEMBERED)(self._merge)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, which must be valid UTF-8 and not null."""
-        segments, first_segments = _segments(texts)
-        distinct = segments.dictionary_encode()
-        encoded = [
-            self._known_segment(segment) if len(segment) <= _LONGEST_REMEMBERED else self._segment(segment)
-            for segment in distinct.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int32)
-        by_segment = as_lists(ids, offsets_of(np.fromiter(map(len, encoded), np.int64))).take(distinct.indices)
-        return as_lists(by_segment.values, by_segment.offsets.to_numpy()[first_segments])
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two neighbours' bytes, given the encoding of each."""
-        before = after = 1
-        while True:
-            window = left[-before:] + right[:after]
-            merged = self._known_window(window) if len(window) <= 4 else self._merge(window)
-            if merged[0] != window[0] and before < len(left):
-                before *= 2
-            elif merged[-1] != window[-1] and after < len(right):
-                after *= 2
-            else:
-                return left[:-before] + merged + right[after:]
-
-    def _segment(self, data: bytes) -> Tokens:
-        """A piece that is in the vocabulary is that token, even if no chain of merges leads to it."""
-        text, ids = data.decode(), []
-        if self._newer.search(text):
-            pieces = [text[slice(*found.span())] for found in self._pattern.finditer(self._newer.sub("\ufffd", text))]
-        else:
-            pieces = self._pattern.findall(text)
-        for piece in map(str.encode, pieces):
-            ids += (self._ranks[piece],) if piece in self._ranks else self._reduce(piece)
-        return tuple(ids)
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) == 1:
-            return (self._ranks[data],)
-        middle = len(data) // 2
-        if middle > _SHORT_WINDOW:
-            # Runs of one byte merge in powers of two, so their halves fit together if they are cut at a round number.
-            middle -= middle % _SHORT_WINDOW
-        half = self._known_half if middle < _LONGEST_REMEMBERED else self._reduce
-        return self.join(half(data[:middle]), half(data[middle:]))
-
-    def _merge(self, window: Tokens) -> Tokens:
-        """Encode the bytes of a few tokens from scratch, always merging the pair of lowest rank."""
-        data = b"".join(map(self._bytes_of.__getitem__, window))
-        if len(data) > _SHORT_WINDOW:
-            return self._merge_long(data)
-        rank_of = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        pair_ranks = [rank_of(data[at : at + 2], _NO_MERGE) for at in range(len(data) - 1)]
-        while pair_ranks and (lowest := min(pair_ranks)) != _NO_MERGE:
-            at = pair_ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del pair_ranks[at]
-            if at > 0:
-                pair_ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_MERGE)
-            if at < len(pair_ranks):
-                pair_ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
-        return tuple(map(rank_of, parts))
-
-    def _merge_long(self, data: bytes) -> Tokens:
-        end_of, start_of = {at: at + 1 for at in range(len(data))}, {at + 1: at for at in range(len(data))}
-        pairs = []
-
-        def offer(boundary: int) -> None:
-            if 0 < boundary < len(data):
-                start, end = start_of[boundary], end_of[boundary]
-                if (rank := self._ranks.get(data[start:end])) is not None:
-                    heapq.heappush(pairs, (rank, start, boundary, end))
-
-        for boundary in range(len(data)):
-            offer(boundary)
-        while pairs:
-            _, start, boundary, end = heapq.heappop(pairs)
-            if (start_of.get(boundary), end_of.get(boundary)) == (start, end):
-                del start_of[boundary], end_of[boundary]
-                start_of[end], end_of[start] = start, end
-                offer(start)
-                offer(end)
-        return tuple(self._ranks[data[start:end]] for start, end in end_of.items())
 
 
 class ByteBpe:
@@ -183,15 +72,15 @@ class ByteBpe:
         types = {"token_ids": "array<int>", **({"decoded": "binary"} if decode_again else {})}
 
         @F.arrow_udf(", ".join(map(" ".join, types.items())))
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder, leaves = TreeEncoder(ranks.value), _token_bytes(ranks.value)
+        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tree = MergeTree(ranks.value)
             for texts in batches:
                 for start, end in chunk_ranges(pc.binary_length(texts).to_numpy(), _ENCODE_CHUNK_BYTES):
-                    ids = encoder.encode(texts[start:end])
-                    columns = [ids, _concatenate_up(leaves, ids)] if decode_again else [ids]
+                    ids = encode_texts(tree, texts[start:end])
+                    columns = [ids, tree.decode(ids)] if decode_again else [ids]
                     yield pa.StructArray.from_arrays(columns, list(types))
 
-        encoded = encode_texts(F.make_valid_utf8(text_or_empty()))
+        encoded = encode_batches(F.make_valid_utf8(text_or_empty()))
         return docs.withColumns({name: encoded[name] for name in types})
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -200,45 +89,49 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            leaves = _token_bytes(ranks.value)
+            tree = MergeTree(ranks.value)
             for ids in batches:
-                for start, end in chunk_ranges(_lengths(ids), _DECODE_CHUNK_TOKENS):
-                    yield _concatenate_up(leaves, ids[start:end])
+                for start, end in chunk_ranges(pc.list_value_length(ids).fill_null(0).to_numpy(), _DECODE_CHUNK_TOKENS):
+                    yield tree.decode(ids[start:end])
 
         return encoded.withColumn("decoded", decode_ids("token_ids"))
 
 
-def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that no white space follows, and where each text's segments start.
+def encode_texts(tree: MergeTree, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text, which must be valid UTF-8 and not null.
 
-    The split pattern always cuts there too, whatever stands around, so it has to see each distinct segment only once.
+    The split pattern always cuts before a space that no white space follows, whatever stands around. So the texts are
+    cut there into segments, of which only the distinct ones are laid end to end and encoded.
     """
     data, text_offsets = raw_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)]] = is_cut[text_offsets] = True
+    is_cut = _opens_word(data)
+    is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return segments, np.searchsorted(cuts, text_offsets)
+    segments = _cut_at(data, cuts).dictionary_encode()
+
+    distinct, offsets = raw_bytes(segments.dictionary)
+    # A segment that opened a text must not run on from the one before it.
+    runs_on = _opens_word(distinct)[offsets] & (np.diff(offsets, append=0) > 1)
+    runs = _cut_at(distinct, np.append(0, offsets[~runs_on]))
+    ids = tree.encode(pa.array(itertools.chain.from_iterable(map(_pieces, runs.to_pylist())), pa.string()))
+
+    starts = np.flatnonzero(ids >= 0)
+    by_segment = as_lists(ids[starts].astype(np.int32), np.searchsorted(starts, offsets)).take(segments.indices)
+    return as_lists(by_segment.values, by_segment.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
 
-def _token_bytes(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
-    """Each id's bytes, and a null at the end for ids that are out of range."""
-    bytes_of = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(bytes_of.get, range(max(bytes_of) + 2)), pa.binary())
+def _opens_word(data: np.ndarray) -> np.ndarray:
+    """For each place in the bytes and for their end, whether a space is there that surely no white space follows."""
+    spaces, opens = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+    opens[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)
+    return opens
 
 
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return pc.list_value_length(lists).fill_null(0).to_numpy()
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
-def _concatenate_up(leaves: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
-    """Decode many texts at once: on each level of their trees, runs of neighbours are joined into their parent."""
-    flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(leaves) - 1
-    nodes, widths = leaves.take(np.where((flat >= 0) & (flat < unknown), flat, unknown)), _lengths(ids)
-    while (widths != 1).any():
-        parents = np.maximum(-(-widths // _DECODE_FAN_IN), 1)
-        nth_parent = np.arange(parents.sum()) - np.repeat(offsets_of(parents)[:-1], parents)
-        first_child = np.repeat(offsets_of(widths)[:-1], parents) + nth_parent * _DECODE_FAN_IN
-        nodes, widths = pc.binary_join(as_lists(nodes, np.append(first_child, len(nodes))), b""), parents
-    return pc.if_else(ids.is_valid(), nodes, None)
+def _pieces(text: str) -> list[str]:
+    if not _NEWER.search(text):
+        return _PIECE.findall(text)
+    return [text[slice(*found.span())] for found in _PIECE.finditer(_NEWER.sub("\N{REPLACEMENT CHARACTER}", text))]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from newssift import sizing
 from newssift.functions.binding import pin
 from newssift.functions.literals import literal_array, literal_table
-from newssift.llm.words import ASCII_NON_ALPHANUMERICS, Words, as_lists, chunks, offsets_of, text_bytes
+from newssift.llm.words import ASCII_NON_ALPHANUMERICS, Words, as_lists, chunks, offsets_of, ordinals, text_bytes
 from newssift.sources.workspace import materialize
 
 _LEAST_HALF_BLOCK = 32
@@ -125,12 +125,12 @@ def _in_blocks(docs: DataFrame, vocabulary: pa.BinaryArray, half_block: int) ->
             hits = np.flatnonzero(ids >= 0)
 
             per_text = -(-words.counts // half_block)
-            starts = _ordinals(per_text) * half_block
+            starts = ordinals(per_text) * half_block
             firsts = np.repeat(words.offsets[:-1], per_text) + starts
             ends = np.minimum(firsts + 2 * half_block, np.repeat(words.offsets[1:], per_text))
             first_hits = np.searchsorted(hits, firsts)
             sizes = np.searchsorted(hits, ends) - first_hits
-            held = hits[np.repeat(first_hits, sizes) + _ordinals(sizes)]
+            held = hits[np.repeat(first_hits, sizes) + ordinals(sizes)]
 
             places, offsets = (held - np.repeat(firsts, sizes)).astype(np.int32), offsets_of(sizes)
             fields = {"start": starts, "tokens": as_lists(ids[held], offsets), "places": as_lists(places, offsets)}
@@ -143,11 +143,6 @@ def _in_blocks(docs: DataFrame, vocabulary: pa.BinaryArray, half_block: int) ->
     return cut_texts.withColumn("row", F.monotonically_increasing_id())
 
 
-def _ordinals(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, 2 and so on, anew for each run of these lengths."""
-    return np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
-
-
 def _ranks_by_rarity(blocks: DataFrame, vocabulary_size: int, half_block: int) -> np.ndarray:
     """Each token's place in the global order. Every word of the corpus is in the first half of exactly one block."""
     occurrences = blocks.select(F.inline(F.arrays_zip("tokens", "places"))).where(F.col("places") < half_block)

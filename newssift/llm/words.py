@@ -46,6 +46,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
 
 
+def ordinals(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, anew for each run of these lengths."""
+    return np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
+
+
 def sum_runs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The total of each run of values, or of rows; zero for an empty run."""
     totals = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)

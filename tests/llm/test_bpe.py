@@ -9,12 +9,13 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from newssift.llm import plans
-from newssift.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, ByteBpe, TreeEncoder
+from newssift.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, ByteBpe, encode_texts
+from newssift.llm.bpe_tree import MergeTree
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes, with_ids
 from tests.support import frame, physical_plan, rows
 
@@ -28,8 +29,8 @@ def ranks():
 
 
 @pytest.fixture(scope="module")
-def encoder(ranks):
-    return TreeEncoder(ranks)
+def tree(ranks):
+    return MergeTree(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -54,22 +55,23 @@ def test_the_whole_table_matches_the_library(spark, data_dir, corpus, expected_i
 
 
 @settings(max_examples=500)
-@given(st.text() | st.text("aeinrst '\n\t1.é\x1c\x85 ", max_size=200))
-def test_random_texts_match_the_library(encoder, expected_ids, text):
-    assert encoder.encode(pa.array([text, text])).to_pylist() == [expected_ids(text)] * 2
+@given(st.lists(st.text() | st.text("aeinrst '\n\t1.é\x1c\x85\xa0", max_size=200) | st.text(" \na", max_size=3)))
+@example(["a\n\n", " ", "b"])
+def test_random_texts_match_the_library(tree, expected_ids, texts):
+    assert encode_texts(tree, pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
 
 
-def test_every_character_is_split_as_the_library_does(encoder, expected_ids):
+def test_every_character_is_split_as_the_library_does(tree, expected_ids):
     points = (point for point in [*range(0x3400), *range(0x3400, 0x40000, 7)] if not 0xD800 <= point < 0xE000)
     text = "".join(f"{character}'s\n\n{character}  {character}" for character in map(chr, points))
-    assert encoder.encode(pa.array([text, text])).to_pylist() == [expected_ids(text)] * 2
+    assert encode_texts(tree, pa.array([text, text])).to_pylist() == [expected_ids(text)] * 2
 
 
 @settings(max_examples=150)
 @given(st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=25), st.text("ab", max_size=80))
 def test_joins_are_right_under_any_order_of_merges(merges, text):
     ranks = SINGLE_BYTES | {token.encode(): 256 + nth for nth, token in enumerate(merges)}
-    assert TreeEncoder(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
+    assert encode_texts(MergeTree(ranks), pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -78,7 +80,7 @@ def test_joins_are_right_where_a_change_ripples_through_a_long_run(seed):
     merges = ["a" * length for length in chance.sample(range(2, 12), 8)] + ["ab", "abab"]
     ranks = SINGLE_BYTES | {token.encode(): 256 + nth for nth, token in enumerate(merges)}
     text = "b" + "a" * chance.randrange(2000) + "ab" * chance.randrange(1000)
-    assert TreeEncoder(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
+    assert encode_texts(MergeTree(ranks), pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
 
 
 def test_odd_rows_make_an_exact_round_trip_without_a_shuffle(spark, expected_ids):
