@@ -74,30 +74,31 @@ def xml_to_text(content: Column) -> Column:
     return F.when(has_markup, F.array_join(F.transform(pieces, decode), "")).otherwise(content)
 
 
-def xml_contents(document: Column, name: str, limit: Column) -> Column:
-    """The raw contents of the first complete elements with this name, at any depth, in document order."""
+def xml_elements(document: Column, name: str, limit: Column) -> Column:
+    """The first complete elements with this name, at any depth and in document order, each up to its end tag."""
 
-    def contents(pieces: Column) -> Column:
-        return F.transform(F.slice(_matched_tags(pieces), 1, limit), lambda tags: _between(pieces, tags[0], tags[1]))
+    def elements(pieces: Column) -> Column:
+        return F.transform(F.slice(_matched_tags(pieces), 1, limit), lambda tags: _joined(pieces, tags[0], tags[1]))
 
-    return bind(_cut_at_tags(document, name), contents)
+    return bind(_cut_at_tags(document, name), elements)
 
 
 def first_xml_content(markup: Column, name: str) -> Column:
     """The raw content of the first element with exactly this name, or null. One that isn't closed runs to the end."""
 
     def around_namesakes(pieces: Column) -> Column:
-        own = F.filter(_matched_tags(pieces), lambda tags: tags[0] == 0)
-        return _between(pieces, F.lit(0), F.coalesce(F.get(own, 0)[1], F.size(pieces)))
+        as_many_ends_as_starts = F.filter(_places(pieces, _is_end), lambda place, nth: place == 2 * nth + 1)
+        element = _joined(pieces, F.lit(0), F.coalesce(F.get(as_many_ends_as_starts, 0), F.size(pieces)))
+        return F.regexp_replace(element, rf"\A<{start}", "")
 
     def content(found: Column) -> Column:
         nested = bind(_cut_at_tags(F.regexp_extract(markup, rf"(?s){before}(.*)", 1), name), around_namesakes)
         return F.when(found.endswith(f"<{name}"), nested).when(found != "", F.substr(found, F.lit(2)))
 
     start, end = _xml_tags(name)
-    before = rf"\A{_xml_text_without(start)}*+"
+    before = rf"\A{_xml_text_without(start)}"
     # The start tag's ">" is captured, to tell an empty element from an absent one, and so is the start of a namesake.
-    first = rf"{before}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{_xml_text_without(f'{start}|{end}')}*+(?:<{name})?)"
+    first = rf"{before}<{name}{_XML_ATTRIBUTES}((?<=/)>|>{_xml_text_without(f'{start}|{end}')}(?:<{name})?)"
     return bind(F.regexp_extract(markup, first, 1), content)
 
 
@@ -107,25 +108,29 @@ def _xml_tags(name: str) -> tuple[str, str]:
 
 
 def _xml_text_without(tags: str) -> str:
-    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|{_INSTRUCTION}|<(?!{tags}))"
+    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|{_INSTRUCTION}|<(?!{tags}))*+"
 
 
 def _cut_at_tags(document: Column, name: str) -> Column:
-    """From the first tag with this name on: each such ``tag``, and the ``text`` from it up to the next."""
-    tags = "|".join(_xml_tags(name))
-    other = f"{_xml_text_without(tags)}*+"
-    texts = F.regexp_extract_all(document, F.lit(rf"\G{other}(<(?:{tags}){other})"), 1)
-    return F.transform(texts, _with_tag)
+    """The document from the first tag with this name on, cut before each. The "/>" of an empty one is its end tag."""
+    start, end = _xml_tags(name)
+    text = _xml_text_without(f"{start}|{end}")
+    up_to_slash = rf"<(?={start}(?<=/>))(?:[^<>\"'/]+|\"[^\"]*+\"|'[^']*+'|/(?!>))*+"
+    # After the first piece, only the rest of an empty tag can start with a slash.
+    piece = rf"{up_to_slash}|(?:<{start}|<{end}|(?<!\A)/>){text}"
+    return F.regexp_extract_all(document, F.lit(rf"\G(?:\A{text})?+({piece})"), 1)
+
 
+def _is_end(piece: Column) -> Column:
+    return F.substring(piece, 1, 2).isin("</", "/>")
 
-def _with_tag(text: Column) -> Column:
-    return F.struct(F.regexp_extract(text, _XML_TAG, 0).alias("tag"), text.alias("text"))
 
+def _places(pieces: Column, wanted: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(pieces, lambda piece, place: F.when(wanted(piece), place)))
 
-def _between(pieces: Column, start: Column, end: Column) -> Column:
-    """What stands between two of the pieces' tags."""
-    from_start = F.array_join(F.slice(pieces, start + 1, end - start)["text"], "")
-    return F.substr(from_start, F.length(pieces[start]["tag"]) + 1)
+
+def _joined(pieces: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(pieces, start + 1, end - start), "")
 
 
 def _matched_tags(pieces: Column) -> Column:
@@ -135,29 +140,16 @@ def _matched_tags(pieces: Column) -> Column:
     In order of that depth and then of place, an end tag comes right after its start tag.
     """
 
-    def places(wanted: Callable[[Column], Column]) -> Column:
-        return F.array_compact(F.transform(pieces, lambda piece, place: F.when(wanted(piece["tag"]), place)))
-
-    def by_depth(paired: Column) -> Column:
-        def of_kind(closing: bool) -> Column:
-            def depth_and_place(among_all: Column, among_kind: Column) -> Column:
-                depth = among_all - 2 * among_kind - 1 if closing else 2 * among_kind - among_all
-                return F.array(depth, paired[among_all], F.lit(int(closing)))
-
-            own = F.transform(paired, lambda place, nth: F.when(pieces[place]["tag"].startswith("</") == closing, nth))
-            return F.transform(F.array_compact(own), depth_and_place)
-
-        return F.sort_array(F.concat(of_kind(closing=False), of_kind(closing=True)))
-
     def neighbours(ordered: Column) -> Column:
         def with_end(tag: Column, nth: Column) -> Column:
             following = F.get(ordered, nth + 1)
-            return F.when((following[0] == tag[0]) & (following[2] > tag[2]), F.array(tag[1], following[1]))
+            return F.when((following[0] == tag[0]) & ~_is_end(pieces[tag[1]]), F.array(tag[1], following[1]))
 
         return F.array_compact(F.transform(ordered, with_end))
 
-    empty = F.transform(places(lambda tag: tag.endswith("/>")), lambda place: F.array(place, place))
-    return F.sort_array(F.concat(empty, bind(bind(places(lambda tag: ~tag.endswith("/>")), by_depth), neighbours)))
+    starts = F.transform(_places(pieces, lambda piece: ~_is_end(piece)), lambda at, nth: F.array(2 * nth - at, at))
+    ends = F.transform(_places(pieces, _is_end), lambda at, nth: F.array(at - 2 * nth - 1, at))
+    return F.sort_array(bind(F.sort_array(F.concat(starts, ends)), neighbours))
 
 
 def _numbered_character(entity: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newssift.functions.dates import iso_text
 from newssift.functions.headings import article_headings
-from newssift.functions.markup import first_xml_content, html_to_text, xml_contents, xml_to_text
+from newssift.functions.markup import first_xml_content, html_to_text, xml_elements, xml_to_text
 from newssift.functions.strict_json import parse_json
 from newssift.functions.text import strip_space, summarize
 from newssift.functions.written_dates import feed_date_to_iso
@@ -46,7 +46,7 @@ class Rss:
     kind: str = "rss"
 
     def entries(self, text: Column, limit: Column) -> Column:
-        return xml_contents(text, "item", limit)
+        return xml_elements(text, "item", limit)
 
     def item(self, entry: Column) -> Column:
         return _item(*(first_xml_content(entry, name) for name in ("title", "description", "pubDate")))
