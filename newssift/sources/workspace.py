@@ -38,20 +38,21 @@ def steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 @contextmanager
-def saved_for_retry(rows: DataFrame, folder: str, label: str) -> Iterator[DataFrame]:
+def saved_for_retry(rows: DataFrame, folder: str, label: str) -> Iterator[tuple[DataFrame, bool]]:
     """Materialize rows for a block that may fail and be tried again, even by another process.
 
-    If an earlier try left complete rows with this label in the folder, the block gets those and ``rows`` isn't
-    computed. A copy that this call has made is removed once the block succeeds.
+    The block gets the rows and whether they are new. If an earlier try left complete rows with this label in the
+    folder, it gets those and ``rows`` isn't computed. A copy that this call has made is removed once the block
+    succeeds.
     """
     reader = rows.sparkSession.read.schema(rows.schema)
     parent = SharedPath.of(rows.sparkSession, folder)
     if finished := parent.glob(f"{label}-*/_SUCCESS"):
-        yield reader.parquet(str(finished[0].parent))
+        yield reader.parquet(str(finished[0].parent)), False
         return
     copy = parent.new_folder(label)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(copy))
-    yield reader.parquet(str(copy))
+    yield reader.parquet(str(copy)), True
     copy.remove()
 
 

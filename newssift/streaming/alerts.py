@@ -47,7 +47,7 @@ def start_corroboration(topic: Topic, reported: ParquetLog, run: StreamRun) -> S
 
     def report(batch: Batch) -> None:
         sightings = daily_sightings(decode_messages(batch.rows))
-        with saved_for_retry(sightings, f"{run.checkpoint}/prepared", f"batch-{batch.id}") as new:
+        with saved_for_retry(sightings, f"{run.checkpoint}/prepared", f"batch-{batch.id}") as (new, _):
             history.append(new.hint("rebalance", "day"), batch.load_id)
             pairs = unreported_pairs(new, history.read(), reported.read())
             reported.append(pairs.hint("rebalance", "bucket"), batch.load_id)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newssift.errors import describe_error
@@ -58,8 +58,11 @@ class FanOut:
 
     def __call__(self, batch: Batch) -> None:
         """Write one batch, whose rows must have ``sent_at``. An empty batch touches no sink."""
-        with saved_for_retry(batch.rows, f"{self.folder}/prepared", f"batch-{batch.id}") as rows:
-            outcome = Outcome(batch.id, rows=dict.fromkeys(self.sinks, 0), **_extent(rows))
+        while_saving = Observation()
+        observed = batch.rows.observe(while_saving, _extent())
+        with saved_for_retry(observed, f"{self.folder}/prepared", f"batch-{batch.id}") as (rows, is_new):
+            extent = json.loads((while_saving.get if is_new else rows.agg(_extent()).first())["extent"])
+            outcome = Outcome(batch.id, rows=dict.fromkeys(self.sinks, 0), **extent)
             failure = self._append_to_sinks(rows, batch.load_id, outcome) if outcome.messages else None
             self._record(rows.sparkSession, outcome)
             if failure and self.on_error != "continue":
@@ -89,8 +92,8 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_OUTCOME).json(str(outcomes))
 
 
-def _extent(rows: DataFrame) -> dict:
+def _extent() -> Column:
     extent = F.struct(
         F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
     )
-    return json.loads(rows.agg(F.to_json(extent, {"timeZone": "UTC"})).first()[0])
+    return F.to_json(extent, {"timeZone": "UTC"}).alias("extent")
