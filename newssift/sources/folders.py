@@ -18,6 +18,7 @@ RowChoice = Callable[[DataFrame], DataFrame]
 
 _LOAD = "load="
 _REPLACES = ".replaces"
+_NO_PART = (_LOAD, "_", ".")
 _written_by_this_run: dict[str, OwnFolder] = {}
 
 
@@ -41,7 +42,9 @@ class FolderStore:
 
     def read(self) -> DataFrame:
         """All current rows. Reading a store that was never created is an error."""
-        return self._rows(self._current())
+        if self._root.glob(f"{_LOAD}*"):
+            return self._rows(self._current())
+        return self._reader().schema(self.schema).load(self.path)
 
     def create(self) -> None:
         """Create the store, empty, unless it exists."""
@@ -128,7 +131,8 @@ class FolderStore:
         loads = [load for load in notes if load not in gone]
         whole = set() if in_parts else set(loads) - begun
         patterns = [self.parts, *(f"{load}/{self.parts}" for load in loads if load not in whole)]
-        parts = (str(part).removeprefix(f"{self._root}/") for pattern in patterns for part in self._root.glob(pattern))
+        found = (path for pattern in patterns for path in self._root.glob(pattern))
+        parts = (str(path).removeprefix(f"{self._root}/") for path in found if not path.name.startswith(_NO_PART))
         return sorted(whole) + [part for part in parts if part not in gone]
 
     def _checkout(self, current: list[str]) -> DataFrame:
@@ -138,9 +142,7 @@ class FolderStore:
 
     def _rows(self, current: Sequence[str], with_file: bool = False) -> DataFrame:
         if not current:
-            # A store without any load may be a single file, or missing, which the reader then reports.
-            is_ours = self._root.glob(f"{_LOAD}*")
-            return no_rows(self.spark, self.schema) if is_ours else self._reader().schema(self.schema).load(self.path)
+            return no_rows(self.spark, self.schema)
         columns = [*StructType.fromDDL(self.schema).names, *[F.col("_metadata.file_path").alias("_file")] * with_file]
 
         def read(parts: Sequence[str]) -> DataFrame:
@@ -155,7 +157,7 @@ class FolderStore:
 class ParquetTable(FolderStore):
     """A table that needs no server. Its parts are files, so a change to a few rows rewrites only a few files."""
 
-    parts = "*.parquet"
+    parts = "*"
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")

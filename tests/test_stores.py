@@ -7,6 +7,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
@@ -213,6 +214,15 @@ def test_data_that_others_wrote_is_read_and_replaced_but_never_deleted(spark, tm
     assert lake.expire(timedelta(0)) == [f"file:{tmp_path}/lake/year=2024/month=12/day=31"]
 
 
+def test_a_table_that_others_wrote_keeps_its_rows_whatever_its_files_are_called(spark, tmp_path):
+    (tmp_path / "news").mkdir()
+    pq.write_table(articles(spark, [article("old")]).toArrow(), tmp_path / "news/000000_0")
+    table = open_serving_table(spark, str(tmp_path), "news")
+    assert rows(table.read()) == [article("old")]
+    table.append(articles(spark, [article("new")]))
+    assert sorted(rows(table.read())) == [article("new"), article("old")]
+
+
 def test_of_two_jobs_that_replace_the_same_rows_the_second_is_refused(lake):
     first, second = lake.checkout(), lake.checkout()
     kept = materialize(first.where("is_fake"))
