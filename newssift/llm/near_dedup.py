@@ -1,11 +1,11 @@
 """Near-duplicate detection with min-max hashing, confirmed on full shingle sets.
 
 1. Each document gets band keys from its signature. Documents that share a key are in one *bucket*.
-2. Overlapping buckets are merged into *circles*, each named after its *leader*, the member with the smallest set. A
-   document is in one or very few circles, so its text is shuffled about once, and only if it has a candidate at all.
+2. Overlapping buckets are merged into *circles*, each named after its *leader*, a member with the smallest set. A
+   document's text is shuffled for each of its few circles, not for each band, and only if it has a candidate at all.
 3. Tasks find the exact links inside blocks of bounded size, and emit a star for each connected group, never its pairs.
-4. Most circles are one block. In a larger one, each block also gets the leader, and the blocks' stars are linked in turn.
-   Members that this leaves outside the circle's main group, and that could still have a link, meet every block.
+4. Most circles are one block. In a larger one each block also gets the leader, and the stars' centres are linked in
+   turn. Members that this leaves outside the circle's main group, and that could still have a link, meet every block.
 5. The stars are joined into connected components.
 
 So no bucket is capped and no task holds more than two blocks, however many copies a text has.
@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newssift import sizing
@@ -33,6 +33,10 @@ from newssift.sources.workspace import materialize
 
 # What a document adds to its block beside its text. It also bounds the number of documents in a block.
 _BYTES_PER_MEMBER = 512
+_LEAST_BLOCK_BYTES = 256 << 10
+# A bucket is kept in one block if even the smallest block has this much room for each of its shingles.
+_ROOM_PER_SHINGLE = 32
+_MEMBER = ["leader", "doc_id"]
 
 
 @dataclass(frozen=True)
@@ -54,23 +58,38 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and that document is ``kept``.
-    Texts count whole. A text with fewer words than a shingle is one shingle. Null and blank texts and rows without an id
-    are linked to nothing and kept. Rows that share an id are one node with the links of all of them. Other columns are
-    ignored, and an empty table gives an empty result.
+    Texts count whole. A text with fewer words than a shingle is one shingle. Null and blank texts and rows without an
+    id are linked to nothing and kept. Rows that share an id are one node with the links of all of them. Other columns
+    are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
-    signed = materialize(_signed(texts, likeness), "signatures")
-    members = materialize(_with_texts(_circles(signed), texts), "circles")
-    placed = lookup(signed.select("doc_id", "n_shingles"), _confirmed_components(members, likeness), ["doc_id"], "left")
+    signed, components = _signed_and_linked(docs, likeness)
+    placed = signed.select("doc_id", "n_shingles").join(components, "doc_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return placed.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, unchanged and with all their columns."""
-    dropped = materialize(near_duplicates(docs, likeness).where(~F.col("kept")).select("doc_id"), "dropped")
+    _, components = _signed_and_linked(docs, likeness)
+    dropped = components.where(F.col("doc_id") != F.col("component_id"))
     suspects, clean = IdFilter(dropped).split(docs.select("doc_id", whole_row()))
-    return clean.union(suspects.join(dropped, "doc_id", "anti")).select("row.*")
+    return clean.union(suspects.join(dropped.hint("shuffle_hash"), "doc_id", "anti")).select("row.*")
+
+
+def _signed_and_linked(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``n_shingles``, and the ``component_id`` of each document that has a link."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
+    signed = materialize(_signed(texts, likeness), "signatures")
+    circles = materialize(_circles(signed, likeness), "circles")
+    wanted, _ = IdFilter(circles).split(texts)
+    weight = F.octet_length("text") + _BYTES_PER_MEMBER
+    # A hash join spares sorting the texts.
+    members = materialize(wanted.join(circles.hint("shuffle_hash"), "doc_id").withColumn("weight", weight), "members")
+
+    # A circle that would fit a task is still split if it is more than a task's share of the work.
+    share = (members.agg(F.sum("weight")).first()[0] or 0) // sizing.shuffle_partitions(members)
+    block_bytes = min(likeness.block_bytes, max(share, _LEAST_BLOCK_BYTES))
+    return signed, _confirmed_components(members, replace(likeness, block_bytes=block_bytes))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -85,148 +104,163 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return sizing.spread(texts).mapInArrow(sign, "doc_id bigint, n_shingles bigint, buckets array<bigint>")
 
 
-def _circles(signed: DataFrame) -> DataFrame:
-    """``leader`` and ``doc_id``, such that any two documents that share a bucket share a leader.
+def _circles(signed: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``doc_id`` with its leaders, such that any two documents that share a bucket share a ``leader``.
 
-    Leaders are the smallest sets, because a text that is nothing but a common passage is the one that the other texts
-    with this passage are closest to.
+    Leaders have the smallest sets, because a text that is nothing but a common passage is the one that the other texts
+    with this passage are closest to. Near copies among those texts have the same ``kin``, as a rule.
     """
-    placed = signed.where(F.isnotnull("doc_id")).select("n_shingles", "doc_id", F.explode("buckets").alias("bucket"))
-    sized = placed.groupBy("bucket").agg(F.count("*").alias("documents")).where(F.col("documents") > 1)
-    crowded = materialize(lookup(placed, materialize(sized, "buckets"), ["bucket"], key_rows="documents"), "mates")
-
-    smallest = F.min(F.struct("n_shingles", "doc_id")).alias("first")
-    firsts = materialize(crowded.groupBy("bucket", "documents").agg(smallest), "firsts")
-    stars = lookup(crowded.select("bucket", "doc_id"), firsts, ["bucket"], key_rows="documents")
-    stars = materialize(stars.select("doc_id", "first").distinct(), "stars")
-
-    # A bucket follows its first member to the first member of any of that one's buckets.
-    leaders = stars.groupBy(F.col("doc_id").alias("via")).agg(F.min("first")["doc_id"].alias("leader"))
-    followed = lookup(stars.select("doc_id", F.col("first.doc_id").alias("via")), leaders, ["via"])
-    return materialize(followed.select("leader", "doc_id").distinct(), "members")
-
-
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted, _ = IdFilter(members).split(texts)
-    weight = F.octet_length("text") + _BYTES_PER_MEMBER
-    return wanted.join(members, "doc_id").select("leader", "doc_id", weight.alias("weight"), "text")
+    rank = F.shiftleft("n_shingles", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
+    placed = signed.where(F.isnotnull("doc_id")).withColumn("bucket", F.explode("buckets"))
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("documents"), F.min(rank).alias("rank"), F.min_by("doc_id", rank).alias("first")
+    )
+    shared = materialize(buckets.where(F.col("documents") > 1), "buckets")
+    mates = lookup(placed.drop("buckets"), shared, ["bucket"], key_rows="documents")
+    room = min(likeness.block_bytes, _LEAST_BLOCK_BYTES)
+    is_small = F.col("documents") * F.col("n_shingles") * _ROOM_PER_SHINGLE <= room
+    stars = mates.select("doc_id", "n_shingles", "first", "rank", is_small.alias("is_small"))
+    of_document = Window.partitionBy("doc_id")
+    choices = {
+        "leader": F.min_by("first", "rank").over(of_document),
+        "leader_size": F.shiftright(F.min("rank").over(of_document), 32),
+        "kin": F.coalesce(F.min_by("first", F.when(F.col("is_small"), F.col("rank"))).over(of_document), "doc_id"),
+    }
+    stars = materialize(stars.repartition("doc_id").distinct().withColumns(choices), "stars")
+
+    # A bucket follows its first member to that one's choice of leader.
+    firsts = stars.where(F.col("doc_id") == F.col("first")).select("first", "leader", "leader_size")
+    return lookup(stars.select("doc_id", "n_shingles", "kin", "first"), firsts, ["first"]).drop("first").distinct()
 
 
 def _confirmed_components(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """``doc_id`` and ``component_id`` of the documents that have a link."""
     large = _large_circles(members, likeness)
     stars = [_stars_in_tiles(_in_blocks(members, large), likeness)]
     if large.isEmpty():
         return _components(stars)
 
-    crowd = materialize(lookup(members, large, ["leader"], "semi"), "crowd")
+    crowd = lookup(members, large, ["leader"], "semi", key_rows="members")
     while not large.isEmpty():
-        centres = lookup(stars[-1].where(F.col("doc_id") == F.col("centre")), large, ["leader"], "semi")
-        centres = materialize(crowd.join(centres, ["leader", "doc_id"], "semi").dropDuplicates(["leader", "doc_id"]))
+        ids = lookup(stars[-1].where(F.col("doc_id") == F.col("centre")), large, ["leader"], "semi", key_rows="members")
+        centres = materialize(crowd.join(ids, _MEMBER, "semi").dropDuplicates(_MEMBER), "centres")
         large = _large_circles(centres, likeness)
         stars.append(_stars_in_tiles(_in_blocks(centres, large), likeness))
 
     components = _components(stars)
-    sides = _sides(_able_to_link(crowd, likeness), components)
-    if sides.where("outside").isEmpty():
+    placed = crowd.join(components.hint("shuffle_hash"), "doc_id", "left")
+    placed = placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    tiled = _outsiders_with_everyone(materialize(_able_to_link(placed, likeness), "able"), likeness)
+    further = _stars_in_tiles(tiled.withColumn("doc_id", F.col("component_id")), likeness)
+    further = further.where(F.col("doc_id") != F.col("least"))
+    if further.isEmpty():
         return components
-    return _components([*stars, _stars_in_tiles(_outsiders_with_everyone(sides, likeness), likeness)])
+    themselves = further.withColumn("doc_id", F.col("least"))
+    return _components([components.withColumnRenamed("component_id", "least"), further, themselves])
 
 
-def _block_count(likeness: Likeness, among: Column | None = None) -> Column:
-    weight = F.col("weight") if among is None else F.when(among, F.col("weight"))
-    return F.least(F.ceil(F.sum(weight) / likeness.block_bytes), F.count(weight))
+def _block_count(weight: Column, members: Column, likeness: Likeness) -> Column:
+    return F.least(F.ceil(weight / likeness.block_bytes), members)
 
 
 def _large_circles(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``leader`` of each circle that needs several ``blocks``."""
-    sized = members.groupBy("leader").agg(_block_count(likeness).alias("blocks"))
+    """The ``leader`` of each circle that needs several ``blocks``, and its number of ``members``."""
+    blocks = _block_count(F.sum("weight"), F.count("*"), likeness).alias("blocks")
+    sized = members.groupBy("leader").agg(blocks, F.count("*").alias("members"))
     return materialize(sized.where(F.col("blocks") > 1), "large")
 
 
 def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
     """The members with their block as ``tile``. The leader is in every block."""
     blocks = F.coalesce("blocks", F.lit(1))
-    own_block = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
+    own_block = F.array(F.pmod(F.xxhash64("kin"), blocks))
     tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(own_block)
-    return lookup(members, large, ["leader"], "left").withColumn("tile", F.explode(tiles))
+    return lookup(members, large, ["leader"], "left", key_rows="members").withColumn("tile", F.explode(tiles))
 
 
 def _stars_in_tiles(tiled: DataFrame, likeness: Likeness) -> DataFrame:
-    """``leader``, ``doc_id`` and ``centre``: each linked group of a tile, tied to its member with the smallest set."""
+    """Each member that has a link in its tile, with the ``least`` id of its group there and the group's ``centre``.
+
+    The centre is the leader, or else the member with the smallest set.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         parts = [ShingleSets.of(chunk["text"], likeness.shingle_words) for chunk in chunks(tile.to_batches())]
         sets, ids = ShingleSets.concatenated(parts), tile["doc_id"].to_numpy()
-        sizes, centres = sets.sizes, np.full(len(ids), -1)
+        precedence = np.argsort(np.lexsort((ids, sets.sizes, ids != tile["leader"].to_numpy())))
+        linked, least, centre = np.zeros(len(ids), bool), ids.copy(), ids.copy()
         for group in linked_groups(sets, likeness.percent):
-            centres[group] = min(group, key=lambda member: (sizes[member], ids[member]))
-        linked = centres >= 0
-        return tile.select(["leader", "doc_id"]).filter(linked).append_column("centre", pa.array(ids[centres[linked]]))
+            linked[group], least[group], centre[group] = True, ids[group].min(), ids[group][precedence[group].argmin()]
+        return pa.table({"leader": tile["leader"], "doc_id": ids, "least": least, "centre": centre}).filter(linked)
 
-    # A fixed number of tasks, since the work per byte is far above what Spark assumes when it merges partitions.
-    dealt = tiled.select("leader", "tile", "doc_id", "text").repartition(sizing.shuffle_partitions(tiled), "leader", "tile")
-    return materialize(dealt.groupBy("leader", "tile").applyInArrow(link, "leader bigint, doc_id bigint, centre bigint"))
+    # The tiles of a circle go to successive tasks, so that none gets several of them by chance.
+    tasks = sizing.shuffle_partitions(tiled)
+    task = F.pmod(F.hash("leader") + F.col("tile"), F.lit(tasks)).cast("int").alias("task")
+    dealt = tiled.select(*_MEMBER, "tile", "text", task).repartitionById(tasks, "task")
+    schema = "leader bigint, doc_id bigint, least bigint, centre bigint"
+    return materialize(dealt.groupBy("task", "leader", "tile").applyInArrow(link, schema), "links")
 
 
 def _able_to_link(crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that share enough shingles with the rest of their circle to have a link in it.
+    """The members whose component shares enough shingles with the others of its circle for a further link.
 
-    This removes, at linear cost, the many texts that only have a common passage in common.
+    This removes, at linear cost, the many texts that have only a common passage in common.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = ShingleSets.of(chunk["text"], likeness.shingle_words)
-            yield chunk.drop_columns("text").append_column("shingles", as_lists(sets.values.view(np.int64), sets.offsets))
-
-    member = ["leader", "doc_id", "version"]
-    versions = crowd.withColumn("version", F.xxhash64("text"))
-    schema = "leader bigint, doc_id bigint, version bigint, shingles array<bigint>"
-    sets = materialize(versions.select(*member, "text").mapInArrow(shingle, schema).withColumn("size", F.size("shingles")))
-
-    holders = sets.select(*member, F.explode("shingles").alias("shingle")).groupBy("leader", "shingle")
-    holders = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("version").alias("version"))
-    own = holders.where(F.col("holders") == 1).groupBy(*member).agg(F.count("*").alias("own"))
-    sizes = sets.select(*member, "size")
-    sizes = lookup(sizes, materialize(sizes.groupBy("leader").agg(F.min("size").alias("least_size"))), ["leader"])
-
-    shared = F.col("size") - F.coalesce("own", F.lit(0))
-    least_union = F.col("size") + F.greatest(F.col("least_size") - shared, F.lit(0))
-    able = sizes.join(own, member, "left").where(100 * shared >= likeness.percent * least_union)
-    return versions.join(able, member, "semi").drop("version")
-
-
-def _sides(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, each marked as ``outside`` unless it is in the largest component of its circle."""
-    placed = members.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    placed = materialize(placed, "placed")
-    sizes = placed.groupBy("leader", "component_id").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-    marked = lookup(placed, materialize(largest, "largest"), ["leader"])
-    return marked.withColumn("outside", F.col("component_id") != F.col("largest"))
-
-
-def _outsiders_with_everyone(sides: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members in tiles of two blocks, at least one of them of outsiders. Those blocks have the lowest numbers."""
-    outside = F.col("outside")
-    counts = sides.groupBy("leader").agg(
-        _block_count(likeness, outside).alias("outer"), _block_count(likeness, ~outside).alias("inner")
+            yield chunk.select(owner).append_column("shingle", as_lists(sets.values.view(np.int64), sets.offsets))
+
+    owner = ["leader", "component_id"]
+    sets = crowd.select(*owner, "text").mapInArrow(shingle, "leader bigint, component_id bigint, shingle array<bigint>")
+    held = sets.withColumn("shingle", F.explode("shingle")).distinct()
+    holders = held.groupBy("leader", "shingle").agg(F.min("component_id"), F.count("*").alias("holders"))
+    own = holders.where(F.col("holders") == 1).drop("shingle", "holders")
+    all_but_own = held.select(*owner, F.lit(1).alias("n")).union(own.withColumn("n", F.lit(-1)))
+    components = materialize(all_but_own.groupBy(*owner).agg(F.sum("n").alias("shared")), "shared")
+
+    common = F.least("shared", "n_shingles")
+    least_union = F.col("n_shingles") + F.greatest(F.col("leader_size") - common, F.lit(0))
+    return lookup(crowd, components, owner).where(100 * common >= likeness.percent * least_union).drop("shared")
+
+
+def _outsiders_with_everyone(placed: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members in tiles of two blocks, of which at least one is from outside the circle's largest component."""
+    totals = F.count("*").alias("members"), F.sum("weight").alias("weight")
+    circles = (
+        placed.groupBy("leader", "component_id")
+        .agg(*totals)
+        .groupBy("leader")
+        .agg(
+            F.max(F.struct("members", "weight", "component_id")).alias("main"),
+            *(F.sum(name).alias(name) for name in ("members", "weight")),
+        )
     )
-    sized = lookup(sides, materialize(counts.where(F.col("outer") > 0), "blocks"), ["leader"])
-    outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
-    block = F.when(outside, F.pmod(dealt, outer)).otherwise(outer + F.pmod(dealt, inner))
-    partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
+    rest = F.col("weight") - F.col("main.weight"), F.col("members") - F.col("main.members")
+    blocks = circles.select(
+        "leader",
+        "members",
+        F.col("main.component_id").alias("main"),
+        _block_count(*rest, likeness).alias("outer"),
+        _block_count(F.col("main.weight"), F.col("main.members"), likeness).alias("inner"),
+    )
+    sized = lookup(placed, materialize(blocks.where(F.col("outer") > 0), "blocks"), ["leader"], key_rows="members")
+
+    # The outsiders' blocks have the lowest numbers.
+    outer, inner, is_outside = F.col("outer"), F.col("inner"), F.col("component_id") != F.col("main")
+    draw = F.xxhash64("doc_id")
+    block = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
     tiles = F.transform(partners, lambda other: F.least(block, other) * (outer + inner) + F.greatest(block, other))
     return sized.withColumn("tile", F.explode(tiles))
 
 
 def _components(stars: list[DataFrame]) -> DataFrame:
-    """Join stars that overlap. Only their centres enter the iteration, and most stars overlap with none."""
-    rays = functools.reduce(DataFrame.union, stars).select("doc_id", "centre")
-    homes = materialize(rays.groupBy("doc_id").agg(F.min("centre").alias("node")), "homes")
-    overlaps = lookup(rays, homes, ["doc_id"]).select("node", F.col("centre").alias("other"))
-    placed = lookup(homes, connected_components(overlaps), ["node"], "left")
-    placed = placed.select("doc_id", F.coalesce("component", "node").alias("component"))
-    names = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")))
-    return materialize(lookup(placed, names, ["component"], key_rows="size").select("doc_id", "component_id"), "groups")
+    """Join stars that overlap. Only their least ids enter the iteration, and most stars overlap with none."""
+    rays = functools.reduce(DataFrame.union, (star.select("doc_id", "least") for star in stars))
+    homes = rays.groupBy("doc_id").agg(F.min("least").alias("node"), F.collect_set("least").alias("others"))
+    homes = materialize(homes, "homes")
+    joined = connected_components(homes.select("node", F.explode("others").alias("other")))
+    names = materialize(joined.groupBy("component").agg(F.min("node").alias("least")), "names")
+    labelled = lookup(homes.drop("others"), materialize(lookup(joined, names, ["component"])), ["node"], "left")
+    return materialize(labelled.select("doc_id", F.coalesce("least", "node").alias("component_id")), "components")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newssift.llm import plans, plans_sql
+from newssift.llm import near_dedup, plans, plans_sql
 from newssift.llm.minmax_hash import MinMaxHash, ShingleSets, linked_groups
 from newssift.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashes, with_ids, words_of
@@ -63,6 +63,23 @@ def test_groups_of_many_blocks_lose_no_link(spark, no_broadcasts):
     assert bag(near_duplicates(documents(spark, texts), Likeness(block_bytes=8000))) == all_pairs(texts)
 
 
+def test_many_copies_and_a_common_passage_cost_only_linear_work(spark, monkeypatch):
+    chance, link, passes = random.Random(3), near_dedup._stars_in_tiles, []
+    passage, copied = random_words(chance, 70), random_words(chance, 90)
+    pairs = [passage + random_words(chance, 20) for _ in range(400)]
+    texts = [" ".join(words) for words in [*pairs, *(words + ["too"] for words in pairs), *[copied] * 400]]
+
+    def noting_tiles(tiled, likeness):
+        passes.append(bag(tiled.select("leader", "tile")))
+        return link(tiled, likeness)
+
+    monkeypatch.setattr(near_dedup, "_stars_in_tiles", noting_tiles)
+    found = near_duplicates(documents(spark, texts), Likeness(block_bytes=40_000))
+    assert sorted(rows(found.select("doc_id", "component_id"))) == list(enumerate([*range(400)] * 2 + [800] * 400))
+    *in_blocks, all_against_all = passes
+    assert all(max(tiles.values(), default=0) < 100 for tiles in in_blocks) and not all_against_all
+
+
 def test_odd_texts_and_a_similarity_of_exactly_the_threshold(spark):
     chance = random.Random(2)
     long, short = random_words(chance, 200_000), random_words(chance, 14)
