@@ -39,7 +39,7 @@ _NEWER_THAN_UNICODE_16 = """
 """
 _NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_THAN_UNICODE_16)
 # The first test is much the cheaper, and rules out the Latin, Greek and Cyrillic scripts.
-_NEWER = re.compile(rf"[^\x00-ԯ](?<=[{_NEWER_RANGES}])")
+_NEWER = re.compile(rf"[^\x00-{chr(0x52F)}](?<=[{_NEWER_RANGES}])")
 _PIECE = regex.compile(SPLIT_PATTERN)
 # The bytes with which a white space character can start in UTF-8.
 _WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")

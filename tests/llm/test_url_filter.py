@@ -1,4 +1,4 @@
-"""URL rules against plain Python, and the trees by held-out accuracy."""
+"""URL rules against plain Python, and the trees by held-out accuracy. All URLs here are made up."""
 
 import math
 import random
