@@ -2,11 +2,12 @@
 
 The mix is a sequence of slots of equally many words. Slot ``i`` belongs to the source in whose share of the unit
 interval the fractional part of ``i`` times the golden ratio falls. These points fill the interval so evenly that every
-stretch of the mix, not just the whole, holds each source within a few slots of its share. Each source's documents are
-shuffled, anew for each epoch, laid end to end and cut into blocks; the source's n-th slot gets its n-th block.
+stretch of the mix holds each source within a few slots of its share. The ratio is rounded to a fraction of the number
+of slots, so that the points end up equally spaced and each source gets exactly the slots that it needs. Each source's
+documents are shuffled, anew for each epoch, laid end to end and cut into blocks; its n-th slot gets its n-th block.
 
-Only ids and sizes are shuffled, and a source's order is worked out in buckets, so no task sorts a whole source. One row
-for each source is collected, to share out the targets.
+Planning shuffles only ids and sizes, and a source's order is worked out in buckets, so no task sorts a whole source.
+One row for each source is collected, to share out the targets.
 """
 
 from __future__ import annotations
@@ -29,9 +30,8 @@ from newssift.sources.workspace import materialize
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
-# The fractional part of the golden ratio, times two to the 64th.
-_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
-_LEAST_SLOTS = 1 << 16
+_GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
+_STEPS_TRIED = 64
 _BUCKETS_PER_PARTITION = 2
 _DOCUMENT = ["doc_id", "source"]
 
@@ -56,6 +56,23 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def golden_step(slots: int) -> int:
+    """A step of about the golden fraction of ``slots``, whose multiples reach every slot and spread most evenly.
+
+    How unevenly they spread is bounded by the sum of the terms of the continued fraction of ``step / slots``.
+    """
+
+    def unevenness(step: int) -> int:
+        total, whole, part = 0, slots, step
+        while part:
+            total, whole, part = total + whole // part, part, whole % part
+        return total
+
+    ideal = round(slots * _GOLDEN_FRACTION)
+    near = sorted(range(max(ideal - _STEPS_TRIED, 1), ideal + _STEPS_TRIED), key=lambda step: abs(step - ideal))
+    return min((step for step in near if math.gcd(step, slots) == 1), key=unevenness)
+
+
 class Mix:
     """A mix of ``share`` times all the words of the documents, in which none occurs more than ``max_epochs`` times.
 
@@ -64,7 +81,7 @@ class Mix:
     source, repeated or without an id, are one document of their total size and are taken together. Ties in the shuffle
     go by id, so equal input and ``seed`` give an equal mix on any cluster. An empty table gives an empty mix.
 
-    Blocks have ``block_words`` words, or fewer if the mix would otherwise have under 65,536 slots.
+    Blocks have ``block_words`` words, but for each source's last one, which ends where its target is met.
     """
 
     def __init__(
@@ -76,7 +93,7 @@ class Mix:
         block_words: int = 1024,
         seed: int = 0,
     ):
-        self._docs = docs
+        self._docs, self._block_words, self._seed = docs, block_words, seed
         size = F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+"))
         sized = sizing.spread(docs.select("doc_id", _source(), "text")).groupBy(*_DOCUMENT)
         self._sizes = materialize(sized.agg(F.sum(size).alias("size")), "sizes")
@@ -86,29 +103,30 @@ class Mix:
         names = [row.source for row in totals]
         shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
         sizes = [row.words for row in totals]
-        self._targets = capped_targets(sizes, shares, share * sum(sizes), max_epochs)
-        self.block_words = max(min(block_words, round(sum(self._targets)) // _LEAST_SLOTS), 1)
+        targets = capped_targets(sizes, shares, share * sum(sizes), max_epochs)
+        self._slots = [math.ceil(round(target) / block_words) for target in targets]
 
         self._buckets = _BUCKETS_PER_PARTITION * sizing.shuffle_partitions(docs)
         documents = sum(row.docs for row in totals)
         rows = [
-            (row.source, nth, row.words, target, math.ceil(self._buckets * row.docs / documents))
-            for nth, (row, target) in enumerate(zip(totals, self._targets))
+            (row.source, nth, row.words, target, round(target), math.ceil(self._buckets * row.docs / documents))
+            for nth, (row, target) in enumerate(zip(totals, targets))
         ]
-        schema = "source string, source_index bigint, source_size bigint, target double, buckets bigint"
+        schema = "source string, source_index bigint, source_size bigint, target double, quota bigint, buckets bigint"
         self._sources = materialize(literal_table(docs.sparkSession, rows, schema), "sources")
-        self._seed = seed
 
     def schedule(self) -> DataFrame:
         """Each ``slot`` with its ``source_index``, in order of the sources' names, and its ``block`` of that source."""
         spark = self._docs.sparkSession
-        slots = round(sum(self._targets) / self.block_words)
-        bounds = spark.sparkContext.broadcast(np.cumsum(self._targets))
+        slots = sum(self._slots)
+        step, bounds = golden_step(slots), spark.sparkContext.broadcast(np.cumsum(self._slots))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                points = (batch["id"].to_numpy().astype(np.uint64) * _GOLDEN_STEP >> np.uint64(12)) / 2**52
-                sources = np.searchsorted(bounds.value, points * bounds.value[-1], side="right")
+                # Counting from the batch's first slot keeps the products within 64 bits.
+                first = batch["id"][0].as_py()
+                points = ((batch["id"].to_numpy() - first) * step + first * step % slots) % slots
+                sources = np.searchsorted(bounds.value, points, side="right")
                 yield pa.record_batch({"slot": batch["id"], "source_index": sources})
 
         points = spark.range(0, slots, numPartitions=sizing.core_count(self._docs))
@@ -120,10 +138,9 @@ class Mix:
     def spans(self) -> DataFrame:
         """The mix itself: so many ``words`` of a document from its ``first_word`` fill a ``slot`` from an ``offset``.
 
-        The other columns are ``doc_id``, ``source`` and the ``epoch``, from 0. A source that runs out leaves its last
-        few slots short or empty.
+        The other columns are ``doc_id``, ``source`` and the ``epoch``, from 0.
         """
-        start, end, length = F.col("start"), F.col("start") + F.col("size"), F.lit(self.block_words)
+        start, end, length = F.col("start"), F.col("end"), F.lit(self._block_words)
         touched = F.sequence(F.call_function("div", start, length), F.call_function("div", end - 1, length))
         pieces = self._laid_end_to_end().withColumn("block", F.explode(touched))
         block_start = F.col("block") * length
@@ -150,23 +167,27 @@ class Mix:
         """
         copies = self.usage().where(F.col("taken") > 0).withColumn("copies", F.round(F.col("taken") / F.col("size")))
         copies = materialize(copies.select(*_DOCUMENT, F.col("copies").cast("int")), "copies")
-        taken = lookup(self._docs.select("doc_id", _source(), whole_row()), copies, _DOCUMENT)
+        # A hash join spares sorting the texts.
+        rows = self._docs.select("doc_id", _source(), whole_row())
+        taken = join_null_safe(rows, copies.hint("shuffle_hash"), _DOCUMENT)
         return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
     def _laid_end_to_end(self) -> DataFrame:
-        """Each document once for each epoch that its source needs, with its ``start`` among that source's words."""
-        wanted = lookup(self._sizes.where(F.col("size") > 0), self._sources.where(F.col("target") > 0), ["source"])
-        epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1)
+        """Each document once for each epoch that takes it, with its ``start`` and ``end`` among its source's words."""
+        wanted = lookup(self._sizes.where(F.col("size") > 0), self._sources.where(F.col("quota") > 0), ["source"])
+        epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_size")) - 1)
         drawn = wanted.withColumn("epoch", F.explode(epochs))
         drawn = drawn.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "epoch", F.lit(self._seed)), 12))
         bucket = F.floor(F.col("draw") / 2**52 * F.col("buckets"))
         placed = _with_total_before(drawn, ["source_index", "epoch"], bucket, ["draw", "doc_id"], F.col("size"))
         start = F.col("epoch") * F.col("source_size") + F.col("before")
-        return placed.select(*_DOCUMENT, "source_index", "epoch", "size", start.alias("start"))
+        end = F.least(start + F.col("size"), "quota")
+        taken = placed.where(start < end)
+        return taken.select(*_DOCUMENT, "source_index", "epoch", start.alias("start"), end.alias("end"))
 
 
 def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+    return F.make_valid_utf8(F.col("source").cast("string")).alias("source")
 
 
 def _with_total_before(

@@ -48,7 +48,7 @@ def test_the_whole_table_meets_its_targets(spark, data_dir, corpus):
     targets = dict(zip(names, reshared([sizes[name] for name in names], weights)))
     for row in found.values():
         assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(targets[row["source"]]))
-    assert dict(taken) == pytest.approx(targets, rel=0.01)
+    assert dict(taken) == pytest.approx(targets, abs=0.5)
 
 
 @settings(max_examples=200)
@@ -59,7 +59,7 @@ def test_targets_match_resharing_step_by_step(sources):
 
 
 def test_every_start_of_the_schedule_has_the_right_shares(docs):
-    schedule = sorted(rows(Mix(docs, WEIGHTS, max_epochs=100).schedule()))
+    schedule = sorted(rows(Mix(docs, WEIGHTS, max_epochs=100, block_words=1).schedule()))
     seen, shares = Counter(), {0: 1 / 6, 1: 3 / 6, 3: 2 / 6}
     for nth, (slot, source, block) in enumerate(schedule):
         assert (slot, block) == (nth, seen[source]) and abs(block - nth * shares[source]) < 4
@@ -75,7 +75,8 @@ def test_spans_fill_their_slots_without_overlap(spark):
         assert (offset, first_word) == (filled[slot], read[doc_id, epoch])
         filled[slot] += words
         read[doc_id, epoch] += words
-    assert mix.block_words > 1 and set(filled.values()) == {mix.block_words} and max(filled) + 1 == len(filled)
+    _, _, *all_but_each_sources_last = sorted(filled.values())
+    assert set(all_but_each_sources_last) == {1024} and max(filled) + 1 == len(filled)
 
 
 def test_the_seed_decides_and_not_the_partitioning(spark, docs, no_broadcasts):
@@ -99,6 +100,7 @@ def test_odd_rows(spark):
     found = by_id(Mix(frame(spark, SOURCED, given), repeating(1)).usage())
     assert [found[doc_id]["size"] for doc_id in (0, 1, 2, 20, None, 22)] == [0, 0, 0, 300_000, 2, 4]
     assert (found[21]["target"], found[22]["target"]) == (0, 18) and found[20]["taken"] > 299_000
+    assert (found[None]["taken"], found[22]["taken"]) == (6, 12)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
