@@ -59,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids, and a repeated row is encoded each time.
     """
+    configure(spark)
     encoded = ByteBpe.from_file(spark).encode(sizing.spread(docs.select("doc_id", "lang", "source", "text")))
     return encoded.selectExpr("doc_id", "lang", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens")
 
