@@ -2,7 +2,7 @@
 
 The classifier is fitted on a bounded sample of labelled documents and then reads every text whole, in one pass without
 a shuffle. Its probabilities are calibrated on sampled documents that the fit didn't see, so rejecting below a
-probability of 0.6 means rejecting where the best guess is wrong more than four times in ten.
+probability of 0.5 means rejecting where the best guess is more often wrong than right.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newssift.functions.binding import pin
 from newssift.llm.columns import text_or_empty, whole_row
 from newssift.llm.subword_classifier import SubwordClassifier
 from newssift.llm.words import CHUNK_BYTES, chunk_ranges
-from newssift.operators.skew import top_per_group
+from newssift.operators.skew import lookup, top_per_group
 from newssift.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -61,7 +62,7 @@ class LanguageIdentifier:
         fitted = SubwordClassifier.fit(texts.filter(~held_out), labels[~held_out], len(languages))
         return cls(languages.tolist(), fitted.calibrated(texts.filter(held_out), labels[held_out]))
 
-    def predict(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
+    def predict(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``, in place of columns so named.
 
         Only ``text`` is read, and all of it. A text that is null or has no letter is ``und``, scores 0 and is rejected.
@@ -78,7 +79,7 @@ class LanguageIdentifier:
             }
         )
 
-    def drop_rejected(self, docs: DataFrame, min_score: float = 0.6) -> DataFrame:
+    def drop_rejected(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows that :meth:`predict` doesn't reject, unchanged and with all their columns."""
         judged = self.predict(docs.select("text", whole_row()), min_score)
         return judged.where(~F.col("rejected")).select("row.*")
@@ -108,13 +109,21 @@ def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
+def _first_of_each_language(usable: DataFrame, documents: int) -> DataFrame:
+    """The ``draw`` and ``place`` of at most so many documents: equally many of each language, lowest draws first."""
+    draws = materialize(usable.select("lang", "draw").distinct(), "draws")
+    sizes = materialize(draws.groupBy("lang").count(), "languages")
+    quota = math.ceil(documents / max(sizes.count(), 1))
+    # Draws are uniform, so the lowest lie in this range, and no task has to rank a whole language.
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    low = lookup(draws, sizes, ["lang"], key_rows="count").where(expected_place <= 1.25 * quota + 50)
+    firsts = top_per_group(low, ["lang"], [F.col("draw")], quota).orderBy("place", "draw").limit(documents)
+    return materialize(firsts.select("draw", "place"), "picked")
+
+
 def _sample(usable: DataFrame, max_passages: int) -> pa.Table:
     """Passages of each language's first documents in hash order, with the document's ``place`` in that order."""
-    draws = materialize(usable.select("lang", "draw").distinct(), "draws")
-    max_documents = max(max_passages // len(_PASSAGE_CHARACTERS), 1)
-    quota = math.ceil(max_documents / max(draws.select("lang").distinct().count(), 1))
-    firsts = top_per_group(draws, ["lang"], [F.col("draw")], quota).orderBy("place", "draw").limit(max_documents)
-    picked = materialize(firsts.select("draw", "place"), "picked")
+    picked = _first_of_each_language(usable, max(max_passages // len(_PASSAGE_CHARACTERS), 1))
     per_document = min(max_passages // max(picked.count(), 1), _MOST_PASSAGES_PER_DOCUMENT)
 
     def passage(nth: Column) -> Column:
@@ -122,6 +131,6 @@ def _sample(usable: DataFrame, max_passages: int) -> pa.Table:
         start = F.pmod(F.hash("draw", nth), F.greatest(F.length("text") - length + 1, F.lit(1)))
         return F.substring("text", start + 1, length)
 
-    passages = F.transform(F.sequence(F.lit(0), F.lit(per_document - 1)), passage).alias("passages")
-    cut = usable.join(F.broadcast(picked), "draw").select("draw", "lang", "place", passages).distinct()
+    passages = F.transform(F.sequence(F.lit(0), F.lit(per_document - 1)), passage)
+    cut = pin(usable.join(F.broadcast(picked), "draw"), passages=passages).drop("text").distinct()
     return cut.select("draw", "lang", "place", F.posexplode("passages").alias("nth", "passage")).toArrow()
