@@ -15,7 +15,7 @@ from newssift.llm.mixing import Mix, repeating
 from newssift.llm.near_dedup import Likeness, near_duplicates
 from newssift.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, apply_rules
 from newssift.session import configure
-from newssift.sources.workspace import scratch_path
+from newssift.sources.workspace import materialize, scratch_path
 
 SHARDS = 40
 SOURCE_WEIGHTS = repeating(5, 2, 1)
@@ -61,7 +61,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``shard``, out of 40 with nearly equal bytes, and as ``slot`` its place in it from 0."""
     checksum = F.crc32(text_or_empty()).alias("text_crc32")
-    records = read_table(spark, data_dir).select("doc_id", sharding.record_size().alias("size"), checksum)
+    records = materialize(read_table(spark, data_dir).select("doc_id", sharding.record_size().alias("size"), checksum))
     loads = sharding.SlotLoads.measure(records, F.col("size"))
     slot_map = sharding.SlotMapStore(spark, scratch_path(spark, "slot-maps")).update(loads, SHARDS)
     return sharding.assign_shards(records, slot_map, loads).select(
