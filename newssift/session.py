@@ -10,6 +10,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text takes much work per byte, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Long texts would otherwise cross to Python in batches of 64 MB, which both sides hold several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # JSON may name a member twice; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
