@@ -34,7 +34,7 @@ def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
     members = materialize(_with_content(repeated).drop("text"), "copies")
     same = ["content_sha256", "content"]
     groups = members.groupBy(*same).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    compared = lookup(members, materialize(groups, "groups"), same).drop("content")
+    compared = lookup(members, materialize(groups, "groups"), same, key_rows="group_size").drop("content")
 
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return alone.unionByName(compared).select("doc_id", "keep_id", "group_size", kept, "content_sha256")
