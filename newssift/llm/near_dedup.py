@@ -258,9 +258,10 @@ def _outsiders_with_everyone(placed: DataFrame, likeness: Likeness) -> DataFrame
 def _components(stars: list[DataFrame]) -> DataFrame:
     """Join stars that overlap. Only their least ids enter the iteration, and most stars overlap with none."""
     rays = functools.reduce(DataFrame.union, (star.select("doc_id", "least") for star in stars))
-    homes = rays.groupBy("doc_id").agg(F.min("least").alias("node"), F.collect_set("least").alias("others"))
-    homes = materialize(homes, "homes")
-    joined = connected_components(homes.select("node", F.explode("others").alias("other")))
+    homes = materialize(rays.groupBy("doc_id").agg(F.min("least").alias("node"), F.count("*").alias("stars")), "homes")
+    # A leader is in a star of each of its blocks, which makes its id a hot key.
+    overlaps = lookup(rays, homes.where(F.col("stars") > 1), ["doc_id"], key_rows="stars")
+    joined = connected_components(overlaps.select("node", F.col("least").alias("other")))
     names = materialize(joined.groupBy("component").agg(F.min("node").alias("least")), "names")
-    labelled = lookup(homes.drop("others"), materialize(lookup(joined, names, ["component"])), ["node"], "left")
+    labelled = lookup(homes.drop("stars"), materialize(lookup(joined, names, ["component"])), ["node"], "left")
     return materialize(labelled.select("doc_id", F.coalesce("least", "node").alias("component_id")), "components")
