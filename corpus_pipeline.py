@@ -9,9 +9,11 @@ own tasks. All stages but the last return rows of the input, unchanged.
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newssift import sizing
 from newssift.llm.bpe import ByteBpe
+from newssift.llm.columns import text_or_empty
 from newssift.llm.exact_dedup import drop_exact_duplicates
 from newssift.llm.language_id import LanguageIdentifier
 from newssift.llm.mixing import Mix
@@ -57,11 +59,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``lang`` and ``source`` with the ``token_ids`` of its whole text, and their ``n_tokens``.
 
-    A null or empty text has no ids, and a repeated row is encoded each time.
+    The ids are decoded again, and ``lossless`` tells whether that gives the text's bytes, as it does unless they are
+    invalid UTF-8. A null or empty text has no ids, and a repeated row is encoded each time.
     """
     configure(spark)
-    encoded = ByteBpe.from_file(spark).encode(sizing.spread(docs.select("doc_id", "lang", "source", "text")))
-    return encoded.selectExpr("doc_id", "lang", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens")
+    texts = sizing.spread(docs.select("doc_id", "lang", "source", "text"))
+    encoded = ByteBpe.from_file(spark).encode(texts, decode_again=True)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    lossless = (F.col("decoded") == text_or_empty().cast("binary")).alias("lossless")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, lossless)
 
 
 STAGES = [

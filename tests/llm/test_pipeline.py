@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from newssift.sources.workspace import materialize
-from tests.llm.support import with_clashes, words_of
+from tests.llm.support import ODD_TEXTS, with_clashes, words_of
 from tests.support import frame, rows
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -49,6 +49,15 @@ def test_each_stage_drops_its_own_odd_rows(spark):
     assert kept["bpe_encoding"] == kept["source_mixing"]
 
 
+def test_token_ids_decode_to_their_text_unless_it_is_broken(spark):
+    # The last text is deliberately invalid UTF-8, made up for this test.
+    texts = [*(text if text is None else text.encode() for text in ODD_TEXTS), b"a\xff"]
+    given = frame(spark, "doc_id bigint, text binary", enumerate(texts))
+    docs = given.selectExpr("doc_id", "string(text) AS text", "'en' AS lang", "'a' AS source")
+    found = sorted(rows(corpus_pipeline.tokenize(spark, docs, "").select("doc_id", "lossless")))
+    assert [lossless for _, lossless in found] == [True] * len(ODD_TEXTS) + [False]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_passes_every_stage(spark, name, stage):
     assert not rows(stage(spark, frame(spark, DOCUMENT, []), ""))
