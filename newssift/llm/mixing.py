@@ -7,53 +7,51 @@ of slots, so that the points end up equally spaced and each source gets exactly
 documents are shuffled, anew for each epoch, laid end to end and cut into blocks; its n-th slot gets its n-th block.
 
 Planning shuffles only ids and sizes, and a source's order is worked out in buckets, so no task sorts a whole source.
-One row for each source is collected, to share out the targets.
+The sources stay a table too, so each web site can be a source of its own. Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newssift import sizing
-from newssift.functions.literals import literal_table
+from newssift.functions.literals import literal_array, literal_table
 from newssift.llm.columns import text_or_empty, whole_row
 from newssift.operators.skew import join_null_safe, lookup
 from newssift.sources.workspace import materialize
 
-Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
+# By name, or as an expression of a source's index in order of the names, in which the null source is last.
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
 _STEPS_TRIED = 64
 _BUCKETS_PER_PARTITION = 2
+_POINTS_PER_RUN = 10_000
 _DOCUMENT = ["doc_id", "source"]
 
 
 def repeating(*weights: float) -> Weights:
     """Weights that go round over the sources in order of their names, with the null source last."""
-    return lambda sources: list(itertools.islice(itertools.cycle(weights), len(sources)))
+    return lambda index: literal_array(weights, "double")[index % len(weights)]
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[float]:
-    """Share out the total by weight, but give no source more than ``max_epochs`` times its size.
+def words_per_weight(total: float, split_at: Callable[[float], tuple[int, float]]) -> float:
+    """The rate at which sources take up the total if each gets its weight times this rate, or all that it can hold.
 
-    What a source can't take goes to the others by weight. If all are full, the targets add up to less than the total.
+    ``split_at`` gives for a rate the words of the sources that are full and the weight of the others. Each step but
+    the last halves that weight or the words left over, so there are few. If all are full, some words stay unshared.
     """
-    if any(weight < 0 for weight in weights):
-        raise ValueError("weights must not be negative")
-    weights = list(map(Fraction, weights))
-    targets, left, left_weight = [0.0] * len(sizes), Fraction(total), sum(weights)
-    for nth in sorted((nth for nth, weight in enumerate(weights) if weight), key=lambda nth: sizes[nth] / weights[nth]):
-        target = min(left * weights[nth] / left_weight, max_epochs * sizes[nth])
-        targets[nth], left, left_weight = float(target), left - target, left_weight - weights[nth]
-    return targets
+    rate = 0.0
+    while True:
+        held, open_weight = split_at(rate)
+        if not open_weight or (raised := (total - held) / open_weight) <= rate:
+            return rate
+        rate = raised
 
 
 def golden_step(slots: int) -> int:
@@ -81,7 +79,8 @@ class Mix:
     source, repeated or without an id, are one document of their total size and are taken together. Ties in the shuffle
     go by id, so equal input and ``seed`` give an equal mix on any cluster. An empty table gives an empty mix.
 
-    Blocks have ``block_words`` words, but for each source's last one, which ends where its target is met.
+    What a source can't take goes to the others by weight. Weights count to 18 decimal places. Blocks have
+    ``block_words`` words, but for each source's last one, which ends where its target is met.
     """
 
     def __init__(
@@ -97,41 +96,38 @@ class Mix:
         size = F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+"))
         sized = sizing.spread(docs.select("doc_id", _source(), "text")).groupBy(*_DOCUMENT)
         self._sizes = materialize(sized.agg(F.sum(size).alias("size")), "sizes")
-
-        totals = self._sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()
-        totals.sort(key=lambda row: (row.source is None, row.source))
-        names = [row.source for row in totals]
-        shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-        sizes = [row.words for row in totals]
-        targets = capped_targets(sizes, shares, share * sum(sizes), max_epochs)
-        self._slots = [math.ceil(round(target) / block_words) for target in targets]
-
         self._buckets = _BUCKETS_PER_PARTITION * sizing.shuffle_partitions(docs)
-        documents = sum(row.docs for row in totals)
-        rows = [
-            (row.source, nth, row.words, target, round(target), math.ceil(self._buckets * row.docs / documents))
-            for nth, (row, target) in enumerate(zip(totals, targets))
-        ]
-        schema = "source string, source_index bigint, source_size bigint, target double, quota bigint, buckets bigint"
-        self._sources = materialize(literal_table(docs.sparkSession, rows, schema), "sources")
+
+        sources = materialize(_weighted_sources(self._sizes, weights), "weights")
+        totals = sources.agg(F.sum("source_size"), F.sum("documents"), F.min("weight")).first()
+        words, documents, least_weight = (total or 0 for total in totals)
+        if least_weight < 0:
+            raise ValueError("weights must not be negative")
+        target = _target(sources, share * words, max_epochs)
+        quota = F.bround(target).cast("bigint")
+        buckets = F.ceil(self._buckets * F.col("documents") / documents)
+        slots = F.ceil(quota / block_words)
+        planned = sources.withColumns({"target": target, "quota": quota, "slots": slots, "buckets": buckets})
+        first_point, self._slots = _running_total(planned, F.col("slots"))
+        self._sources = materialize(planned.withColumn("first_point", first_point), "sources")
 
     def schedule(self) -> DataFrame:
-        """Each ``slot`` with its ``source_index``, in order of the sources' names, and its ``block`` of that source."""
-        spark = self._docs.sparkSession
-        slots = sum(self._slots)
-        step, bounds = golden_step(slots), spark.sparkContext.broadcast(np.cumsum(self._slots))
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                # Counting from the batch's first slot keeps the products within 64 bits.
-                first = batch["id"][0].as_py()
-                points = ((batch["id"].to_numpy() - first) * step + first * step % slots) % slots
-                sources = np.searchsorted(bounds.value, points, side="right")
-                yield pa.record_batch({"slot": batch["id"], "source_index": sources})
-
-        points = spark.range(0, slots, numPartitions=sizing.core_count(self._docs))
-        assigned = points.mapInArrow(assign, "slot bigint, source_index bigint")
-        stretch = F.floor(F.col("slot") / max(math.ceil(slots / self._buckets), 1))
+        """Each ``slot`` with its ``source_index``, in order of the sources' names, and its ``block`` of that source.
+
+        Slot ``i`` has the point ``i * step % slots``, and the cumulative shares give each source an interval of points.
+        No two slots have the same point, so the step's inverse leads from an interval to its slots without a search.
+        """
+        slots, last = max(self._slots, 1), F.col("first_point") + F.col("slots") - 1
+        starts = F.explode(F.sequence("first_point", last, F.lit(_POINTS_PER_RUN)))
+        runs = self._sources.where(F.col("slots") > 0).withColumn("start", starts)
+        tasks = min(math.ceil(slots / _POINTS_PER_RUN), sizing.shuffle_partitions(runs))
+        point = F.explode(F.sequence("start", F.least(F.col("start") + _POINTS_PER_RUN - 1, last))).alias("point")
+        points = runs.repartition(tasks, "start").select("source_index", point)
+        # The product can exceed 64 bits.
+        slot = F.col("point").cast("decimal(18, 0)") * pow(golden_step(slots), -1, slots) % slots
+        assigned = materialize(points.select(slot.cast("bigint").alias("slot"), "source_index"), "slots")
+
+        stretch = F.floor(F.col("slot") / math.ceil(slots / self._buckets))
         ranked = _with_total_before(assigned, ["source_index"], stretch, ["slot"], F.lit(1))
         return ranked.select("slot", "source_index", F.col("before").alias("block"))
 
@@ -190,6 +186,42 @@ def _source() -> Column:
     return F.make_valid_utf8(F.col("source").cast("string")).alias("source")
 
 
+def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Each ``source`` with its totals, its ``source_index``, its ``weight`` and the ``name_range`` that it lies in."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    in_ranges = totals.repartitionByRange(F.asc_nulls_last("source")).withColumn("name_range", F.spark_partition_id())
+    sources = materialize(in_ranges, "names")
+    index, _ = _running_total(sources, F.lit(1))
+    sources = sources.withColumn("source_index", index)
+    if callable(weights):
+        weighted = sources.withColumn("weight", weights(F.col("source_index")))
+    else:
+        named = literal_table(sizes.sparkSession, weights.items(), "source string, weight double")
+        weighted = lookup(sources, named, ["source"], "left")
+    # Unlike a sum of doubles, one of decimals doesn't depend on the order in which tasks finish.
+    return weighted.withColumn("weight", F.coalesce("weight", F.lit(0)).cast("decimal(38, 18)"))
+
+
+def _target(sources: DataFrame, total: float, max_epochs: int) -> Column:
+    """Each source's share of the total, which is at most ``max_epochs`` times its size."""
+    most, weight = max_epochs * F.col("source_size"), F.col("weight")
+
+    def split_at(rate: float) -> tuple[int, float]:
+        is_full = most <= rate * weight
+        held, open_weight = sources.agg(F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, weight))).first()
+        return held or 0, float(open_weight or 0)
+
+    return F.least(words_per_weight(total, split_at) * weight, most)
+
+
+def _running_total(sources: DataFrame, amount: Column) -> tuple[Column, int]:
+    """The amount of the sources before each, and that of all. Collects a total for each shuffle partition at most."""
+    totals = dict(sources.groupBy("name_range").agg(F.sum(amount)).collect())
+    offsets = itertools.accumulate((totals.get(nth, 0) for nth in range(max(totals, default=0))), initial=0)
+    up_to = F.sum(amount).over(Window.partitionBy("name_range").orderBy(F.asc_nulls_last("source")))
+    return literal_array(offsets, "bigint")[F.col("name_range")] + up_to - amount, sum(totals.values())
+
+
 def _with_total_before(
     rows: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[str], amount: Column
 ) -> DataFrame:

@@ -1,6 +1,10 @@
 """Mixes meet their targets, evenly along their whole length, and are the same on every run."""
 
+import bisect
+import itertools
+import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newssift.llm import plans
-from newssift.llm.mixing import Mix, capped_targets, repeating
+from newssift.llm.mixing import Mix, golden_step, repeating, words_per_weight
 from newssift.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, by_id, with_clashes, words_of
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, physical_plan, rows
 
 SOURCED = "doc_id bigint, source string, text string"
 WEIGHTS = {"a": 1, "b": 3, None: 2}
@@ -55,7 +59,40 @@ def test_the_whole_table_meets_its_targets(spark, data_dir, corpus):
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 50)), max_size=8))
 def test_targets_match_resharing_step_by_step(sources):
     sizes, weights = [size for size, _ in sources], [weight for _, weight in sources]
-    assert capped_targets(sizes, weights, sum(sizes), 3) == pytest.approx(reshared(sizes, weights))
+
+    def split_at(rate):
+        held = sum(3 * size for size, weight in sources if 3 * size <= rate * weight)
+        return held, sum(weight for size, weight in sources if 3 * size > rate * weight)
+
+    rate = words_per_weight(sum(sizes), split_at)
+    assert [min(rate * weight, 3 * size) for size, weight in sources] == pytest.approx(reshared(sizes, weights))
+
+
+def test_many_sources_are_never_collected_and_get_the_slots_of_their_points(spark, no_broadcasts, monkeypatch):
+    chance = random.Random(2)
+    names = [*sorted(f"{chance.choice('Zaé～😀')}{nth}" for nth in range(3000)), None]
+    sizes = [chance.randrange(60) ** 2 // 50 for _ in names[1:]] + [200_000]
+    docs = frame(spark, SOURCED, [(nth, name, "w " * size) for nth, (name, size) in enumerate(zip(names, sizes))])
+    collect, collected = type(docs).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", lambda table: collected.append(collect(table)) or collected[-1])
+        mix = Mix(docs, repeating(5, 2, 1), block_words=2)
+        usage, schedule = mix.usage(), mix.schedule()
+    assert max(map(len, collected)) <= 8 and not re.search("Python|Arrow", physical_plan(usage))
+
+    targets = reshared(sizes, [(5, 2, 1)[nth % 3] for nth in range(len(names))])
+    _, found, taken = zip(*sorted(rows(usage.select("doc_id", "target", "taken"))))
+    assert list(found) == pytest.approx(targets) and list(taken) == pytest.approx(targets, abs=0.5)
+
+    bounds = list(itertools.accumulate(math.ceil(words / 2) for words in taken))
+    slots, step = bounds[-1], golden_step(bounds[-1])
+    expected = [(slot, bisect.bisect(bounds, slot * step % slots)) for slot in range(slots)]
+    assert sorted(rows(schedule.select("slot", "source_index"))) == expected
+
+
+def test_a_negative_weight_is_refused(docs):
+    with pytest.raises(ValueError, match="negative"):
+        Mix(docs, {"a": 1, "b": -1})
 
 
 def test_every_start_of_the_schedule_has_the_right_shares(docs):
