@@ -28,8 +28,9 @@ _HTML_TAG = rf"<[A-Za-z/!]{ATTRIBUTES}/?>?"
 _XML_ATTRIBUTES = r"""(?:[^<>"']+|"[^<"]*"|'[^<']*')*+"""
 _XML_TAG = rf"<[\p{{L}}_/?]{_XML_ATTRIBUTES}>"
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);"
-# The names that browsers also accept without a semicolon, longest first.
-_OLD_ENTITY_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+# The entities that browsers also accept without a semicolon. Of those that fit, the longest counts.
+_OLD_ENTITIES = {f"&{name}": characters for name, characters in html5.items() if not name.endswith(";")}
+_OLD_ENTITY = "|".join(sorted(_OLD_ENTITIES, key=len, reverse=True))
 
 _XML_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -40,13 +41,13 @@ def html_to_text(html: Column, *, lenient: bool = False) -> Column:
 
     If ``lenient``, those that browsers accept without a semicolon are decoded too.
     """
-    by_name = _named_as_browsers_read if lenient else _named_html_character
+    readings = [_named_html_character, _with_old_entity_decoded] if lenient else [_named_html_character]
 
     def decode(piece: Column) -> Column:
         return (
             F.when(~piece.startswith("&"), piece)
             .when(piece.startswith("&#"), _as_browsers_show(_numbered_character(piece)))
-            .otherwise(by_name(piece))
+            .otherwise(F.coalesce(*(read(piece) for read in readings), piece))
         )
 
     def decode_all(text: Column) -> Column:
@@ -172,7 +173,7 @@ def _as_browsers_show(character: Column) -> Column:
 
 
 def _named_html_character(entity: Column) -> Column:
-    """What a named entity stands for, or the entity itself if HTML doesn't know it."""
+    """What a named entity stands for, or null if HTML doesn't know it or it has no semicolon."""
     # Spark searches a map entry by entry, so the 2,000 entities are listed by first letter, as in " &le;≤ &lt;<".
     listings = defaultdict(str)
     for name, characters in html5.items():
@@ -181,16 +182,10 @@ def _named_html_character(entity: Column) -> Column:
     listing = F.try_element_at(text_map(listings), F.substring(entity, 2, 1))
     # For an unknown entity this is the whole listing, which starts with a space.
     following = F.call_function("substring_index", listing, entity, F.lit(-1))
-    return bind(F.substring_index(following, " ", 1), lambda found: F.when(found != "", found).otherwise(entity))
+    return F.when(entity.endswith(";"), F.get(F.array_remove(F.array(F.substring_index(following, " ", 1)), ""), 0))
 
 
-def _named_as_browsers_read(entity: Column) -> Column:
-    """What a named entity stands for. Failing that, an old name at its start is decoded and the rest stays."""
-
-    def by_old_name(start: Column) -> Column:
-        decoded = F.concat(_named_html_character(F.concat(start, F.lit(";"))), F.substr(entity, F.length(start) + 1))
-        return F.when(start != "", decoded).otherwise(entity)
-
-    whole = F.when(entity.endswith(";"), _named_html_character(entity))
-    fallback = bind(F.regexp_extract(entity, rf"\A&(?:{_OLD_ENTITY_NAMES})", 0), by_old_name)
-    return bind(whole, lambda decoded: F.when(decoded != entity, decoded).otherwise(fallback))
+def _with_old_entity_decoded(entity: Column) -> Column:
+    """The entity with the old one that it starts with decoded and the rest as it is; null if it starts with none."""
+    start = F.regexp_extract(entity, _OLD_ENTITY, 0)
+    return F.concat(F.try_element_at(text_map(_OLD_ENTITIES), start), F.substr(entity, F.length(start) + 1))
