@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newssift import sizing
 from newssift.functions.charsets import decode_utf8
 from newssift.functions.dates import RUN_SECONDS, run_number
+from newssift.functions.literals import literal_table
 from newssift.jobs.cycle import Cycle
 from newssift.jobs.report import COUNTS, read_report
 from newssift.operators.copies import sink_counts
@@ -64,8 +65,8 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         published, quality = cycle.run(feeds, payloads, start)
         metrics = quality.get("metrics", {})
         fakes = metrics["is_fake_distribution"].get("True", 0) if metrics else None
-        reports.append((start, published, *map(metrics.get, COUNTS), fakes, quality["status"]))
-    return spark.createDataFrame(reports, _RUN_ROW)
+        reports.append((start.isoformat(), published, *map(metrics.get, COUNTS), fakes, quality["status"]))
+    return literal_table(spark, reports, _RUN_ROW)
 
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
