@@ -62,7 +62,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``shard``, out of 40 with nearly equal bytes, and as ``slot`` its place in it from 0."""
     checksum = F.crc32(text_or_empty()).alias("text_crc32")
     records = materialize(read_table(spark, data_dir).select("doc_id", sharding.record_size().alias("size"), checksum))
-    loads = sharding.SlotLoads.measure(records, F.col("size"))
+    loads = sharding.SlotLoads.measure(records, F.col("size"), fallback_key="text_crc32")
     slot_map = sharding.SlotMapStore(spark, scratch_path(spark, "slot-maps")).update(loads, SHARDS)
     return sharding.assign_shards(records, slot_map, loads).select(
         *records.columns,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,15 +34,21 @@ class SlotLoads:
 
     rows: Sequence[int]
     sizes: Sequence[int]
+    fallback_key: str | None = None
 
     @classmethod
-    def measure(cls, records: DataFrame, size: Column, slots: int = VIRTUAL_SLOTS) -> SlotLoads:
-        """Total the records by slot. Repeated rows count each time, and rows without an id share one slot."""
-        totals = records.select(_slot(slots).alias("slot"), size.alias("size")).groupBy("slot")
+    def measure(
+        cls, records: DataFrame, size: Column, slots: int = VIRTUAL_SLOTS, fallback_key: str | None = None
+    ) -> SlotLoads:
+        """Total the records by slot. Repeated rows count each time.
+
+        Rows without an id are hashed by the column ``fallback_key``. If none is named, they share one slot.
+        """
+        totals = records.select(_slot(slots, fallback_key).alias("slot"), size.alias("size")).groupBy("slot")
         rows, sizes = [0] * slots, [0] * slots
         for slot, count, total in totals.agg(F.count("*"), F.sum("size")).collect():
             rows[slot], sizes[slot] = count, total or 0
-        return cls(rows, sizes)
+        return cls(rows, sizes, fallback_key)
 
 
 @dataclass(frozen=True)
@@ -52,11 +58,12 @@ class SlotMap:
     version: int
     shards: int
     shard_of_slot: Sequence[int]
+    fallback_key: str | None = None
 
     @classmethod
     def balanced(cls, loads: SlotLoads, shards: int) -> SlotMap:
         """The first version: each slot, largest first, goes to the shard that holds the fewest bytes so far."""
-        return cls(1, shards, _shard_of_slot(_filled([[] for _ in range(shards)], loads.sizes)))
+        return cls(1, shards, _shard_of_slot(_filled([[] for _ in range(shards)], loads.sizes)), loads.fallback_key)
 
     def rebalanced(self, loads: SlotLoads, shards: int | None = None, tolerance: float = 0.01) -> SlotMap:
         """The next version, for grown data or another number of shards.
@@ -66,17 +73,23 @@ class SlotMap:
         """
         if len(loads.sizes) != len(self.shard_of_slot):
             raise ValueError("the number of virtual slots can't change between versions")
+        if loads.fallback_key != self.fallback_key:
+            raise ValueError("the fallback key can't change between versions")
         shards = self.shards if shards is None else shards
         members = [[] for _ in range(shards)]
         for slot, shard in enumerate(self.shard_of_slot):
             if shard < shards:
                 members[shard].append(slot)
         members = _levelled(_filled(members, loads.sizes), loads.sizes, tolerance * sum(loads.sizes) / shards)
-        return SlotMap(self.version + 1, shards, _shard_of_slot(members))
+        return replace(self, version=self.version + 1, shards=shards, shard_of_slot=_shard_of_slot(members))
+
+    def slot(self) -> Column:
+        """The virtual slot of each record."""
+        return _slot(len(self.shard_of_slot), self.fallback_key)
 
     def shard(self) -> Column:
         """The shard of each record."""
-        return literal_array(self.shard_of_slot, "int")[_slot(len(self.shard_of_slot))]
+        return literal_array(self.shard_of_slot, "int")[self.slot()]
 
 
 class SlotMapStore:
@@ -123,7 +136,7 @@ def assign_shards(records: DataFrame, slot_map: SlotMap, loads: SlotLoads) -> Da
     for shard, rows in zip(slot_map.shard_of_slot, loads.rows, strict=True):
         first_positions.append(filled[shard])
         filled[shard] += rows
-    slotted = records.withColumns({"virtual_slot": _slot(len(loads.rows)), "shard": slot_map.shard()})
+    slotted = records.withColumns({"virtual_slot": slot_map.slot(), "shard": slot_map.shard()})
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id")) - 1
     return slotted.withColumn("position", literal_array(first_positions, "bigint")[F.col("virtual_slot")] + in_slot)
 
@@ -139,8 +152,11 @@ def write_shards(records: DataFrame, slot_map: SlotMap, folder: str) -> None:
     records.withColumn("shard", slot_map.shard()).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def _slot(slots: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(slots)).cast("int")
+def _slot(slots: int, fallback_key: str | None) -> Column:
+    hashed = F.xxhash64(F.col("doc_id").cast("bigint"))
+    if fallback_key:
+        hashed = F.when(F.isnull("doc_id"), F.xxhash64(fallback_key)).otherwise(hashed)
+    return F.pmod(hashed, F.lit(slots)).cast("int")
 
 
 def _filled(members: list[list[int]], sizes: Sequence[int]) -> list[list[int]]:

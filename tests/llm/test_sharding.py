@@ -103,3 +103,20 @@ def test_an_empty_table_gives_an_even_map_for_later(spark):
     assert set(Counter(slot_map.shard_of_slot).values()) == {512} and not rows(assign_shards(docs, slot_map, loads))
     with pytest.raises(ValueError):
         SlotMap.balanced(loads, 0)
+
+
+def test_a_third_of_the_rows_without_an_id_still_gives_even_shards(spark, tmp_path):
+    docs = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'text ' || id AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shards = plans.shard_assignment(spark, str(tmp_path)).groupBy("shard").agg(F.sum("size"), F.collect_list("slot"))
+    _, sizes, places = zip(*rows(shards))
+    assert len(sizes) == plans.SHARDS and max(sizes) < 1.02 * min(sizes)
+    assert all(sorted(of_shard) == list(range(len(of_shard))) for of_shard in places)
+
+
+def test_a_stored_map_keeps_its_fallback_key(spark, tmp_path):
+    store = SlotMapStore(spark, str(tmp_path))
+    for _ in range(2):
+        assert store.update(SlotLoads([1, 1], [5, 5], "text"), 2).fallback_key == "text"
+    with pytest.raises(ValueError, match="fallback key"):
+        store.update(SlotLoads([1, 1], [5, 5]), 2)
