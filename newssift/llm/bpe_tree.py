@@ -1,4 +1,4 @@
-"""Byte-level BPE inside a task, as a tree reduction that works on all words of a batch at once.
+"""Byte-level BPE inside a task, as a tree reduction that works on many words at once.
 
 Encodings form a monoid: two neighbours are joined by encoding a window around their boundary again. A sequence of
 tokens is the encoding of its bytes exactly if each adjacent pair is the encoding of its own bytes (Berglund and van der
@@ -17,9 +17,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from newssift.llm.words import as_lists, offsets_of, ordinals, raw_bytes
+from newssift.llm.words import as_lists, chunk_ranges, offsets_of, ordinals, raw_bytes
 
 _LEAF_BYTES = 4
+# The reduction's arrays take about a hundred times the bytes that it works on.
+_BYTES_AT_A_TIME = 512 << 10
 # Up to this many bytes, searching a window for its lowest pair is faster than keeping a heap.
 _SHORT_WINDOW = 128
 _DECODE_FAN_IN = 256
@@ -46,6 +48,21 @@ class MergeTree:
 
     def encode(self, pieces: pa.Array) -> np.ndarray:
         """The encoding of each piece on its own, beside the bytes of all. A piece in the vocabulary is that token."""
+        parts = chunk_ranges(pc.binary_length(pieces).to_numpy(), _BYTES_AT_A_TIME)
+        return np.concatenate([np.empty(0, np.int64), *(self._reduced(pieces[start:end]) for start, end in parts)])
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids, or null. On each level of their trees, neighbours are joined into a parent."""
+        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        nodes = self._tokens.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
+        widths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        while (widths != 1).any():
+            parents = np.maximum(-(-widths // _DECODE_FAN_IN), 1)
+            first_children = np.repeat(offsets_of(widths)[:-1], parents) + ordinals(parents) * _DECODE_FAN_IN
+            nodes, widths = pc.binary_join(as_lists(nodes, np.append(first_children, len(nodes))), b""), parents
+        return pc.if_else(ids.is_valid(), nodes, None)
+
+    def _reduced(self, pieces: pa.Array) -> np.ndarray:
         data, offsets = raw_bytes(pieces)
         lengths = np.diff(offsets)
         leaves_of = -(-lengths // _LEAF_BYTES)
@@ -65,17 +82,6 @@ class MergeTree:
         ids[offsets[:-1][is_token]] = as_a_whole[is_token]
         return ids
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list of ids, or null. On each level of their trees, neighbours are joined into a parent."""
-        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
-        nodes = self._tokens.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
-        widths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        while (widths != 1).any():
-            parents = np.maximum(-(-widths // _DECODE_FAN_IN), 1)
-            first_children = np.repeat(offsets_of(widths)[:-1], parents) + ordinals(parents) * _DECODE_FAN_IN
-            nodes, widths = pc.binary_join(as_lists(nodes, np.append(first_children, len(nodes))), b""), parents
-        return pc.if_else(ids.is_valid(), nodes, None)
-
     def _join(self, data: np.ndarray, ids: np.ndarray, lefts: np.ndarray, cuts: np.ndarray, ends: np.ndarray) -> None:
         """Join pairs of neighbours in place, doubling each window until its outer tokens come out unchanged."""
         starts = np.append(np.flatnonzero(ids != _INSIDE), len(ids))
