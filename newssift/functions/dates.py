@@ -96,12 +96,18 @@ def at_most_after(start: Column | str, end: Column | str, span: timedelta) -> Co
 
 def iso_text(instant: Column | str) -> Column:
     """An instant as UTC text without offset, with six fraction digits unless all are zero."""
+
+    def digits(lead: str, number: Column, width: int = 2) -> Column:
+        return F.concat(F.lit(lead), F.lpad(number.cast("string"), width, "0"))
+
     second = F.pmod(F.unix_seconds(instant), F.lit(_DAY_SECONDS))
     micros = F.pmod(F.unix_micros(instant), F.lit(_SECOND_MICROS))
     return F.concat(
         utc_date(instant).cast("string"),
-        F.format_string("T%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60),
-        F.when(micros > 0, F.format_string(".%06d", micros)).otherwise(""),
+        digits("T", F.floor(second / 3600)),
+        digits(":", F.floor(second / 60) % 60),
+        digits(":", second % 60),
+        F.when(micros > 0, digits(".", micros, 6)).otherwise(""),
     )
 
 

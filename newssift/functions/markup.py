@@ -6,7 +6,7 @@ in them is possessive, which keeps matching linear and off the call stack howeve
 
 from collections import defaultdict
 from collections.abc import Callable
-from html.entities import html5
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -109,7 +109,8 @@ def _xml_tags(name: str) -> tuple[str, str]:
 
 
 def _xml_text_without(tags: str) -> str:
-    return rf"(?:[^<]+|{_CDATA}|{COMMENT}|{_INSTRUCTION}|<(?!{tags}))*+"
+    # A plain tag and the text after it are one step, which is tried first because it is by far the most common.
+    return rf"(?:<(?![!?]|{tags})[^<]*|[^<]+|{_CDATA}|{COMMENT}|{_INSTRUCTION}|<(?=[!?]))*+"
 
 
 def _cut_at_tags(document: Column, name: str) -> Column:
@@ -123,7 +124,7 @@ def _cut_at_tags(document: Column, name: str) -> Column:
 
 
 def _is_end(piece: Column) -> Column:
-    return F.substring(piece, 1, 2).isin("</", "/>")
+    return piece.startswith("</") | piece.startswith("/>")
 
 
 def _places(pieces: Column, wanted: Callable[[Column], Column]) -> Column:
@@ -175,10 +176,11 @@ def _as_browsers_show(character: Column) -> Column:
 def _named_html_character(entity: Column) -> Column:
     """What a named entity stands for, or null if HTML doesn't know it or it has no semicolon."""
     # Spark searches a map entry by entry, so the 2,000 entities are listed by first letter, as in " &le;≤ &lt;<".
+    # A listing is searched from its end, so the everyday entities of HTML 4 come last.
     listings = defaultdict(str)
-    for name, characters in html5.items():
+    for name in sorted(html5, key=lambda name: name[:-1] in name2codepoint):
         if name.endswith(";"):
-            listings[name[0]] += f" &{name}{characters}"
+            listings[name[0]] += f" &{name}{html5[name]}"
     listing = F.try_element_at(text_map(listings), F.substring(entity, 2, 1))
     # For an unknown entity this is the whole listing, which starts with a space.
     following = F.call_function("substring_index", listing, entity, F.lit(-1))

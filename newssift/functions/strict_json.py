@@ -9,6 +9,9 @@ from newssift.functions.binding import bind
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _OPENING = "opening"
+_USUAL_SEAL = "~"
+# Every way to write that seal as a JSON string starts with one of these.
+_USUAL_SEAL_AS_IS, _USUAL_SEAL_ESCAPED = '"~"', r'"\u007'
 
 _NOT_ONLY_STRINGS = r'"\s*+:\s*+[-0-9\[{]'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,}\]])"
@@ -20,8 +23,7 @@ def parse_json(text: Column, value_type: str) -> Column:
 
     The JSON value ``null`` is valid for every type and gives a null ``value``. ``from_json`` alone stops after the
     first value and ignores the rest, so the text is parsed inside an envelope that has to come out intact. Its last
-    member is named after the text's hash, which the text can't imitate. Spark's parser refuses values that nest more
-    than 1,000 deep.
+    member has a name that the text doesn't hold. Spark's parser refuses values that nest more than 1,000 deep.
     """
 
     def parse(content: Column, seal: Column) -> Column:
@@ -33,7 +35,16 @@ def parse_json(text: Column, value_type: str) -> Column:
         enveloped = F.concat(F.lit(f'{{"envelope":{{"{_OPENING}":'), content, F.lit(',"'), seal, F.lit('":null}}'))
         return bind(F.from_json(enveloped, f"envelope map<string, {value_type}>, corrupt string", _OPTIONS), unwrap)
 
-    return bind(text, lambda content: bind(F.md5(content), lambda seal: parse(content, seal)))
+    return bind(text, lambda content: bind(_seal(content), lambda seal: parse(content, seal)))
+
+
+def _seal(text: Column) -> Column:
+    """A member name that the text doesn't hold: a fixed one if possible, else the text's hash, which it can't imitate.
+
+    The parser copies its table of all names seen so far whenever it meets a new one, so a name for each row is slow.
+    """
+    may_imitate = text.contains(_USUAL_SEAL_AS_IS) | text.contains(_USUAL_SEAL_ESCAPED)
+    return F.when(may_imitate, F.md5(text)).otherwise(_USUAL_SEAL)
 
 
 def text_members(document: Column, names: Sequence[str]) -> Column:

@@ -14,8 +14,8 @@ _ECHO_MEMBER = "text"
 _LASTING_ESCAPE = r"\\(?:[\\f]|u(?:00[01]|[dD][89a-fA-F]\p{XDigit})\p{XDigit})|[\x{10000}-\x{10FFFF}](?<!\\.)"
 
 # A reply without the word, and without an escape that could spell one of its letters, need not be parsed.
-# U+212A is the Kelvin sign, whose lower case is "k".
-_MAY_SAY_FAKE = r"[Ff][Aa][Kk\x{212A}][Ee]|\\u(?:00[46]|212[Aa])"
+# U+212A is the Kelvin sign, whose lower case is "k". One class for both starts spares trying each at every character.
+_MAY_SAY_FAKE = r"[Ff\\](?:[Aa][Kk\x{212A}][Ee]|u(?:00[46]|212[Aa]))"
 
 
 def is_flagged(reply: str) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newssift import sizing
 from newssift.functions.text import digest
 from newssift.operators.audit import with_rejection_reason
 from newssift.operators.copies import first_sightings
@@ -29,7 +30,7 @@ def ingest_feeds(
     formats: Sequence[FeedFormat] = FORMATS,
 ) -> int:
     """Publish every article of every usable payload, repeats included, and give the number of messages."""
-    articles = extract_articles(decode_payloads(payloads, feeds), formats)
+    articles = extract_articles(decode_payloads(sizing.deal(payloads, "payload_id"), feeds), formats)
     return publish_articles(articles, topic, load_id)
 
 

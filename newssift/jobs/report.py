@@ -9,14 +9,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newssift import sizing
 from newssift.errors import describe_error
 from newssift.functions.dates import utc_text
 from newssift.operators.audit import DEFECT_MESSAGES, FAILED, audit, verdict_distribution
+from newssift.session import temporary_settings
 from newssift.sources.paths import SharedPath
 from newssift.sources.serving import ServingTable
 
 COUNTS = ("total_records", "records_last_24h", *DEFECT_MESSAGES)
 
+# A table's loads differ much in size. With one task for each core, most cores would wait for the last few.
+_AUDIT_TASKS_PER_CORE = 4
 _UNREADABLE_MESSAGE = "The serving table could not be read."
 _METRICS = ", ".join(f"{name} bigint" for name in (*COUNTS, "malformed_records"))
 _REPORT = f"""
@@ -39,7 +43,9 @@ def report_quality(spark: SparkSession, table: ServingTable, as_of: datetime, pa
     """
     try:
         audited = audit(table.read(), as_of).withColumn("is_fake_distribution", verdict_distribution())
-        data_quality = describe_quality(audited, [*COUNTS, "is_fake_distribution"])
+        tasks = _AUDIT_TASKS_PER_CORE * sizing.core_count(audited)
+        with temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            data_quality = describe_quality(audited, [*COUNTS, "is_fake_distribution"])
     except (PySparkException, Py4JJavaError) as error:
         log.exception("the audit failed")
         data_quality = {"status": FAILED, "reason": describe_error(error), "anomalies_detected": [_UNREADABLE_MESSAGE]}

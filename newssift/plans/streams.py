@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newssift import sizing
 from newssift.functions.charsets import decode_utf8
-from newssift.functions.dates import RUN_SECONDS, run_number
+from newssift.functions.dates import RUN_SECONDS
 from newssift.functions.literals import literal_table
 from newssift.jobs.cycle import Cycle
 from newssift.jobs.report import COUNTS, read_report
@@ -58,11 +58,11 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.scratch("checkpoint"),
         f"{snapshot.scratch('report')}/quality.json",
     )
-    feeds, payloads = snapshot.table("feeds"), snapshot.payloads()
+    feeds = snapshot.table("feeds")
     reports = []
-    for (number,) in sorted(snapshot.table("feed_payloads").select(run_number("fetched_at")).distinct().collect()):
+    for number, landed in snapshot.landing().split_by_run().items():
         start = datetime.fromtimestamp(number * RUN_SECONDS, timezone.utc)
-        published, quality = cycle.run(feeds, payloads, start)
+        published, quality = cycle.run(feeds, landed.read(), start)
         metrics = quality.get("metrics", {})
         fakes = metrics["is_fake_distribution"].get("True", 0) if metrics else None
         reports.append((start.isoformat(), published, *map(metrics.get, COUNTS), fakes, quality["status"]))

@@ -99,7 +99,8 @@ def ask(model: Model, text: str, retry: RetryRule = RetryRule(), calls: list[Cal
 
     A bad status shows that the model is up, so it is asked again at once. Any other failure is followed by a pause.
     """
-    request = json.dumps({"text": text})
+    # Encoding the bare text is several times quicker than encoding a dict.
+    request = f'{{"text": {json.dumps(text)}}}'
     error = NO_REPLY
     for attempt in range(1, retry.attempts + 1):
         call = _attempt(model, request, retry.timeout_s)
@@ -129,8 +130,9 @@ def _error_of(call: Call) -> str | None:
 
 def _is_json(body: str | None) -> bool:
     try:
-        # NaN and Infinity are no JSON, and int() rejects them.
-        json.loads(body, parse_constant=int)
+        # NaN and Infinity are no JSON, and int() rejects them. Any option makes json build a new parser for the call.
+        may_hold_constant = "NaN" in body or "Infinity" in body
+        json.loads(body, parse_constant=int if may_hold_constant else None)
     except (TypeError, ValueError, RecursionError):
         return False
     return True

@@ -68,7 +68,7 @@ class TermWeightModel:
         if len(text) > self.max_length:
             return Reply(500, "text too long")
         label = "FAKE" if sum(self._chunk_weights.over(text)) > 0 else "REAL"
-        return Reply(HTTP_OK, json.dumps({"text": text, "label": label}))
+        return Reply(HTTP_OK, f'{{"text": {json.dumps(text)}, "label": "{label}"}}')
 
     def _weigh_words(self, text: str) -> int:
         return sum(self.weights.get(word.lower(), 0) for word in _WORD.findall(text))

@@ -39,3 +39,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over the cores ahead of costly per-row work. A large input is never shuffled."""
     leaves_cores_idle = estimated_bytes(rows) < core_count(rows) * _SMALL_BYTES_PER_CORE
     return rows.repartition(task_count(rows)) if leaves_cores_idle else rows
+
+
+def deal(rows: DataFrame, key: str) -> DataFrame:
+    """Deal an input of any size evenly over the cores by a unique key, for work that costs far more than a shuffle.
+
+    Spark cuts a scan by its compressed size, so a task with rows that compress well would get many more than the rest.
+    """
+    cores, tasks = core_count(rows), task_count(rows)
+    if tasks > cores:
+        tasks = cores * math.ceil(min(tasks, shuffle_partitions(rows)) / cores)
+    return rows.repartition(tasks, key)

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from newssift import sizing
+from newssift.functions.dates import run_number
 from newssift.schemas import FEED, PAYLOAD
+from newssift.session import temporary_settings
 from newssift.sources.logs import file_stream
+from newssift.sources.paths import SharedPath
+from newssift.sources.workspace import scratch_path
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# With a file open for each run, a task needn't sort its bodies. It sorts only if it meets more runs than these.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Each open file holds a row group in memory.
+_ROW_GROUPS = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
 
 
 def read_feeds(spark: SparkSession, path: str) -> DataFrame:
@@ -35,6 +43,18 @@ class Landing:
         """All payloads."""
         return sizing.spread(self._load(self.spark.read))
 
+    def split_by_run(self) -> dict[int, "Landing"]:
+        """A copy of each six-hourly run's payloads in the workspace, by rising run number.
+
+        This reads the bodies once. Where files mix the runs, filtering by time would read them all for every run.
+        """
+        folder = SharedPath.of(self.spark, scratch_path(self.spark, "runs"))
+        numbered = self._load(self.spark.read).withColumn("run", run_number("fetched_at"))
+        with temporary_settings(self.spark, _WRITE_UNSORTED):
+            numbered.write.options(**_ROW_GROUPS).partitionBy("run").parquet(str(folder))
+        paths = {int(path.name.removeprefix("run=")): str(path) for path in folder.glob("run=*")}
+        return {number: Landing(self.spark, paths[number]) for number in sorted(paths)}
+
     def read_stream(self) -> DataFrame:
         """All payloads, and those that land later, as a stream."""
         return self._load(file_stream(self.spark, self.files_per_batch))

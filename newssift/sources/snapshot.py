@@ -48,9 +48,13 @@ class Snapshot:
         """A table ahead of costly per-row work, dealt over the cores if it is small."""
         return sizing.spread(self.table(name))
 
+    def landing(self) -> Landing:
+        """Where the bodies have landed."""
+        return Landing(self.spark, self.path("feed_payloads"))
+
     def payloads(self) -> DataFrame:
         """The landed bodies."""
-        return Landing(self.spark, self.path("feed_payloads")).read()
+        return self.landing().read()
 
     def scratch(self, label: str) -> str:
         """A new path in the workspace."""

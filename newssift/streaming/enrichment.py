@@ -10,6 +10,7 @@ from newssift.operators.messages import decode_messages
 from newssift.operators.scoring import FAKE_THRESHOLD, TextScorer
 from newssift.schemas import ARTICLE, LAKE_FIELDS, SERVING_FIELDS
 from newssift.services.classifier import Classifier
+from newssift.session import temporary_settings
 from newssift.sources.calls import CallLog
 from newssift.sources.landing import Landing
 from newssift.sources.topic import Topic
@@ -18,6 +19,9 @@ from newssift.streaming.runner import StreamRun
 
 SCORED_ROW = f"message_id bigint, {ARTICLE}, is_fake boolean, text string, score double"
 
+# Most of a batch belongs to one day, which Spark would hand to the lake's writers in pieces of 64 MB.
+_PIECE_SETTING, _PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
+
 
 def start_ingestion(feeds: DataFrame, landing: Landing, topic: Topic, run: StreamRun) -> StreamingQuery:
     """Publish the articles of each body as it lands, and those of no body twice."""
@@ -44,7 +48,9 @@ def start_enrichment(
     if calls:
         sinks, columns = {"calls": calls, **sinks}, [*columns, "message_id", "calls"]
     enriched = enrich(topic.read_stream(), classifier, with_calls=bool(calls)).select(*columns)
-    return run.for_each_batch(enriched, FanOut(sinks, run.checkpoint, on_error))
+    spark = enriched.sparkSession
+    with temporary_settings(spark, {_PIECE_SETTING: spark.conf.get(_PIECE_SETTING, _PIECE_SIZE)}):
+        return run.for_each_batch(enriched, FanOut(sinks, run.checkpoint, on_error))
 
 
 def start_scoring(topic: Topic, model_path: str, output: str, run: StreamRun) -> StreamingQuery:

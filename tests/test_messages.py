@@ -51,6 +51,12 @@ def test_a_value_that_is_no_object_is_a_malformed_empty_article(spark):
     assert decoded(spark, values, *ARTICLE_FIELDS, "malformed") == [(None,) * 5 + (True,)] * len(values)
 
 
+def test_a_text_cannot_pass_for_valid_by_closing_the_envelope_itself(spark):
+    names = ['"~"', '"\\u007e"', '"\\u007E"']
+    expected = {f"1,{name}:null}}}} junk": False for name in names} | {f"{{{name}: {name}}}": True for name in names}
+    assert apply(spark, is_json(F.col("x")), expected) == expected
+
+
 def test_json_validity_agrees_with_python_on_every_cut_and_gap(spark):
     def parses(text):
         try:

@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from newssift import sizing
+from newssift.jobs.cycle import Cycle, CycleResult
+from newssift.jobs.ingest import ingest_feeds
 from newssift.operators.skew import join_null_safe, lookup, repeat_rows, value_ranks
-from newssift.plans import analytics, feeds, messages, verdicts
+from newssift.plans import analytics, feeds, messages, streams, verdicts
+from newssift.schemas import FEED, PAYLOAD
 from newssift.session import temporary_settings
-from tests.support import bag, frame, physical_plan, rows
+from newssift.sources.snapshot import TABLES
+from newssift.sources.topic import FolderTopic
+from tests.support import april, bag, frame, physical_plan, rows
 
 
 def largest_partition(result):
@@ -64,6 +69,35 @@ def test_only_small_inputs_are_shuffled_to_spread_them(spark):
     assert "Exchange" not in physical_plan(sizing.spread(spark.range(10**10)))
 
 
+def test_the_bodies_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    # The feed and its bodies are made up for the test.
+    listed = frame(spark, FEED, [(1, "Daily", "rss", "https://daily.example", 30)])
+    bodies = [(n, 1, april(n), 200, b"<item><title>a</title></item>") for n in range(400)]
+    frame(spark, PAYLOAD, bodies).coalesce(1).write.parquet(f"{tmp_path}/landing")
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    assert ingest_feeds(listed, spark.read.parquet(f"{tmp_path}/landing"), topic) == 400
+    assert max(bag(topic.read().select(F.input_file_name())).values()) < 250
+
+
+@pytest.mark.parametrize("slots", [[], [0, 1, 3], range(40)])
+def test_each_scheduled_run_reads_only_its_own_bodies(spark, tmp_path, monkeypatch, slots):
+    def landed(slot):
+        first, last = slot * 21_600, (slot + 1) * 21_600 - 0.5
+        return [(2 * slot, 1, april(first), 200, b"made up"), (2 * slot + 1, 1, april(last), None, None)]
+
+    def run(cycle, listed, payloads, start):
+        read.append((start, sorted(rows(spark.read.parquet(*payloads.inputFiles())))))
+        return CycleResult(0, {"status": "SUCCESS"})
+
+    read, payloads = [], [payload for slot in reversed(slots) for payload in landed(slot)]
+    for name in ("feed_payloads", "feeds", "news_articles", "glossary", "model_terms"):
+        table = frame(spark, TABLES[name], payloads if name == "feed_payloads" else [])
+        table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(Cycle, "run", run)
+    streams.scheduled_runs(spark, str(tmp_path))
+    assert read == [(april(slot * 21_600), landed(slot)) for slot in slots]
+
+
 def test_dashboard_filters_reach_the_scan(spark, data_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pushed = physical_plan(analytics.article_lookup(spark, data_dir)).partition("PushedFilters")[2]
