@@ -82,7 +82,8 @@ def text_verdicts(rows: DataFrame, text: Column, classifier: Classifier, memory:
     """
     spark = rows.sparkSession
     saved = saved_verdicts(spark, memory or scratch_path(spark, "verdicts"), classifier)
-    texts = rows.select(text.alias("text")).distinct().withColumn("text_key", digest("text"))
+    # Grouped by the key of the join below, so that the texts are shuffled once for both.
+    texts = rows.select(text.alias("text")).withColumn("text_key", digest("text")).dropDuplicates(["text_key"])
     if memory:
         texts = texts.join(saved.read().where(~F.col("model_failed")), "text_key", "anti")
     for wave in _waves(texts, classifier):

@@ -14,6 +14,7 @@ from newssift.sources.folders import FolderStore
 FolderChoice = Callable[[int | None, int | None, int | None], bool]
 
 _FOLDER = re.compile(r"year=([^/]*)/month=([^/]*)/day=([^/]*)\Z")
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,20 @@ class Month:
 class Lake(FolderStore):
     """Reads and writes a lake. Each load has its own day folders, which are its parts.
 
-    The folder that a row lies in is whatever its year, month and day columns say.
+    The folder that a row lies in is whatever its year, month and day columns say. If ``compressed``, new loads are
+    written with gzip. Loads of both kinds are read alike, also side by side.
     """
 
     parts = "year=*/month=*/day=*"
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 1_000_000):
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 1_000_000, compressed: bool = False):
         super().__init__(spark, path, LAKE_ROW)
         self.rows_per_file = rows_per_file
+        self.compressed = compressed
+
+    def with_compression(self) -> "Lake":
+        """The same lake, for a job whose loads are to be compressed."""
+        return Lake(self.spark, self.path, self.rows_per_file, compressed=True)
 
     def read(self, folders: FolderChoice | None = None) -> DataFrame:
         """The whole lake, or the chosen folders; the files of other folders aren't even listed."""
@@ -74,7 +81,8 @@ class Lake(FolderStore):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Gathers each quiet day in one task and splits a busy one over as many as it needs.
         by_day = rows.select(*LAKE_FIELDS).hint("rebalance", *FOLDER_FIELDS)
-        return by_day.write.format("json").option("maxRecordsPerFile", self.rows_per_file).partitionBy(*FOLDER_FIELDS)
+        options = {"maxRecordsPerFile": self.rows_per_file, **(_GZIP if self.compressed else {})}
+        return by_day.write.format("json").options(**options).partitionBy(*FOLDER_FIELDS)
 
 
 def _numbers(folder: str) -> list[int | None]:

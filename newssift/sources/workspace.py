@@ -19,12 +19,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_workspace(_shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", compression: str | None = None) -> DataFrame:
     """Compute the rows once, write them to the workspace and read them back.
 
     Unlike a cache, this fixes a model's answers for good, cuts the lineage, and tells the optimizer the true size.
+    ``compression`` names a Parquet codec in place of the session's.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    return _written(rows, scratch_path(rows.sparkSession, label), compression)
 
 
 @contextmanager
@@ -56,8 +57,8 @@ def saved_for_retry(rows: DataFrame, folder: str, label: str) -> Iterator[tuple[
     copy.remove()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

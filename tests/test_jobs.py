@@ -1,5 +1,7 @@
 """Batch jobs: what they write, what they leave alone, and what happens when they run again."""
 
+import gzip
+import json
 from dataclasses import replace
 from datetime import timedelta
 
@@ -158,6 +160,22 @@ def test_reprocessing_writes_a_new_lake_and_a_rerun_replaces_it(spark, tmp_path,
     assert data_files(tmp_path / "lake") == before
 
 
+@pytest.mark.parametrize("remembering", [False, True])
+def test_a_reprocessed_lake_is_compressed_and_still_takes_plain_loads(spark, tmp_path, lake, remembering):
+    stored = [article(f"title {n}") + MARCH for n in range(500)]
+    lake.append(lake_rows(spark, stored))
+    target = Lake(spark, f"{tmp_path}/new")
+    reprocess.reprocess_history(lake, target, hoax_classifier(), f"{tmp_path}/memory" if remembering else None)
+    written = b"".join((tmp_path / "new" / name).read_bytes() for name in data_files(tmp_path / "new"))
+    assert len(written) < sum(path.stat().st_size for path in (tmp_path / "lake").rglob("part-*")) / 4
+    titles = [json.loads(line)["title"] for line in gzip.decompress(written).splitlines()]
+    assert sorted(titles) == sorted(row[1] for row in stored)
+    later = article("later") + MARCH
+    target.append(lake_rows(spark, [later]))
+    assert len(list((tmp_path / "new").rglob("part-*.json"))) == 1
+    assert sorted(rows(target.read(Month(2025, 3)))) == sorted([*stored, later])
+
+
 @pytest.mark.parametrize("target", ["lake", "lake/inner", "."])
 def test_reprocessing_refuses_to_write_over_its_input(spark, tmp_path, lake, target):
     with pytest.raises(ValueError, match="apart"):
