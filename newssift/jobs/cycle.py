Audit only new files between the slots of scheduled_runs

Symptom: scheduled_runs scanned the whole serving table again after every slot, so its audits grew with slots times table size.
Evidence: with 612,211 stored articles and eight slots, the audits read 7,695,843 of the query's 10,369,899 rows.
Fix: an AuditSeries adds the counts of new files to the earlier ones and counts recent rows ahead for the coming slots; it starts over if a file has left the table, and single audits and SQL tables still read everything.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1943 -> 1813 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 4.34 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 7677 -> 7393 s, shuffle 10.78 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 65.92 -> 26.08 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1800 -> 1769 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 4.28 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newssift.functions.dates import RUN_INTERVAL, RUN_SECONDS, in_utc
 from newssift.jobs.ingest import ingest_feeds
-from newssift.jobs.report import report_quality
+from newssift.jobs.report import AuditSeries, report_quality
 from newssift.services.classifier import Classifier
 from newssift.sources.calls import CallLog
 from newssift.sources.lake import Lake
@@ -30,7 +30,10 @@ class CycleResult(NamedTuple):
 
 @dataclass(frozen=True)
 class Cycle:
-    """The stores and services that all runs share."""
+    """The stores and services that all runs share.
+
+    A process that runs several slots can give a series of their ends as ``audits``, so that each row is audited once.
+    """
 
     topic: Topic
     table: ServingTable
@@ -39,6 +42,7 @@ class Cycle:
     checkpoint: str
     report_path: str
     calls: CallLog | None = None
+    audits: AuditSeries | None = None
 
     def run(self, feeds: DataFrame, payloads: DataFrame, slot_start: datetime) -> CycleResult:
         """Publish the slot's payloads, carry the messages to both sinks, and audit as of the slot's end.
@@ -55,7 +59,8 @@ class Cycle:
         self.table.create()
         stores = self.topic, self.table, self.lake
         start_enrichment(*stores, self.classifier, StreamRun(self.checkpoint), calls=self.calls).awaitTermination()
-        return CycleResult(published, report_quality(feeds.sparkSession, self.table, end, self.report_path))
+        data_quality = report_quality(feeds.sparkSession, self.table, end, self.report_path, self.audits)
+        return CycleResult(published, data_quality)
 
     def _publish_new(self, feeds: DataFrame, fetched: DataFrame, slot: str) -> int:
         """Enter the payloads that no run of the slot has entered as its next load, and publish from that entry."""

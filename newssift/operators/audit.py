@@ -111,9 +111,14 @@ def with_assessment(counts: DataFrame, silent_model: Column) -> DataFrame:
     return assessed.withColumn("status", F.when(F.size("anomalies") > 0, WARNING).otherwise(SUCCESS))
 
 
-def audit(articles: DataFrame, as_of: datetime | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Counts and assessment for each group, or one row for the whole table. Repeated rows count."""
-    counts = articles.groupBy(*by).agg(*row_counts(as_of), *verdict_counts())
+def audit(
+    articles: DataFrame, as_of: datetime | None = None, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Counts and assessment for each group, or one row for the whole table. Repeated rows count.
+
+    ``also`` are further aggregates to take from the same scan.
+    """
+    counts = articles.groupBy(*by).agg(*row_counts(as_of), *verdict_counts(), *also)
     return with_assessment(counts, is_silent_model("total_records", "fake_records"))
 
 

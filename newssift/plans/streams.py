@@ -10,7 +10,7 @@ from newssift.functions.charsets import decode_utf8
 from newssift.functions.dates import RUN_SECONDS
 from newssift.functions.literals import literal_table
 from newssift.jobs.cycle import Cycle
-from newssift.jobs.report import COUNTS, read_report
+from newssift.jobs.report import COUNTS, AuditSeries, read_report
 from newssift.operators.copies import sink_counts
 from newssift.operators.messages import decode_messages
 from newssift.schemas import ARTICLE, ARTICLE_FIELDS, MESSAGE
@@ -50,6 +50,7 @@ def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cycle for each six-hour slot with payloads, in order, and give each run's report."""
     snapshot = Snapshot(spark, data_dir)
+    runs = snapshot.landing().split_by_run()
     cycle = Cycle(
         snapshot.new_topic(),
         snapshot.restore_serving_table(),
@@ -57,10 +58,11 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.classifier(),
         snapshot.scratch("checkpoint"),
         f"{snapshot.scratch('report')}/quality.json",
+        audits=AuditSeries(datetime.fromtimestamp((number + 1) * RUN_SECONDS, timezone.utc) for number in runs),
     )
     feeds = snapshot.table("feeds")
     reports = []
-    for number, landed in snapshot.landing().split_by_run().items():
+    for number, landed in runs.items():
         start = datetime.fromtimestamp(number * RUN_SECONDS, timezone.utc)
         published, quality = cycle.run(feeds, landed.read(), start)
         metrics = quality.get("metrics", {})

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
@@ -159,6 +159,10 @@ class ParquetTable(FolderStore):
 
     parts = "*"
 
+    def read_files(self, uris: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's files, named as ``read().inputFiles()`` names them."""
+        return self._rows(self._root.relative_paths(uris))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from newssift import sizing
+from newssift.jobs import report
 from newssift.jobs.cycle import Cycle, CycleResult
 from newssift.jobs.ingest import ingest_feeds
+from newssift.operators.audit import audit
 from newssift.operators.skew import join_null_safe, lookup, repeat_rows, value_ranks
 from newssift.plans import analytics, feeds, messages, streams, verdicts
 from newssift.schemas import FEED, PAYLOAD
 from newssift.session import temporary_settings
 from newssift.sources.snapshot import TABLES
 from newssift.sources.topic import FolderTopic
-from tests.support import april, bag, frame, physical_plan, rows
+from tests.support import april, article, bag, frame, physical_plan, rows
 
 
 def largest_partition(result):
@@ -98,6 +100,26 @@ def test_each_scheduled_run_reads_only_its_own_bodies(spark, tmp_path, monkeypat
     assert read == [(april(slot * 21_600), landed(slot)) for slot in slots]
 
 
+def test_scheduled_runs_audit_each_stored_row_once(spark, tmp_path, monkeypatch):
+    def counted_audit(stored, *arguments, **options):
+        audited.append(stored.count())
+        return audit(stored, *arguments, **options)
+
+    # The feed, its bodies and the stored articles are made up for the test.
+    audited, body = [], b"<item><title>A plain title</title></item>"
+    tables = {
+        "feeds": [(1, "Daily", "rss", "https://daily.example", 30)],
+        "feed_payloads": [(slot, 1, april(slot * 21_600), 200, None if slot == 1 else body) for slot in (0, 1, 4)],
+        "news_articles": [article(date="2025-03-31T06:00:00")] * 5,
+    }
+    for name in (*tables, "glossary", "model_terms"):
+        frame(spark, TABLES[name], tables.get(name, [])).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(report, "audit", counted_audit)
+    reports = streams.scheduled_runs(spark, str(tmp_path))
+    assert rows(reports.select("total_records", "records_last_24h")) == [(6, 6), (6, 1), (7, 1)]
+    assert audited == [6, 0, 1]
+
+
 def test_dashboard_filters_reach_the_scan(spark, data_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pushed = physical_plan(analytics.article_lookup(spark, data_dir)).partition("PushedFilters")[2]
