@@ -94,14 +94,11 @@ def reprocess_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = decode_messages(snapshot.spread("raw_news")).select(*ARTICLE_FIELDS)
 
     def run(number: int, articles: DataFrame) -> DataFrame:
-        judged = reprocess.reprocess_new_texts(articles, snapshot.new_lake(), classifier, memory)
-        texts = judged.groupBy("text_key", "model_failed").agg(
-            F.count("*").alias("records"), F.count_if("is_fake").alias("fake_records")
-        )
+        texts = reprocess.reprocess_new_texts(articles, snapshot.new_lake(), classifier, memory, per_text=True)
         return texts.agg(
             F.lit(number).alias("run"),
             F.sum("records").alias("records"),
-            F.sum("fake_records").alias("fake_records"),
+            F.sum(F.when(F.col("is_fake"), F.col("records"))).alias("fake_records"),
             F.count("*").alias("texts"),
             F.count("model_failed").alias("asked"),
             F.count_if("model_failed").alias("failed"),

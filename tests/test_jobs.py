@@ -6,11 +6,13 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from newssift.jobs import ingest, repair, reprocess, serving
 from newssift.jobs.cycle import Cycle
 from newssift.jobs.fetch import HttpClient, fetch_feeds, fetch_log
 from newssift.jobs.lake import append_backlog, backfill_lake, compact_lake
+from newssift.operators.classify import saved_verdicts
 from newssift.operators.dating import folder_moves
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FEED, MODEL_CALL, PAYLOAD
@@ -32,6 +34,7 @@ from tests.support import (
     lake_rows,
     message,
     messages,
+    physical_plan,
     rows,
 )
 
@@ -210,6 +213,44 @@ def test_only_new_and_failed_texts_are_asked_about_until_the_model_changes(spark
     assert asked(3, "retrained", ["hoax", "new"]) == ["hoax", "new"]
 
 
+def test_reprocessing_with_a_large_memory_reads_its_input_once(spark, tmp_path, lake, no_broadcasts):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        reads.add(1)
+        return title
+
+    collected = articles(spark, [article("hoax")] * 90 + [article(f"title {n}") for n in range(10)])
+    collected = collected.withColumn("title", counted("title"))
+    for run in (1, 2):
+        reprocess.reprocess_new_texts(collected, lake, hoax_classifier(), f"{tmp_path}/memory")
+        assert reads.value == 100 * run
+        assert bag(lake.read().select("is_fake")) == {(True,): 90, (False,): 10}
+
+
+@pytest.mark.parametrize("max_calls", [None, 2])
+def test_texts_are_counted_over_odd_repeated_and_no_rows(spark, tmp_path, lake, max_calls):
+    classifier, memory = replace(hoax_classifier(), max_concurrent_calls=max_calls), f"{tmp_path}/memory"
+    nameless = [article(None, None, None, None), article("None", summary="None")]
+    fakes, failing = [article("hoax", is_fake=True)] * 3, [article("hoax " * 300)]
+    runs = [
+        ([], {}),
+        ([*nameless, *fakes, *failing], {(2, False, False): 1, (3, True, False): 1, (1, False, True): 1}),
+        ([*fakes, *failing, article("", summary="")], {(3, True, None): 1, (1, False, True): 1, (1, False, False): 1}),
+        (nameless, {(2, False, None): 1}),
+        ([], {}),
+    ]
+    for collected, expected in runs:
+        texts = reprocess.reprocess_new_texts(articles(spark, collected), lake, classifier, memory, per_text=True)
+        assert "Join" not in physical_plan(texts)
+        assert bag(texts.select("records", "is_fake", "model_failed")) == expected
+        assert bag(lake.read().drop("year", "month", "day")) == bag(articles(spark, collected))
+    assert saved_verdicts(spark, memory, classifier).read().count() == 5
+    judged = reprocess.reprocess_new_texts(articles(spark, [*fakes, *failing]), lake, classifier, memory)
+    assert bag(judged.drop("text_key")) == {(*fakes[0], None): 3, (*failing[0], True): 1}
+
+
 def test_a_backlog_lands_under_its_own_dates_beside_the_old_files(spark, tmp_path, lake):
     lake.append(lake_rows(spark, [article() + MARCH]))
     before = data_files(tmp_path / "lake")
