Classify the lake once for both tries of lake_commit

Symptom: after a stopped try, lake_commit scanned the unchanged JSON lake and asked the model about all of it again.
Evidence: on 574,536 rows, the two stages that scan and classify were the costliest, at 19 and 18 task seconds; writing a load took 6.
Fix: tries inside shared_by_tries reuse the classified rows from the executors' disks unless the lake or the classifier has changed; each try still writes its own load, and every reader still reads the lake itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 633 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 10.27 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3942 -> 2730 s, shuffle 15.95 -> 15.95 GB, spill 0.00 -> 0.00 GB, read 68.30 -> 61.59 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 754 -> 642 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 10.25 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,6 +1,10 @@
 """Classifying the collected history again."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newssift import sizing
@@ -8,14 +12,18 @@ from newssift.functions.text import digest, model_input
 from newssift.operators.classify import classify, text_verdicts
 from newssift.operators.dating import with_folder
 from newssift.operators.skew import lookup
-from newssift.schemas import ARTICLE_FIELDS
+from newssift.schemas import ARTICLE_FIELDS, LAKE_FIELDS
 from newssift.services.classifier import Classifier
 from newssift.session import temporary_settings
 from newssift.sources.lake import FolderChoice, Lake
 from newssift.sources.workspace import materialize
 
+Reprocessing = Callable[[DataFrame, Classifier], DataFrame]
+
 # A task sorts its texts to group them, so smaller tasks need less memory.
 _GROUPING_TASKS_PER_CORE = 2
+# Each batch of kept rows is built on the heap before it goes to disk, and articles are wide rows.
+_SMALL_BATCHES = {"spark.sql.inMemoryColumnarStorage.batchSize": "1000"}
 
 
 def reprocess_history(source: Lake, target: Lake, classifier: Classifier, memory: str | None = None) -> None:
@@ -31,10 +39,13 @@ def reprocess_history(source: Lake, target: Lake, classifier: Classifier, memory
         _replace_all(target, reprocessed(source.read(), classifier))
 
 
-def reprocess_in_place(lake: Lake, classifier: Classifier) -> None:
-    """Classify and date every row again under the lake's own address. Readers see the old rows or the new ones."""
+def reprocess_in_place(lake: Lake, classifier: Classifier, shared: Reprocessing | None = None) -> None:
+    """Classify and date every row again under the lake's own address. Readers see the old rows or the new ones.
+
+    Tries that are given the same ``shared``, from :func:`shared_by_tries`, classify an unchanged lake only once.
+    """
     old = lake.checkout()
-    lake.replace(old, reprocessed(old, classifier))
+    lake.replace(old, (shared or reprocessed)(old, classifier))
 
 
 def reprocessed(rows: DataFrame, classifier: Classifier) -> DataFrame:
@@ -42,6 +53,29 @@ def reprocessed(rows: DataFrame, classifier: Classifier) -> DataFrame:
     return with_folder(classify(rows, classifier))
 
 
+@contextmanager
+def shared_by_tries(spark: SparkSession) -> Iterator[Reprocessing]:
+    """A :func:`reprocessed` that keeps its result on the executors' disks until the block ends.
+
+    After a try that was stopped, the next one only has to write. If the lake's files or the classifier have changed
+    meanwhile, it classifies afresh.
+    """
+    kept: dict[tuple, DataFrame] = {}
+
+    def reprocessed_once(rows: DataFrame, classifier: Classifier) -> DataFrame:
+        origin = rows.semanticHash(), frozenset(rows.inputFiles()), classifier.version
+        if origin not in kept:
+            kept[origin] = reprocessed(rows, classifier).select(*LAKE_FIELDS).persist(StorageLevel.DISK_ONLY)
+        return kept[origin]
+
+    try:
+        with temporary_settings(spark, _SMALL_BATCHES):
+            yield reprocessed_once
+    finally:
+        for result in kept.values():
+            result.unpersist()
+
+
 def reprocess_days(lake: Lake, folders: FolderChoice, classifier: Classifier) -> None:
     """Classify the rows of the chosen folders again, in place. Each row stays in its folder."""
     chosen = lake.checkout_folders(folders)

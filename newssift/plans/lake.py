@@ -66,9 +66,10 @@ def lake_commit(spark: SparkSession, data_dir: str, retention: timedelta = timed
         folders = Lake(spark, lake.path).read().groupBy(F.lit(stage).alias("stage"), *FOLDER_FIELDS)
         return materialize(folders.agg(F.count("*").alias("records"), F.count_if("is_fake").alias("fake_records")))
 
-    lake.stage(reprocess.reprocessed(lake.read(), classifier))
-    stopped = seen("stopped")
-    reprocess.reprocess_in_place(lake, classifier)
+    with reprocess.shared_by_tries(spark) as reprocessed:
+        lake.stage(reprocessed(lake.read(), classifier))
+        stopped = seen("stopped")
+        reprocess.reprocess_in_place(lake, classifier, reprocessed)
     committed = seen("committed")
     lake.expire(retention)
     return stopped.union(committed).union(seen("expired"))

@@ -16,6 +16,7 @@ from newssift.operators.classify import saved_verdicts
 from newssift.operators.dating import folder_moves
 from newssift.operators.messages import decode_messages
 from newssift.schemas import FEED, MODEL_CALL, PAYLOAD
+from newssift.services.standins import TermWeightModel
 from newssift.services.web import Download
 from newssift.sources.lake import Lake, Month
 from newssift.sources.landing import Landing
@@ -185,6 +186,23 @@ def test_reprocessing_refuses_to_write_over_its_input(spark, tmp_path, lake, tar
         reprocess.reprocess_history(lake, Lake(spark, str(tmp_path / target)), hoax_classifier())
 
 
+@pytest.mark.parametrize("change", ["rows", "model"])
+def test_a_second_try_classifies_afresh_after_a_change(spark, lake, change):
+    lake.append(lake_rows(spark, [article("hoax") + MARCH]))
+    classifier = hoax_classifier()
+    with reprocess.shared_by_tries(spark) as reprocessed:
+        first = reprocessed(lake.read(), classifier)
+        lake.stage(first)
+        if change == "rows":
+            lake.append(lake_rows(spark, [article("hoax") + FEBRUARY]))
+        else:
+            classifier = replace(classifier, model=TermWeightModel({}))
+        reprocess.reprocess_in_place(lake, classifier, reprocessed)
+    expected = [article("hoax", is_fake=True) + MARCH] * 2 if change == "rows" else [article("hoax") + MARCH]
+    assert rows(lake.read()) == expected
+    assert not first.storageLevel.useDisk
+
+
 def test_reprocessing_days_touches_only_their_folders(spark, tmp_path, lake):
     lake.append(lake_rows(spark, [article("hoax") + folder for folder in (FEBRUARY, NOWHERE)]))
     others = data_files(tmp_path / "lake")

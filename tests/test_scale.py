@@ -11,12 +11,13 @@ from newssift.jobs.cycle import Cycle, CycleResult
 from newssift.jobs.ingest import ingest_feeds
 from newssift.operators.audit import audit
 from newssift.operators.skew import join_null_safe, lookup, repeat_rows, value_ranks
-from newssift.plans import analytics, feeds, messages, streams, verdicts
+from newssift.plans import analytics, feeds, lake, messages, streams, verdicts
 from newssift.schemas import FEED, PAYLOAD
 from newssift.session import temporary_settings
-from newssift.sources.snapshot import TABLES
+from newssift.sources.lake import Lake
+from newssift.sources.snapshot import TABLES, Snapshot
 from newssift.sources.topic import FolderTopic
-from tests.support import april, article, bag, frame, physical_plan, rows
+from tests.support import april, article, bag, frame, hoax_classifier, lake_rows, physical_plan, rows
 
 
 def largest_partition(result):
@@ -120,6 +121,22 @@ def test_scheduled_runs_audit_each_stored_row_once(spark, tmp_path, monkeypatch)
     assert audited == [6, 0, 1]
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_both_tries_of_a_commit_write_but_only_one_asks_the_model(spark, tmp_path, monkeypatch, copies):
+    # The articles are made up for the test.
+    dated, undated = (2025, 3, 10), (None, None, None)
+    stored = [article("hoax", summary="") + undated, article(None, None, None, None, True) + dated] * copies
+    lake_rows(spark, stored).coalesce(1).write.parquet(f"{tmp_path}/news_lake.parquet")
+    classifier, stage, staged = hoax_classifier(tmp_path / "log"), Lake.stage, []
+    monkeypatch.setattr(Snapshot, "classifier", lambda snapshot: classifier)
+    monkeypatch.setattr(Lake, "stage", lambda store, new: staged.append(new) or stage(store, new))
+    old = [("stopped", *undated, 2, 0), ("stopped", *dated, 2, 2)]
+    new = [(name, *folder) for name in ("committed", "expired") for folder in [(*dated, 2, 2), (*undated, 2, 0)]]
+    assert bag(lake.lake_commit(spark, str(tmp_path))) == dict.fromkeys(old + new if copies else [], 1)
+    assert classifier.model.asked() == (["None. None", "hoax. "] if copies else [])
+    assert len(staged) == 3
+
+
 def test_dashboard_filters_reach_the_scan(spark, data_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pushed = physical_plan(analytics.article_lookup(spark, data_dir)).partition("PushedFilters")[2]
